@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmere.functions.fields import flat_columns
-from chatmere.functions.times import event_date_text
+from chatmere.functions.times import event_date_text, instant
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,3 +34,9 @@ def as_dated(records: DataFrame) -> DataFrame:
 def flattened(rows: DataFrame) -> DataFrame:
     """Rows with their nested record fields rendered as plain columns."""
     return rows.select(*flat_columns(rows.columns))
+
+
+def split_at(deliveries: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    """The deliveries that arrived before a time, and the rest."""
+    is_earlier = F.col("arrival_ts") < instant(time)
+    return deliveries.where(is_earlier), deliveries.where(~is_earlier)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.projection import as_dated, flattened, with_stream
-from chatmere.plans.quarantine import quarantine_for, store_unreadable
+from chatmere.plans.quarantine import store_unreadable
 from chatmere.records import CHAT_FIELDS, CHAT_TOPIC, struct_of
 from chatmere.scratch import Scratch
 from chatmere.session import cached
 from chatmere.sinks.lake import Lake, LakeTable
-from chatmere.sinks.tables import CHAT_MESSAGES
+from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.offsets import stored_range
 from chatmere.sources.registry import SchemaRegistry
@@ -48,7 +48,7 @@ def backfill(
             valid = with_stream(readable_records(decoded))
             valid_rows, unreadable = decoded.agg(F.count("record.stream_id"), F.count("error")).first()
             if unreadable:
-                store_unreadable(decoded, quarantine_for(table).ensure())
+                store_unreadable(decoded, table.companion(QUARANTINE).ensure())
             if valid_rows == 0:
                 log.warning("topic %s holds no valid record; nothing is loaded", topic)
                 return BackfillReport(0, [], None)

@@ -1,7 +1,5 @@
 """Looking at what senders really wrote, and setting aside what cannot be read."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ from chatmere.sinks.tables import QUARANTINE
 from chatmere.sources.datasets import Datasets
 
 
-def quarantine_for(table: LakeTable) -> LakeTable:
-    """The quarantine of the job that fills a table. Each job has its own, so that they can overlap."""
-    return table.lake.table(replace(QUARANTINE, name=f"{table.spec.name}_{QUARANTINE.name}"))
-
-
 def store_unreadable(decoded: DataFrame, quarantine: LakeTable) -> None:
     """Keep each record that has an `error` once, with its raw key and value."""
     unreadable = (

@@ -7,7 +7,7 @@ by leaving out what already landed, and a rewrite is staged first so that it can
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +90,10 @@ class LakeTable:
         self.location = f"{self._database_folder}/{spec.name}"
         self._rewrites = f"{self._database_folder}/{spec.name}-rewrites"
 
+    def companion(self, spec: TableSpec) -> "LakeTable":
+        """A side table named after this one, so that jobs which run at once never share one."""
+        return self.lake.table(replace(spec, name=f"{self.spec.name}_{spec.name}"))
+
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)

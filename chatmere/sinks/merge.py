@@ -58,3 +58,25 @@ def merge(
         with cached(contest.where(stored_rank.isNull() | wins)) as winners:
             losers = winners.where(stored_rank.isNotNull()).select(*spec.key, "_stored.*")
             replace_rows(table, losers, winners.drop("_stored"))
+
+
+def add_to_totals(table: LakeTable, increments: DataFrame, counters: Sequence[str], batch_no: int) -> None:
+    """Add one numbered batch of increments, one row per key, to the stored counters.
+
+    Each stored row remembers in `batch_no` the last batch added to it, so a repeat is skipped.
+    """
+    increments = increments.withColumn("batch_no", F.lit(batch_no).cast("long"))
+    if not table.holds_data():
+        table.append(increments)
+        return
+    key = table.spec.key
+    with cached(increments):
+        stored = table.read_near(increments).select(*key, F.struct(*counters, "batch_no").alias("_stored"))
+        is_new = F.col("_stored").isNull()
+        totals = (
+            join_on(increments, stored, key, "left")
+            .where(is_new | (F.col("_stored.batch_no") < batch_no))
+            .withColumns({name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in counters})
+        )
+        with cached(totals):
+            replace_rows(table, totals.where(~is_new), totals.drop("_stored"))

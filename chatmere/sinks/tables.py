@@ -3,6 +3,7 @@
 from chatmere.records import (
     CHANNEL,
     CHAT_FIELDS,
+    DELIVERY,
     FEED_ROW,
     LONG,
     NOTICE_FIELDS,
@@ -24,6 +25,7 @@ def stored_fields(fields: Columns) -> Columns:
 
 
 STORED_CHAT = stored_fields(CHAT_FIELDS)
+DATED_DELIVERY = {**STORED_CHAT, **DELIVERY, "event_date": TEXT}
 
 CHAT_MESSAGES = TableSpec(
     "chat_messages",

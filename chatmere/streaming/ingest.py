@@ -15,7 +15,7 @@ from chatmere.functions.times import MINUTE, processing_time
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.dedup import distinct_per_window
 from chatmere.operators.projection import as_dated, as_stored, flattened
-from chatmere.plans.quarantine import quarantine_for, store_unreadable
+from chatmere.plans.quarantine import store_unreadable
 from chatmere.records import (
     CHAT_FIELDS,
     CHAT_TOPIC,
@@ -30,6 +30,7 @@ from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sinks.tables import (
     CHANNEL_UPDATES,
     NOTIFICATIONS,
+    QUARANTINE,
     RAW_MESSAGES,
     RAW_MESSAGES_WINDOWED,
     STORED_CHAT,
@@ -183,7 +184,7 @@ def _start_landing(
     default_interval: str,
 ) -> StreamingQuery:
     table.ensure()
-    quarantine = quarantine_for(table).ensure()
+    quarantine = table.companion(QUARANTINE).ensure()
 
     def handle(batch: MicroBatch) -> None:
         with cached(batch.rows):

@@ -1,0 +1,89 @@
+"""Streams that keep exactly one row per key. The table itself is their memory."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from chatmere.check_sql import FIRST_ARRIVAL, LABELS_TEXT, LAST_EVENT, timed_rows
+from chatmere.functions.fields import hash_bucket
+from chatmere.functions.text import non_empty
+from chatmere.operators.dedup import timed
+from chatmere.operators.projection import flattened
+from chatmere.plans.history import CHANNEL_BUCKETS
+from chatmere.plans.keyed import NULL_KEYS, merge_deliveries
+from chatmere.records import ARRIVAL_ORDER, CHANNEL, CHATTER, DELIVERY, INT, LABELS, TEXT, TIME, texts
+from chatmere.sinks.lake import Lake, LakeTable, TableSpec
+from chatmere.sinks.merge import merge
+from chatmere.sinks.tables import DATED_DELIVERY, RAW_MESSAGES
+from chatmere.sources.datasets import Datasets
+from chatmere.streaming.runner import Progress, drained, start_stream
+
+UNIQUE_MESSAGES = TableSpec(
+    "unique_messages", DATED_DELIVERY, partition_by=RAW_MESSAGES.partition_by, key=RAW_MESSAGES.key
+)
+
+CURRENT_STATE = {
+    CHANNEL: TEXT,
+    "updated_at": TIME,
+    **texts("stream_id", "title", "language", "category_id", "category_name"),
+    "content_classification_labels": LABELS,
+}
+CHANNEL_STATE = TableSpec(
+    "channel_state", {**CURRENT_STATE, **DELIVERY, "bucket": INT}, partition_by=("bucket",), key=(CHANNEL,)
+)
+
+
+def start_key_dedup(chat: DataFrame, table: LakeTable, progress: Progress) -> StreamingQuery:
+    """Land the first delivery of each channel, stream and message id, and drop all later ones.
+
+    A batch reads the stored keys of its own broadcasts only. In arrival order it just appends; if
+    an earlier delivery turns up after a later one, it takes that one's place.
+    """
+    table.ensure().companion(NULL_KEYS).ensure()
+    return start_stream(chat, lambda batch: merge_deliveries(batch.rows, table, "first"), progress)
+
+
+def start_channel_state(updates: DataFrame, table: LakeTable, progress: Progress) -> StreamingQuery:
+    """Keep each channel's newest update by event time; an older one that comes late is ignored."""
+    table.ensure()
+    states = (
+        timed(updates.where(non_empty(CHANNEL)))
+        .withColumns({"updated_at": F.col("event_time"), "bucket": hash_bucket(CHANNEL, CHANNEL_BUCKETS)})
+        .select(*table.spec.columns)
+    )
+    order = ["updated_at", *ARRIVAL_ORDER]
+    return start_stream(states, lambda batch: merge(table, batch.rows, order), progress)
+
+
+def live_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the chat into a new table that holds each message once, and return that table."""
+    lake = Lake.temporary(spark)
+    table = lake.table(UNIQUE_MESSAGES)
+    chat = Datasets(spark, data_dir).stream("chat_records")
+    start_key_dedup(chat, table, drained(lake)).awaitTermination()
+    return table.read().select(*table.spec.key, CHATTER, "message_text", "source_timestamp", "arrival_ts")
+
+
+def live_channel_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the updates into a new table of each channel's current state, and return that table."""
+    lake = Lake.temporary(spark)
+    table = lake.table(CHANNEL_STATE)
+    updates = Datasets(spark, data_dir).stream("update_records")
+    start_channel_state(updates, table, drained(lake)).awaitTermination()
+    return flattened(table.read().select(*CURRENT_STATE))
+
+
+FIRST_DELIVERIES_SQL = f"""
+SELECT broadcaster_user_id, stream_id, message_id, chatter_user_id, message_text,
+    timestamp AS source_timestamp, arrival_ts
+FROM chat_records
+WHERE broadcaster_user_id IS NOT NULL AND stream_id IS NOT NULL AND message_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY broadcaster_user_id, stream_id, message_id {FIRST_ARRIVAL}) = 1
+"""
+
+CHANNEL_STATE_SQL = f"""
+SELECT broadcaster_user_id, event_time AS updated_at, stream_id, title, language, category_id,
+    category_name, {LABELS_TEXT} AS content_classification_labels
+FROM {timed_rows("update_records")} WHERE broadcaster_user_id <> ''
+QUALIFY row_number() OVER (PARTITION BY broadcaster_user_id {LAST_EVENT}) = 1
+"""
