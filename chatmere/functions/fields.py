@@ -1,6 +1,6 @@
 """Expressions over the fields of chat, notification and update records."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ def hash_bucket(name: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
 
 
+def fan_out(names: Sequence[str], *rows: Sequence[Column]) -> Column:
+    """A generator that turns each input row into the given rows of named values."""
+    structs = [F.struct(*[value.alias(name) for value, name in zip(row, names)]) for row in rows]
+    return F.inline(F.array(*structs))
+
+
 def wears_badge(set_id: str) -> Column:
     """Whether the record's author wore a badge of that set."""
     return F.array_contains("badges.set_id", set_id)

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatmere.functions.fields import fan_out
 from chatmere.functions.text import non_empty
 from chatmere.functions.times import MICROS_PER_SECOND, epoch_micros, floor_div
 
@@ -26,8 +27,8 @@ def count_following(
     slot = floor_div(epoch_micros("event_time"), length)
     offset = F.pmod(epoch_micros("event_time"), F.lit(length))
 
-    ids = _rows(["counter", "id"], *[(F.lit(name), F.col(column)) for name, column in counts.items()])
-    roles = _rows(
+    ids = fan_out(["counter", "id"], *[(F.lit(name), F.col(column)) for name, column in counts.items()])
+    roles = fan_out(
         ["slot", "last_here", "first_next"],
         (slot, offset, F.lit(length).cast("long")),
         (slot - 1, F.lit(-1).cast("long"), offset),
@@ -39,7 +40,7 @@ def count_following(
         .groupBy(key, "slot", "counter", "id")
         .agg((F.max("last_here") + 1).alias("leaves"), (F.min("first_next") + 1).alias("returns"))
     )
-    changes = _rows(
+    changes = fan_out(
         ["offset", "step"],
         (F.lit(0).cast("long"), F.lit(1)),
         (F.col("leaves"), F.lit(-1)),
@@ -59,9 +60,3 @@ def count_following(
         .where(F.col("event_time").isNotNull())
         .select(*moments.columns, *counts)
     )
-
-
-def _rows(names: list[str], *rows: tuple[Column, ...]) -> Column:
-    """A generator that turns each input row into the given rows."""
-    structs = [F.struct(*[value.alias(name) for value, name in zip(row, names)]) for row in rows]
-    return F.inline(F.array(*structs))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatmere import files
 from chatmere.session import runs_locally
@@ -39,6 +39,13 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def save_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `save`, and also evaluate aggregates over the rows in the same pass."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        saved = self.save(rows.observe(observation, *named))
+        return saved, observation.get
+
     def remove(self) -> None:
         """Remove the folder, which holds only what this run has put there."""
         system, hadoop_path = files.resolve(self._spark, self._folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import timed_rows
-from chatmere.functions.fields import wears_badge
+from chatmere.functions.fields import fan_out, wears_badge
 from chatmere.functions.text import non_empty
 from chatmere.functions.times import MINUTE, date_text, processing_time, shifted, window_start
 from chatmere.operators.dedup import timed
@@ -45,13 +45,12 @@ def start_minute_counts(
     A message is late while none of its deliveries arrived within five seconds of the minute's end.
     With `forget_after`, such as '7 days', older minutes leave the state and take no more rows.
     """
-    ids = F.array(
-        F.struct(F.lit(True).alias("is_message"), F.col("message_id").alias("id")),
-        F.struct(F.lit(False).alias("is_message"), F.col(CHATTER).alias("id")),
+    ids = fan_out(
+        ["is_message", "id"], (F.lit(True), F.col("message_id")), (F.lit(False), F.col(CHATTER))
     )
     sightings = (
         timed(chat.where(non_empty(CHANNEL, "message_id")))
-        .select(CHANNEL, window_start("event_time", MINUTE).alias("window_start"), "arrival_ts", F.inline(ids))
+        .select(CHANNEL, window_start("event_time", MINUTE).alias("window_start"), "arrival_ts", ids)
         .where(non_empty("id"))
     )
     is_message = F.col("is_message")
