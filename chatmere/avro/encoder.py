@@ -1,4 +1,8 @@
-"""Avro binary encoding as built-in Spark expressions, so that publishing never leaves the JVM."""
+"""Avro binary encoding as built-in Spark expressions, so that publishing never leaves the JVM.
+
+A record's expression has about a thousand nodes. It is put together as SQL text, because building
+it from `Column` objects would take a call into the JVM for each of them.
+"""
 
 import json
 
@@ -8,6 +12,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from chatmere.avro.schema import AvroType, Field
 
+ALL_BYTES = f"X'{bytes(range(256)).hex()}'"
+
 
 def conform(value: Column, actual: DataType, schema: AvroType) -> Column:
     """A value in the schema's shape: fields in order, absent ones defaulted, others dropped."""
@@ -26,67 +32,64 @@ def conform(value: Column, actual: DataType, schema: AvroType) -> Column:
     return F.when(value.isNotNull(), F.struct(*members))
 
 
-def missing_field(value: Column, schema: AvroType, path: str = "") -> Column:
-    """The dotted path of the first required value that is null; null if there is none."""
-    inner = F.lit(None).cast("string")
+def missing_field(column: str, schema: AvroType) -> Column:
+    """The dotted path of the first required value in the column that is null; null if none is."""
+    return F.expr(_missing(f"`{column}`", schema, ""))
+
+
+def encode(column: str, schema: AvroType) -> Column:
+    """The bytes of a column that has the schema's shape; null if a required part of it is null."""
+    return F.expr(_encoded(f"`{column}`", schema))
+
+
+def _missing(value: str, schema: AvroType, path: str) -> str:
+    inner = "CAST(NULL AS STRING)"
     if schema.kind == "array":
-        found = F.transform(value, lambda item: missing_field(item, schema.items, path))
-        inner = F.get(F.array_compact(found), 0)
+        inner = f"get(array_compact(transform({value}, x -> {_missing('x', schema.items, path)})), 0)"
     elif schema.kind == "record":
-        inner = F.coalesce(
-            *[
-                missing_field(value[field.name], field.type, f"{path}.{field.name}".lstrip("."))
-                for field in schema.fields
-            ]
-        )
-    return F.when(value.isNotNull(), inner).otherwise(None if schema.optional else path)
-
-
-def encode(value: Column, schema: AvroType) -> Column:
-    """The bytes of a value that has the schema's shape; null if a required part of it is null."""
-    present = _encode_present(value, schema)
+        members = [
+            _missing(f"{value}.`{field.name}`", field.type, f"{path}.{field.name}".lstrip("."))
+            for field in schema.fields
+        ]
+        inner = f"coalesce({', '.join(members)})"
+    return f"if({value} IS NULL, {'NULL' if schema.optional else repr(path)}, {inner})"
+
+
+def _encoded(value: str, schema: AvroType) -> str:
+    present = _encoded_present(value, schema)
     if not schema.optional:
         return present
-    null_tag, value_tag = bytes([2 * schema.null_branch]), bytes([2 - 2 * schema.null_branch])
-    return F.when(value.isNull(), F.lit(null_tag)).otherwise(F.concat(F.lit(value_tag), present))
+    null_tag, value_tag = ("X'02'", "X'00'") if schema.null_branch else ("X'00'", "X'02'")
+    return f"if({value} IS NULL, {null_tag}, {value_tag} || {present})"
 
 
-def _encode_present(value: Column, schema: AvroType) -> Column:
+def _encoded_present(value: str, schema: AvroType) -> str:
     match schema.kind:
         case "record":
-            return F.concat(*[encode(value[field.name], field.type) for field in schema.fields])
+            return " || ".join(_encoded(f"{value}.`{field.name}`", field.type) for field in schema.fields)
         case "array":
-            block = F.aggregate(
-                value,
-                _varint(F.array_size(value).cast("long") * 2),
-                lambda written, item: F.concat(written, encode(item, schema.items)),
-            )
-            end = F.lit(b"\0")
-            return F.when(F.array_size(value) == 0, end).otherwise(F.concat(block, end))
+            count = _varint(f"(2L * array_size({value}))")
+            block = f"aggregate({value}, {count}, (bytes, x) -> bytes || {_encoded('x', schema.items)})"
+            return f"if(array_size({value}) = 0, X'', {block}) || X'00'"
         case "string":
-            return F.concat(_varint(F.octet_length(value).cast("long") * 2), value.cast("binary"))
+            return _varint(f"(2L * octet_length({value}))") + f" || CAST({value} AS BINARY)"
         case "boolean":
-            return _byte(value.cast("int"))
+            return _byte(value)
         case "int" | "long":
-            number = value.cast("long")
-            return _varint(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63)))
+            return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")
 
 
-def _varint(unsigned: Column) -> Column:
+def _varint(unsigned: str) -> str:
     """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-
-    def append(written: Column, shift: Column) -> Column:
-        rest = F.call_function("shiftrightunsigned", unsigned, shift)
-        byte = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-        return F.concat(written, _byte(byte))
-
-    shifts = F.sequence(F.lit(0), F.length(F.bin(unsigned)) - 1, F.lit(7))
-    several_bytes = F.aggregate(shifts, F.lit(b""), append)
-    return F.when(unsigned.between(0, 127), _byte(unsigned)).otherwise(several_bytes)
+    rest = f"shiftrightunsigned({unsigned}, shift)"
+    byte = _byte(f"if({rest} & -128 = 0, {rest}, {rest} & 127 | 128)")
+    shifts = f"sequence(0, length(bin({unsigned})) - 1, 7)"
+    several = f"aggregate({shifts}, X'', (bytes, shift) -> bytes || {byte})"
+    return f"if({unsigned} & -128 = 0, {_byte(unsigned)}, {several})"
 
 
-def _byte(number: Column) -> Column:
-    return F.substring(F.lit(bytes(range(256))), number.cast("int") + 1, 1)
+def _byte(number: str) -> str:
+    return f"substring({ALL_BYTES}, int({number}) + 1, 1)"
 
 
 def _default(field: Field) -> Column:

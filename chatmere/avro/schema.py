@@ -100,7 +100,7 @@ def _parse(node: Any, records: dict[str, AvroType]) -> AvroType:
             return replace(_parse(value, records), null_branch=node.index("null"))
         case {"type": "array", "items": items}:
             return AvroType("array", items=_parse(items, records))
-        case {"type": "record", "name": name, "fields": [_, *_] as members}:
+        case {"type": "record", "name": name, "fields": members} if _are_valid(members):
             fields = tuple(
                 Field(m["name"], _parse(m["type"], records), "default" in m, m.get("default"))
                 for m in members
@@ -113,5 +113,9 @@ def _parse(node: Any, records: dict[str, AvroType]) -> AvroType:
     raise UnsupportedSchemaError(f"unsupported Avro type: {json.dumps(node)}")
 
 
+def _are_valid(members: list[dict]) -> bool:
+    return bool(members) and all(member["name"].isidentifier() for member in members)
+
+
 def _short_name(name: str) -> str:
     return name.rpartition(".")[2]

@@ -94,7 +94,7 @@ def conform_records(rows: DataFrame, version: SchemaVersion) -> DataFrame:
     """Add `record`, the row in the schema's shape, and `missing_field` if the schema refuses it."""
     record = encoder.conform(F.struct(*rows.columns), rows.schema, version.schema)
     return rows.withColumn("record", record).withColumn(
-        "missing_field", encoder.missing_field(F.col("record"), version.schema)
+        "missing_field", encoder.missing_field("record", version.schema)
     )
 
 
@@ -108,7 +108,7 @@ def encode_records(rows: DataFrame, registry: SchemaRegistry, topic: str) -> Dat
     columns = {
         "topic": F.lit(topic),
         "record_key": message_key().cast("binary"),
-        "record_value": F.concat(F.lit(header), encoder.encode(F.col("record"), latest.schema)),
+        "record_value": F.concat(F.lit(header), encoder.encode("record", latest.schema)),
     }
     return conform_records(rows, latest).withColumns(columns).drop("record")
 

@@ -3,22 +3,17 @@
 Every step is a narrow, built-in expression, so it serves batches and streams alike.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chatmere.functions.times import iso_text
-from chatmere.operators.projection import with_costly_column
+from chatmere.operators.strict_json import with_parsed_json
 from chatmere.records import (
     BADGES,
     CHANNEL,
     CHAT_FIELDS,
     CHAT_TOPIC,
-    FLAG,
-    INT,
     LABELS,
     NOTICE_FIELDS,
     NOTICE_TOPIC,
@@ -48,9 +43,6 @@ ENVELOPE = struct_of({"subscription": struct_of(texts("id", "type")), "event": E
 
 FIELDS_OF_TOPIC = {CHAT_TOPIC: CHAT_FIELDS, NOTICE_TOPIC: NOTICE_FIELDS, UPDATE_TOPIC: UPDATE_FIELDS}
 
-# What Spark calls the JSON type that each kind of plain member must have.
-JSON_TYPES = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT"}
-
 
 def parse_envelopes(feed: DataFrame) -> DataFrame:
     """Add `envelope`, `topic` and `reason` to feed rows.
@@ -59,19 +51,9 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     declared types. `topic` is null for an unknown subscription type. `reason` says why the
     envelope cannot become a record, and is null if it can.
     """
-    # Spark's JSON parsers ignore whatever follows the first value. Placed in a list before its own
-    # hash, a payload is exactly one value if and only if the hash comes out as the second element.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast(TEXT), F.lit("]"))
-    parsed = with_costly_column(feed, "_json", F.try_parse_json(sealed))
-
-    json = F.col("_json")
-    well_formed = (F.try_variant_get(json, "$[1]", "long") == seal) & _has_type(json, "$[0]", ENVELOPE)
-    envelope = F.when(well_formed, F.try_variant_get(json, "$[0]", ENVELOPE.simpleString()))
     topics = F.create_map(*[F.lit(name) for pair in TOPIC_OF_SUBSCRIPTION.items() for name in pair])
     return (
-        with_costly_column(parsed, "envelope", envelope)
-        .drop("_json")
+        with_parsed_json(feed, "envelope", "payload", ENVELOPE)
         .withColumn("topic", F.try_element_at(topics, F.col("envelope.subscription.type")))
         .withColumn("reason", _reject_reason())
     )
@@ -98,26 +80,6 @@ def flatten(envelopes: DataFrame, topic: str, *keep: str) -> DataFrame:
     return accepted.select(*keep, *fields)
 
 
-def _has_type(json: Column, path: str, kind: DataType) -> Column:
-    """Whether the value at the path is of that type. A cast alone would take 7 for '7'."""
-    if isinstance(kind, StructType):
-        members = [
-            _has_type(json, f"{path}.{field.name}", field.dataType)
-            | _is_absent(json, f"{path}.{field.name}")
-            for field in kind.fields
-        ]
-        return reduce(operator.and_, members, F.try_variant_get(json, path, "struct<>").isNotNull())
-    if isinstance(kind, ArrayType):
-        items = F.try_variant_get(json, path, "array<variant>")
-        return F.forall(items, lambda item: _has_type(item, "$", kind.elementType))
-    matches = F.schema_of_variant(F.variant_get(json, path, "variant")) == JSON_TYPES[kind]
-    return matches & F.try_variant_get(json, path, "int").isNotNull() if kind == INT else matches
-
-
-def _is_absent(json: Column, path: str) -> Column:
-    return F.try_variant_get(json, path, "string").isNull()
-
-
 def _or_empty(value: Column, kind: DataType) -> Column:
     """The value, or if it is absent: '', an empty list or a record of nulls."""
     if isinstance(kind, StructType):

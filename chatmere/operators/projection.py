@@ -13,7 +13,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark would copy a plain column's expression into every later filter on it. It does not look
     inside a generator, so the value is passed through one.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_stream(records: DataFrame) -> DataFrame:

@@ -5,11 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on these: all times mean UTC, and of two JSON members with one name the last counts.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# Results depend on this: all times mean UTC.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 # These only affect speed, so a value that the cluster has chosen is left alone.
 DEFAULT_SETTINGS = {
