@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatmere.functions.times import floor_div
 from chatmere.operators.ordered import OFFSETS_PER_BLOCK, offset_block, with_preceding_max
 from chatmere.records import DELIVERY
+from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.offsets import latest_commits
 
@@ -19,20 +20,19 @@ def measure_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     block that a commit points into, so more groups do not multiply the log.
     """
     log = records.select("topic", *DELIVERY, offset_block().alias("block"))
-    blocks = log.groupBy(*PARTITION, "block").agg(
+    summaries = log.groupBy(*PARTITION, "block").agg(
         F.count("*").alias("n"),
         F.min("arrival_ts").alias("arrival_ts"),
         F.min("log_offset").alias("lowest"),
         F.max("log_offset").alias("highest"),
     )
-    ends = blocks.groupBy(*PARTITION).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
-    reader = ["group_id", *PARTITION]
-    readers = (
-        commits.select("group_id", "topic")
-        .distinct()
-        .join(ends, "topic")
-        .join(latest_commits(commits), reader, "left")
+    blocks = materialize(summaries, "blocks")
+    ends = blocks.groupBy(*PARTITION).agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
     )
+    reader = ["group_id", *PARTITION]
+    assigned = commits.select("group_id", "topic").distinct().join(ends, "topic")
+    readers = materialize(assigned.join(latest_commits(commits), reader, "left"), "readers")
 
     next_offset = F.col("next_offset")
     open_block = floor_div(next_offset, OFFSETS_PER_BLOCK)

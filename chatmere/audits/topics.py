@@ -11,6 +11,7 @@ from chatmere.functions.times import shifted, window_start
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.joins import join_on
 from chatmere.records import ARRIVAL_ORDER, CHANNEL, TOPICS
+from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import Topics
@@ -23,9 +24,10 @@ def check_health(
     records: DataFrame, expected: Sequence[str] = EXPECTED_TOPICS, probe_seconds: int = PROBE_SECONDS
 ) -> DataFrame:
     """Whether each topic is there as expected, with its first record and its first seconds' count."""
-    found = records.groupBy("topic").agg(
+    totals = records.groupBy("topic").agg(
         F.count("*").alias("n_records"), F.min("arrival_ts").alias("first_arrival")
     )
+    found = materialize(totals, "topics")
     probes = (
         join_on(records, found, ["topic"])
         .where(F.col("arrival_ts") < shifted("first_arrival", probe_seconds))

@@ -8,9 +8,9 @@ import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
-from chatmere.avro.schema import AvroType, Field
+from chatmere.avro.schema import AvroType, Field, IncompatibleSchemaError
 
 ALL_BYTES = f"X'{bytes(range(256)).hex()}'"
 
@@ -19,17 +19,20 @@ def conform(value: Column, actual: DataType, schema: AvroType) -> Column:
     """A value in the schema's shape: fields in order, absent ones defaulted, others dropped."""
     if actual.simpleString() == schema.spark_type().simpleString():
         return value
-    if schema.kind == "array":
-        return F.transform(value, lambda item: conform(item, actual.elementType, schema.items))
-    if schema.kind != "record":
-        return value.cast(schema.spark_type())
-    members = [
-        conform(value[field.name], actual[field.name].dataType, field.type).alias(field.name)
-        if field.name in actual.names
-        else _default(field).alias(field.name)
-        for field in schema.fields
-    ]
-    return F.when(value.isNotNull(), F.struct(*members))
+    match actual, schema.kind:
+        case IntegerType(), "long":
+            return value.cast("long")
+        case ArrayType(), "array":
+            return F.transform(value, lambda item: conform(item, actual.elementType, schema.items))
+        case StructType(), "record":
+            members = [
+                conform(value[field.name], actual[field.name].dataType, field.type).alias(field.name)
+                if field.name in actual.names
+                else _default(field).alias(field.name)
+                for field in schema.fields
+            ]
+            return F.when(value.isNotNull(), F.struct(*members))
+    raise IncompatibleSchemaError(f"a value of type {actual.simpleString()} is no Avro {schema.kind}")
 
 
 def missing_field(column: str, schema: AvroType) -> Column:

@@ -27,6 +27,10 @@ class UnsupportedSchemaError(ValueError):
     """The schema uses a part of Avro that the topics do not."""
 
 
+class IncompatibleSchemaError(ValueError):
+    """A schema cannot take the values it is meant for."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A member of a record."""

@@ -35,7 +35,8 @@ def find_themes(chat: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
     """
     with Scratch(chat.sparkSession, "themes") as scratch:
         usage = scratch.save(_term_usage(chat))
-        documents = scratch.save(_as_vectors(usage))
+        cores = chat.sparkSession.sparkContext.defaultParallelism
+        documents = scratch.save(_as_vectors(usage).repartition(cores, *STREAM))
         if documents.isEmpty():
             columns = {"theme": F.lit(0), "share": F.lit(0.0), "theme_terms": F.lit("")}
             return materialize(documents.select(*STREAM).withColumns(columns), "themes")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmere.avro import decoder, encoder, schema
-from chatmere.avro.schema import AvroType
+from chatmere.avro.schema import AvroType, IncompatibleSchemaError
 from chatmere.functions.fields import message_key
 from chatmere.operators.projection import with_costly_column
 from chatmere.sources.registry import SUBJECT_SUFFIX, SchemaRegistry, SchemaVersion
@@ -27,10 +27,6 @@ cloudpickle.register_pickle_by_value(schema)
 cloudpickle.register_pickle_by_value(decoder)
 
 
-class IncompatibleSchemaError(ValueError):
-    """A subject's latest schema cannot read what one of its older versions wrote."""
-
-
 def header_schema_id(value: Column | str = "record_value") -> Column:
     """The schema id that a value names, or null if it has no valid header."""
     framed = (F.length(value) >= HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(MAGIC_BYTE))

@@ -11,9 +11,9 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
     Spark would copy a plain column's expression into every later filter on it. It does not look
-    inside a generator, so the value is passed through one.
+    through an outer generator, so the value is passed through one.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
 def with_stream(records: DataFrame) -> DataFrame:

@@ -39,8 +39,10 @@ def republish(
 
 def copy_range(source: Topics, target: Topics, topic: str, start_time: str, end_time: str) -> None:
     """Copy, undecoded, the offsets that a consumer seeking to the two times would read."""
-    offsets = range_between(source.scan(topic), start_time, end_time)
-    target.publish(source.scan(topic, offsets), may_repeat=True)
+    records = source.scan(topic)
+    with Scratch(records.sparkSession, "range") as scratch:
+        offsets = scratch.save(range_between(records, start_time, end_time))
+        target.publish(source.scan(topic, offsets), may_repeat=True)
 
 
 def records_encode_publish(spark: SparkSession, data_dir: str) -> DataFrame:

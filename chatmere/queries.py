@@ -20,7 +20,17 @@ from chatmere.plans import (
     quarantine,
     republish,
 )
-from chatmere.streaming import consume, counts, feed, ingest, monitor, per_key, reactions, visits
+from chatmere.streaming import (
+    consume,
+    counts,
+    feed,
+    ingest,
+    monitor,
+    per_key,
+    reactions,
+    visits,
+    windows,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     query.__name__: query
@@ -55,6 +65,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         per_key.live_channel_state,
         reactions.live_notice_response,
         visits.live_chatter_sessions,
+        windows.event_time_watermark,
+        windows.windowed_dedup,
         erasure.closed_account_erasure,
         repair.late_partition_repair,
         completeness.field_completeness,

@@ -59,5 +59,9 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and keep them in the shared folder, for results that are read lazily."""
+    """Compute rows once and keep them in the shared folder, for results that are read lazily.
+
+    Spark then knows their true size before it plans a join, so if they are small it broadcasts
+    them without first shuffling the other side.
+    """
     return Scratch(rows.sparkSession, label).save(rows)

@@ -6,7 +6,7 @@ by leaving out what already landed, and a rewrite is staged first so that it can
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,7 +58,7 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Lake:
-    """A database whose tables lie in `<root>/<database>/<table>`."""
+    """A database of Parquet tables, which lie in `<root>/<database>/<table>`."""
 
     spark: SparkSession
     root: str
@@ -85,7 +85,8 @@ class LakeTable:
         self.lake = lake
         self.spec = spec
         self.spark = configure(lake.spark)
-        self.name = f"`{lake.database}`.`{spec.name}`"
+        self._database = ".".join(f"`{part}`" for part in lake.database.split("."))
+        self.name = f"{self._database}.`{spec.name}`"
         self._database_folder = files.qualified(self.spark, lake.path(lake.database))
         self.location = f"{self._database_folder}/{spec.name}"
         self._rewrites = f"{self._database_folder}/{spec.name}-rewrites"
@@ -104,9 +105,7 @@ class LakeTable:
             self._create()
         else:
             self._check_layout()
-        if self.spec.partition_by and self.holds_data():
-            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
-                self.spark.catalog.recoverPartitions(self.name)
+        self._register_partitions()
         for staging in self._unfinished_rewrites():
             self._finish_rewrite(staging)
         self.spark.catalog.refreshTable(self.name)
@@ -175,7 +174,7 @@ class LakeTable:
             rows = clustered(rows, self.spec.partition_by)
         staging = Scratch(self.spark, "staged", parent=self._rewrites)
         try:
-            with scoped_settings(rows.sparkSession, write_settings(self.spec.file_bytes)):
+            with scoped_settings(rows.sparkSession, write_settings(rows, self.spec.file_bytes)):
                 rows.write.parquet(staging.path("rows"))
             partitions.select(*self.spec.partition_by).write.parquet(staging.path("partitions"))
             if verify:
@@ -191,23 +190,35 @@ class LakeTable:
         """Add columns in the catalog only. Rows written earlier read them as null."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({struct_of(columns).toDDL()})")
 
+    def create_statement(self) -> str:
+        """The SQL that declares the table."""
+        partitioning = ", ".join(self.spec.partition_by)
+        return (
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({struct_of(self.spec.columns).toDDL()})"
+            f" {self._storage_clause()}" + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
+        )
+
+    def _storage_clause(self) -> str:
+        return (
+            f"USING parquet OPTIONS ({sql_properties(PARQUET_OPTIONS)})"
+            f" TBLPROPERTIES ({sql_properties({'declared_key': ','.join(self.spec.key)})})"
+            f" LOCATION {sql_literal(self.location)}"
+        )
+
     def _create(self) -> None:
         if self.holds_data():
             found = self.spark.read.parquet(self.location).columns
             if unknown := [name for name in found if name not in self.spec.columns]:
                 raise TableMismatchError(f"the files in {self.location} also hold {unknown}")
-        options = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in PARQUET_OPTIONS.items())
-        partitioning = ", ".join(self.spec.partition_by)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.lake.database}`"
-            f" LOCATION {_literal(self._database_folder)}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({struct_of(self.spec.columns).toDDL()})"
-            f" USING parquet OPTIONS ({options}) LOCATION {_literal(self.location)}"
-            + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
-            + f" TBLPROPERTIES ('declared_key' = {_literal(','.join(self.spec.key))})"
-        )
+        folder = sql_literal(self._database_folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {folder}")
+        self.spark.sql(self.create_statement())
+
+    def _register_partitions(self) -> None:
+        """Folders can be unknown to the catalog after a crash, or if the catalog is a new one."""
+        if self.spec.partition_by and self.holds_data():
+            with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                self.spark.catalog.recoverPartitions(self.name)
 
     def _check_layout(self) -> None:
         self._checked(self.spark.table(self.name))
@@ -238,7 +249,7 @@ class LakeTable:
 
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         session = rows.sparkSession
-        settings = write_settings(self.spec.file_bytes)
+        settings = write_settings(rows, self.spec.file_bytes)
         settings["spark.sql.sources.partitionOverwriteMode"] = "dynamic"
         in_table_order = rows.select(*map(self._escaped, session.table(self.name).columns))
         with scoped_settings(session, settings):
@@ -266,7 +277,7 @@ class LakeTable:
         folders = partitions.select(*map(self._escaped, self.spec.partition_by))
         with scoped_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
             for folder in folders.toLocalIterator():
-                which = ", ".join(f"{k} = {_literal(v)}" for k, v in folder.asDict().items())
+                which = ", ".join(f"{k} = {sql_literal(v)}" for k, v in folder.asDict().items())
                 self.spark.sql(
                     f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nulls} WHERE false"
                 )
@@ -296,12 +307,18 @@ class LakeTable:
         return stored.select(*map(self._unescaped, self.spec.columns), *extra)
 
 
+def sql_literal(value: object) -> str:
+    """A value as SQL text, for the statements that take no parameters."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def sql_properties(properties: Mapping[str, object]) -> str:
+    """Table options or properties as SQL text."""
+    return ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items())
+
+
 def _among(name: str, values: set) -> Column:
     listed = F.col(name).isin(sorted(values - {None}))
     return listed | F.col(name).isNull() if None in values else listed
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

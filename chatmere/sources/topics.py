@@ -63,7 +63,7 @@ class TopicArchive:
         if may_repeat and files.holds_data(self.spark, self.path):
             records = records.join(self.scan(), ["topic", *POSITION], "left_anti")
         records = clustered(records.select(*TOPIC_RECORD), FOLDER_COLUMNS)
-        with scoped_settings(records.sparkSession, write_settings()):
+        with scoped_settings(records.sparkSession, write_settings(records)):
             records.write.mode("append").partitionBy(*FOLDER_COLUMNS).parquet(self.path)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.operators.codec import decode_topic
+from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.projection import flattened
-from chatmere.records import CHAT_TOPIC, POSITION
+from chatmere.records import CHAT_TOPIC, DELIVERY, POSITION
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import Topics
@@ -22,6 +22,11 @@ def follow_topic(source: Topics, registry: SchemaRegistry, topic: str = CHAT_TOP
     )
 
 
+def follow_deliveries(source: Topics, registry: SchemaRegistry, topic: str = CHAT_TOPIC) -> DataFrame:
+    """A stream of the readable records with position and arrival time, as the reports take them."""
+    return readable_records(decode_topic(source.stream(topic), registry, topic), *DELIVERY)
+
+
 def chat_consume_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the chat topic to its end, reading every schema version as the latest one."""
     data = Datasets(spark, data_dir)
