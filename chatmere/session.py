@@ -17,6 +17,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch compiles more classes than the default 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Spark's defaults for these task counts suit a cluster; one machine does best with its core count.
 TASK_COUNT_SETTINGS = (
     "spark.sql.shuffle.partitions",
@@ -28,13 +37,7 @@ def build_session(
     app_name: str = "chatmere", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

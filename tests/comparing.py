@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from chatmere.sinks.lake import LakeTable
 from chatmere.sources.datasets import DATASET_COLUMNS
 
 SPARK_TYPES = {
@@ -58,3 +59,8 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
+
+
+def data_files(table: LakeTable) -> set[Path]:
+    """The Parquet files in a table's folder."""
+    return set(Path(table.location.removeprefix("file:")).rglob("*.parquet"))

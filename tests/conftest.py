@@ -9,6 +9,8 @@ import pytest
 from chatmere import build_session
 from chatmere.sinks.lake import Lake
 from chatmere.sources.datasets import Datasets
+from tests.made_up import write_empty_datasets, write_odd_datasets
+from tests.plain_avro import PlainRegistry
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,26 @@ def large_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, data_dir):
+    return write_odd_datasets(tmp_path_factory.mktemp("odd"), data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, data_dir):
+    return write_empty_datasets(tmp_path_factory.mktemp("empty"), data_dir)
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def plain(data_dir):
+    return PlainRegistry(data_dir)
+
+
 @pytest.fixture(scope="session")
 def registry(spark, data_dir):
     return Datasets(spark, data_dir).registry()
