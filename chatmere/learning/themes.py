@@ -3,24 +3,23 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatmere.functions.fields import hash_bucket
 from chatmere.functions.text import non_empty, terms
 from chatmere.operators.dedup import messages
-from chatmere.operators.joins import join_on
-from chatmere.records import CHANNEL, CHATTER
+from chatmere.operators.ordered import top_per_group
+from chatmere.records import CHANNEL, CHATTER, DOUBLE, INT, TEXT, struct_of, texts
 from chatmere.scratch import Scratch, materialize
 from chatmere.sources.datasets import Datasets
 
 STREAM = [CHANNEL, "stream_id"]
+THEME_MIX = {**texts(*STREAM), "theme": INT, "share": DOUBLE, "theme_terms": TEXT}
 
 # Terms are hashed into this many slots, which bounds the model however large the vocabulary gets.
 TERM_SLOTS = 2**15
 TERMS_SHOWN = 8
-# A theme is described by the most distinctive of this many of its likeliest terms.
-TERMS_CONSIDERED = 100
 PASSES = 20
 
 # Links and mentions say who is talking to whom, not about what.
@@ -33,20 +32,23 @@ def find_themes(chat: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
 
     A term counts once per chatter who used it in a broadcast, so that a flood is not a theme.
     """
-    with Scratch(chat.sparkSession, "themes") as scratch:
+    spark = chat.sparkSession
+    with Scratch(spark, "themes") as scratch:
         usage = scratch.save(_term_usage(chat))
-        cores = chat.sparkSession.sparkContext.defaultParallelism
-        documents = scratch.save(_as_vectors(usage).repartition(cores, *STREAM))
-        if documents.isEmpty():
-            columns = {"theme": F.lit(0), "share": F.lit(0.0), "theme_terms": F.lit("")}
-            return materialize(documents.select(*STREAM).withColumns(columns), "themes")
+        vocabulary = scratch.save(_vocabulary(usage))
+        size, occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+        if size == 0:
+            return spark.createDataFrame([], struct_of(THEME_MIX))
+
+        documents = _as_vectors(usage.join(vocabulary, "slot"), size)
+        documents = scratch.save(documents.repartition(spark.sparkContext.defaultParallelism, *STREAM))
         lda = LDA(k=themes, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
         model = lda.fit(documents)
-        mixes = model.transform(documents).select(
-            *STREAM, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
-        )
-        labels = _label_themes(model.describeTopics(TERMS_CONSIDERED), usage)
-        return materialize(mixes.join(labels, "theme", "left").select(*mixes.columns, "theme_terms"), "themes")
+
+        shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
+        labels = _label_themes(model.describeTopics(size), vocabulary, occurrences)
+        mixes = model.transform(documents).select(*STREAM, shares).join(scratch.save(labels), "theme")
+        return materialize(mixes.select(*THEME_MIX), "themes")
 
 
 def chat_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,35 +70,38 @@ def _term_usage(chat: DataFrame) -> DataFrame:
     )
 
 
-def _as_vectors(usage: DataFrame) -> DataFrame:
+def _vocabulary(usage: DataFrame) -> DataFrame:
+    """The slots in use, each with its commonest term and an `index` from 0."""
+    slots = (
+        usage.groupBy("slot", "term")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("slot")
+        .agg(F.max_by("term", F.struct("count", "term")).alias("term"), F.sum("count").alias("occurrences"))
+    )
+    # One task numbers them all, which is safe because there are at most TERM_SLOTS.
+    return slots.withColumn("index", F.row_number().over(Window.orderBy("slot")) - 1)
+
+
+def _as_vectors(usage: DataFrame, size: int) -> DataFrame:
     """One sparse vector per broadcast; it cannot have more entries than there are slots."""
-    size = TERM_SLOTS
     to_vector = F.udf(lambda counts: SparseVector(size, counts), VectorUDT())
     return (
-        usage.groupBy(*STREAM, "slot")
+        usage.groupBy(*STREAM, "index")
         .agg(F.sum("count").alias("count"))
         .groupBy(*STREAM)
-        .agg(to_vector(F.map_from_entries(F.collect_list(F.struct("slot", "count")))).alias("features"))
+        .agg(to_vector(F.map_from_entries(F.collect_list(F.struct("index", "count")))).alias("features"))
     )
 
 
-def _label_themes(topics: DataFrame, usage: DataFrame) -> DataFrame:
+def _label_themes(topics: DataFrame, vocabulary: DataFrame, occurrences: int) -> DataFrame:
     """Name each theme by the terms that add most to its divergence from chat as a whole."""
-    slots = (
-        usage.groupBy("slot", "term")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("slot")
-        .agg(F.max_by("term", F.struct("count", "term")).alias("term"), F.sum("count").alias("count"))
-    )
-    overall = F.col("count") / usage.agg(F.sum("count")).scalar()
-    likely = topics.select(
+    weights = topics.select(
         F.col("topic").alias("theme"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight"),
-    )
-    weighed = likely.join(slots, "slot").withColumn(
-        "divergence", F.col("weight") * F.log(F.col("weight") / overall)
+        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"),
     )
-    best_first = F.sort_array(F.collect_list(F.struct("divergence", "term")), asc=False)
-    return weighed.groupBy("theme").agg(
-        F.array_join(F.slice(best_first["term"], 1, TERMS_SHOWN), " ").alias("theme_terms")
+    divergence = F.col("weight") * F.log(F.col("weight") * occurrences / F.col("occurrences"))
+    best = top_per_group(
+        weights.join(vocabulary, "index"), TERMS_SHOWN, keys=["theme"], order=[divergence.desc(), "term"]
     )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_terms"))

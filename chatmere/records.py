@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -18,6 +19,7 @@ Columns = dict[str, DataType]
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 FLAG = BooleanType()
 BYTES = BinaryType()
 TIME = TimestampNTZType()

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType
 
 from chatmere.functions.times import HOUR, date_text, window_start
 from chatmere.operators.codec import check_records
-from chatmere.records import LONG, TEXT, TIME
+from chatmere.records import DOUBLE, LONG, TEXT, TIME
 from chatmere.sinks.lake import Lake, LakeTable, TableSpec
 from chatmere.sinks.merge import upsert
 from chatmere.sources.datasets import Datasets
@@ -21,7 +20,7 @@ TOPIC_HOURS = TableSpec(
         "topic": TEXT,
         "hour_start": TIME,
         **dict.fromkeys(["n_records", "n_unreadable", "n_old_schema"], LONG),
-        "error_rate": DoubleType(),
+        "error_rate": DOUBLE,
         "arrival_date": TEXT,
     },
     partition_by=("arrival_date",),
