@@ -12,8 +12,6 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
 
 from chatmere.avro.schema import AvroType, Field, IncompatibleSchemaError
 
-ALL_BYTES = f"X'{bytes(range(256)).hex()}'"
-
 
 def conform(value: Column, actual: DataType, schema: AvroType) -> Column:
     """A value in the schema's shape: fields in order, absent ones defaulted, others dropped."""
@@ -59,40 +57,39 @@ def _missing(value: str, schema: AvroType, path: str) -> str:
 
 
 def _encoded(value: str, schema: AvroType) -> str:
-    present = _encoded_present(value, schema)
+    parts = ", ".join(_parts(value, schema))
     if not schema.optional:
-        return present
+        return f"concat({parts})"
     null_tag, value_tag = ("X'02'", "X'00'") if schema.null_branch else ("X'00'", "X'02'")
-    return f"if({value} IS NULL, {null_tag}, {value_tag} || {present})"
+    return f"if({value} IS NULL, {null_tag}, concat({value_tag}, {parts}))"
 
 
-def _encoded_present(value: str, schema: AvroType) -> str:
+def _parts(value: str, schema: AvroType) -> list[str]:
     match schema.kind:
         case "record":
-            return " || ".join(_encoded(f"{value}.`{field.name}`", field.type) for field in schema.fields)
+            return [_encoded(f"{value}.`{field.name}`", field.type) for field in schema.fields]
         case "array":
-            count = _varint(f"(2L * array_size({value}))")
-            block = f"aggregate({value}, {count}, (bytes, x) -> bytes || {_encoded('x', schema.items)})"
-            return f"if(array_size({value}) = 0, X'', {block}) || X'00'"
+            count, item = _length(f"array_size({value})"), _encoded("x", schema.items)
+            block = f"aggregate({value}, {count}, (bytes, x) -> concat(bytes, {item}))"
+            return [f"if(array_size({value}) = 0, X'', {block})", "X'00'"]
         case "string":
-            return _varint(f"(2L * octet_length({value}))") + f" || CAST({value} AS BINARY)"
+            return [_length(f"octet_length({value})"), f"binary({value})"]
         case "boolean":
-            return _byte(value)
+            return [f"unhex(hex(bigint({value})))"]
         case "int" | "long":
-            return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")
+            return [_varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")]
 
 
-def _varint(unsigned: str) -> str:
-    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-    rest = f"shiftrightunsigned({unsigned}, shift)"
-    byte = _byte(f"if({rest} & -128 = 0, {rest}, {rest} & 127 | 128)")
-    shifts = f"sequence(0, length(bin({unsigned})) - 1, 7)"
-    several = f"aggregate({shifts}, X'', (bytes, shift) -> bytes || {byte})"
-    return f"if({unsigned} & -128 = 0, {_byte(unsigned)}, {several})"
+def _length(count: str) -> str:
+    return _varint(f"(2L * bigint({count}))")
 
 
-def _byte(number: str) -> str:
-    return f"substring({ALL_BYTES}, int({number}) + 1, 1)"
+def _varint(unsigned: str) -> str:
+    """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
+    rests = f"transform(sequence(0, 63, 7), shift -> shiftrightunsigned({unsigned}, shift))"
+    byte = "unhex(hex(if(rest & -128L = 0L, rest, rest & 127L | 128L)))"
+    several = f"aggregate(array_remove({rests}, 0L), X'', (bytes, rest) -> concat(bytes, {byte}))"
+    return f"if({unsigned} & -128L = 0L, unhex(hex({unsigned})), {several})"
 
 
 def _default(field: Field) -> Column:

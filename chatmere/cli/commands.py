@@ -50,7 +50,7 @@ def run(call: Invocation) -> None:
     call.deliver(QUERIES[call.options.query](call.spark, call.options.data))
 
 
-@command(*FEED, "--targets", "--accounts", "--streams", *TOPICS, *TABLE, *STREAM)
+@command(*FEED, "--targets", "--accounts", "--streams", *TOPICS, "--rename-topic", *TABLE, *STREAM)
 def publish_feed(call: Invocation) -> StreamingQuery | None:
     """Publish the events of live target channels to the topics; the table takes the rejects."""
     options = call.options
@@ -67,6 +67,7 @@ def publish_feed(call: Invocation) -> StreamingQuery | None:
         call.table(tables.REJECTED_ENVELOPES),
         call.progress(),
         partitions=options.partitions,
+        topic_names=dict(options.rename_topic),
     )
 
 

@@ -53,6 +53,9 @@ OPTIONS: dict[str, dict] = {
     "--output": dict(required=True, help="folder to write to"),
     "--topics": dict(required=True, help=f"topic archive, or {KAFKA_SCHEME}HOST:PORT"),
     "--topic": dict(help="topic name, if not the usual one"),
+    "--rename-topic": dict(
+        nargs=2, action="append", default=[], metavar=("USUAL", "NAME"), help="publish under another name"
+    ),
     "--partitions": dict(type=int, default=DEFAULT_PARTITIONS, help="partitions per topic"),
     "--schemas": dict(required=True, help="the schema registry's table"),
     "--feed": dict(required=True, help="folder of captured envelopes"),

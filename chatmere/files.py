@@ -15,12 +15,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    system, hadoop_path = resolve(spark, path)
-    return system.exists(hadoop_path)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder or nothing."""
     system, hadoop_path = resolve(spark, path)

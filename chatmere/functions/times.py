@@ -44,11 +44,6 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.unix_seconds(_column(time).cast("timestamp"))
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
-    """The time that lies so many microseconds after 1970."""
-    return F.timestamp_micros(micros).cast(TIME)
-
-
 def window_number(time: Column | str, seconds: int) -> Column:
     """Which of the back-to-back windows of that length, counted from 1970, holds the time."""
     return floor_div(epoch_seconds(time), seconds)

@@ -5,7 +5,7 @@ Headers are read by Spark itself. Only the bodies go to Python, in Arrow batches
 fields that a job asks for come back.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -86,27 +86,32 @@ def decode_as_json(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     )
 
 
-def conform_records(rows: DataFrame, version: SchemaVersion) -> DataFrame:
-    """Add `record`, the row in the schema's shape, and `missing_field` if the schema refuses it."""
-    record = encoder.conform(F.struct(*rows.columns), rows.schema, version.schema)
-    return rows.withColumn("record", record).withColumn(
-        "missing_field", encoder.missing_field("record", version.schema)
-    )
-
-
-def encode_records(rows: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
-    """Add `topic`, `record_key` and `record_value` under the topic's latest schema.
+def encode_by_topic(rows: DataFrame, registry: SchemaRegistry, records: Mapping[str, Column]) -> DataFrame:
+    """Add `record_key`, and as `record_value` the struct that `records` gives for the row's `topic`.
 
-    A row that the schema refuses gets a null value, and `missing_field` says why.
+    The struct is brought into the shape of the topic's latest schema first. If the schema still
+    refuses it, the value is null and `missing_field` names the required field that is.
     """
-    latest = registry.latest(topic)
-    header = MAGIC_BYTE + latest.schema_id.to_bytes(ID_BYTES, "big")
-    columns = {
-        "topic": F.lit(topic),
+    shapes = rows.select(*records.values()).schema
+    conformed, values, refusals = {}, [], []
+    for (topic, record), shape in zip(records.items(), shapes):
+        latest, is_own = registry.latest(topic), F.col("topic") == topic
+        name = f"_record_{latest.schema_id}"
+        header = F.lit(MAGIC_BYTE + latest.schema_id.to_bytes(ID_BYTES, "big"))
+        conformed[name] = F.when(is_own, encoder.conform(record, shape.dataType, latest.schema))
+        values.append(F.when(is_own, F.concat(header, encoder.encode(name, latest.schema))))
+        refusals.append(F.when(is_own, encoder.missing_field(name, latest.schema)))
+    encoded = {
         "record_key": message_key().cast("binary"),
-        "record_value": F.concat(F.lit(header), encoder.encode("record", latest.schema)),
+        "record_value": F.coalesce(*values),
+        "missing_field": F.coalesce(*refusals),
     }
-    return conform_records(rows, latest).withColumns(columns).drop("record")
+    return rows.withColumns(conformed).withColumns(encoded).drop(*conformed)
+
+
+def encode_records(rows: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+    """`encode_by_topic` for a table whose columns are the fields of one topic's records."""
+    return encode_by_topic(rows.withColumn("topic", F.lit(topic)), registry, {topic: F.struct(*rows.columns)})
 
 
 def partition_for_key(partitions: int) -> Column:

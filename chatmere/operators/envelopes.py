@@ -61,6 +61,12 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
 
 def flatten(envelopes: DataFrame, topic: str, *keep: str) -> DataFrame:
     """One topic's accepted envelopes as records, without `stream_id`, after the kept columns."""
+    accepted = envelopes.where((F.col("topic") == topic) & F.col("reason").isNull())
+    return accepted.select(*keep, *record_fields(topic))
+
+
+def record_fields(topic: str) -> list[Column]:
+    """The fields that a parsed envelope supplies to a record of that topic, with their defaults."""
     event = F.col("envelope.event")
     special = {
         "subscription_id": F.col("envelope.subscription.id"),
@@ -71,13 +77,11 @@ def flatten(envelopes: DataFrame, topic: str, *keep: str) -> DataFrame:
         "message_type": _or_empty(F.get(event["message"]["fragments"], 0)["type"], TEXT),
         "timestamp": iso_text("received_at"),
     }
-    fields = [
+    return [
         (special[name] if name in special else _or_empty(event[name], kind)).alias(name)
         for name, kind in FIELDS_OF_TOPIC[topic].items()
         if name != "stream_id"
     ]
-    accepted = envelopes.where((F.col("topic") == topic) & F.col("reason").isNull())
-    return accepted.select(*keep, *fields)
 
 
 def _or_empty(value: Column, kind: DataType) -> Column:

@@ -136,9 +136,16 @@ class LakeTable:
             stored = stored.where(F.col(span).between(lowest, highest))
         return self._restored(stored)
 
+    def read_matching(self, rows: DataFrame, on: Sequence[str], span: str | None = None) -> DataFrame:
+        """The rows of `read_near` that equal one of `rows` in the given columns.
+
+        If `rows` are few, Spark broadcasts them, and the stored rows are filtered where they lie.
+        """
+        return join_on(self.read_near(rows, span), rows, on, "left_semi")
+
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """Exactly the stored rows of the given partitions."""
-        return join_on(self.read_near(partitions), partitions, self.spec.partition_by, "left_semi")
+        return self.read_matching(partitions, self.spec.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which must have exactly the table's columns."""
@@ -149,11 +156,17 @@ class LakeTable:
 
         Rows of one identity must fall into one partition and agree in `span`.
         """
-        self._append_except(rows, lambda stored: join_on(rows, stored, identity, "left_anti"), span)
+        if not self.holds_data():
+            self.append(rows)
+            return
+        with cached(rows):
+            self.append(join_on(rows, self.read_matching(rows, identity, span), identity, "left_anti"))
 
     def append_again(self, rows: DataFrame, span: str | None = None) -> None:
         """Complete an append of these very rows, copies included, that may have been cut short."""
-        self._append_except(rows, self._checked(rows).exceptAll, span)
+        if self.holds_data():
+            rows = self._checked(rows).exceptAll(self.read_near(rows, span))
+        self.append(rows)
 
     def rewrite_partitions(
         self,
@@ -210,6 +223,7 @@ class LakeTable:
             found = self.spark.read.parquet(self.location).columns
             if unknown := [name for name in found if name not in self.spec.columns]:
                 raise TableMismatchError(f"the files in {self.location} also hold {unknown}")
+        files.make_folder(self.spark, self.location)
         folder = sql_literal(self._database_folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {folder}")
         self.spark.sql(self.create_statement())
@@ -222,7 +236,9 @@ class LakeTable:
 
     def _check_layout(self) -> None:
         self._checked(self.spark.table(self.name))
-        found = tuple(c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition)
+        # The description lists all columns, and then the partition columns once more.
+        described = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()]
+        found = tuple(name for name in described[len(self.spec.columns) :] if name in self.spec.columns)
         if found != self.spec.partition_by:
             raise TableMismatchError(
                 f"{self.name} is partitioned by {found}, not by {self.spec.partition_by}"
@@ -238,15 +254,6 @@ class LakeTable:
             )
         return rows.select(*self.spec.columns)
 
-    def _append_except(
-        self, rows: DataFrame, without: Callable[[DataFrame], DataFrame], span: str | None
-    ) -> None:
-        if not self.holds_data():
-            self.append(rows)
-            return
-        with cached(rows):
-            self.append(without(self.read_near(rows, span)))
-
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         session = rows.sparkSession
         settings = write_settings(rows, self.spec.file_bytes)

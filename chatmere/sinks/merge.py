@@ -30,7 +30,7 @@ def upsert(table: LakeTable, rows: DataFrame) -> None:
         table.append(rows)
         return
     with cached(rows):
-        replace_rows(table, join_on(rows, table.read_near(rows), table.spec.key, "left_semi"), rows)
+        replace_rows(table, table.read_matching(rows, table.spec.key), rows)
 
 
 def merge(
@@ -49,7 +49,7 @@ def merge(
     with cached(candidates):
         movable = [name for name in spec.partition_by if name not in spec.key]
         stored = table.read() if movable else table.read_near(candidates)
-        holders = stored.select(
+        holders = join_on(stored, candidates, spec.key, "left_semi").select(
             *spec.key, F.struct(F.struct(*order).alias("rank"), *movable).alias("_stored")
         )
         rank, stored_rank = F.struct(*order), F.col("_stored.rank")
@@ -71,7 +71,9 @@ def add_to_totals(table: LakeTable, increments: DataFrame, counters: Sequence[st
         return
     key = table.spec.key
     with cached(increments):
-        stored = table.read_near(increments).select(*key, F.struct(*counters, "batch_no").alias("_stored"))
+        stored = table.read_matching(increments, key).select(
+            *key, F.struct(*counters, "batch_no").alias("_stored")
+        )
         is_new = F.col("_stored").isNull()
         totals = (
             join_on(increments, stored, key, "left")

@@ -22,6 +22,9 @@ KAFKA_COLUMNS = {
 }
 EARLIEST_OFFSET = -2
 
+# A busy Kafka partition is read by several tasks of this many records.
+RECORDS_PER_TASK = 500_000
+
 # Offsets are passed to the connector as an option, so their number is checked.
 MAX_PARTITIONS = 100_000
 
@@ -74,7 +77,8 @@ class KafkaTopics:
         return self._subscription(topic) | {"startingOffsets": json.dumps({topic: starts})}
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+        servers = {"kafka.bootstrap.servers": self.servers}
+        return {**servers, "maxRecordsPerPartition": str(RECORDS_PER_TASK), **self.options}
 
     def _subscription(self, topic: str | None) -> dict[str, str]:
         which = {"subscribe": topic} if topic else {"subscribePattern": "[^_].*"}

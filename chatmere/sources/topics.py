@@ -61,7 +61,8 @@ class TopicArchive:
     def publish(self, records: DataFrame, *, may_repeat: bool = False) -> None:
         """Add records at the positions they carry; with `may_repeat`, only at those still free."""
         if may_repeat and files.holds_data(self.spark, self.path):
-            records = records.join(self.scan(), ["topic", *POSITION], "left_anti")
+            recent = self.scan().where(F.col("log_offset") >= records.agg(F.min("log_offset")).first()[0])
+            records = records.join(recent, ["topic", *POSITION], "left_anti")
         records = clustered(records.select(*TOPIC_RECORD), FOLDER_COLUMNS)
         with scoped_settings(records.sparkSession, write_settings(records)):
             records.write.mode("append").partitionBy(*FOLDER_COLUMNS).parquet(self.path)

@@ -1,7 +1,7 @@
 """Continuous jobs on the raw event feed: publishing it, archiving it and gating it."""
 
 import logging
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from chatmere.operators.channels import gate_events, is_live
-from chatmere.operators.codec import encode_records, partition_for_key
-from chatmere.operators.envelopes import flatten, parse_envelopes
+from chatmere.operators.codec import encode_by_topic, partition_for_key
+from chatmere.operators.envelopes import parse_envelopes, record_fields
 from chatmere.plans.flatten import ENVELOPES_SQL, store_rejects
 from chatmere.plans.live_channels import LIVE_CHANNELS_SQL, resolve_live_channels
-from chatmere.records import CHANNEL, FEED_ROW, TEXT, TOPICS, struct_of
+from chatmere.records import CHANNEL, FEED_ROW, TEXT, TOPIC_RECORD, TOPICS, struct_of
 from chatmere.scratch import Scratch, materialize
 from chatmere.session import cached
 from chatmere.sinks.lake import Lake, LakeTable
@@ -49,12 +49,14 @@ def start_feed_publisher(
     progress: Progress,
     *,
     partitions: int = DEFAULT_PARTITIONS,
+    topic_names: Mapping[str, str] | None = None,
 ) -> StreamingQuery | None:
     """Publish the events of live target channels to the three topics, keyed and encoded.
 
     `channels` comes from `resolve_targets` and is looked up once per run. If none is live, no
     stream starts and no progress is made. A record's offset is its receipt id, which is how an
     archive recognises a repeated batch. Envelopes that give no valid record go to `rejects`.
+    `topic_names` maps a topic's usual name to the one it is to be published under.
     """
     channels = materialize(channels.where(is_live()), "live-channels")
     if channels.isEmpty():
@@ -63,20 +65,13 @@ def start_feed_publisher(
     rejects.ensure()
 
     def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows) as envelopes, cached(_encode_admitted(envelopes, registry)) as encoded:
-            records = encoded.where(F.col("reason").isNull()).withColumns(
-                {
-                    "partition_id": partition_for_key(partitions),
-                    "log_offset": F.col("receipt_id"),
-                    "arrival_ts": F.col("received_at"),
-                }
-            )
-            target.publish(records, may_repeat=batch.may_repeat)
-            verdicts = [rows.select(*FEED_ROW, "reason") for rows in (envelopes, encoded)]
-            store_rejects(reduce(DataFrame.union, verdicts), rejects)
+        with cached(batch.rows) as rows:
+            target.publish(rows.where(F.col("reason").isNull()), may_repeat=batch.may_repeat)
+            store_rejects(rows, rejects)
 
     gated = gate_events(parse_envelopes(feed), channels)
-    return start_stream(gated, handle, progress, default_interval=PUBLISH_INTERVAL)
+    outcomes = _records_and_rejects(gated, registry, partitions, topic_names or {})
+    return start_stream(outcomes, handle, progress, default_interval=PUBLISH_INTERVAL)
 
 
 def start_feed_archive(feed: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
@@ -141,23 +136,28 @@ def live_channel_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_end(gated.select("receipt_id", CHANNEL, "outcome", "stream_id"))
 
 
-def _encode_admitted(envelopes: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """The admitted events as encoded records; one that its schema refuses gets a `reason` instead."""
-    admitted = envelopes.where(F.col("outcome") == "admitted")
-    refused = F.col("missing_field").isNotNull()
-    per_topic = [
-        encode_records(flatten(admitted, topic, *FEED_ROW, "stream_id"), registry, topic).select(
-            "receipt_id",
-            "received_at",
-            "topic",
-            "record_key",
-            "record_value",
-            F.concat(F.lit("missing_"), "missing_field").alias("reason"),
-            F.when(refused, F.col("payload")).alias("payload"),
+def _records_and_rejects(
+    gated: DataFrame, registry: SchemaRegistry, partitions: int, topic_names: Mapping[str, str]
+) -> DataFrame:
+    """Each admitted or rejected envelope, either as a topic record or with a `reason` and its payload."""
+    relevant = gated.where((F.col("outcome") == "admitted") | F.col("reason").isNotNull())
+    if topic_names:
+        relevant = relevant.replace(dict(topic_names), subset=["topic"])
+    records = {topic_names.get(t, t): F.struct("stream_id", *record_fields(t)) for t in TOPICS}
+    reason = F.coalesce("reason", F.concat(F.lit("missing_"), "missing_field"))
+    return (
+        encode_by_topic(relevant, registry, records)
+        .withColumns(
+            {
+                "reason": reason,
+                "partition_id": partition_for_key(partitions),
+                "log_offset": F.col("receipt_id"),
+                "arrival_ts": F.col("received_at"),
+            }
         )
-        for topic in TOPICS
-    ]
-    return reduce(DataFrame.union, per_topic)
+        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        .select(*TOPIC_RECORD, *FEED_ROW, "reason")
+    )
 
 
 ROUTED_ENVELOPES_SQL = f"""

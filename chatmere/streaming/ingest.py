@@ -205,8 +205,7 @@ def _append_once(table: LakeTable, rows: DataFrame, batch: MicroBatch, span: str
 def _first_start_offsets(progress: Progress, offsets: DataFrame) -> DataFrame:
     """The offsets as they were when the job first started; they are only computed then."""
     spark, path = offsets.sparkSession, progress.path("start_offsets")
-    if not files.exists(spark, f"{path}.saved"):
+    if not files.holds_data(spark, path):
+        # One row per topic partition, in one file, which either appears whole or not at all.
         offsets.repartition(1).write.mode("append").parquet(path)
-        files.touch(spark, f"{path}.saved")
-    saved = spark.read.schema(offsets.schema).parquet(path)
-    return saved.groupBy("partition_id").agg(F.min("start_offset").alias("start_offset"))
+    return spark.read.schema(offsets.schema).parquet(path)

@@ -13,7 +13,7 @@ from chatmere.audits.schemas import schema_backward_audit
 from chatmere.avro import encoder
 from chatmere.avro.decoder import decode_batch
 from chatmere.avro.schema import IncompatibleSchemaError, UnsupportedSchemaError, parse_schema
-from chatmere.operators.codec import conform_records, decode_as_json, decode_topic
+from chatmere.operators.codec import decode_as_json, decode_topic, encode_records
 from chatmere.records import CHAT_TOPIC
 from chatmere.sources.registry import SchemaRegistry, SchemaVersion
 from tests import plain_avro
@@ -149,18 +149,19 @@ def test_conforming_fills_defaults_drops_extras_and_names_the_first_missing_fiel
         badges=array(record("Badge", set_id="string", info={"type": ["null", "string"], "default": None})),
     )
     rows = spark.createDataFrame(
-        [("red", [("vip",)], "a"), ("red", [("vip",), (None,)], "b"), ("red", None, "c"), ("red", None, None)],
-        "color string, badges array<struct<set_id: string>>, id string",
-    )
-    conformed = conform_records(rows, SchemaVersion(1, "t-value", 1, json.dumps(schema))).collect()
-    assert conformed[0].record.asDict(True) == {
-        "id": "a",
-        "level": 7,
-        "badges": [{"set_id": "vip", "info": None}],
-    }
-    assert [row.missing_field for row in conformed] == [None, "badges.set_id", "badges", "id"]
+        [([("vip",)], "a"), ([("vip",), (None,)], "b"), (None, "c"), (None, None)],
+        "badges array<struct<set_id: string>>, id string",
+    ).withColumns({"broadcaster_user_id": F.lit("7"), "stream_id": F.lit("s")})
+
+    def encoded(latest: dict):
+        registry = SchemaRegistry((SchemaVersion(258, "t-value", 1, json.dumps(latest)),))
+        return encode_records(rows, registry, "t").select("record_value", "missing_field")
+
+    body = plain_avro.write(schema, {"id": "a", "level": 7, "badges": [{"set_id": "vip", "info": None}]})
+    refused = [(None, "badges.set_id"), (None, "badges"), (None, "id")]
+    assert_same_rows(encoded(schema), [(b"\0\0\0\1\2" + body, None), *refused])
     with pytest.raises(IncompatibleSchemaError):
-        conform_records(rows, SchemaVersion(1, "t-value", 1, json.dumps(record(id="int"))))
+        encoded(record(id="int"))
 
 
 def test_json_rendering_escapes_only_what_json_must(spark, registry, plain):

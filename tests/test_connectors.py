@@ -31,7 +31,12 @@ def test_offset_ranges_become_connector_options(spark, records):
 
     stream = kafka.stream_options(CHAT_TOPIC, after_backlog(records))
     assert json.loads(stream.pop("startingOffsets")) == {CHAT_TOPIC: {"0": -2, "1": 2**33 + 1, "2": -2}}
-    assert stream == {"kafka.bootstrap.servers": kafka.servers, "subscribe": CHAT_TOPIC, **kafka.options}
+    assert stream == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": CHAT_TOPIC,
+        "maxRecordsPerPartition": "500000",
+        "maxOffsetsPerTrigger": "10",
+    }
 
 
 def test_records_survive_the_connectors_column_names(records):

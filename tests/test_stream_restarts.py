@@ -16,7 +16,7 @@ from chatmere.sinks import tables
 from chatmere.sinks.lake import LakeTable, TableMismatchError
 from chatmere.sources.datasets import DATASET_COLUMNS
 from chatmere.sources.file_streams import stream_files
-from chatmere.sources.registry import SchemaRegistry
+from chatmere.sources.registry import SchemaRegistry, SchemaVersion
 from chatmere.sources.topics import TopicArchive
 from chatmere.streaming import counts, feed, ingest, monitor, per_key, reactions, visits, windows
 from chatmere.streaming.consume import follow_topic
@@ -253,18 +253,18 @@ def test_publisher_rejects_what_the_latest_schema_refuses(spark, lake, odd_dir,
     latest = registry.latest(NOTICE_TOPIC)
     optional = '"notice_type", "type": ["null", "string"], "default": null'
     stricter = latest.schema_json.replace(optional, '"notice_type", "type": "string"')
-    registry = SchemaRegistry((*registry.entries, replace(latest, schema_id=99, version=99, schema_json=stricter)))
+    registry = SchemaRegistry((*registry.entries, SchemaVersion(99, "strict-value", 1, stricter)))
     payloads = [envelope("channel.chat.notification", notice_type=kind) for kind in ("sub", None)]
     add_file(folder, "event_feed", [dict(receipt_id=n, received_at=at(0), payload=p) for n, p in enumerate(payloads)])
     topics, rejects = TopicArchive(spark, lake.path("topics")), lake.table(tables.REJECTED_ENVELOPES)
     channels = resolve_live_channels(spark, odd_dir)
 
     def start(targets):
-        return feed.start_feed_publisher(follow("event_feed"), targets, registry, topics, rejects, drained(lake))
+        return feed.start_feed_publisher(follow("event_feed"), targets, registry, topics, rejects, drained(lake), topic_names={NOTICE_TOPIC: "strict"})
 
     assert start(channels.where("status <> 'live'")) is None
     start(channels).awaitTermination()
-    assert_same_rows(topics.scan().select("log_offset"), [(0,)])
+    assert_same_rows(topics.scan().select("topic", "log_offset"), [("strict", 0)])
     assert_same_rows(rejects.read().select("reason", "payload"), [("missing_notice_type", payloads[1])])
 
 
