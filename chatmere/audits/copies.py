@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from chatmere.check_sql import BADGES_TEXT, CHAT_FIELD_LIST
 from chatmere.functions.fields import fingerprint
-from chatmere.functions.text import not_null
+from chatmere.functions.text import non_empty, not_null
 from chatmere.functions.times import DAY, HOUR, MINUTE, floor_div, window_number
+from chatmere.operators.dedup import MESSAGE_KEY
 from chatmere.operators.projection import flattened
 from chatmere.records import CHANNEL, CHAT_FIELDS
+from chatmere.scratch import materialize
 from chatmere.sinks.tables import CHAT_MESSAGES, RAW_MESSAGES
 from chatmere.sources.datasets import Datasets
 
@@ -46,6 +48,28 @@ def find_key_violations(chat: DataFrame) -> DataFrame:
     )
 
 
+def find_conflicting_fields(chat: DataFrame) -> DataFrame:
+    """Per channel and field, how many messages were delivered with more than one value in it.
+
+    The values are only read back for the few messages that were delivered more than once.
+    """
+    deliveries = chat.where(non_empty(*MESSAGE_KEY))
+    repeated = materialize(deliveries.groupBy(*MESSAGE_KEY).count().where("count > 1"), "repeated")
+    disputed = [
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+        for name in CHAT_FIELDS
+        if name not in MESSAGE_KEY
+    ]
+    return (
+        deliveries.join(repeated, list(MESSAGE_KEY), "left_semi")
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.array_compact(F.array(*disputed)).alias("fields"))
+        .select(CHANNEL, F.explode("fields").alias("field_name"))
+        .groupBy(CHANNEL, "field_name")
+        .agg(F.count("*").alias("n_messages"))
+    )
+
+
 def size_dedup_windows(chat: DataFrame, lengths: Sequence[int] = WINDOW_LENGTHS) -> DataFrame:
     """What deduplicating within tumbling arrival windows of each length would remove and miss.
 
@@ -103,6 +127,11 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_key_violations(Datasets(spark, data_dir).read("chat_records"))
 
 
+def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which a message's deliveries disagree, to judge whether first or last should win."""
+    return find_conflicting_fields(Datasets(spark, data_dir).read("chat_records"))
+
+
 def dedup_window_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies each length of the deduplication window would remove and let through."""
     return size_dedup_windows(Datasets(spark, data_dir).read("chat_records"))
@@ -129,6 +158,16 @@ SELECT * FROM (
 ) WHERE has_null OR n_rows > 1
 """
 
+CONFLICTING_FIELDS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT broadcaster_user_id, '{field}' AS field_name, count(*) AS n_messages FROM (
+        SELECT broadcaster_user_id FROM chat_records WHERE broadcaster_user_id <> '' AND message_id <> ''
+        GROUP BY broadcaster_user_id, message_id HAVING count(DISTINCT [{field}]) > 1
+    ) GROUP BY broadcaster_user_id
+    """
+    for field in CHAT_FIELDS
+)
+
 DEDUP_WINDOW_SIZES_SQL = f"""
 WITH windows AS (
     SELECT window_seconds, time_bucket(to_seconds(window_seconds), arrival_ts) AS start,

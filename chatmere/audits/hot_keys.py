@@ -1,11 +1,16 @@
-"""Finding the message keys that can overload one partition."""
+"""Which message keys can overload a partition, and how many partitions are worth having."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmere.operators.codec import partition_for_key
 from chatmere.operators.heavy_hitters import heavy_hitters
 from chatmere.sources.datasets import Datasets
 
+PARTITION_COUNTS = (3, 6, 12, 24, 48, 96)
+
 
 def find_hot_keys(records: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The keys that carry `share` of their topic's records, counted to within `error` of them."""
@@ -15,6 +20,32 @@ def find_hot_keys(records: DataFrame, share: float = 0.005, error: float = 0.001
     )
 
 
+def size_partition_counts(records: DataFrame, counts: Sequence[int] = PARTITION_COUNTS) -> DataFrame:
+    """How each topic's keyed records would spread if it had been published with so many partitions.
+
+    `imbalance` is the busiest partition's records over an even share. Hot keys make it grow with
+    the count, which shows where more partitions stop helping.
+    """
+    partitions = (
+        records.where(F.col("record_key").isNotNull())
+        .groupBy("topic", "record_key")
+        .count()
+        .withColumn("n_partitions", F.explode(F.lit(list(counts))))
+        .groupBy("topic", "n_partitions", partition_for_key(F.col("n_partitions")))
+        .agg(F.sum("count").alias("records"))
+    )
+    return partitions.groupBy("topic", "n_partitions").agg(
+        F.count("*").alias("used_partitions"),
+        F.max("records").alias("busiest_records"),
+        (F.max("records") * F.col("n_partitions") / F.sum("records")).alias("imbalance"),
+    )
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that carry half a percent of a topic or more."""
     return find_hot_keys(Datasets(spark, data_dir).topics().scan())
+
+
+def partition_count_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's keys would spread over 3 to 96 partitions."""
+    return size_partition_counts(Datasets(spark, data_dir).topics().scan())

@@ -1,10 +1,16 @@
-"""Judging proposed schemas against what the topics already hold."""
+"""Judging proposed schemas against stored records, and new records against the latest schemas."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatmere.avro.schema import parse_schema
-from chatmere.operators.codec import header_schema_id
+from chatmere.operators.channels import gate_events
+from chatmere.operators.codec import encode_by_topic, header_schema_id
+from chatmere.operators.envelopes import parse_envelopes, record_fields
+from chatmere.plans.flatten import ENVELOPES_SQL
+from chatmere.plans.live_channels import LIVE_CHANNELS_SQL, target_accounts
+from chatmere.records import TOPICS
+from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.registry import SUBJECT_SUFFIX
 
@@ -39,9 +45,29 @@ def audit_candidates(candidates: DataFrame, versions: DataFrame, records: DataFr
     )
 
 
+def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing without the gate: the required field that each record would lack."""
+    data = Datasets(spark, data_dir)
+    envelopes = parse_envelopes(data.read("event_feed")).where(F.col("reason").isNull())
+    tagged = gate_events(envelopes, materialize(target_accounts(data), "channels"))
+    records = {topic: F.struct("stream_id", *record_fields(topic)) for topic in TOPICS}
+    return encode_by_topic(tagged, data.registry(), records).select(
+        "receipt_id", "topic", F.col("record_key").cast("string"), "missing_field"
+    )
+
+
 def schema_backward_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed schema is backward compatible, and which stored records it would lose."""
     data = Datasets(spark, data_dir)
     return audit_candidates(
         data.read("schema_candidates"), data.read("schema_versions"), data.topics().scan()
     )
+
+
+CONFORMANCE_SQL = f"""
+SELECT receipt_id, topic,
+    coalesce(broadcaster_user_id, 'None') || '_' || coalesce(stream_id, 'None') AS record_key,
+    CASE WHEN topic <> 'chat_messages' AND stream_id IS NULL THEN 'stream_id' END AS missing_field
+FROM ({ENVELOPES_SQL}) LEFT JOIN ({LIVE_CHANNELS_SQL}) ON broadcaster_user_id = user_id
+WHERE reason IS NULL
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatmere.functions.fields import message_key
-from chatmere.functions.times import shifted, window_start
+from chatmere.functions.times import MINUTE, epoch_micros, shifted, window_start
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.joins import join_on
+from chatmere.operators.sessions import sessions
 from chatmere.records import ARRIVAL_ORDER, CHANNEL, TOPICS
 from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
@@ -18,6 +19,7 @@ from chatmere.sources.topics import Topics
 
 EXPECTED_TOPICS = (*TOPICS, "subscriptions")
 PROBE_SECONDS = 10
+SILENCE_SECONDS = 30 * MINUTE
 
 
 def check_health(
@@ -85,6 +87,18 @@ def find_daily_peaks(records: DataFrame, slice_seconds: int = PROBE_SECONDS) ->
     )
 
 
+def find_silences(records: DataFrame, longer_than_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """The stretches between two arrivals in which a topic got nothing in any partition."""
+    arrivals = records.select("topic", F.col("arrival_ts").alias("event_time"))
+    resumed = F.lead("first_event").over(Window.partitionBy("topic").orderBy("session_no"))
+    return (
+        sessions(arrivals, ["topic"], longer_than_seconds)
+        .select("topic", F.col("last_event").alias("silent_from"), resumed.alias("silent_until"))
+        .where(F.col("silent_until").isNotNull())
+        .withColumn("silent_us", epoch_micros("silent_until") - epoch_micros("silent_from"))
+    )
+
+
 def find_misrouted_streams(
     source: Topics, registry: SchemaRegistry, topics: Sequence[str] = TOPICS
 ) -> DataFrame:
@@ -127,6 +141,11 @@ def topic_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_daily_peaks(Datasets(spark, data_dir).topics().scan())
 
 
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's silences of more than half an hour, to tell when capture may have been down."""
+    return find_silences(Datasets(spark, data_dir).topics().scan())
+
+
 def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams whose order is broken by wrong keys or by being spread over partitions."""
     data = Datasets(spark, data_dir)
@@ -180,3 +199,10 @@ SELECT topic, start::DATE AS arrival_date, (sum(records) OVER day)::BIGINT AS n_
 FROM slices WINDOW day AS (PARTITION BY topic, start::DATE)
 QUALIFY row_number() OVER (day ORDER BY records DESC, start) = 1
 """
+
+TOPIC_SILENCES_SQL = """
+SELECT topic, arrival_ts AS silent_from,
+    lead(arrival_ts) OVER (PARTITION BY topic ORDER BY arrival_ts) AS silent_until,
+    epoch_us(silent_until) - epoch_us(silent_from) AS silent_us
+FROM topic_log QUALIFY silent_until > silent_from + INTERVAL 30 MINUTES
+"""

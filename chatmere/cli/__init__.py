@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.cli.commands import COMMANDS
 from chatmere.cli.options import Invocation, build_parser
+from chatmere.scratch import tidying_up
 
 __all__ = ["main"]
 
@@ -16,6 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser(COMMANDS).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chatmere").setLevel(logging.INFO)
-    outcome = options.command(Invocation(options))
-    if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
+    with tidying_up():
+        outcome = options.command(Invocation(options))
+        if isinstance(outcome, StreamingQuery):
+            outcome.awaitTermination()

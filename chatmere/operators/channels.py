@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmere.functions.text import non_empty
+from chatmere.operators.dedup import one_per_key
 from chatmere.records import CHANNEL
 
 
 def resolve_targets(targets: DataFrame, accounts: DataFrame, streams: DataFrame) -> DataFrame:
-    """Each distinct target login with its `user_id`, first listed `stream_id` and `status`."""
+    """Each target login and account with that login: `user_id`, first `stream_id` and `status`."""
     logins = targets.select(F.lower(F.trim("login")).alias("login")).where(non_empty("login"))
     first_streams = (
         streams.where(non_empty("stream_id"))
@@ -28,6 +29,12 @@ def resolve_targets(targets: DataFrame, accounts: DataFrame, streams: DataFrame)
     )
 
 
+def one_per_login(channels: DataFrame) -> DataFrame:
+    """Should accounts share a login, let a live one stand for it, and then the lowest id."""
+    ranked = channels.withColumn("_offline", ~is_live())
+    return one_per_key(ranked, ["login"], ["_offline", "user_id"], "first").drop("_offline")
+
+
 def is_live() -> Column:
     """Whether a resolved target is on the air."""
     return F.col("status") == "live"

@@ -114,7 +114,7 @@ def encode_records(rows: DataFrame, registry: SchemaRegistry, topic: str) -> Dat
     return encode_by_topic(rows.withColumn("topic", F.lit(topic)), registry, {topic: F.struct(*rows.columns)})
 
 
-def partition_for_key(partitions: int) -> Column:
+def partition_for_key(partitions: int | Column) -> Column:
     """The partition of a record, which depends on nothing but its key."""
     return F.crc32("record_key") % partitions
 

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmere.operators.channels import resolve_targets
+from chatmere.operators.channels import one_per_login, resolve_targets
 from chatmere.sources.datasets import Datasets
 
 
+def target_accounts(data: Datasets) -> DataFrame:
+    """`resolve_targets` for the three lookup tables of a dataset folder."""
+    return resolve_targets(*map(data.read, ("target_channels", "user_accounts", "live_streams")))
+
+
 def resolve_live_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target login with its account and its first live stream."""
-    data = Datasets(spark, data_dir)
-    return resolve_targets(
-        data.read("target_channels"), data.read("user_accounts"), data.read("live_streams")
-    )
+    return one_per_login(target_accounts(Datasets(spark, data_dir)))
 
 
 LIVE_CHANNELS_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatmere.functions.times import floor_div
 from chatmere.operators.codec import encode_records, partition_for_key
-from chatmere.records import CHAT_TOPIC, DELIVERY, NOTICE_TOPIC, TOPIC_RECORD, UPDATE_TOPIC
+from chatmere.records import CHAT_TOPIC, DELIVERY, NOTICE_TOPIC, POSITION, TOPIC_RECORD, UPDATE_TOPIC
 from chatmere.scratch import Scratch
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.offsets import range_between
@@ -34,7 +34,7 @@ def republish(
     A record that the schema refuses fails the job, since stored records have passed it before.
     """
     encoded = [_as_topic_records(rows, registry, topic, partitions) for topic, rows in deliveries.items()]
-    target.publish(reduce(DataFrame.unionByName, encoded).distinct(), may_repeat=True)
+    target.publish(reduce(DataFrame.unionByName, encoded).distinct(), once_per=["topic", "log_offset"])
 
 
 def copy_range(source: Topics, target: Topics, topic: str, start_time: str, end_time: str) -> None:
@@ -42,7 +42,7 @@ def copy_range(source: Topics, target: Topics, topic: str, start_time: str, end_
     records = source.scan(topic)
     with Scratch(records.sparkSession, "range") as scratch:
         offsets = scratch.save(range_between(records, start_time, end_time))
-        target.publish(source.scan(topic, offsets), may_repeat=True)
+        target.publish(source.scan(topic, offsets), once_per=["topic", *POSITION])
 
 
 def records_encode_publish(spark: SparkSession, data_dir: str) -> DataFrame:

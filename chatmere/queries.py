@@ -73,16 +73,20 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         copies.distinct_chat_rows,
         copies.primary_key_audit,
         copies.dedup_window_sizing,
+        copies.redelivery_conflicts,
         hot_keys.approx_hot_keys,
+        hot_keys.partition_count_sizing,
         lateness.watermark_late_rows,
         lateness.approx_delay_quantiles,
         offsets.consumer_lag,
         offsets.offset_gap_audit,
         schemas.schema_backward_audit,
+        schemas.conform_to_schema,
         topics.topic_health_check,
         topics.topic_inventory,
         topics.topic_peak_rate,
         topics.key_routing_audit,
+        topics.topic_silences,
         activity.channel_daily_activity,
         activity.chat_spikes,
         activity.approx_unique_chatters,

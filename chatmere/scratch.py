@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +13,8 @@ from chatmere.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_chores: ContextVar[ExitStack | None] = ContextVar("chores", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a temporary one only in local mode."""
@@ -22,12 +27,31 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """At the end of the block, remove the working folders and temporary lakes made within it.
+
+    Results are read lazily from these, so outside such a block they are left in the shared folder.
+    """
+    with ExitStack() as chores:
+        chores.callback(_chores.reset, _chores.set(chores))
+        yield
+
+
+def when_tidying_up(chore: Callable[[], object]) -> None:
+    """Have something done at the end of the enclosing `tidying_up` block, if there is one."""
+    if chores := _chores.get():
+        chores.callback(chore)
+
+
 class Scratch:
     """A new, uniquely named folder. Used in a `with` block, it is removed at the end."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._spark = spark
         self._folder = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        if parent is None:
+            when_tidying_up(self.remove)
 
     def path(self, *names: str) -> str:
         """The folder, or a path inside it."""
@@ -46,9 +70,9 @@ class Scratch:
         saved = self.save(rows.observe(observation, *named))
         return saved, observation.get
 
-    def remove(self) -> None:
-        """Remove the folder, which holds only what this run has put there."""
-        system, hadoop_path = files.resolve(self._spark, self._folder)
+    def remove(self, *names: str) -> None:
+        """Remove the folder, or one entry of it. It holds only what this run has put there."""
+        system, hadoop_path = files.resolve(self._spark, self.path(*names))
         system.delete(hadoop_path, True)
 
     def __enter__(self) -> "Scratch":

@@ -11,6 +11,8 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 # These only affect speed, so a value that the cluster has chosen is left alone.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark describes a plan anew for every batch and stage, which in full takes seconds for some.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -8,6 +8,7 @@ by leaving out what already landed, and a rewrite is staged first so that it can
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from chatmere import files
 from chatmere.operators.joins import join_on
 from chatmere.records import TEXT, Columns, struct_of
-from chatmere.scratch import Scratch
+from chatmere.scratch import Scratch, when_tidying_up
 from chatmere.session import cached, configure, scoped_settings
 from chatmere.sinks.writing import DEFAULT_FILE_BYTES, MIB, clustered, write_settings
 
@@ -37,8 +38,12 @@ ESCAPE = "~"
 # A lookup names up to this many partitions in a filter; beyond that it reads them all.
 MAX_NAMED_PARTITIONS = 20_000
 
+# Marker files in a rewrite's staging folder: its rows are complete, and the table has taken them.
+READY, DONE = "ready", "done"
+
 # With these, a scan neither splits a file nor combines two.
 ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class TableMismatchError(ValueError):
@@ -67,7 +72,10 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the shared folder, under a database name of its own."""
-        return cls(spark, Scratch(spark, "lake").path(), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}")
+        database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex[:12]}"
+        lake = cls(spark, Scratch(spark, "lake").path(), database)
+        when_tidying_up(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        return lake
 
     def table(self, spec: TableSpec) -> "LakeTable":
         """A handle on a table, which need not exist yet."""
@@ -89,7 +97,6 @@ class LakeTable:
         self.name = f"{self._database}.`{spec.name}`"
         self._database_folder = files.qualified(self.spark, lake.path(lake.database))
         self.location = f"{self._database_folder}/{spec.name}"
-        self._rewrites = f"{self._database_folder}/{spec.name}-rewrites"
 
     def companion(self, spec: TableSpec) -> "LakeTable":
         """A side table named after this one, so that jobs which run at once never share one."""
@@ -191,12 +198,14 @@ class LakeTable:
                 rows.write.parquet(staging.path("rows"))
             partitions.select(*self.spec.partition_by).write.parquet(staging.path("partitions"))
             if verify:
-                verify(self._staged(staging.path("rows"), self.spec.columns))
+                verify(self._staged(self.spark, staging.path("rows"), self.spec.columns))
         except Exception:
             staging.remove()
             raise
-        files.touch(self.spark, f"{staging.path()}.ready")
+        files.touch(self.spark, staging.path(READY))
         self._finish_rewrite(staging.path())
+        # The marker goes first, so that a half-removed folder is never taken for one to finish.
+        staging.remove(READY)
         staging.remove()
 
     def add_columns(self, columns: Columns) -> None:
@@ -236,13 +245,13 @@ class LakeTable:
 
     def _check_layout(self) -> None:
         self._checked(self.spark.table(self.name))
-        # The description lists all columns, and then the partition columns once more.
-        described = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()]
-        found = tuple(name for name in described[len(self.spec.columns) :] if name in self.spec.columns)
+        # The description lists all columns, then the partition columns once more, then the details.
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        details = {row.col_name: row.data_type for row in described[len(self.spec.columns) :]}
+        found = tuple(name for name in details if name in self.spec.columns)
         if found != self.spec.partition_by:
-            raise TableMismatchError(
-                f"{self.name} is partitioned by {found}, not by {self.spec.partition_by}"
-            )
+            raise TableMismatchError(f"{self.name} is partitioned by {found}, not {self.spec.partition_by}")
+        self.location = unquote(details["Location"]).rstrip("/")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         expected = {(name, kind.simpleString()) for name, kind in self.spec.columns.items()}
@@ -256,43 +265,45 @@ class LakeTable:
 
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         session = rows.sparkSession
-        settings = write_settings(rows, self.spec.file_bytes)
-        settings["spark.sql.sources.partitionOverwriteMode"] = "dynamic"
         in_table_order = rows.select(*map(self._escaped, session.table(self.name).columns))
-        with scoped_settings(session, settings):
+        with scoped_settings(session, write_settings(rows, self.spec.file_bytes)):
             in_table_order.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
+    @property
+    def _rewrites(self) -> str:
+        return f"{self.location}-rewrites"
+
     def _unfinished_rewrites(self) -> list[str]:
-        names = files.visible_children(self.spark, self._rewrites)
-        ready = {name.removesuffix(".ready") for name in names if name.endswith(".ready")}
-        done = {name.removesuffix(".done") for name in names if name.endswith(".done")}
-        return [f"{self._rewrites}/{name}" for name in ready - done]
+        folders = [f"{self._rewrites}/{name}" for name in files.visible_children(self.spark, self._rewrites)]
+        return [f for f in folders if {READY, DONE} & {*files.visible_children(self.spark, f)} == {READY}]
 
     def _finish_rewrite(self, staging: str) -> None:
-        rows = self._staged(f"{staging}/rows", self.spec.columns)
-        with scoped_settings(self.spark, ONE_TASK_PER_FILE):
+        # The overwrite mode decides what is deleted, so no other thread may share this session.
+        session = configure(self.spark.newSession())
+        rows = self._staged(session, f"{staging}/rows", self.spec.columns)
+        with scoped_settings(session, {**ONE_TASK_PER_FILE, OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
-        partitions = self._staged(f"{staging}/partitions", self.spec.partition_by)
+        partitions = self._staged(session, f"{staging}/partitions", self.spec.partition_by)
         filled = rows.select(*self.spec.partition_by).distinct()
         self._empty(join_on(partitions, filled, self.spec.partition_by, "left_anti"))
-        files.touch(self.spark, f"{staging}.done")
+        files.touch(self.spark, f"{staging}/{DONE}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _empty(self, partitions: DataFrame) -> None:
         """An overwrite skips partitions that get no rows, so each of those is overwritten by name."""
+        session = partitions.sparkSession
         nulls = ", ".join("NULL" for name in self.spec.columns if name not in self.spec.partition_by)
         folders = partitions.select(*map(self._escaped, self.spec.partition_by))
-        with scoped_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        with scoped_settings(session, {OVERWRITE_MODE: "static"}):
             for folder in folders.toLocalIterator():
                 which = ", ".join(f"{k} = {sql_literal(v)}" for k, v in folder.asDict().items())
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nulls} WHERE false"
-                )
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
+                session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nulls} WHERE false")
+                session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
 
-    def _staged(self, path: str, names: Sequence[str]) -> DataFrame:
+    def _staged(self, session: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
         schema = struct_of({name: self.spec.columns[name] for name in names})
-        return self.spark.read.schema(schema).parquet(path)
+        return session.read.schema(schema).parquet(path)
 
     def _is_escaped(self, name: str) -> bool:
         return name in self.spec.partition_by and self.spec.columns[name] == TEXT

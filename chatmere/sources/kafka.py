@@ -1,7 +1,7 @@
 """Topics on a Kafka cluster, for sessions that have Spark's Kafka connector."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +50,10 @@ class KafkaTopics:
         reader = configure(self.spark).readStream.format("kafka")
         return as_topic_records(reader.options(**self.stream_options(topic, start)).load())
 
-    def publish(self, records: DataFrame, *, may_repeat: bool = False) -> None:
+    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
         """Send records to the partitions they name; the broker assigns offsets and arrival times.
 
-        Spark's Kafka sink has no transactions, so a batch that `may_repeat` can be sent twice.
+        Spark's Kafka sink has no transactions, so `once_per` cannot be kept: a retry sends copies.
         """
         as_kafka_messages(records).write.format("kafka").options(**self._connection()).save()
 

@@ -1,5 +1,6 @@
 """Topics as DataFrames of topic, partition_id, log_offset, arrival_ts, record_key, record_value."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere import files
-from chatmere.records import POSITION, TOPIC_RECORD, struct_of
+from chatmere.records import TOPIC_RECORD, struct_of
 from chatmere.session import configure, scoped_settings
 from chatmere.sinks.writing import clustered, write_settings
 from chatmere.sources.file_streams import stream_files
@@ -26,8 +27,8 @@ class Topics(Protocol):
     def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
         """The records from the start offsets, or else the earliest ones, on and without end."""
 
-    def publish(self, records: DataFrame, *, may_repeat: bool = False) -> None:
-        """Add records. `may_repeat` says that an interrupted attempt may have added some."""
+    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
+        """Add records. If an earlier attempt may have added some, `once_per` says what identifies one."""
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,15 @@ class TopicArchive:
         records = _of_topic(arriving, topic)
         return records if start is None else starting_at(records, start)
 
-    def publish(self, records: DataFrame, *, may_repeat: bool = False) -> None:
-        """Add records at the positions they carry; with `may_repeat`, only at those still free."""
-        if may_repeat and files.holds_data(self.spark, self.path):
-            recent = self.scan().where(F.col("log_offset") >= records.agg(F.min("log_offset")).first()[0])
-            records = records.join(recent, ["topic", *POSITION], "left_anti")
+    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
+        """Add records at the positions they carry, except those equal to a stored one in `once_per`.
+
+        `once_per` must include the offset, so that stored records at lower offsets can be skipped.
+        """
+        if once_per and files.holds_data(self.spark, self.path):
+            lowest = records.agg(F.min("log_offset")).first()[0]
+            recent = self.scan().where(F.col("log_offset") >= lowest)
+            records = records.join(recent, list(once_per), "left_anti")
         records = clustered(records.select(*TOPIC_RECORD), FOLDER_COLUMNS)
         with scoped_settings(records.sparkSession, write_settings(records)):
             records.write.mode("append").partitionBy(*FOLDER_COLUMNS).parquet(self.path)

@@ -12,7 +12,7 @@ from chatmere.operators.channels import gate_events, is_live
 from chatmere.operators.codec import encode_by_topic, partition_for_key
 from chatmere.operators.envelopes import parse_envelopes, record_fields
 from chatmere.plans.flatten import ENVELOPES_SQL, store_rejects
-from chatmere.plans.live_channels import LIVE_CHANNELS_SQL, resolve_live_channels
+from chatmere.plans.live_channels import LIVE_CHANNELS_SQL, target_accounts
 from chatmere.records import CHANNEL, FEED_ROW, TEXT, TOPIC_RECORD, TOPICS, struct_of
 from chatmere.scratch import Scratch, materialize
 from chatmere.session import cached
@@ -65,8 +65,10 @@ def start_feed_publisher(
     rejects.ensure()
 
     def handle(batch: MicroBatch) -> None:
+        # The partition is left out: after a restart, a new stream id gives an event another key.
+        identity = ["topic", "log_offset"] if batch.may_repeat else []
         with cached(batch.rows) as rows:
-            target.publish(rows.where(F.col("reason").isNull()), may_repeat=batch.may_repeat)
+            target.publish(rows.where(F.col("reason").isNull()), once_per=identity)
             store_rejects(rows, rejects)
 
     gated = gate_events(parse_envelopes(feed), channels)
@@ -96,7 +98,7 @@ def publish_captured_feed(spark: SparkSession, data_dir: str, lake: Lake) -> Top
     topics = TopicArchive.create(spark, lake.path("topics"))
     query = start_feed_publisher(
         data.stream("event_feed"),
-        resolve_live_channels(spark, data_dir),
+        target_accounts(data),
         data.registry(),
         topics,
         lake.table(REJECTED_ENVELOPES),
@@ -130,8 +132,9 @@ def route_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_channel_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed event with its channel's live stream, or the reason it is not admitted."""
-    channels = materialize(resolve_live_channels(spark, data_dir), "channels")
-    envelopes = parse_envelopes(Datasets(spark, data_dir).stream("event_feed"))
+    data = Datasets(spark, data_dir)
+    channels = materialize(target_accounts(data), "channels")
+    envelopes = parse_envelopes(data.stream("event_feed"))
     gated = gate_events(envelopes.where(F.col("envelope").isNotNull()), channels)
     return run_to_end(gated.select("receipt_id", CHANNEL, "outcome", "stream_id"))
 

@@ -3,7 +3,7 @@
 import pytest
 
 from chatmere.analytics import activity, broadcasts, categories, chatters, subscriptions, wording
-from chatmere.audits import completeness, copies, lateness, offsets, topics
+from chatmere.audits import completeness, copies, lateness, offsets, schemas, topics
 from chatmere.graphs import audiences, rings
 from chatmere.maintenance import erasure, repair
 from chatmere.plans import end_to_end, flatten, history, incremental, keyed, live_channels, republish
@@ -37,12 +37,15 @@ STATEMENTS = {
     copies.distinct_chat_rows: copies.DISTINCT_CHAT_ROWS_SQL,
     copies.primary_key_audit: copies.KEY_VIOLATIONS_SQL,
     copies.dedup_window_sizing: copies.DEDUP_WINDOW_SIZES_SQL,
+    copies.redelivery_conflicts: copies.CONFLICTING_FIELDS_SQL,
     lateness.watermark_late_rows: lateness.LATE_ROWS_SQL,
     offsets.consumer_lag: offsets.CONSUMER_LAG_SQL,
     offsets.offset_gap_audit: offsets.OFFSET_GAPS_SQL,
+    schemas.conform_to_schema: schemas.CONFORMANCE_SQL,
     topics.topic_health_check: topics.TOPIC_HEALTH_SQL,
     topics.topic_inventory: topics.TOPIC_INVENTORY_SQL,
     topics.topic_peak_rate: topics.DAILY_PEAKS_SQL,
+    topics.topic_silences: topics.TOPIC_SILENCES_SQL,
     activity.channel_daily_activity: activity.DAILY_ACTIVITY_SQL,
     activity.chat_spikes: activity.SPIKES_SQL,
     broadcasts.stale_stream_split: broadcasts.BROADCASTS_SQL,

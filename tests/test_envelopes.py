@@ -3,8 +3,10 @@
 import json
 import random
 
+from chatmere.operators.channels import gate_events, one_per_login, resolve_targets
 from chatmere.operators.envelopes import flatten, parse_envelopes
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC
+from tests.comparing import assert_same_rows
 from tests.made_up import NOON, envelope, frame
 
 NOTICE = "channel.chat.notification"
@@ -81,3 +83,14 @@ def test_absent_chat_members_take_their_defaults(spark):
 def test_an_absent_resub_becomes_a_record_of_nulls(spark):
     record = flatten(parsed(spark, [envelope(NOTICE)]), NOTICE_TOPIC).first()
     assert (tuple(record.resub), record.notice_type) == ((None,) * 5, None)
+
+
+def test_accounts_that_share_a_login_are_both_targets_but_one_row(spark):
+    channels = resolve_targets(
+        frame(spark, "target_channels", [{"login": "twin"}]),
+        frame(spark, "user_accounts", [{"user_id": user, "login": "twin"} for user in "12"]),
+        frame(spark, "live_streams", [{"user_id": "2", "stream_id": "s", "list_rank": 0}]),
+    )
+    assert_same_rows(one_per_login(channels), [("twin", "2", "s", "live")])
+    gated = gate_events(parsed(spark, [envelope(broadcaster_user_id=user) for user in "123"]), channels)
+    assert_same_rows(gated.select("receipt_id", "outcome"), [(0, "offline"), (1, "admitted"), (2, "not_target")])

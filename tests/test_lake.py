@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatmere.records import LONG, TEXT
+from chatmere.scratch import tidying_up
 from chatmere.session import scoped_settings
 from chatmere.sinks import lake as lake_module
-from chatmere.sinks.lake import LakeTable, TableMismatchError, TableSpec
+from chatmere.sinks.lake import Lake, LakeTable, TableMismatchError, TableSpec
 from chatmere.sinks.merge import add_to_totals, merge, upsert
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
@@ -57,6 +58,22 @@ def test_a_new_catalog_finds_the_stored_rows_again(spark, lake, table, things):
     assert_same_rows(lake.table(SPEC).ensure().read(), [("007", "a", 1), ("", "b", 2), (None, "c", 3)])
 
 
+def test_an_existing_table_is_used_where_the_catalog_has_it(spark, lake, things):
+    original = replace(lake, root=f"{lake.root} with a space").table(SPEC).ensure()
+    original.append(things(("x", "a", 1)))
+    lake.table(SPEC).ensure().append_new(things(("x", "a", 1), ("x", "b", 2)), SPEC.key)
+    assert_same_rows(original.read(), [("x", "a", 1), ("x", "b", 2)])
+
+
+def test_tidying_up_removes_temporary_lakes_and_nothing_else(spark, table, things):
+    with tidying_up():
+        temporary = Lake.temporary(spark).table(SPEC).ensure()
+        for target in (temporary, table):
+            target.append(things(("x", "a", 1)))
+    assert not temporary.exists() and not data_files(temporary)
+    assert_same_rows(table.read(), [("x", "a", 1)])
+
+
 def test_lookups_skip_other_partitions_and_values(table, things, monkeypatch):
     rows = [("", "a", 1), ("", "b", 9), (None, "c", 2), ("x", "d", 1)]
     table.append(things(*rows))

@@ -249,6 +249,22 @@ def test_publisher_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, f
     assert_table_matches(rejects, ENVELOPE_REJECTS_SQL, odd_dir)
 
 
+def test_a_repeated_batch_is_not_published_again_under_a_new_stream_id(spark, lake, folder, follow, registry):
+    add_file(folder, "event_feed", [{"receipt_id": 1, "received_at": at(0), "payload": envelope()}])
+    topics, rejects = TopicArchive(spark, lake.path("topics")), lake.table(tables.REJECTED_ENVELOPES)
+
+    def run(stream_id: str) -> None:
+        channels = spark.createDataFrame([("7", stream_id, "live")], ["user_id", "stream_id", "status"])
+        feed.start_feed_publisher(
+            follow("event_feed"), channels, registry, topics, rejects, drained(lake), partitions=1000
+        ).awaitTermination()
+
+    with failing(TopicArchive, "publish", after=True):
+        run("old")
+    run("new")
+    assert_same_rows(topics.scan().select("record_key"), [(b"7_old",)])
+
+
 def test_publisher_rejects_what_the_latest_schema_refuses(spark, lake, odd_dir, folder, follow, registry):
     latest = registry.latest(NOTICE_TOPIC)
     optional = '"notice_type", "type": ["null", "string"], "default": null'

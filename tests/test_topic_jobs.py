@@ -1,11 +1,13 @@
 """The jobs that read or write Avro, compared with a record-at-a-time implementation."""
 
 import json
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pytest
 
+from chatmere.audits.hot_keys import PARTITION_COUNTS, partition_count_sizing
 from chatmere.audits.topics import key_routing_audit
 from chatmere.plans.backfill import backfill, chat_backfill, source_sample
 from chatmere.plans.end_to_end import RowCountMismatchError, land_published_chat
@@ -158,6 +160,18 @@ def test_routing_audit_reports_null_wrong_and_spread_keys(spark, any_dir):
     assert_same_rows(key_routing_audit(spark, any_dir), expected)
 
 
+def test_partition_sizing_spreads_keys_by_their_checksum(spark, any_dir):
+    spreads = defaultdict(Counter)
+    for row in read_rows(any_dir, "topic_log"):
+        for count in PARTITION_COUNTS if row["record_key"] is not None else ():
+            spreads[row["topic"], count][zlib.crc32(row["record_key"]) % count] += 1
+    expected = [
+        (topic, count, len(spread), max(spread.values()), max(spread.values()) * count / spread.total())
+        for (topic, count), spread in spreads.items()
+    ]
+    assert_same_rows(partition_count_sizing(spark, any_dir), expected)
+
+
 def test_monitor_counts_unreadable_and_outdated_records(spark, any_dir):
     plain, hours = PlainRegistry(any_dir), defaultdict(list)
     for row in plain.log():
