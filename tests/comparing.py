@@ -32,17 +32,24 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows as the statement gives."""
+    assert_collected_matches_sql(result.dtypes, result.collect(), sql, data_dir)
+
+
+def assert_collected_matches_sql(dtypes: list, rows: list, sql: str, data_dir: str) -> None:
     expected = duck(data_dir).sql(sql)
-    assert result.dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(expected.columns, expected.types)]
-    assert_same_rows(result, expected.fetchall())
+    assert dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+    _assert_same(dict(dtypes), rows, expected.fetchall())
 
 
 def assert_same_rows(result: DataFrame, expected: list) -> None:
     """Same rows, in any order, with copies counted. Dicts are matched by column name."""
-    names = result.columns
-    wanted = [tuple(row[n] for n in names) if isinstance(row, dict) else tuple(row) for row in expected]
-    found = [tuple(row) for row in result.collect()]
-    if "double" not in dict(result.dtypes).values():
+    _assert_same(dict(result.dtypes), result.collect(), expected)
+
+
+def _assert_same(types: dict[str, str], rows: list, expected: list) -> None:
+    wanted = [tuple(row[n] for n in types) if isinstance(row, dict) else tuple(row) for row in expected]
+    found = [tuple(row) for row in rows]
+    if "double" not in types.values():
         surplus, missing = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
         assert (list(surplus)[:3], list(missing)[:3]) == ([], [])
         return

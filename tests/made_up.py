@@ -62,6 +62,10 @@ def envelope(kind: str = "channel.chat.message", **event) -> str:
     return json.dumps({"subscription": {"id": "sub", "type": kind}, "event": usual | event})
 
 
+def feed_rows(payloads) -> list[dict]:
+    return [{"receipt_id": n, "received_at": NOON, "payload": text} for n, text in enumerate(payloads)]
+
+
 def topic_record(plain: PlainRegistry, topic: str, row: dict, version: int | None = None) -> dict:
     key = f"{row['broadcaster_user_id']}_{row['stream_id']}".encode()
     return row | {"topic": topic, "record_key": key, "record_value": plain.frame(topic, row, version)}
@@ -269,7 +273,8 @@ class _Oddities:
 
     def _placed(self, number: int) -> dict:
         day = 4 if number < 20 else self.pick([5, 8, 10, 12, 13, 15])
-        time = datetime(2025, 3, day) + timedelta(seconds=self.pick(STEPS) - self.pick([0, 0, 30]) * (day > 5))
+        seconds = self.pick(STEPS) - self.pick([0, 0, 30]) * (day > 5)
+        time = datetime(2025, 3, day) + timedelta(seconds=seconds)
         texts = [time.isoformat(), time.isoformat(" "), time.isoformat(timespec="microseconds")]
         return {
             "timestamp": self.pick(texts * 5 + [self.pick(JUNK_TIMES)]),

@@ -8,7 +8,8 @@ from chatmere.graphs import audiences, rings
 from chatmere.maintenance import erasure, repair
 from chatmere.plans import end_to_end, flatten, history, incremental, keyed, live_channels, republish
 from chatmere.streaming import counts, feed, per_key, reactions, visits, windows
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_collected_matches_sql
+from tests.side_by_side import run_side_by_side
 
 STATEMENTS = {
     end_to_end.feed_to_lake: end_to_end.LANDED_FEED_SUMMARY_SQL,
@@ -65,6 +66,11 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, any_dir):
+    return run_side_by_side(spark, STATEMENTS, any_dir)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_equals_the_statements(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
+def test_result_equals_the_statements(results, any_dir, query):
+    assert_collected_matches_sql(*results[query].result(), STATEMENTS[query], any_dir)

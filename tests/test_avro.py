@@ -76,7 +76,9 @@ def test_decoder_judges_damaged_bodies_like_the_plain_reader(value, seed):
     bodies = [intact]
     for _ in range(60):
         place = dice.randrange(len(intact))
-        bodies.append(intact[:place] + dice.randbytes(dice.randrange(3)) + intact[place + dice.randrange(3) :])
+        bodies.append(
+            intact[:place] + dice.randbytes(dice.randrange(3)) + intact[place + dice.randrange(3) :]
+        )
     assert decode(EVERY_TYPE, bodies) == [plain_avro.read_exactly(EVERY_TYPE, body) for body in bodies]
 
 

@@ -30,7 +30,8 @@ def test_every_option_belongs_to_a_command():
 def test_run_saves_a_result_and_never_overwrites_one(spark, cli, data_dir, tmp_path):
     line = f"run topic_inventory --data {data_dir} --save {tmp_path}/out"
     cli(line)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == QUERIES["topic_inventory"](spark, data_dir).count()
+    expected = QUERIES["topic_inventory"](spark, data_dir).collect()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         cli(line)
 
@@ -65,7 +66,9 @@ def test_from_json_lines_to_tables(spark, cli, lake, odd_dir, tmp_path):
         return spark.table(f"{lake.database}.{name}")
 
     assert_same_rows(table("rejected_envelopes").select("reason"), [("malformed",)])
-    assert_same_rows(table("dated").select("stream_id", "source_timestamp"), [("10", "2025-03-16T21:00:00.000001")] * 2)
+    assert_same_rows(
+        table("dated").select("stream_id", "source_timestamp"), [("10", "2025-03-16T21:00:00.000001")] * 2
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [("7", "2025-03-16", 2, 2, 0, 0)])
     assert_same_rows(table("raw_messages").selectExpr("window_start IS NULL"), [(True,), (True,), (False,)])
     assert len(table("raw_messages").inputFiles()) == 1

@@ -49,7 +49,8 @@ def test_records_survive_the_connectors_column_names(records):
 
 
 def test_iceberg_tables_are_declared_with_their_partitions_and_file_size(spark, tmp_path):
-    statement = IcebergLake(spark, str(tmp_path), "lake.raw_db").table(RAW_MESSAGES_WINDOWED).create_statement()
+    lake = IcebergLake(spark, str(tmp_path), "lake.raw_db")
+    statement = lake.table(RAW_MESSAGES_WINDOWED).create_statement()
     spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
     assert "`lake`.`raw_db`.`raw_messages_windowed`" in statement and "USING iceberg" in statement
     assert "PARTITIONED BY (broadcaster_user_id, stream_id)" in statement

@@ -3,11 +3,18 @@
 import pytest
 
 from chatmere.queries import QUERIES
+from tests.side_by_side import run_side_by_side
 
 # These list what they were asked about even when nothing was found.
 FIXED_ROWS = {"topic_health_check": 4, "dedup_window_sizing": 5}
 
 
+@pytest.fixture(scope="module")
+def results(spark, empty_dir):
+    return run_side_by_side(spark, QUERIES.values(), empty_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_no_rows_in_no_rows_out(results, name):
+    _, rows = results[QUERIES[name]].result()
+    assert len(rows) == FIXED_ROWS.get(name, 0)

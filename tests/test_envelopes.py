@@ -7,7 +7,7 @@ from chatmere.operators.channels import gate_events, one_per_login, resolve_targ
 from chatmere.operators.envelopes import flatten, parse_envelopes
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC
 from tests.comparing import assert_same_rows
-from tests.made_up import NOON, envelope, frame
+from tests.made_up import envelope, feed_rows, frame
 
 NOTICE = "channel.chat.notification"
 UPDATE = "channel.update"
@@ -26,7 +26,8 @@ REASONS = {
     ],
     "malformed": [
         *[None, "", " ", "null", "7", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], GOOD[:30]],
-        *[GOOD + tail for tail in ("x", "}", "]}", ",", GOOD, f",{GOOD}", ',{"end":true}', ',{"end":true}]}')],
+        *[GOOD + tail for tail in ("x", "}", "]}", ",", GOOD, f",{GOOD}")],
+        *[GOOD + tail for tail in (',{"end":true}', ',{"end":true}]}')],
         *[GOOD.replace('"', "'"), GOOD[:-1] + ",}", GOOD[:-1] + ', "other": NaN}', "/**/" + GOOD],
         *[envelope(color=value) for value in (7, 1.5, True, [], {}, ["x"])],
         *[envelope(message=value) for value in ("", "text", 7, [], {"fragments": [None]}, {"fragments": {}})],
@@ -46,8 +47,7 @@ REASONS = {
 
 
 def parsed(spark, payloads):
-    rows = [{"receipt_id": n, "received_at": NOON, "payload": text} for n, text in enumerate(payloads)]
-    return parse_envelopes(frame(spark, "event_feed", rows))
+    return parse_envelopes(frame(spark, "event_feed", feed_rows(payloads)))
 
 
 def test_each_payload_gets_the_first_reason_that_applies(spark):
@@ -69,7 +69,8 @@ def test_text_survives_any_mix_of_quotes_escapes_and_spaces(spark):
 
 
 def test_absent_chat_members_take_their_defaults(spark):
-    payload = '{"subscription": {"type": "channel.chat.message"}, "event": {"message_id": "", "message_type": "x"}}'
+    event = {"message_id": "", "message_type": "never used"}
+    payload = json.dumps({"subscription": {"type": "channel.chat.message"}, "event": event})
     record = flatten(parsed(spark, [payload]), CHAT_TOPIC).first().asDict()
     assert {name: value for name, value in record.items() if value != ""} == {
         "subscription_id": None,
@@ -93,4 +94,6 @@ def test_accounts_that_share_a_login_are_both_targets_but_one_row(spark):
     )
     assert_same_rows(one_per_login(channels), [("twin", "2", "s", "live")])
     gated = gate_events(parsed(spark, [envelope(broadcaster_user_id=user) for user in "123"]), channels)
-    assert_same_rows(gated.select("receipt_id", "outcome"), [(0, "offline"), (1, "admitted"), (2, "not_target")])
+    assert_same_rows(
+        gated.select("receipt_id", "outcome"), [(0, "offline"), (1, "admitted"), (2, "not_target")]
+    )

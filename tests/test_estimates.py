@@ -42,7 +42,9 @@ def test_unique_chatters_at_every_level(spark, any_dir):
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, any_dir):
     delays = defaultdict(list)
     for row in timed_chat(any_dir):
-        delays[row["arrival_ts"].date()].append((row["arrival_ts"] - row["time"]) // timedelta(microseconds=1))
+        delays[row["arrival_ts"].date()].append(
+            (row["arrival_ts"] - row["time"]) // timedelta(microseconds=1)
+        )
     found = approx_delay_quantiles(spark, any_dir).collect()
 
     assert sorted(row[:4] for row in found) == sorted((d, len(v), min(v), max(v)) for d, v in delays.items())
@@ -56,8 +58,12 @@ def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, any_dir
 
 def test_hot_keys(spark, any_dir):
     records = read_rows(any_dir, "topic_log")
-    keys = Counter((r["topic"], r["record_key"].hex().upper()) for r in records if r["record_key"] is not None)
-    assert_heavy_hitters(approx_hot_keys(spark, any_dir).collect(), keys, Counter(r["topic"] for r in records))
+    keys = Counter(
+        (r["topic"], r["record_key"].hex().upper()) for r in records if r["record_key"] is not None
+    )
+    assert_heavy_hitters(
+        approx_hot_keys(spark, any_dir).collect(), keys, Counter(r["topic"] for r in records)
+    )
 
 
 def test_frequent_terms(spark, any_dir):

@@ -20,8 +20,9 @@ def test_only_whole_valid_timestamps_give_an_event_time(spark):
         "2025-03-09T02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500_000),
     }
     start = "2025-03-04T10:00:00"
-    junk = [*JUNK_TIMES, None, f" {start}", f"{start}\n", f"{start}.", f"{start}.1234567", "2025-03-04T10:00:60"]
-    assert evaluate(spark, times.event_time("value"), [*valid, *junk]) == [*valid.values(), *[None] * len(junk)]
+    nearly = [f" {start}", f"{start}\n", f"{start}.", f"{start}.1234567", "2025-03-04T10:00:60"]
+    expected = valid | dict.fromkeys([*JUNK_TIMES, *nearly, None])
+    assert evaluate(spark, times.event_time("value"), list(expected)) == list(expected.values())
 
 
 def test_iso_text_drops_only_a_zero_fraction(spark):

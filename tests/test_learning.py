@@ -47,7 +47,9 @@ def test_bot_scores_use_the_latest_verdict_and_ignore_held_out_ones(spark, odd_d
         verdicts[row["user_id"]] = ("train" if row["reviewed_at"].day < 25 else "test", row["is_bot"])
     chatters = {row[CHATTER] for row in read_rows(odd_dir, "chat_records") if row[CHATTER]}
     scores = bot_chatter_scores(spark, odd_dir)
-    assert_same_rows(scores.drop("bot_score"), [(c, *verdicts.get(c, ("unlabelled", None))) for c in chatters])
+    assert_same_rows(
+        scores.drop("bot_score"), [(c, *verdicts.get(c, ("unlabelled", None))) for c in chatters]
+    )
 
     records, labels = map(Datasets(spark, odd_dir).read, ("chat_records", "chatter_labels"))
     flipped = labels.withColumn("is_bot", F.col("is_bot") != F.expr("reviewed_at >= '2025-03-25'"))
@@ -75,7 +77,9 @@ def test_return_scores_state_the_facts_and_ignore_later_messages(spark, odd_dir)
 
 def test_forecast_beats_repeating_the_last_count(spark, data_dir):
     rows = chat_rate_forecast(spark, data_dir).collect()
-    errors = [sum((row[guess] - row.next_messages) ** 2 for row in rows) for guess in ("forecast", "n_messages")]
+    errors = [
+        sum((row[guess] - row.next_messages) ** 2 for row in rows) for guess in ("forecast", "n_messages")
+    ]
     assert errors[0] < 0.8 * errors[1] and min(row.forecast for row in rows) >= 0
 
 

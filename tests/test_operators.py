@@ -22,7 +22,8 @@ def dice():
 
 
 def test_running_values_carry_over_blocks_and_empty_stretches(spark, dice):
-    rows = [(key, n, dice.choice([None, dice.randrange(n + 1)])) for key in "ab" for n in dice.sample(range(300), 60)]
+    places = [(key, n) for key in "ab" for n in dice.sample(range(300), 60)]
+    rows = [(key, n, dice.choice([None, dice.randrange(n + 1)])) for key, n in places]
     order = dict(keys=["key"], order=["n"], block=F.floor(F.col("n") / 7))
     result = spark.createDataFrame(rows, "key string, n int, value int")
     result = with_row_number(with_preceding_max(result, "highest", F.col("value"), **order), "place", **order)
@@ -30,7 +31,9 @@ def test_running_values_carry_over_blocks_and_empty_stretches(spark, dice):
     expected = []
     for key, n, value in rows:
         earlier = [row[2] for row in rows if row[0] == key and row[1] < n]
-        expected.append((key, n, value, max((v for v in earlier if v is not None), default=None), len(earlier) + 1))
+        expected.append(
+            (key, n, value, max((v for v in earlier if v is not None), default=None), len(earlier) + 1)
+        )
     assert_same_rows(result, expected)
 
 
@@ -71,7 +74,8 @@ def test_following_counts_equal_a_range_join(spark, dice):
     )
 
     def people(key, start) -> int:
-        return len({who for k, t, who in events if k == key and who and 0 <= (t - start).total_seconds() < 60})
+        following = [who for k, time, who in events if k == key and 0 <= (time - start).total_seconds() < 60]
+        return len(set(following) - {"", None})
 
     assert_same_rows(counted, [(*moment, people(*moment)) for moment in moments])
 

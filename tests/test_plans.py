@@ -88,7 +88,8 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with scoped_settings(spark, settings):
-        assert "skew=true" in final_plan(join_on(rows, rows.groupBy("key").count(), ["key"]).where("id > count"))
+        joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+        assert "skew=true" in final_plan(joined.where("id > count"))
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed_by_its_maker(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from chatmere.streaming.consume import follow_topic
 from chatmere.streaming.runner import Progress, drained, start_file_sink
 from tests.comparing import assert_same_rows, data_files, duck
 from tests.failures import failing
-from tests.made_up import add_file, at, chat, envelope, frame, notice, read_rows, topic_record
+from tests.made_up import add_file, at, chat, envelope, feed_rows, frame, notice, read_rows, topic_record
 
 
 @pytest.fixture
@@ -33,7 +34,9 @@ def folder(tmp_path):
 
 @pytest.fixture
 def follow(spark, folder):
-    return lambda name: stream_files(spark, f"{folder}/{name}.parquet", DATASET_COLUMNS[name], files_per_batch=1)
+    return lambda name: stream_files(
+        spark, f"{folder}/{name}.parquet", DATASET_COLUMNS[name], files_per_batch=1
+    )
 
 
 @pytest.fixture
@@ -66,25 +69,21 @@ def assert_table_matches(table: LakeTable, sql: str, data_dir: str) -> None:
     assert_same_rows(flattened(table.read()).select(*expected.columns), expected.fetchall())
 
 
-@pytest.mark.parametrize(
-    "start, spec, names, sql",
-    [
-        (counts.start_minute_counts, counts.MINUTE_COUNTS, ["chat_records"], counts.MINUTE_COUNTS_SQL),
-        (counts.start_sliding_audience, counts.SLIDING_AUDIENCE, ["chat_records"], counts.SLIDING_AUDIENCE_SQL),
-        (visits.start_chatter_sessions, visits.CHATTER_SESSIONS, ["chat_records"], visits.CHATTER_SESSIONS_SQL),
-        (per_key.start_key_dedup, per_key.UNIQUE_MESSAGES, ["chat_records"], per_key.FIRST_DELIVERIES_SQL),
-        (per_key.start_channel_state, per_key.CHANNEL_STATE, ["update_records"], per_key.CHANNEL_STATE_SQL),
-        (
-            reactions.start_notice_responses,
-            reactions.NOTICE_RESPONSES,
-            ["notice_records", "chat_records"],
-            reactions.NOTICE_RESPONSES_SQL,
-        ),
-    ],
-    ids=["minutes", "audience", "sessions", "unique", "state", "responses"],
-)
-def test_live_tables_ignore_batch_boundaries_and_failures(lake, odd_dir, folder, follow, start, spec, names, sql):
-    table = lake.table(spec)
+LIVE_TABLES = {
+    "minutes": (counts.start_minute_counts, counts.MINUTE_COUNTS, counts.MINUTE_COUNTS_SQL),
+    "audience": (counts.start_sliding_audience, counts.SLIDING_AUDIENCE, counts.SLIDING_AUDIENCE_SQL),
+    "sessions": (visits.start_chatter_sessions, visits.CHATTER_SESSIONS, visits.CHATTER_SESSIONS_SQL),
+    "unique": (per_key.start_key_dedup, per_key.UNIQUE_MESSAGES, per_key.FIRST_DELIVERIES_SQL),
+    "state": (per_key.start_channel_state, per_key.CHANNEL_STATE, per_key.CHANNEL_STATE_SQL),
+    "notices": (reactions.start_notice_responses, reactions.NOTICE_RESPONSES, reactions.NOTICE_RESPONSES_SQL),
+}
+LIVE_INPUTS = {"state": ["update_records"], "notices": ["notice_records", "chat_records"]}
+
+
+@pytest.mark.parametrize("job", LIVE_TABLES)
+def test_live_tables_ignore_batch_boundaries_and_failures(lake, odd_dir, folder, follow, job):
+    start, spec, sql = LIVE_TABLES[job]
+    table, names = lake.table(spec), LIVE_INPUTS.get(job, ["chat_records"])
     run_in_thirds(lambda: start(*map(follow, names), table, drained(lake)), odd_dir, folder, *names)
     assert_table_matches(table, sql, odd_dir)
 
@@ -125,7 +124,9 @@ def test_counts_can_forget_old_windows(lake, folder, follow):
     for hour in range(3):
         add_file(folder, "chat_records", [chat(hour, hour * 3600)])
     table = lake.table(counts.SLIDING_AUDIENCE)
-    query = counts.start_sliding_audience(follow("chat_records"), table, drained(lake), forget_after="10 minutes")
+    query = counts.start_sliding_audience(
+        follow("chat_records"), table, drained(lake), forget_after="10 minutes"
+    )
     query.awaitTermination()
     assert table.read().count() == 15
     assert query.lastProgress.stateOperators[0].numRowsTotal == 5
@@ -133,9 +134,8 @@ def test_counts_can_forget_old_windows(lake, folder, follow):
 
 def test_monitor_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, folder, archive, registry):
     table = lake.table(monitor.TOPIC_HOURS)
-    run_in_thirds(
-        lambda: monitor.start_topic_monitor(archive, registry, table, drained(lake)), odd_dir, folder, "topic_log"
-    )
+    start = partial(monitor.start_topic_monitor, archive, registry, table, drained(lake))
+    run_in_thirds(start, odd_dir, folder, "topic_log")
     assert_same_rows(table.read().drop("arrival_date"), monitor.live_topic_monitor(spark, odd_dir).collect())
 
 
@@ -231,7 +231,8 @@ def test_state_store_dedup_spans_batches_keeps_late_events_and_forgets_closed_wi
 def test_consumer_resumes_where_it_stopped(spark, lake, archive, registry, send):
     for offset in range(2):
         send(chat(2 * offset), chat(2 * offset + 1, record_value=None))
-        start_file_sink(follow_topic(archive, registry), lake.path("output"), drained(lake)).awaitTermination()
+        records = follow_topic(archive, registry)
+        start_file_sink(records, lake.path("output"), drained(lake)).awaitTermination()
     consumed = spark.read.parquet(lake.path("output")).select("log_offset", "readable")
     assert_same_rows(consumed, [(0, True), (1, False), (2, True), (3, False)])
 
@@ -241,7 +242,9 @@ def test_publisher_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, f
     channels = resolve_live_channels(spark, odd_dir)
 
     def start() -> StreamingQuery:
-        return feed.start_feed_publisher(follow("event_feed"), channels, registry, topics, rejects, drained(lake))
+        return feed.start_feed_publisher(
+            follow("event_feed"), channels, registry, topics, rejects, drained(lake)
+        )
 
     run_in_thirds(start, odd_dir, folder, "event_feed")
     at_once = feed.feed_normalize_publish(spark, odd_dir).select("receipt_id", "value_hex").collect()
@@ -250,7 +253,7 @@ def test_publisher_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, f
 
 
 def test_a_repeated_batch_is_not_published_again_under_a_new_stream_id(spark, lake, folder, follow, registry):
-    add_file(folder, "event_feed", [{"receipt_id": 1, "received_at": at(0), "payload": envelope()}])
+    add_file(folder, "event_feed", feed_rows([envelope()]))
     topics, rejects = TopicArchive(spark, lake.path("topics")), lake.table(tables.REJECTED_ENVELOPES)
 
     def run(stream_id: str) -> None:
@@ -271,12 +274,13 @@ def test_publisher_rejects_what_the_latest_schema_refuses(spark, lake, odd_dir,
     stricter = latest.schema_json.replace(optional, '"notice_type", "type": "string"')
     registry = SchemaRegistry((*registry.entries, SchemaVersion(99, "strict-value", 1, stricter)))
     payloads = [envelope("channel.chat.notification", notice_type=kind) for kind in ("sub", None)]
-    add_file(folder, "event_feed", [dict(receipt_id=n, received_at=at(0), payload=p) for n, p in enumerate(payloads)])
+    add_file(folder, "event_feed", feed_rows(payloads))
     topics, rejects = TopicArchive(spark, lake.path("topics")), lake.table(tables.REJECTED_ENVELOPES)
     channels = resolve_live_channels(spark, odd_dir)
 
     def start(targets):
-        return feed.start_feed_publisher(follow("event_feed"), targets, registry, topics, rejects, drained(lake), topic_names={NOTICE_TOPIC: "strict"})
+        inputs = follow("event_feed"), targets, registry, topics, rejects, drained(lake)
+        return feed.start_feed_publisher(*inputs, topic_names={NOTICE_TOPIC: "strict"})
 
     assert start(channels.where("status <> 'live'")) is None
     start(channels).awaitTermination()

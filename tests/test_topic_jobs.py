@@ -90,7 +90,9 @@ def test_stream_ingest_starts_at_the_groups_latest_commit(spark, any_dir):
     before = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     landed = chat_stream_ingest(spark, any_dir)
 
-    expected = [r for r in readable(any_dir, CHAT_TOPIC) if r["log_offset"] >= starts.get(r["partition_id"], 0)]
+    expected = [
+        r for r in readable(any_dir, CHAT_TOPIC) if r["log_offset"] >= starts.get(r["partition_id"], 0)
+    ]
     assert_same_rows(landed.drop("processing_time"), expected)
     assert all(row[0] >= before for row in landed.select("processing_time").collect())
 
@@ -107,7 +109,9 @@ def test_windowed_ingest_skips_the_backlog_and_copies_within_a_minute(spark, any
         for minute in [row["arrival_ts"].replace(second=0, microsecond=0)]
     }
     landed = chat_windowed_ingest(spark, any_dir)
-    assert_same_rows(landed.where("processing_time >= window_start").drop("processing_time"), [*expected.values()])
+    assert_same_rows(
+        landed.where("processing_time >= window_start").drop("processing_time"), [*expected.values()]
+    )
 
 
 @pytest.mark.parametrize(
