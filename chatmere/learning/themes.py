@@ -20,33 +20,35 @@ THEME_MIX = {**texts(*STREAM), "theme": INT, "share": DOUBLE, "theme_terms": TEX
 # Terms are hashed into this many slots, which bounds the model however large the vocabulary gets.
 TERM_SLOTS = 2**15
 TERMS_SHOWN = 8
-PASSES = 20
+
+# Every pass sees all broadcasts, and the prior stays even so that no theme crowds out the rest.
+TRAINING = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
 
 # Links and mentions say who is talking to whom, not about what.
 NO_WORD = r"^(@|https?://)"
 EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
 
 
-def find_themes(chat: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
+def find_themes(chat: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
     """Each broadcast's `share` of each `theme`, with the `theme_terms` that mark that theme.
 
-    A term counts once per chatter who used it in a broadcast, so that a flood is not a theme.
+    A term counts once per chatter who used it in a broadcast, so that a flood is not a theme, and
+    it counts for less the more broadcasts use it, so that small talk is not one either.
     """
     spark = chat.sparkSession
     with Scratch(spark, "themes") as scratch:
         usage = scratch.save(_term_usage(chat))
         vocabulary = scratch.save(_vocabulary(usage))
-        size, occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+        size, total_weight = vocabulary.agg(F.count("*"), F.sum("overall_weight")).first()
         if size == 0:
             return spark.createDataFrame([], struct_of(THEME_MIX))
 
         documents = _as_vectors(usage.join(vocabulary, "slot"), size)
         documents = scratch.save(documents.repartition(spark.sparkContext.defaultParallelism, *STREAM))
-        lda = LDA(k=themes, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-        model = lda.fit(documents)
+        model = LDA(k=themes, seed=seed, **TRAINING).fit(documents)
 
         shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
-        labels = _label_themes(model.describeTopics(size), vocabulary, occurrences)
+        labels = _label_themes(model.describeTopics(size), vocabulary, total_weight)
         mixes = model.transform(documents).select(*STREAM, shares).join(scratch.save(labels), "theme")
         return materialize(mixes.select(*THEME_MIX), "themes")
 
@@ -71,12 +73,19 @@ def _term_usage(chat: DataFrame) -> DataFrame:
 
 
 def _vocabulary(usage: DataFrame) -> DataFrame:
-    """The slots in use, each with its commonest term and an `index` from 0."""
+    """The slots in use, with an `index` from 0, their commonest `term` and their `rarity` (IDF)."""
+    broadcasts = usage.select(*STREAM).distinct().count()
+    commonest = F.max(F.struct("broadcasts", "term"))
+    rarity = F.log((broadcasts + 1) / (commonest["broadcasts"] + 0.5))
     slots = (
         usage.groupBy("slot", "term")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.count("*").alias("broadcasts"))
         .groupBy("slot")
-        .agg(F.max_by("term", F.struct("count", "term")).alias("term"), F.sum("count").alias("occurrences"))
+        .agg(
+            commonest["term"].alias("term"),
+            rarity.alias("rarity"),
+            (F.sum("count") * rarity).alias("overall_weight"),
+        )
     )
     # One task numbers them all, which is safe because there are at most TERM_SLOTS.
     return slots.withColumn("index", F.row_number().over(Window.orderBy("slot")) - 1)
@@ -84,22 +93,22 @@ def _vocabulary(usage: DataFrame) -> DataFrame:
 
 def _as_vectors(usage: DataFrame, size: int) -> DataFrame:
     """One sparse vector per broadcast; it cannot have more entries than there are slots."""
-    to_vector = F.udf(lambda counts: SparseVector(size, counts), VectorUDT())
+    to_vector = F.udf(lambda weights: SparseVector(size, weights), VectorUDT())
     return (
         usage.groupBy(*STREAM, "index")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum(F.col("count") * F.col("rarity")).alias("weight"))
         .groupBy(*STREAM)
-        .agg(to_vector(F.map_from_entries(F.collect_list(F.struct("index", "count")))).alias("features"))
+        .agg(to_vector(F.map_from_entries(F.collect_list(F.struct("index", "weight")))).alias("features"))
     )
 
 
-def _label_themes(topics: DataFrame, vocabulary: DataFrame, occurrences: int) -> DataFrame:
+def _label_themes(topics: DataFrame, vocabulary: DataFrame, total_weight: float) -> DataFrame:
     """Name each theme by the terms that add most to its divergence from chat as a whole."""
     weights = topics.select(
         F.col("topic").alias("theme"),
         F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"),
     )
-    divergence = F.col("weight") * F.log(F.col("weight") * occurrences / F.col("occurrences"))
+    divergence = F.col("weight") * F.log(F.col("weight") * total_weight / F.col("overall_weight"))
     best = top_per_group(
         weights.join(vocabulary, "index"), TERMS_SHOWN, keys=["theme"], order=[divergence.desc(), "term"]
     )
