@@ -10,7 +10,7 @@ from chatmere.cli.options import LAYOUTS, Invocation
 from chatmere.maintenance import compaction, erasure, repair, upgrade
 from chatmere.operators.channels import resolve_targets
 from chatmere.plans import backfill as backfill_job
-from chatmere.plans import history, incremental, keyed, republish
+from chatmere.plans import history, incremental, keyed, quarantine, republish
 from chatmere.queries import QUERIES
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC
 from chatmere.sinks import tables
@@ -198,29 +198,36 @@ def refresh_directory(call: Invocation) -> None:
 def compact(call: Invocation) -> None:
     """Rewrite a Parquet table's small files into large ones."""
     size = call.options.file_mib
-    compaction.compact(call.table(LAYOUTS[call.options.layout]), size and size * MIB)
+    compaction.compact(call.stored_table(LAYOUTS[call.options.layout]), size and size * MIB)
 
 
 @command("--layout", "--accounts", *TABLE, "--save")
 def erase_closed(call: Invocation) -> None:
     """Delete from a table everything written by accounts that are no longer open."""
-    accounts = call.read(call.options.accounts, "user_accounts")
-    call.deliver(erasure.erase_closed_accounts(call.table(LAYOUTS[call.options.layout]), accounts))
+    table = call.stored_table(LAYOUTS[call.options.layout])
+    call.deliver(erasure.erase_closed_accounts(table, call.read(call.options.accounts, "user_accounts")))
 
 
 @command(*TABLE)
 def upgrade_raw(call: Invocation) -> None:
     """Add window_start to a raw chat table, so that the windowed ingest can go on with it."""
-    upgrade.upgrade_layout(call.table(tables.RAW_MESSAGES), tables.RAW_MESSAGES_WINDOWED)
+    upgrade.upgrade_layout(call.stored_table(tables.RAW_MESSAGES), tables.RAW_MESSAGES_WINDOWED)
 
 
 @command(*TOPICS, "--topic", *TABLE, "--save")
 def reconcile(call: Invocation) -> None:
     """Compare the dated chat table with its topic."""
-    table = call.table(tables.CHAT_MESSAGES).ensure()
+    table = call.stored_table(tables.CHAT_MESSAGES).ensure()
     call.deliver(reconcile_backfill(call.topics(), call.registry(), table, call.topic(CHAT_TOPIC)))
 
 
+@command("--schemas", *TABLE, "--output")
+def redrive(call: Invocation) -> None:
+    """Copy the records of a quarantine table that are readable now to an archive of their own."""
+    target = TopicArchive.create(call.spark, call.options.output)
+    quarantine.redrive(call.stored_table(tables.QUARANTINE), call.registry(), target)
+
+
 @command(*TOPICS, *TABLE, *STREAM)
 def live_topics(call: Invocation) -> StreamingQuery:
     """Keep hourly counts of unreadable and outdated records per topic."""
@@ -228,18 +235,18 @@ def live_topics(call: Invocation) -> StreamingQuery:
     return monitor.start_topic_monitor(call.topics(), call.registry(), table, call.progress())
 
 
-@command("--chat", *TABLE, *STREAM)
+@command("--chat", *TABLE, *STREAM, "--forget-after")
 def live_minutes(call: Invocation) -> StreamingQuery:
     """Keep chat counts per channel and minute."""
-    chat = call.stream(call.options.chat, "chat_records")
-    return counts.start_minute_counts(chat, call.table(counts.MINUTE_COUNTS), call.progress())
+    chat, table = call.stream(call.options.chat, "chat_records"), call.table(counts.MINUTE_COUNTS)
+    return counts.start_minute_counts(chat, table, call.progress(), forget_after=call.options.forget_after)
 
 
-@command("--chat", *TABLE, *STREAM)
+@command("--chat", *TABLE, *STREAM, "--forget-after")
 def live_audience(call: Invocation) -> StreamingQuery:
     """Keep each channel's audience over sliding five-minute windows."""
-    chat = call.stream(call.options.chat, "chat_records")
-    return counts.start_sliding_audience(chat, call.table(counts.SLIDING_AUDIENCE), call.progress())
+    chat, table = call.stream(call.options.chat, "chat_records"), call.table(counts.SLIDING_AUDIENCE)
+    return counts.start_sliding_audience(chat, table, call.progress(), forget_after=call.options.forget_after)
 
 
 @command("--chat", *TABLE, *STREAM)

@@ -7,7 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatmere.analytics.chatters import CHATTER_DIRECTORY
 from chatmere.maintenance.repair import DAILY_CHAT
+from chatmere.plans.history import SEEN_STATES
 from chatmere.plans.incremental import CHAT_DELIVERIES
 from chatmere.plans.keyed import LATEST_MESSAGES, NULL_KEYS
 from chatmere.queries import QUERIES
@@ -23,7 +25,9 @@ from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import DEFAULT_PARTITIONS, TopicArchive, Topics
 from chatmere.streaming.ingest import INGEST_GROUP
 from chatmere.streaming.per_key import UNIQUE_MESSAGES
+from chatmere.streaming.reactions import RESPONSE_EVENTS
 from chatmere.streaming.runner import Progress
+from chatmere.streaming.visits import CHATTER_SESSIONS, SESSION_EVENTS
 
 KAFKA_SCHEME = "kafka://"
 
@@ -43,6 +47,11 @@ LAYOUTS = {
         LATEST_MESSAGES,
         UNIQUE_MESSAGES,
         NULL_KEYS,
+        SEEN_STATES,
+        CHATTER_DIRECTORY,
+        CHATTER_SESSIONS,
+        SESSION_EVENTS,
+        RESPONSE_EVENTS,
     )
 }
 
@@ -79,17 +88,23 @@ OPTIONS: dict[str, dict] = {
     "--file-mib": dict(type=int, help="target file size, if not the table's own"),
     "--progress": dict(required=True, help="folder for the stream's saved progress"),
     "--every": dict(help="time between batches, such as '30 seconds', if not the job's own"),
+    "--forget-after": dict(help="drop state and rows for windows older than this, such as '7 days'"),
     "--drain": dict(action="store_true", help="work off what is there now, then stop"),
 }
 
 
+def command_name(command: Callable) -> str:
+    """What a command function is called on the command line."""
+    return command.__name__.strip("_").replace("_", "-")
+
+
 def build_parser(commands: Mapping[Callable, Sequence[str]]) -> argparse.ArgumentParser:
     """A parser with one subcommand per function, named and described after it."""
     parser = argparse.ArgumentParser(prog="chatmere", description="Jobs on live-stream chat events.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, names in commands.items():
-        name, summary = command.__name__.strip("_").replace("_", "-"), command.__doc__
-        subcommand = subcommands.add_parser(name, help=summary, description=summary)
+        summary = command.__doc__
+        subcommand = subcommands.add_parser(command_name(command), help=summary, description=summary)
         subcommand.set_defaults(command=command)
         for option in names:
             subcommand.add_argument(option, **OPTIONS[option])
@@ -130,6 +145,13 @@ class Invocation:
             lake = IcebergLake(self.spark, options.lake, f"{options.iceberg_catalog}.{options.database}")
         return lake.table(replace(spec, name=options.table or spec.name))
 
+    def stored_table(self, spec: TableSpec) -> LakeTable:
+        """Like `table`, for upkeep: a mistyped name must not pass for a table with nothing to do."""
+        table = self.table(spec)
+        if not (table.exists() or table.holds_data()):
+            raise SystemExit(f"there is no table {table.name} and no data in {table.location}")
+        return table
+
     def progress(self) -> Progress:
         """The stream's progress folder and pace."""
         return Progress(self.options.progress, self.options.drain, self.options.every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.projection import as_dated, flattened, with_stream
-from chatmere.plans.quarantine import store_unreadable
+from chatmere.plans.quarantine import store_unreadable, without_spent_bytes
 from chatmere.records import CHAT_FIELDS, CHAT_TOPIC, struct_of
 from chatmere.scratch import Scratch
 from chatmere.session import cached
@@ -44,20 +44,9 @@ def backfill(
     """
     with Scratch(table.spark, "backfill") as scratch:
         offsets = scratch.save(stored_range(source.scan(topic)))
-        with cached(decode_topic(source.scan(topic, offsets), registry, topic, CHAT_FIELDS)) as decoded:
-            valid = with_stream(readable_records(decoded))
-            valid_rows, unreadable = decoded.agg(F.count("record.stream_id"), F.count("error")).first()
-            if unreadable:
-                store_unreadable(decoded, table.companion(QUARANTINE).ensure())
-            if valid_rows == 0:
-                log.warning("topic %s holds no valid record; nothing is loaded", topic)
-                return BackfillReport(0, [], None)
-            sample = valid.select(*SAMPLE_COLUMNS).take(SAMPLE_SIZE)
-            log.info("topic %s holds %d valid records, such as %s", topic, valid_rows, sample)
-            table.ensure().append(as_dated(valid))
-    table_rows = table.read().count()
-    log.info("%s now holds %d rows", table.name, table_rows)
-    return BackfillReport(valid_rows, sample, table_rows)
+        decoded = decode_topic(source.scan(topic, offsets), registry, topic, CHAT_FIELDS)
+        with cached(without_spent_bytes(decoded)) as records:
+            return _check_and_load(records, table)
 
 
 def loaded_rows(table: LakeTable) -> DataFrame:
@@ -85,3 +74,21 @@ def chat_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two valid chat rows and the number of valid rows, as a look before a load."""
     return preview(Datasets(spark, data_dir).read("chat_records"))
+
+
+def _check_and_load(decoded: DataFrame, table: LakeTable) -> BackfillReport:
+    valid_rows, unreadable = decoded.agg(F.count("record.stream_id"), F.count("error")).first()
+    if unreadable:
+        log.info("setting aside %d unreadable records", unreadable)
+        store_unreadable(decoded, table.companion(QUARANTINE).ensure())
+    if valid_rows == 0:
+        log.warning("the topic holds no valid record; nothing is loaded")
+        return BackfillReport(0, [], None)
+
+    valid = with_stream(readable_records(decoded))
+    sample = valid.select(*SAMPLE_COLUMNS).take(SAMPLE_SIZE)
+    log.info("the topic holds %d valid records, such as %s", valid_rows, sample)
+    table.ensure().append(as_dated(valid))
+    table_rows = table.read().count()
+    log.info("%s now holds %d rows", table.name, table_rows)
+    return BackfillReport(valid_rows, sample, table_rows)

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from chatmere.functions.times import date_text
 from chatmere.operators.codec import check_records, decode_as_json
-from chatmere.records import DELIVERY, POSITION
+from chatmere.records import DELIVERY, POSITION, TOPIC_RECORD
 from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sinks.tables import QUARANTINE
 from chatmere.sources.datasets import Datasets
+from chatmere.sources.registry import SchemaRegistry
+from chatmere.sources.topics import Topics
+
+
+def without_spent_bytes(decoded: DataFrame) -> DataFrame:
+    """Blank the raw key and value of the readable records, which halves what a job has to cache."""
+    is_unreadable = F.col("error").isNotNull()
+    return decoded.withColumns(
+        {raw: F.when(is_unreadable, F.col(raw)) for raw in ("record_key", "record_value")}
+    )
 
 
 def store_unreadable(decoded: DataFrame, quarantine: LakeTable) -> None:
@@ -21,6 +31,12 @@ def store_unreadable(decoded: DataFrame, quarantine: LakeTable) -> None:
     quarantine.append_new(unreadable, quarantine.spec.key, span="arrival_ts")
 
 
+def redrive(quarantine: LakeTable, registry: SchemaRegistry, target: Topics) -> None:
+    """Copy the quarantined records that have become readable to where a load can pick them up."""
+    rechecked = check_records(quarantine.ensure().read().select(*TOPIC_RECORD), registry)
+    target.publish(rechecked.where(F.col("error").isNull()), once_per=quarantine.spec.key)
+
+
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unreadable records of all topics in a new quarantine table, and return it."""
     data = Datasets(spark, data_dir)

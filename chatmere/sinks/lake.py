@@ -30,9 +30,10 @@ PARQUET_OPTIONS = {
     "parquet.page.size": 64 * 1024,
 }
 
-# Spark files both null and '' under this folder name and reads either back as null. A text
-# partition value that would be lost this way is stored with a leading ESCAPE.
+# Spark files both null and '' under NULL_FOLDER, and file systems differ in the characters they keep.
+# So a text partition value that is not plain is stored URL-encoded, behind ESCAPE.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+PLAIN_VALUE = r"\A[A-Za-z0-9_.-]+\z"
 ESCAPE = "~"
 
 # A lookup names up to this many partitions in a filter; beyond that it reads them all.
@@ -312,14 +313,15 @@ class LakeTable:
         value = F.col(name)
         if not self._is_escaped(name):
             return value
-        ambiguous = value.isin("", NULL_FOLDER) | value.startswith(ESCAPE)
-        return F.when(ambiguous, F.concat(F.lit(ESCAPE), value)).otherwise(value).alias(name)
+        is_plain = value.rlike(PLAIN_VALUE) & (value != NULL_FOLDER)
+        return F.when(is_plain, value).otherwise(F.concat(F.lit(ESCAPE), F.url_encode(value))).alias(name)
 
     def _unescaped(self, name: str) -> Column:
         value = F.col(name)
         if not self._is_escaped(name):
             return value
-        return F.when(value.startswith(ESCAPE), F.substr(value, F.lit(2))).otherwise(value).alias(name)
+        decoded = F.url_decode(F.substr(value, F.lit(len(ESCAPE) + 1)))
+        return F.when(value.startswith(ESCAPE), decoded).otherwise(value).alias(name)
 
     def _restored(self, stored: DataFrame, *extra: Column) -> DataFrame:
         return stored.select(*map(self._unescaped, self.spec.columns), *extra)

@@ -15,7 +15,7 @@ from chatmere.functions.times import MINUTE, processing_time
 from chatmere.operators.codec import decode_topic, readable_records
 from chatmere.operators.dedup import distinct_per_window
 from chatmere.operators.projection import as_dated, as_stored, flattened
-from chatmere.plans.quarantine import store_unreadable
+from chatmere.plans.quarantine import store_unreadable, without_spent_bytes
 from chatmere.records import (
     CHAT_FIELDS,
     CHAT_TOPIC,
@@ -191,7 +191,7 @@ def _start_landing(
             land(batch)
             store_unreadable(batch.rows, quarantine)
 
-    return start_stream(decoded, handle, progress, default_interval=default_interval)
+    return start_stream(without_spent_bytes(decoded), handle, progress, default_interval=default_interval)
 
 
 def _append_once(table: LakeTable, rows: DataFrame, batch: MicroBatch, span: str | None = None) -> None:

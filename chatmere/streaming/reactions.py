@@ -34,7 +34,7 @@ NOTICE_RESPONSES = TableSpec(
 )
 # Rows of both streams; `notice_type` is null for chat.
 RESPONSE_EVENTS = TableSpec(
-    "events",
+    "timeline",
     {**texts(CHANNEL, "message_id", CHATTER), "event_time": TIME, **texts("event_date", "notice_type")},
     partition_by=("event_date",),
 )

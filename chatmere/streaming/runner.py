@@ -1,5 +1,6 @@
 """Starting streams and handing their micro-batches to a job."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from chatmere.scratch import Scratch
 from chatmere.session import configure, scoped_settings
 from chatmere.sinks.lake import Lake
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "1 minute"
 
 
@@ -77,6 +80,7 @@ def start_stream(
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(MicroBatch(batch, number, first_of_run))
         first_of_run = False
+        log.info("finished batch %d of the stream at %s", number, progress.folder)
 
     writer = paced_writer(rows, progress, default_interval)
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()

@@ -32,7 +32,7 @@ CHATTER_SESSIONS = TableSpec(
     key=(*VISITOR, "session_start"),
 )
 SESSION_EVENTS = TableSpec(
-    "events",
+    "posts",
     {**texts(*VISITOR, "message_id"), "event_time": TIME, "event_date": TEXT},
     partition_by=("event_date",),
 )

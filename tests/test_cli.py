@@ -7,8 +7,10 @@ import pytest
 
 from chatmere.cli import main
 from chatmere.cli.commands import COMMANDS
-from chatmere.cli.options import OPTIONS
+from chatmere.cli.options import OPTIONS, command_name
 from chatmere.queries import QUERIES
+from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE, RAW_MESSAGES
+from chatmere.sources.topics import TopicArchive
 from tests.comparing import assert_same_rows
 from tests.made_up import envelope
 
@@ -36,6 +38,43 @@ def test_run_saves_a_result_and_never_overwrites_one(spark, cli, data_dir, tmp_p
         cli(line)
 
 
+def test_upkeep_refuses_a_table_that_is_not_there(cli, lake, odd_dir):
+    into = f"--lake {lake.root} --database {lake.database} --table mistyped"
+    with pytest.raises(SystemExit, match="no table"):
+        cli(f"erase-closed --layout raw_messages --accounts {odd_dir}/user_accounts.parquet {into}")
+
+
+@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.__name__)
+def test_every_command_runs_on_empty_input(cli, lake, empty_dir, tmp_path, command):
+    datasets = {
+        "--feed": "event_feed",
+        "--targets": "target_channels",
+        "--accounts": "user_accounts",
+        "--streams": "live_streams",
+        "--schemas": "schema_versions",
+        "--commits": "group_offsets",
+        "--chat": "chat_records",
+        "--notices": "notice_records",
+        "--updates": "update_records",
+    }
+    values = {option: f"{empty_dir}/{name}.parquet" for option, name in datasets.items()} | {
+        "--topics": TopicArchive.create(lake.spark, lake.path("topics")).path,
+        "--output": tmp_path / "output",
+        "--progress": tmp_path / "progress",
+        "--lake": lake.root,
+        "--database": lake.database,
+        "--layout": "raw_messages",
+        "--start": "2025-03-08",
+        "--end": "2025-03-09",
+        "--data": f"{empty_dir} source_sample",
+        "--drain": "",
+    }
+    for spec in (CHAT_MESSAGES, QUARANTINE, RAW_MESSAGES):
+        lake.table(spec).ensure()
+    given = [f"{option} {values[option]}" for option in COMMANDS[command] if option in values]
+    cli(" ".join([command_name(command), *given]))
+
+
 def test_from_json_lines_to_tables(spark, cli, lake, odd_dir, tmp_path):
     # A made-up capture: one message received twice, and a payload that was cut off.
     payloads = [envelope(chatter_user_id="1"), envelope(chatter_user_id="1"), "{"]

@@ -31,7 +31,8 @@ def things(spark):
 
 
 def test_partition_values_read_back_unchanged_and_can_each_be_emptied(table, things):
-    rows = [(part, "a", 1) for part in [*AWKWARD_IDS, None, "~", " ", "null", "${env:HOME}", "a\\b"]]
+    values = [*AWKWARD_IDS, None, "~", " ", "..", "null", "${env:HOME}", "a\\b+*", "é😂\0\n"]
+    rows = [(part, "a", 1) for part in values]
     table.append(things(*rows, ("stays", "b", 2)))
     assert_same_rows(table.read(), [*rows, ("stays", "b", 2)])
 

@@ -13,10 +13,11 @@ from chatmere.plans.backfill import backfill, chat_backfill, source_sample
 from chatmere.plans.end_to_end import RowCountMismatchError, land_published_chat
 from chatmere.plans.flatten import ENVELOPES_SQL
 from chatmere.plans.live_channels import LIVE_CHANNELS_SQL
-from chatmere.plans.quarantine import decode_quarantine, topic_decode_as_written
+from chatmere.plans.quarantine import decode_quarantine, redrive, topic_decode_as_written
 from chatmere.plans.republish import records_encode_publish, republish
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC, TOPICS, UPDATE_TOPIC
 from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE
+from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import TopicArchive
 from chatmere.streaming.consume import chat_consume_latest_schema
 from chatmere.streaming.feed import feed_normalize_publish
@@ -67,6 +68,18 @@ def test_backfill_without_valid_rows_creates_no_table(spark, lake, registry, pla
     assert not table.exists()
 
 
+def test_records_quarantined_for_a_missing_schema_can_be_loaded_later(spark, lake, registry, plain, tmp_path):
+    records = [topic_record(plain, CHAT_TOPIC, chat(version), version) for version in (1, 2, 3)]
+    records[1]["record_value"] += b"broken on purpose"
+    table, recovered = lake.table(CHAT_MESSAGES), TopicArchive(spark, lake.path("recovered"))
+    backfill(archive_of(spark, tmp_path, records), SchemaRegistry((registry.latest(CHAT_TOPIC),)), table)
+
+    for _ in range(2):
+        redrive(table.companion(QUARANTINE), registry, recovered)
+    backfill(recovered, registry, table)
+    assert_same_rows(table.read().select("message_id"), [("m1",), ("m3",)])
+
+
 def test_landing_fails_if_a_published_record_is_lost(spark, lake, registry, plain, tmp_path):
     records = [topic_record(plain, CHAT_TOPIC, row) for row in (chat(0), chat(1, stream_id=None))]
     with pytest.raises(RowCountMismatchError, match="2 chat records were published, but 1 landed"):
