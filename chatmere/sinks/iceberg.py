@@ -22,6 +22,10 @@ class IcebergTable(LakeTable):
         """Whether the table has a row."""
         return self.exists() and not self.spark.table(self.name).isEmpty()
 
+    @property
+    def _rewrites(self) -> str:
+        return f"{self._database_folder}/{self.spec.name}-rewrites"
+
     def _storage_clause(self) -> str:
         properties = {
             "format-version": 2,

@@ -17,7 +17,7 @@ from chatmere import files
 from chatmere.operators.joins import join_on
 from chatmere.records import TEXT, Columns, struct_of
 from chatmere.scratch import Scratch, when_tidying_up
-from chatmere.session import cached, configure, scoped_settings
+from chatmere.session import cached, configure, private_session, scoped_settings
 from chatmere.sinks.writing import DEFAULT_FILE_BYTES, MIB, clustered, write_settings
 
 DEFAULT_DATABASE = "raw_db"
@@ -124,10 +124,13 @@ class LakeTable:
         return files.holds_data(self.spark, self.location)
 
     def read(self, *extra: Column) -> DataFrame:
-        """All rows, with the columns in the specified order and partition values as written."""
+        """All rows, with the columns in the specified order and partition values as written.
+
+        `extra` columns are added to them and may use the files' `_metadata`.
+        """
         return self._restored(self.spark.table(self.name), *extra)
 
-    def read_near(self, rows: DataFrame, span: str | None = None) -> DataFrame:
+    def read_near(self, rows: DataFrame, *extra: Column, span: str | None = None) -> DataFrame:
         """At least the stored rows in the partitions of `rows`, skipping the others unread.
 
         If `span` names a column, stored values outside its range in `rows` are skipped too.
@@ -142,14 +145,14 @@ class LakeTable:
             ends = rows.agg(F.min(span).cast(TEXT), F.max(span).cast(TEXT)).first()
             lowest, highest = (F.lit(end).cast(self.spec.columns[span]) for end in ends)
             stored = stored.where(F.col(span).between(lowest, highest))
-        return self._restored(stored)
+        return self._restored(stored, *extra)
 
     def read_matching(self, rows: DataFrame, on: Sequence[str], span: str | None = None) -> DataFrame:
         """The rows of `read_near` that equal one of `rows` in the given columns.
 
         If `rows` are few, Spark broadcasts them, and the stored rows are filtered where they lie.
         """
-        return join_on(self.read_near(rows, span), rows, on, "left_semi")
+        return join_on(self.read_near(rows, span=span), rows, on, "left_semi")
 
     def read_partitions(self, partitions: DataFrame) -> DataFrame:
         """Exactly the stored rows of the given partitions."""
@@ -173,7 +176,7 @@ class LakeTable:
     def append_again(self, rows: DataFrame, span: str | None = None) -> None:
         """Complete an append of these very rows, copies included, that may have been cut short."""
         if self.holds_data():
-            rows = self._checked(rows).exceptAll(self.read_near(rows, span))
+            rows = self._checked(rows).exceptAll(self.read_near(rows, span=span))
         self.append(rows)
 
     def rewrite_partitions(
@@ -281,7 +284,7 @@ class LakeTable:
 
     def _finish_rewrite(self, staging: str) -> None:
         # The overwrite mode decides what is deleted, so no other thread may share this session.
-        session = configure(self.spark.newSession())
+        session = private_session(self.spark)
         rows = self._staged(session, f"{staging}/rows", self.spec.columns)
         with scoped_settings(session, {**ONE_TASK_PER_FILE, OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)

@@ -74,10 +74,12 @@ def add_to_totals(table: LakeTable, increments: DataFrame, counters: Sequence[st
         stored = table.read_matching(increments, key).select(
             *key, F.struct(*counters, "batch_no").alias("_stored")
         )
-        is_new = F.col("_stored").isNull()
+        is_new, last_added = F.col("_stored").isNull(), F.col("_stored.batch_no")
+        foreign = F.raise_error(f"{table.name} is ahead of the stream: it belongs to other progress")
+        is_due = F.when(last_added > batch_no, foreign).otherwise(last_added < batch_no)
         totals = (
             join_on(increments, stored, key, "left")
-            .where(is_new | (F.col("_stored.batch_no") < batch_no))
+            .where(is_new | is_due)
             .withColumns({name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in counters})
         )
         with cached(totals):

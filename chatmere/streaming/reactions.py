@@ -79,8 +79,9 @@ def _recount_around(events: DataFrame, history: LakeTable) -> DataFrame:
         slots = of.select(CHANNEL, F.explode(F.array(slot, slot + neighbour)).alias("slot")).distinct()
         return join_on(rows.withColumn("slot", slot), slots, [CHANNEL, "slot"], "left_semi").drop("slot")
 
-    margins = [date_text(shifted("event_time", side * 2 * REACTION_SECONDS)) for side in (-1, 1)]
-    stored = history.read_near(events.select(F.explode(F.array(*margins)).alias("event_date")))
+    margins = F.array(*[shifted("event_time", side * 2 * REACTION_SECONDS) for side in (-1, 1)])
+    reach = events.select(F.explode(margins).alias("event_time"))
+    stored = history.read_near(reach.withColumn("event_date", date_text("event_time")), span="event_time")
     is_chat = F.col("notice_type").isNull()
     notices = in_slots(stored.where(~is_chat), events, -1).drop(CHATTER).distinct()
     counted = count_following(

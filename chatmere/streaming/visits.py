@@ -80,13 +80,19 @@ def _redo_touched_sessions(events: DataFrame, history: LakeTable, table: LakeTab
     touched = recent.withColumn("cell", covered).join(reach, place, "left_semi").drop("cell").distinct()
     with cached(touched):
         cells = new_cells.union(touched.select(*VISITOR, covered))
-        days = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end")))
-        dates = events.select("event_date").union(touched.select(days.alias("day")).select(date_text("day")))
-        stored = history.read_near(dates).withColumn("cell", cell_of("event_time", gap))
+        needed = events.select("event_date", "event_time").union(_extent(touched))
+        stored = history.read_near(needed, span="event_time").withColumn("cell", cell_of("event_time", gap))
         with cached(_sessions_of(stored.join(cells, place, "left_semi"), gap)) as redone:
             replace_rows(table, touched, redone)
 
 
+def _extent(sessions: DataFrame) -> DataFrame:
+    """Every date that a session covers, with each of its two ends."""
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end")).cast("array<string>")
+    ends = F.array("session_start", "session_end")
+    return sessions.withColumn("event_date", F.explode(days)).select("event_date", F.explode(ends))
+
+
 def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
     numbers = session_cells(events, VISITOR, gap).select(*VISITOR, "cell", "session_no")
     return (

@@ -87,6 +87,7 @@ def test_lists_may_come_in_several_blocks_with_byte_sizes():
     assert decode(record(numbers=array("int")), [body]) == [{"numbers": [1, 2, 3]}]
 
 
+# Bodies made up for the test, each broken in one way.
 @pytest.mark.parametrize(
     "kind, body",
     [

@@ -1,4 +1,4 @@
-"""Column expressions at their edges."""
+"""Column expressions at their edges. All messages and links are made up for the tests."""
 
 from datetime import datetime
 

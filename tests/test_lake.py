@@ -150,3 +150,5 @@ def test_a_batch_is_added_to_the_totals_once(lake, things):
     for number in (0, 0, 1, 1):
         add_to_totals(table, batches[number], ["n"], number)
     assert_same_rows(table.read().drop("batch_no"), [("x", "a", 11), ("y", "b", 1), ("x", "c", 10)])
+    with pytest.raises(Exception, match="ahead of the stream"):
+        add_to_totals(table, batches[0], ["n"], 0)

@@ -152,6 +152,7 @@ def test_recommendations_hit_more_often_than_popularity(spark, data_dir):
 
 
 def test_themes_recover_planted_vocabularies(spark):
+    # Made-up chat: three pastimes with words of their own, and small talk common to all.
     dice = random.Random(5)
     vocabularies = {name: [f"{name}{n}" for n in range(12)] for name in ("cook", "race", "chess")}
     rows = [

@@ -14,7 +14,7 @@ from chatmere.operators.joins import join_on
 from chatmere.operators.projection import with_stream
 from chatmere.plans import backfill, flatten, quarantine
 from chatmere.records import CHAT_TOPIC
-from chatmere.session import scoped_settings
+from chatmere.session import private_session, scoped_settings
 from chatmere.sources.datasets import Datasets
 
 
@@ -92,6 +92,14 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
         assert "skew=true" in final_plan(joined.where("id > count"))
 
 
+def test_a_private_session_inherits_settings_but_keeps_its_changes(spark):
+    name = "spark.sql.sources.partitionOverwriteMode"
+    with scoped_settings(spark, {"fs.made.up.setting": "1"}):
+        private = private_session(spark)
+    private.conf.set(name, "dynamic")
+    assert (private.conf.get("fs.made.up.setting"), spark.conf.get(name, None)) == ("1", None)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed_by_its_maker(spark, tmp_path):
     (tmp_path / "not-ours").touch()
     with scoped_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -1,4 +1,7 @@
-"""Streams give the same result over several batches, across stops, and after a failed batch."""
+"""Streams give the same result over several batches, across stops, and after a failed batch.
+
+Records built here, the broken ones included, are made up for the tests.
+"""
 
 from collections.abc import Callable
 from dataclasses import replace

@@ -1,4 +1,7 @@
-"""The jobs that read or write Avro, compared with a record-at-a-time implementation."""
+"""The jobs that read or write Avro, compared with a record-at-a-time implementation.
+
+Records built here, the broken ones included, are made up for the tests.
+"""
 
 import json
 import zlib
