@@ -190,7 +190,8 @@ class LakeTable:
         """Make `rows` the whole content of `partitions`, leaving all other files untouched.
 
         The rows are staged beside the table and shown to `verify`; a failure up to there changes
-        nothing. After that, the next `ensure` finishes the rewrite if this run does not.
+        nothing. After that, the next `ensure` finishes the rewrite if this run does not. `verify`
+        sees the rows once more as the table holds them, and if it then fails the staged ones stay.
         `arranged` rows keep their present split into tasks, and so into files.
         """
         rows = self._checked(rows)
@@ -208,6 +209,9 @@ class LakeTable:
             raise
         files.touch(self.spark, staging.path(READY))
         self._finish_rewrite(staging.path())
+        if verify:
+            rewritten = self._staged(self.spark, staging.path("partitions"), self.spec.partition_by)
+            verify(self.read_partitions(rewritten))
         # The marker goes first, so that a half-removed folder is never taken for one to finish.
         staging.remove(READY)
         staging.remove()

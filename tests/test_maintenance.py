@@ -66,6 +66,18 @@ def test_compaction_that_would_change_rows_leaves_the_table_as_it_was(fragmented
     assert data_files(fragmented) == files and fragmented.ensure().read().count() == 7
 
 
+def test_compaction_keeps_the_staged_rows_if_the_new_files_differ(spark, fragmented, monkeypatch):
+    insert = LakeTable._insert
+
+    def lossy(table, rows, **options):
+        insert(table, rows.distinct(), **options)
+
+    monkeypatch.setattr(LakeTable, "_insert", lossy)
+    with pytest.raises(CompactionMismatchError):
+        compact(fragmented)
+    assert spark.read.parquet(f"{fragmented.location}-rewrites/*/rows").count() == 6
+
+
 def test_compaction_splits_a_large_partition_by_the_target_size(spark, lake):
     table = lake.table(TableSpec("wide", texts("part", "text"), partition_by=("part",))).ensure()
     for start in range(0, 12_000, 2000):
