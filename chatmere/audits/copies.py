@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatmere.check_sql import BADGES_TEXT, CHAT_FIELD_LIST
-from chatmere.functions.fields import fingerprint
+from chatmere.functions.fields import fan_out, fingerprint
 from chatmere.functions.text import non_empty, not_null
 from chatmere.functions.times import DAY, HOUR, MINUTE, floor_div, window_number
 from chatmere.operators.dedup import MESSAGE_KEY
@@ -85,16 +85,13 @@ def size_dedup_windows(chat: DataFrame, lengths: Sequence[int] = WINDOW_LENGTHS)
     ).count()
     previous = F.lag("second").over(Window.partitionBy("value").orderBy("second"))
     per_length = [
-        F.struct(
-            F.lit(length).alias("window_seconds"),
-            floor_div("second", length).alias("window"),
-            (~floor_div("previous", length).eqNullSafe(floor_div("second", length))).alias("is_kept"),
-        )
+        (F.lit(length), window, ~floor_div("previous", length).eqNullSafe(window))
         for length in lengths
+        for window in [floor_div("second", length)]
     ]
     windows = (
         appearances.withColumn("previous", previous)
-        .select("count", "previous", F.inline(F.array(*per_length)))
+        .select("count", "previous", fan_out(["window_seconds", "window", "is_kept"], *per_length))
         .groupBy("window_seconds", "window")
         .agg(
             F.sum("count").alias("arrived"),

@@ -47,7 +47,7 @@ def similar_audiences(
         join_on(audiences, sizes, ["set"]).where(draw * F.col("size") < sketch_size), "sketches"
     )
     channels = sketches.groupBy("set", "size").agg(F.count("*").alias("drawn"))
-    needed = channels.select("set", F.floor(F.col("drawn") * min_similarity).alias("needed"))
+    needed = channels.select("set", F.ceil(F.col("drawn") * min_similarity).alias("needed"))
     pairs = _with_both(shared_members(join_on(sketches.drop("size"), needed, ["set"])), channels)
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
@@ -87,7 +87,7 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels with much the same audience, at a cost that does not grow with the audiences."""
+    """Channels with much the same audience, found by comparing sketches of bounded size."""
     return similar_audiences(Datasets(spark, data_dir).read("chat_records"))
 
 
