@@ -7,12 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere.operators.projection import with_costly_column
 
 CHUNK_BYTES = 3 * 2**20
+# Spark's default lets a batch of long texts take 64 MiB in every Python worker, several times over.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def chunks(texts: pa.Array) -> list[slice]:
@@ -28,6 +30,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result
     def over_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part].fill_null("")) for part in chunks(texts)])
 
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     return F.arrow_udf(over_chunks, result_type)(text)
 
 

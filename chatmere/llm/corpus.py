@@ -12,15 +12,10 @@ TABLE_COLUMNS = {
     "benchmark": "item_id bigint, text string",
 }
 
-# Spark's default lets a batch of long texts take 64 MiB in every Python worker, several times over.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder, with its declared schema."""
-    if configure(spark).conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return spark.read.schema(TABLE_COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
+    return configure(spark).read.schema(TABLE_COLUMNS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
