@@ -24,12 +24,10 @@ from chatmere.operators.ordered import top_per_group
 from chatmere.operators.projection import with_costly_column
 from chatmere.scratch import Scratch
 
-# What is assumed before any vote is seen, with the weight of this many spans: the share of candidates
-# that are personal, and how often a labeler says -1, 0 and +1 of other spans and of personal ones.
-PRIOR_SPANS = 20
-PRIOR_SHARES = np.array([0.75, 0.25])
-PRIOR_VOTES = np.array([[0.30, 0.65, 0.05], [0.05, 0.45, 0.50]])
-EM_STEPS = 200
+# How often each labeler is taken to be right before any vote is seen, with the weight of so many votes.
+PRIOR_RELIABILITY = np.array([0.7, 0.9, 0.7, 0.85, 0.85])
+PRIOR_VOTES = 20
+EM_STEPS = 100
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean, score: double>>"
 SPANS_IN_ARROW = pa.list_(
@@ -89,20 +87,18 @@ def _ballot(span: Span) -> dict:
 
 
 def weigh_votes(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From patterns of votes and their counts: each pattern's chance of being personal data, and the
-    share of each labeler's votes that are right. Labelers are taken to err independently."""
-    chosen = np.eye(3)[patterns + 1]
-    shares, habits = PRIOR_SHARES, np.repeat(PRIOR_VOTES[:, None], patterns.shape[1], axis=1)
-    # A span that no labeler speaks for is not personal, which keeps the two classes from trading places.
-    possible = np.column_stack([np.ones(len(patterns)), (patterns > 0).any(axis=1)])
+    """Each pattern's chance of being personal data, and the share of each labeler's votes that are right.
+
+    Labelers are taken to err independently and to be no worse than chance, which keeps the two classes
+    from trading places. A span that no labeler speaks for is not personal.
+    """
+    reliability = PRIOR_RELIABILITY
     for _ in range(EM_STEPS):
-        joint = possible * shares * np.exp(np.einsum("plv,clv->pc", chosen, np.log(habits)))
-        chances = joint / joint.sum(axis=1, keepdims=True)
-        spans = counts @ chances + PRIOR_SPANS * PRIOR_SHARES
-        votes = np.einsum("p,pc,plv->clv", counts, chances, chosen) + PRIOR_SPANS * PRIOR_VOTES[:, None]
-        shares, habits = spans / spans.sum(), votes / votes.sum(axis=2, keepdims=True)
-    right, wrong = votes[0, :, 0] + votes[1, :, 2], votes[0, :, 2] + votes[1, :, 0]
-    return chances[:, 1], right / (right + wrong)
+        chances = 1 / (1 + np.exp(-patterns @ np.log(reliability / (1 - reliability))))
+        right = (counts * chances) @ (patterns > 0) + (counts * (1 - chances)) @ (patterns < 0)
+        estimate = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (patterns != 0) + PRIOR_VOTES)
+        reliability = np.clip(estimate, 0.5, 0.999)
+    return chances * (patterns > 0).any(axis=1), reliability
 
 
 def fit_pii(docs: DataFrame, text_column: str = "text", *, spans_per_pattern: int = 100) -> PiiModel:

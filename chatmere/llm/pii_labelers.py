@@ -47,7 +47,7 @@ LOOK_ALIKES = {
     "email": r".*\.(?:png|jpg|gif|svg|js|css)",
     "ip": r"[0-9](?:\.[0-9]){3}",
     "card": r"([0-9])(?:[ -]?\1)+",
-    "phone": r"(?:19|20)[0-9]{2}(?:[ .-][0-9]{2}){2}.*|(?:[0-9]{2}[ .-]){2}(?:19|20)[0-9]{2}|[0-9]+(?:[ .]000)+",
+    "phone": r"(?:19|20)[0-9]{2}(?:[ .-][0-9]{2}){2}.*|[0-9]{1,3}(?:\.[0-9]{1,3}){2,3}|[0-9]+(?: 000)+",
     "secret": r".*[a-z]{12}.*",
     "name": r"(?:The|This|That|And|But|For|From|With|Dear|Hello|Mr|Mrs|Ms|Dr|Der|Die|Das|Le|La|Les|El|Los) .*",
 }
@@ -139,7 +139,8 @@ def vote_on_check(span: Span) -> int:
     """Do its check digits, ranges or number of digits hold?"""
     if span.kind not in ("ip", "card", "phone", "iban") or ":" in span.value:
         return 0
-    return 1 if _check(span.kind, span.value) else -1
+    # A phone number's length can only speak against it.
+    return int(span.kind != "phone") if _check(span.kind, span.value) else -1
 
 
 def vote_on_gazetteer(span: Span) -> int:
