@@ -78,6 +78,8 @@ class DigestIndex:
         rows = materialize(narrow.withColumn("row", F.monotonically_increasing_id()), "digests")
         precedence = F.struct(F.col("id").isNull(), "id", "text_key", "row")
         groups = rows.groupBy("digest").agg(F.min(precedence).alias("first"), F.count("*").alias("group_size"))
+        # Left as a plan, the grouping would be moved behind the anti-join, and copies would not combine.
+        groups = materialize(groups, "digest-groups")
         new = self.unseen(groups).select("digest", F.col("first.id").alias("keep_id"))
         new.repartition(self.buckets, "digest").write.insertInto(self._table)
         # Read from plain files, this side lets Spark split the task of a text with very many copies.
