@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from chatmere.llm.arrays import look_up, run_heads, sorted_set
 from chatmere.llm.batches import chunks, per_text, unused_name, with_fields
 from chatmere.llm.corpus import read_table
-from chatmere.llm.selection import as_join_side
 from chatmere.llm.words import ALPHABETIC, SPACE, fold, utf8_bytes
 from chatmere.operators.ordered import top_per_group
 from chatmere.operators.projection import with_costly_column
@@ -138,11 +137,13 @@ def fit_languages(
     `landmarks` of these are shared out evenly, and there may be no more languages than that. Rows
     without a label or without a letter are not learned from; if none is left, no language is known.
     """
+    labelled = docs.select(text_column, label_column).toDF("text", "label").where("label is not null")
+    sizes = dict(labelled.groupBy("label").count().take(landmarks + 1))
+    if len(sizes) > landmarks:
+        raise ValueError(f"there are more languages than the {landmarks} landmarks")
     with Scratch(docs.sparkSession, "languages") as scratch:
-        sample = scratch.save(_sample(docs.select(text_column, label_column), texts_per_language))
-        languages = sorted(row.label for row in sample.where("place = 1").select("label").take(landmarks + 1))
-        if len(languages) > landmarks:
-            raise ValueError(f"there are more languages than the {landmarks} landmarks")
+        sample = scratch.save(_sample(labelled, sizes, texts_per_language))
+        languages = sorted(row.label for row in sample.where("place = 1").select("label").collect())
         if not languages:
             return LanguageModel((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
         chosen = sample.orderBy(F.octet_length("text") > LANDMARK_BYTES, "place", "label").take(landmarks)
@@ -154,13 +155,13 @@ def fit_languages(
     return LanguageModel(tuple(languages), basis.grams, basis.weigh_grams(coefficients))
 
 
-def _sample(examples: DataFrame, texts_per_language: int) -> DataFrame:
-    usable = examples.toDF("text", "label").where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
-    drawn = usable.withColumn("lot", F.xxhash64("text"))
-    lots = drawn.select("label", "lot").distinct()
-    winners = top_per_group(lots, texts_per_language, keys=["label"], order=["lot"])
-    sample = drawn.join(as_join_side(winners, F.octet_length("label")), ["label", "lot"])
-    return sample.dropDuplicates(["label", "lot"])
+def _sample(labelled: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """Thin each language to about twice the texts wanted where they lie, so that few are shuffled."""
+    strides = [max(size // (2 * wanted), 1) for size in sizes.values()]
+    stride = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(strides).cast("array<long>"))
+    drawn = labelled.withColumn("lot", F.xxhash64("text")).where(F.pmod("lot", stride[F.col("label")]) == 0)
+    distinct = drawn.where(F.col("text").rlike(LETTER)).dropDuplicates(["label", "lot"])
+    return top_per_group(distinct, wanted, keys=["label"], order=["lot"])
 
 
 def _normal_equations(sample: DataFrame, basis: Landmarks, languages: list[str]) -> np.ndarray:
