@@ -18,7 +18,7 @@ from chatmere.llm.words import BETWEEN_SPACES, split_words
 SHINGLES_PER_BUCKET = 2**21
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PACKED_COLUMNS = ("marks", "owners", "tallies")
-PACKED_ROW = "bucket bigint, marks binary, owners binary, tallies binary"
+PACKED_ROW = "bucket int, marks binary, owners binary, tallies binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -68,7 +68,8 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         tallies = _summed(_unpacked(rows, "tallies", np.int64).reshape(-1, 3))
         return pa.table(list(tallies.T), ["id", "shared", "anchor"])
 
-    compared = texts.mapInArrow(post, PACKED_ROW).groupBy("bucket").applyInArrow(compare, PACKED_ROW)
+    posted = texts.mapInArrow(post, PACKED_ROW).repartitionById(buckets, "bucket")
+    compared = posted.groupBy("bucket").applyInArrow(compare, PACKED_ROW)
     return compared.groupBy("bucket").applyInArrow(add_up, "id bigint, shared bigint, anchor bigint")
 
 
@@ -104,7 +105,7 @@ def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     columns = dict.fromkeys(PACKED_COLUMNS, pa.nulls(len(firsts), pa.binary()))
     for name, values in arrays.items():
         columns[name] = pa.array([part.tobytes() for part in np.split(values[order], firsts)[1:]], pa.binary())
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), **columns})
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **columns})
 
 
 def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
