@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatmere.functions.fields import message_key
-from chatmere.functions.times import MINUTE, epoch_micros, shifted, window_start
+from chatmere.functions.fields import any_of, message_key
+from chatmere.functions.times import MINUTE, epoch_micros, instant, shifted, window_start
 from chatmere.operators.codec import decode_topic, readable_records
-from chatmere.operators.joins import join_on
 from chatmere.operators.sessions import sessions
 from chatmere.records import ARRIVAL_ORDER, CHANNEL, TOPICS
 from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
+from chatmere.sources.offsets import listed
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import Topics
 
@@ -25,19 +25,26 @@ SILENCE_SECONDS = 30 * MINUTE
 def check_health(
     records: DataFrame, expected: Sequence[str] = EXPECTED_TOPICS, probe_seconds: int = PROBE_SECONDS
 ) -> DataFrame:
-    """Whether each topic is there as expected, with its first record and its first seconds' count."""
+    """Whether each topic is there as expected, with its first record and its first seconds' count.
+
+    The first pass reads no value. The second names each topic's seconds in a filter that the scan applies.
+    """
     totals = records.groupBy("topic").agg(
         F.count("*").alias("n_records"), F.min("arrival_ts").alias("first_arrival")
     )
     found = materialize(totals, "topics")
+    probed = [
+        (F.col("topic") == topic) & (F.col("arrival_ts") < shifted(instant(first), probe_seconds))
+        for topic, first in listed(found.select("topic", F.col("first_arrival").cast("string")))
+    ]
     probes = (
-        join_on(records, found, ["topic"])
-        .where(F.col("arrival_ts") < shifted("first_arrival", probe_seconds))
-        .groupBy(*found.columns)
+        records.where(any_of(probed))
+        .groupBy("topic")
         .agg(
             F.count("*").alias("probe_count"),
             F.min(F.struct(*ARRIVAL_ORDER, "record_value")).alias("first"),
         )
+        .join(found, "topic")
     )
     wanted = records.sparkSession.range(1).select(
         F.explode(F.lit(sorted(set(expected)))).alias("topic"), F.lit(True).alias("expected")

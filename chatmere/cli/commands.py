@@ -1,26 +1,30 @@
 """The subcommands. Each opens its inputs and hands them to one library function."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.analytics import chatters
 from chatmere.audits.reconciliation import reconcile_backfill
 from chatmere.cli.options import LAYOUTS, Invocation
-from chatmere.maintenance import compaction, erasure, repair, upgrade
+from chatmere.maintenance import compaction, erasure, repair, retention, upgrade
 from chatmere.operators.channels import resolve_targets
 from chatmere.plans import backfill as backfill_job
-from chatmere.plans import history, incremental, keyed, quarantine, republish
+from chatmere.plans import curated, history, incremental, keyed, migration, quarantine, republish, transcripts
 from chatmere.queries import QUERIES
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC
-from chatmere.sinks import tables
+from chatmere.sinks import merge, tables
 from chatmere.sinks.writing import MIB
 from chatmere.sources.topics import TopicArchive
-from chatmere.streaming import consume, counts, feed, ingest, monitor, per_key, reactions, visits
+from chatmere.streaming import all_topics, consume, counts, feed, ingest, monitor, per_key, reactions, tail, visits
 from chatmere.streaming.runner import start_file_sink
 
-TOPICS = ("--topics", "--partitions", "--schemas")
-TABLE = ("--lake", "--database", "--iceberg-catalog", "--table")
+SOURCE = ("--topics", "--partitions", "--source-option")
+TOPICS = (*SOURCE, "--schemas", "--topic-subject")
+ONE_TOPIC = (*SOURCE, "--schemas", "--topic", "--subject")
+LAKE = ("--lake", "--database", "--iceberg-catalog")
+TABLE = (*LAKE, "--table")
 STREAM = ("--progress", "--every", "--drain")
 FEED = ("--feed", "--feed-format")
 
@@ -89,7 +93,7 @@ def publish_records(call: Invocation) -> None:
     republish.republish(deliveries, call.registry(), call.topics(), call.options.partitions)
 
 
-@command("--topics", "--partitions", "--topic", "--start", "--end", "--output")
+@command(*SOURCE, "--topic", "--start", "--end", "--output")
 def replay(call: Invocation) -> None:
     """Copy the stretch of a topic between two times to an archive of its own."""
     options = call.options
@@ -97,21 +101,21 @@ def replay(call: Invocation) -> None:
     republish.copy_range(call.topics(), target, call.topic(CHAT_TOPIC), options.start, options.end)
 
 
-@command(*TOPICS, "--topic", "--output", *STREAM)
+@command(*ONE_TOPIC, "--output", *STREAM)
 def decode(call: Invocation) -> StreamingQuery:
     """Write a topic's readable records to a folder, as input for the reports and live tables."""
     deliveries = consume.follow_deliveries(call.topics(), call.registry(), call.topic(CHAT_TOPIC))
     return start_file_sink(deliveries, call.options.output, call.progress())
 
 
-@command(*TOPICS, "--topic", *TABLE)
+@command(*ONE_TOPIC, *TABLE)
 def backfill(call: Invocation) -> None:
     """Load the whole chat topic into the dated chat table."""
     table = call.table(tables.CHAT_MESSAGES)
     backfill_job.backfill(call.topics(), call.registry(), table, call.topic(CHAT_TOPIC))
 
 
-@command(*TOPICS, "--topic", "--commits", "--group", *TABLE, *STREAM)
+@command(*ONE_TOPIC, "--commits", "--group", *TABLE, *STREAM)
 def ingest_chat(call: Invocation) -> StreamingQuery:
     """Land every chat record in the raw table."""
     commits = call.options.commits
@@ -126,7 +130,7 @@ def ingest_chat(call: Invocation) -> StreamingQuery:
     )
 
 
-@command(*TOPICS, "--topic", "--first-start", *TABLE, *STREAM)
+@command(*ONE_TOPIC, "--first-start", *TABLE, *STREAM)
 def ingest_windowed(call: Invocation) -> StreamingQuery:
     """Land new chat records without the exact copies within each minute."""
     return ingest.start_windowed_chat_ingest(
@@ -139,20 +143,70 @@ def ingest_windowed(call: Invocation) -> StreamingQuery:
     )
 
 
-@command(*TOPICS, "--topic", *TABLE, *STREAM)
+@command(*ONE_TOPIC, *TABLE, *STREAM)
 def ingest_notifications(call: Invocation) -> StreamingQuery:
     """Land every notification."""
     table, topic = call.table(tables.NOTIFICATIONS), call.topic(NOTICE_TOPIC)
     return ingest.start_notification_ingest(
-        call.topics(), call.registry(), table, call.progress(), topic=topic
+        call.topics(), call.registry(topic), table, call.progress(), topic=topic
     )
 
 
-@command(*TOPICS, "--topic", *TABLE, *STREAM)
+@command(*ONE_TOPIC, *TABLE, *STREAM)
 def ingest_updates(call: Invocation) -> StreamingQuery:
     """Land every channel update."""
     table, topic = call.table(tables.CHANNEL_UPDATES), call.topic(UPDATE_TOPIC)
-    return ingest.start_update_ingest(call.topics(), call.registry(), table, call.progress(), topic=topic)
+    return ingest.start_update_ingest(
+        call.topics(), call.registry(topic), table, call.progress(), topic=topic
+    )
+
+
+@command(*TOPICS, "--rename-topic", *LAKE, "--raw-table", *STREAM)
+def ingest_all(call: Invocation) -> StreamingQuery:
+    """Land the three topics in one stream, each in a table of its own."""
+    names = dict(call.options.rename_topic)
+    return all_topics.start_topics_ingest(
+        call.topics(), call.registry(), call.raw_tables(), call.progress(), topic_names=names
+    )
+
+
+@command(*TOPICS, *TABLE, "--raw-table")
+def curate(call: Invocation) -> None:
+    """Land what is new in the three topics, and bring the curated chat table up to date."""
+    raw = call.raw_tables()
+    all_topics.load_topics(call.topics().scan(), call.registry(), raw)
+    curated.refresh_curated(raw, call.table(curated.CURATED_CHAT))
+
+
+@command(*ONE_TOPIC, "--new-topic", *TABLE)
+def migrate(call: Invocation) -> None:
+    """Copy a topic to a new name in its latest schema; the table takes the unreadable records."""
+    topics, moves = call.topics(), {call.topic(CHAT_TOPIC): call.options.new_topic}
+    migration.migrate(topics, topics, call.registry(), moves, call.table(tables.QUARANTINE), call.options.partitions)
+
+
+@command(*SOURCE, "--only", "--first-start", "--from-earliest", "--batch-records", "--output", *STREAM)
+def archive_tail(call: Invocation) -> StreamingQuery:
+    """Archive raw records from the latest offsets on, in batches of limited size."""
+    options, progress = call.options, call.progress()
+    if options.from_earliest:
+        records = call.topics().stream(options.only)
+    else:
+        records = call.topics().stream_new(options.only, progress.path(ingest.START_OFFSETS), options.first_start)
+    archive = TopicArchive.create(call.spark, options.output)
+    return tail.start_tail_archive(records, archive, progress, options.batch_records)
+
+
+@command("--chat", "--output")
+def export_transcripts(call: Invocation) -> None:
+    """Write each broadcast's chat as JSON lines in time order, in place of an earlier export of it."""
+    transcripts.export_transcripts(call.read(call.options.chat, "chat_records"), call.options.output)
+
+
+@command("--chat", *TABLE)
+def load_retained(call: Invocation) -> None:
+    """Append chat rows to the table that the expire command keeps from growing."""
+    retention.retain(call.read(call.options.chat, "chat_records"), call.table(retention.RETAINED_CHAT))
 
 
 @command("--chat", *TABLE)
@@ -194,7 +248,20 @@ def refresh_directory(call: Invocation) -> None:
     chatters.refresh_directory(chat, call.table(chatters.CHATTER_DIRECTORY))
 
 
-@command("--layout", "--file-mib", *TABLE)
+@command("--layout", *TABLE)
+def drop_old_versions(call: Invocation) -> None:
+    """Remove the replaced rows from the files of a table with versions."""
+    merge.drop_old_versions(call.stored_table(LAYOUTS[call.options.layout]).ensure())
+
+
+@command("--cutoff", "--summary", *TABLE)
+def expire(call: Invocation) -> None:
+    """Delete the retained chat before a cutoff, and keep its daily totals."""
+    totals = replace(retention.EXPIRED_TOTALS, name=call.options.summary or retention.EXPIRED_TOTALS.name)
+    retention.expire(call.stored_table(retention.RETAINED_CHAT), call.lake().table(totals), call.options.cutoff)
+
+
+@command("--layout", "--file-mib", "--lake", "--database", "--table")
 def compact(call: Invocation) -> None:
     """Rewrite a Parquet table's small files into large ones."""
     size = call.options.file_mib
@@ -214,14 +281,14 @@ def upgrade_raw(call: Invocation) -> None:
     upgrade.upgrade_layout(call.stored_table(tables.RAW_MESSAGES), tables.RAW_MESSAGES_WINDOWED)
 
 
-@command(*TOPICS, "--topic", *TABLE, "--save")
+@command(*ONE_TOPIC, *TABLE, "--save")
 def reconcile(call: Invocation) -> None:
     """Compare the dated chat table with its topic."""
     table = call.stored_table(tables.CHAT_MESSAGES).ensure()
     call.deliver(reconcile_backfill(call.topics(), call.registry(), table, call.topic(CHAT_TOPIC)))
 
 
-@command("--schemas", *TABLE, "--output")
+@command("--schemas", "--topic-subject", *TABLE, "--output")
 def redrive(call: Invocation) -> None:
     """Copy the records of a quarantine table that are readable now to an archive of their own."""
     target = TopicArchive.create(call.spark, call.options.output)
@@ -235,18 +302,18 @@ def live_topics(call: Invocation) -> StreamingQuery:
     return monitor.start_topic_monitor(call.topics(), call.registry(), table, call.progress())
 
 
-@command("--chat", *TABLE, *STREAM, "--forget-after")
+@command("--chat", *TABLE, *STREAM)
 def live_minutes(call: Invocation) -> StreamingQuery:
     """Keep chat counts per channel and minute."""
     chat, table = call.stream(call.options.chat, "chat_records"), call.table(counts.MINUTE_COUNTS)
-    return counts.start_minute_counts(chat, table, call.progress(), forget_after=call.options.forget_after)
+    return counts.start_minute_counts(chat, table, call.progress())
 
 
-@command("--chat", *TABLE, *STREAM, "--forget-after")
+@command("--chat", *TABLE, *STREAM)
 def live_audience(call: Invocation) -> StreamingQuery:
     """Keep each channel's audience over sliding five-minute windows."""
     chat, table = call.stream(call.options.chat, "chat_records"), call.table(counts.SLIDING_AUDIENCE)
-    return counts.start_sliding_audience(chat, table, call.progress(), forget_after=call.options.forget_after)
+    return counts.start_sliding_audience(chat, table, call.progress())
 
 
 @command("--chat", *TABLE, *STREAM)

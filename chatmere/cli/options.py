@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatmere.analytics.chatters import CHATTER_DIRECTORY
 from chatmere.maintenance.repair import DAILY_CHAT
-from chatmere.plans.history import SEEN_STATES
+from chatmere.maintenance.retention import RETAINED_CHAT
+from chatmere.plans.curated import CURATED_CHAT
+from chatmere.plans.history import CHANNEL_HISTORY, SEEN_STATES
 from chatmere.plans.incremental import CHAT_DELIVERIES
 from chatmere.plans.keyed import LATEST_MESSAGES, NULL_KEYS
 from chatmere.queries import QUERIES
-from chatmere.records import struct_of
+from chatmere.records import CHAT_TOPIC, TOPICS, struct_of
 from chatmere.session import build_session
 from chatmere.sinks import tables
 from chatmere.sinks.iceberg import IcebergLake
@@ -23,11 +25,13 @@ from chatmere.sources.file_streams import stream_files
 from chatmere.sources.kafka import KafkaTopics
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import DEFAULT_PARTITIONS, TopicArchive, Topics
+from chatmere.streaming import counts
 from chatmere.streaming.ingest import INGEST_GROUP
-from chatmere.streaming.per_key import UNIQUE_MESSAGES
-from chatmere.streaming.reactions import RESPONSE_EVENTS
+from chatmere.streaming.per_key import CHANNEL_STATE, UNIQUE_MESSAGES
+from chatmere.streaming.reactions import NOTICE_RESPONSES, RESPONSE_EVENTS
 from chatmere.streaming.runner import Progress
-from chatmere.streaming.visits import CHATTER_SESSIONS, SESSION_EVENTS
+from chatmere.streaming.visits import CHATTER_SESSIONS, SESSION_EVENTS, SESSION_EXTENTS
+from chatmere.streaming.windows import DISTINCT_CHAT, FINGERPRINTS
 
 KAFKA_SCHEME = "kafka://"
 
@@ -51,10 +55,29 @@ LAYOUTS = {
         CHATTER_DIRECTORY,
         CHATTER_SESSIONS,
         SESSION_EVENTS,
+        SESSION_EXTENTS,
         RESPONSE_EVENTS,
+        NOTICE_RESPONSES,
+        CHANNEL_HISTORY,
+        CHANNEL_STATE,
+        counts.MINUTE_COUNTS,
+        counts.SLIDING_AUDIENCE,
+        counts.COUNTED_MESSAGES,
+        counts.COUNTED_CHATTERS,
+        DISTINCT_CHAT,
+        FINGERPRINTS,
+        *tables.LANDED.values(),
+        CURATED_CHAT,
+        RETAINED_CHAT,
     )
 }
 
+
+def pairs(key: str, value: str, meaning: str) -> dict:
+    """An option that takes two words and may be repeated."""
+    return dict(nargs=2, action="append", default=[], metavar=(key, value), help=meaning)
+
+
 OPTIONS: dict[str, dict] = {
     "query": dict(choices=QUERIES, metavar="NAME", help="a name shown by the list command"),
     "--data": dict(required=True, help="folder of <dataset>.parquet files or folders"),
@@ -62,9 +85,12 @@ OPTIONS: dict[str, dict] = {
     "--output": dict(required=True, help="folder to write to"),
     "--topics": dict(required=True, help=f"topic archive, or {KAFKA_SCHEME}HOST:PORT"),
     "--topic": dict(help="topic name, if not the usual one"),
-    "--rename-topic": dict(
-        nargs=2, action="append", default=[], metavar=("USUAL", "NAME"), help="publish under another name"
-    ),
+    "--new-topic": dict(required=True, help="name of the topic to move the records to"),
+    "--only": dict(nargs="+", metavar="TOPIC", help="these topics instead of all"),
+    "--rename-topic": pairs("USUAL", "NAME", "a topic has another name than usual"),
+    "--subject": dict(help="the topic's subject, if not <topic>-value"),
+    "--topic-subject": pairs("TOPIC", "SUBJECT", "a topic's subject, if not <topic>-value"),
+    "--source-option": pairs("KEY", "VALUE", "an option of the Kafka connector, such as maxOffsetsPerTrigger"),
     "--partitions": dict(type=int, default=DEFAULT_PARTITIONS, help="partitions per topic"),
     "--schemas": dict(required=True, help="the schema registry's table"),
     "--feed": dict(required=True, help="folder of captured envelopes"),
@@ -88,7 +114,11 @@ OPTIONS: dict[str, dict] = {
     "--file-mib": dict(type=int, help="target file size, if not the table's own"),
     "--progress": dict(required=True, help="folder for the stream's saved progress"),
     "--every": dict(help="time between batches, such as '30 seconds', if not the job's own"),
-    "--forget-after": dict(help="drop state and rows for windows older than this, such as '7 days'"),
+    "--from-earliest": dict(action="store_true", help="take the backlog too on the first start"),
+    "--batch-records": dict(type=int, required=True, help="the most records in one batch"),
+    "--cutoff": dict(required=True, help="the first day to keep"),
+    "--summary": dict(help="name of the table of totals, if not the usual one"),
+    "--raw-table": pairs("USUAL", "NAME", "a raw table has another name than usual"),
     "--drain": dict(action="store_true", help="work off what is there now, then stop"),
 }
 
@@ -126,24 +156,38 @@ class Invocation:
         """The archive or Kafka cluster named by --topics."""
         location = self.options.topics
         if location.startswith(KAFKA_SCHEME):
-            return KafkaTopics(self.spark, location.removeprefix(KAFKA_SCHEME), self.options.partitions)
+            servers, extra = location.removeprefix(KAFKA_SCHEME), dict(self.options.source_option)
+            return KafkaTopics(self.spark, servers, self.options.partitions, extra)
         return TopicArchive(self.spark, location)
 
     def topic(self, usual: str) -> str:
         """The topic named by --topic, or the job's usual one."""
         return self.options.topic or usual
 
-    def registry(self) -> SchemaRegistry:
-        """The schemas named by --schemas."""
-        return SchemaRegistry.load(self.read(self.options.schemas, "schema_versions"))
+    def registry(self, usual_topic: str = CHAT_TOPIC) -> SchemaRegistry:
+        """The schemas named by --schemas, under the subjects that the options name."""
+        subjects = dict(getattr(self.options, "topic_subject", []))
+        if subject := getattr(self.options, "subject", None):
+            subjects[self.topic(usual_topic)] = subject
+        following = SchemaRegistry.following(lambda: self.read(self.options.schemas, "schema_versions"))
+        return following.with_subjects(subjects)
+
+    def raw_tables(self) -> dict[str, LakeTable]:
+        """The table in which each of the three topics lands, by the topic's usual name."""
+        names = dict(self.options.raw_table)
+        specs = [replace(spec, name=names.get(spec.name, spec.name)) for spec in tables.LANDED.values()]
+        return dict(zip(TOPICS, map(self.lake().table, specs)))
+
+    def lake(self) -> Lake:
+        """The lake that the options name."""
+        options = self.options
+        if getattr(options, "iceberg_catalog", None):
+            return IcebergLake(self.spark, options.lake, f"{options.iceberg_catalog}.{options.database}")
+        return Lake(self.spark, options.lake, options.database)
 
     def table(self, spec: TableSpec) -> LakeTable:
         """The table with that layout that the lake options name."""
-        options = self.options
-        lake = Lake(self.spark, options.lake, options.database)
-        if options.iceberg_catalog:
-            lake = IcebergLake(self.spark, options.lake, f"{options.iceberg_catalog}.{options.database}")
-        return lake.table(replace(spec, name=options.table or spec.name))
+        return self.lake().table(replace(spec, name=self.options.table or spec.name))
 
     def stored_table(self, spec: TableSpec) -> LakeTable:
         """Like `table`, for upkeep: a mistyped name must not pass for a table with nothing to do."""

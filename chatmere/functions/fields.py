@@ -29,6 +29,14 @@ def hash_bucket(name: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR, as a balanced tree so that there may be thousands."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def fan_out(names: Sequence[str], *rows: Sequence[Column]) -> Column:
     """A generator that turns each input row into the given rows of named values."""
     structs = [F.struct(*[value.alias(name) for value, name in zip(row, names)]) for row in rows]

@@ -29,6 +29,11 @@ def date_text(time: Column | str) -> Column:
     return F.to_date(time).cast("string")
 
 
+def hour_text(time: Column | str) -> Column:
+    """A time's hour as `yyyy-MM-dd-HH`, the form in which tables are partitioned by hour."""
+    return F.date_format(time, "yyyy-MM-dd-HH")
+
+
 def iso_text(time: Column | str) -> Column:
     """A time as `yyyy-MM-ddTHH:mm:ss.ffffff`, without the fraction when it is zero."""
     return F.replace(F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))

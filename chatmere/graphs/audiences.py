@@ -1,6 +1,6 @@
 """Which channels share their audience: pair by pair, by estimate, and as communities."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere.functions.fields import fan_out
@@ -18,13 +18,15 @@ MIN_SHARED_CHATTERS = 5
 SKETCH_SIZE = 4096
 # Far enough below 0.1, and above 0.05, that the error moves hardly any pair across either.
 REPORTED_SIMILARITY = 0.075
+# By chance a sketch comes out a little smaller than it is meant to, but hardly ever below this share.
+LEAST_SKETCH_SHARE = 0.8
 
 
 def overlapping_audiences(chat: DataFrame, min_shared: int = MIN_SHARED_CHATTERS) -> DataFrame:
     """The pairs of channels with enough chatters in common, with exact counts and Jaccard index."""
     audiences = _audiences(chat)
-    pairs = shared_members(audiences.withColumn("needed", F.lit(min_shared)))
     sizes = audiences.groupBy("set").agg(F.count("*").alias("size"))
+    pairs = shared_members(join_on(audiences, sizes, ["set"]), lambda smaller, larger: F.lit(min_shared))
     shared = F.col("n_shared")
     return _with_both(pairs.where(shared >= min_shared), sizes).withColumn(
         "jaccard", shared / (F.col("size_a") + F.col("size_b") - shared)
@@ -40,6 +42,12 @@ def similar_audiences(
     them, so small audiences stay exact. A chatter in the larger channel's sketch is in the smaller
     one's too if they write there at all, which tells what share of the larger audience is common.
     """
+
+    def needed(smaller: Column, larger: Column) -> Column:
+        # A Jaccard index of t takes an overlap of t / (1 + t) of both sizes together.
+        together = F.least(smaller + larger, F.lit(LEAST_SKETCH_SHARE * sketch_size))
+        return together * (min_similarity / (1 + min_similarity)) - 1e-9
+
     audiences = _audiences(chat)
     draw = F.pmod(F.xxhash64("member"), F.lit(2**40)) / 2**40
     sizes = audiences.groupBy("set").agg(F.count("*").alias("size"))
@@ -47,8 +55,7 @@ def similar_audiences(
         join_on(audiences, sizes, ["set"]).where(draw * F.col("size") < sketch_size), "sketches"
     )
     channels = sketches.groupBy("set", "size").agg(F.count("*").alias("drawn"))
-    needed = channels.select("set", F.ceil(F.col("drawn") * min_similarity).alias("needed"))
-    pairs = _with_both(shared_members(join_on(sketches.drop("size"), needed, ["set"])), channels)
+    pairs = _with_both(shared_members(sketches, needed), channels)
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     scale = F.when(size_a >= size_b, size_a / F.col("drawn_a")).otherwise(size_b / F.col("drawn_b"))

@@ -1,4 +1,9 @@
-"""Recommending channels whose audience resembles that of a channel the chatter already writes in."""
+"""Recommending the channels that other people took up around the same time as the chatter's own.
+
+This is a nearest-neighbour model over channels. Two channels are related by the chatters who first
+wrote in one shortly after the other, in the order of their own channels. A chatter in n channels thus
+gives a few times n links and reads a few times n neighbours, even a bot that writes everywhere.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,53 +11,51 @@ from pyspark.sql import functions as F
 from chatmere.functions.fields import fan_out
 from chatmere.functions.text import non_empty
 from chatmere.functions.times import instant
-from chatmere.graphs.audiences import overlapping_audiences
 from chatmere.operators.dedup import timed_messages
 from chatmere.operators.joins import join_on
-from chatmere.operators.ordered import top_per_group, with_row_number
+from chatmere.operators.ordered import time_block, top_per_group, with_row_number
 from chatmere.records import CHANNEL, CHATTER
 from chatmere.scratch import materialize
 from chatmere.sources.datasets import Datasets
 
 CUTOFF = "2025-03-13"
 
-# Stands for the platform as a whole, which every chatter has visited. No channel has this id.
-PLATFORM = ""
+# The model: how many of a chatter's next channels each one is linked to, how many chatters make
+# a link count, and how many of its strongest links are a channel's neighbours.
+CONTEXT = 4
+MIN_CHATTERS = 2
+NEIGHBOURS = 20
+
+# Channels with equally many chatters are ranked in this many separate blocks.
+TIE_BLOCKS = 256
 
 
 def recommend_channels(chat: DataFrame, cutoff: str = CUTOFF, count: int = 5) -> DataFrame:
     """For each chatter seen before the cutoff, the best channels they had not written in by then.
 
-    A channel's score is its highest cosine similarity to one of the chatter's channels. Channels
-    similar to none of them follow with a negative score, the larger audience first.
-
-    Of a list sorted by score, at most as many entries can be ruled out as the chatter has
-    channels. Reading `count` more than that from each list therefore finds the exact best.
+    A channel's score is the sum of its similarities to those of the chatter's channels whose
+    neighbour it is. All other channels follow with a negative score, the larger audience first.
     """
     history = materialize(
         timed_messages(chat, CHATTER)
         .where(non_empty(CHATTER) & (F.col("event_time") < instant(cutoff)))
-        .select(CHATTER, CHANNEL)
-        .distinct(),
+        .groupBy(CHATTER, CHANNEL)
+        .agg(F.min("event_time").alias("since")),
         "history",
     )
-    lists = _ranked_neighbours(history)
-    visited = history.groupBy(CHATTER).agg(F.count("*").alias("n_visited"))
-    sources = join_on(history.withColumnRenamed(CHANNEL, "source"), visited, [CHATTER]).unionByName(
-        visited.withColumn("source", F.lit(PLATFORM))
-    )
-    lengths = lists.groupBy("source").agg(F.count("*").alias("length"))
-    depth = F.least(F.col("n_visited") + count, "length")
-    entries = join_on(sources, lengths, ["source"]).select(
-        CHATTER, "source", F.explode(F.sequence(F.lit(1), depth)).alias("rank")
+    audiences = materialize(history.groupBy(CHANNEL).agg(F.count("*").alias("size")), "audiences")
+    related = (
+        join_on(history.withColumnRenamed(CHANNEL, "source"), _neighbours(history, audiences), ["source"])
+        .groupBy(CHATTER, CHANNEL)
+        .agg(F.sum("similarity").cast("double").alias("score"))
     )
     candidates = (
-        join_on(entries, lists, ["source", "rank"])
+        related.unionByName(_popular(history, audiences, count))
         .groupBy(CHATTER, CHANNEL)
         .agg(F.max("score").alias("score"))
         .join(history, [CHATTER, CHANNEL], "left_anti")
     )
-    best = top_per_group(candidates, count, keys=[CHATTER], order=[F.desc("score"), CHANNEL])
+    best = top_per_group(candidates, count, keys=[CHATTER], order=[F.desc("score"), F.crc32(CHANNEL), CHANNEL])
     return best.select(CHATTER, "place", CHANNEL, "score")
 
 
@@ -61,17 +64,29 @@ def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_channels(Datasets(spark, data_dir).read("chat_records"))
 
 
-def _ranked_neighbours(history: DataFrame) -> DataFrame:
-    """For each `source`, a channel or the platform: the channels it suggests, by `rank` from 1."""
-    a, b = F.col("channel_a"), F.col("channel_b")
-    cosine = F.col("n_shared") / F.sqrt(F.col("size_a") * F.col("size_b"))
-    similar = overlapping_audiences(history).select(
-        fan_out(["source", CHANNEL], (a, b), (b, a)), cosine.alias("score")
-    )
-    popular = history.groupBy(F.lit(PLATFORM).alias("source"), CHANNEL).agg(
-        (-1 / F.count("*")).alias("score")
-    )
-    scored = materialize(similar.union(popular), "neighbours").withColumn("distance", -F.col("score"))
-    return with_row_number(
-        scored, "rank", keys=["source"], order=["distance", CHANNEL], block=F.floor(F.col("distance") * 100)
+def _neighbours(history: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Each `source` channel's neighbours. The cosine `similarity` is a decimal, so that sums are exact."""
+    steps = with_row_number(history, "step", keys=[CHATTER], order=["since", CHANNEL], block=time_block("since"))
+    ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)).alias("step")
+    a, b = F.col("earlier"), F.col(CHANNEL)
+    links = (
+        steps.select(CHATTER, b.alias("earlier"), ahead)
+        .join(steps, [CHATTER, "step"])
+        .select(fan_out(["source", CHANNEL], (a, b), (b, a)))
+        .groupBy("source", CHANNEL)
+        .count()
+        .where(F.col("count") >= MIN_CHATTERS)
     )
+    sized = join_on(join_on(links, audiences, [CHANNEL]), audiences.toDF("source", "source_size"), ["source"])
+    scored = sized.selectExpr("source", CHANNEL, "CAST(count / sqrt(size * source_size) AS DECIMAL(13, 12)) similarity")
+    return top_per_group(scored, NEIGHBOURS, keys=["source"], order=[F.desc("similarity"), CHANNEL])
+
+
+def _popular(history: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """For each chatter, so many of the largest channels that `count` of them must be new to them."""
+    drawn = audiences.withColumns({"smallness": -F.col("size"), "lot": F.crc32(CHANNEL)})
+    block = F.struct("smallness", F.floor(F.col("lot") / (2**32 // TIE_BLOCKS)))
+    ranked = with_row_number(drawn, "rank", keys=[], order=["smallness", "lot", CHANNEL], block=block)
+    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
+    wanted = history.groupBy(CHATTER).count().select(CHATTER, ranks)
+    return join_on(wanted, ranked, ["rank"]).select(CHATTER, CHANNEL, (-1 / F.col("size")).alias("score"))

@@ -1,116 +1,157 @@
-"""Discovering what chat talks about, by latent Dirichlet allocation over whole broadcasts."""
+"""Discovering what chat talks about, by a topic model over whole broadcasts.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+Each broadcast is a mix of themes and each theme a distribution over terms, fitted by smoothed
+expectation-maximisation (Hofmann, 1999). Both are DataFrames with one row per broadcast or term, so
+every term keeps its own weights however large the vocabulary gets.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
+from math import hypot
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.functions.fields import hash_bucket
 from chatmere.functions.text import non_empty, terms
 from chatmere.operators.dedup import messages
+from chatmere.operators.joins import join_on
 from chatmere.operators.ordered import top_per_group
-from chatmere.records import CHANNEL, CHATTER, DOUBLE, INT, TEXT, struct_of, texts
+from chatmere.records import CHANNEL, CHATTER
 from chatmere.scratch import Scratch, materialize
 from chatmere.sources.datasets import Datasets
 
 STREAM = [CHANNEL, "stream_id"]
-THEME_MIX = {**texts(*STREAM), "theme": INT, "share": DOUBLE, "theme_terms": TEXT}
-
-# Terms are hashed into this many slots, which bounds the model however large the vocabulary gets.
-TERM_SLOTS = 2**15
 TERMS_SHOWN = 8
 
-# Every pass sees all broadcasts, and the prior stays even so that no theme crowds out the rest.
-TRAINING = {"maxIter": 20, "subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
-
-# Links and mentions say who is talking to whom, not about what.
-NO_WORD = r"^(@|https?://)"
-EDGE_PUNCTUATION = r"^\p{P}+|\p{P}+$"
+# Passes stop early once the log-likelihood per unit of weight gains less than this.
+MOST_PASSES, LEAST_GAIN = 30, 2e-3
+# This share of a row's weight is spread evenly over all themes, so that none is ever ruled out.
+SMOOTHING = 0.02
 
+# The themes start from broadcasts that are unlike each other. They are picked from the few largest
+# per theme, by their weightiest terms; that is all that is ever collected.
+CANDIDATES_PER_THEME, TERMS_PER_CANDIDATE = 10, 100
 
-def find_themes(chat: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
-    """Each broadcast's `share` of each `theme`, with the `theme_terms` that mark that theme.
 
-    A term counts once per chatter who used it in a broadcast, so that a flood is not a theme, and
-    it counts for less the more broadcasts use it, so that small talk is not one either.
-    """
-    spark = chat.sparkSession
-    with Scratch(spark, "themes") as scratch:
-        usage = scratch.save(_term_usage(chat))
-        vocabulary = scratch.save(_vocabulary(usage))
-        size, total_weight = vocabulary.agg(F.count("*"), F.sum("overall_weight")).first()
-        if size == 0:
-            return spark.createDataFrame([], struct_of(THEME_MIX))
+@dataclass(frozen=True)
+class ThemeModel:
+    """`mixes` has each broadcast's `mix` of themes; `terms` has each term's `chances` under each theme."""
 
-        documents = _as_vectors(usage.join(vocabulary, "slot"), size)
-        documents = scratch.save(documents.repartition(spark.sparkContext.defaultParallelism, *STREAM))
-        model = LDA(k=themes, seed=seed, **TRAINING).fit(documents)
+    mixes: DataFrame
+    terms: DataFrame
 
-        shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("theme", "share")
-        labels = _label_themes(model.describeTopics(size), vocabulary, total_weight)
-        mixes = model.transform(documents).select(*STREAM, shares).join(scratch.save(labels), "theme")
-        return materialize(mixes.select(*THEME_MIX), "themes")
 
+def weigh_terms(chat: DataFrame) -> DataFrame:
+    """The `weight` of each `term` in each broadcast.
 
-def chat_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes that chat talks about, and each broadcast's mix of them."""
-    return find_themes(Datasets(spark, data_dir).read("chat_records"))
-
-
-def _term_usage(chat: DataFrame) -> DataFrame:
-    return (
+    A term counts once per chatter who used it there, so that a flood is not a theme, and for less the
+    more broadcasts use it, so that small talk is not one either. Links and mentions are no terms.
+    """
+    usage = materialize(
         messages(chat, "stream_id", CHATTER, "message_text")
         .where(non_empty("stream_id"))
         .select(*STREAM, CHATTER, F.explode(terms("message_text")).alias("term"))
-        .where(~F.col("term").rlike(NO_WORD))
-        .withColumn("term", F.regexp_replace("term", EDGE_PUNCTUATION, ""))
+        .where(~F.col("term").rlike(r"^(@|https?://)"))
+        .withColumn("term", F.regexp_replace("term", r"^\p{P}+|\p{P}+$", ""))
         .where(non_empty("term"))
         .distinct()
-        .groupBy(*STREAM, "term", hash_bucket("term", TERM_SLOTS).alias("slot"))
-        .count()
+        .groupBy(*STREAM, "term")
+        .count(),
+        "term-usage",
     )
+    broadcasts = usage.select(*STREAM).distinct().count()
+    rarities = usage.groupBy("term").agg(F.log((broadcasts + 1) / (F.count("*") + 0.5)).alias("rarity"))
+    return join_on(usage, rarities, ["term"]).selectExpr(*STREAM, "term", "count * rarity AS weight")
+
+
+def fit_themes(weights: DataFrame, themes: int) -> ThemeModel:
+    """Fit so many themes to the result of `weigh_terms`."""
+    each = range(themes)
+    with Scratch(weights.sparkSession, "themes") as scratch:
+        weights = scratch.save(weights)
+        shared_out, fit = _first_guess(weights, themes), float("-inf")
+        for number in range(MOST_PASSES):
+            of_terms = {f"total_{theme}": F.expr(f"sum(if(term IS NULL, 0, sums[{theme}]))") for theme in each}
+            sums, measured = scratch.save_measuring(
+                _sum_both_ways(shared_out, themes), fit=F.expr("sum(fit) / sum(weight)"), **of_terms
+            )
+            mix = _array(f"sums[{theme}] / weight" for theme in each)
+            chances = _array(f"sums[{theme}] / {measured[f'total_{theme}'] or 1:e}" for theme in each)
+            mixes = sums.where("term IS NULL").selectExpr(*STREAM, f"{mix} AS mix")
+            vocabulary = sums.where("term IS NOT NULL").selectExpr("term", f"{chances} AS chances")
+            if measured["fit"] is None or (number > 1 and measured["fit"] - fit < LEAST_GAIN):
+                break
+            odds = _array(f"mix[{theme}] * chances[{theme}]" for theme in each)
+            shared_out = weights.join(mixes, STREAM).join(vocabulary, "term").withColumn("odds", F.expr(odds))
+            fit = measured["fit"]
+        return ThemeModel(materialize(mixes, "theme-mixes"), materialize(vocabulary, "theme-terms"))
+
+
+def find_themes(chat: DataFrame, themes: int = 12) -> DataFrame:
+    """Each broadcast's `share` of each `theme`, with the `theme_terms` that mark that theme."""
+    model = fit_themes(weigh_terms(chat), themes)
+    shares = model.mixes.select(*STREAM, F.posexplode("mix").alias("theme", "share"))
+    labels = materialize(_label_themes(model.terms), "theme-labels")
+    return shares.join(labels, "theme").select(*STREAM, "theme", "share", "theme_terms")
 
 
-def _vocabulary(usage: DataFrame) -> DataFrame:
-    """The slots in use, with an `index` from 0, their commonest `term` and their `rarity` (IDF)."""
-    broadcasts = usage.select(*STREAM).distinct().count()
-    commonest = F.max(F.struct("broadcasts", "term"))
-    rarity = F.log((broadcasts + 1) / (commonest["broadcasts"] + 0.5))
-    slots = (
-        usage.groupBy("slot", "term")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("broadcasts"))
-        .groupBy("slot")
-        .agg(
-            commonest["term"].alias("term"),
-            rarity.alias("rarity"),
-            (F.sum("count") * rarity).alias("overall_weight"),
-        )
-    )
-    # One task numbers them all, which is safe because there are at most TERM_SLOTS.
-    return slots.withColumn("index", F.row_number().over(Window.orderBy("slot")) - 1)
+def chat_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes that chat talks about, and each broadcast's mix of them."""
+    return find_themes(Datasets(spark, data_dir).read("chat_records"))
+
+
+def _first_guess(weights: DataFrame, themes: int) -> DataFrame:
+    """The weights with the `odds` of each theme: high where the theme's first broadcast favours the term."""
+    sizes = weights.groupBy(*STREAM).agg(F.sum("weight").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), *STREAM).limit(CANDIDATES_PER_THEME * themes)
+    of_largest = weights.join(largest, STREAM, "left_semi")
+    profiles = defaultdict(dict)
+    for row in sorted(top_per_group(of_largest, TERMS_PER_CANDIDATE, keys=STREAM, order=[F.desc("weight"), "term"]).collect()):
+        profiles[row[CHANNEL], row.stream_id][row.term] = row.weight
+    seeds = _far_apart([_unit(profile) for profile in profiles.values()], themes)
+    favoured = [(term, [seed.get(term, 0.0) for seed in seeds]) for term in set().union(*seeds)]
+    odds = weights.sparkSession.createDataFrame(favoured, "term string, odds array<double>")
+    return weights.join(F.broadcast(odds), "term", "left").withColumn("odds", F.coalesce("odds", F.lit([1.0] * themes)))
+
+
+def _unit(profile: dict[str, float]) -> dict[str, float]:
+    length = hypot(*profile.values())
+    return {term: weight / length for term, weight in profile.items()}
+
 
+def _far_apart(profiles: list[dict[str, float]], count: int) -> list[dict[str, float]]:
+    """Each next profile is the one least like any chosen before. With too few, some are chosen twice."""
+    chosen = profiles[:1]
 
-def _as_vectors(usage: DataFrame, size: int) -> DataFrame:
-    """One sparse vector per broadcast; it cannot have more entries than there are slots."""
-    to_vector = F.udf(lambda weights: SparseVector(size, weights), VectorUDT())
+    def likeness(profile: dict[str, float]) -> float:
+        return max(sum(weight * other.get(term, 0) for term, weight in profile.items()) for other in chosen)
+
+    while 0 < len(chosen) < count:
+        chosen.append(min(profiles, key=likeness))
+    return chosen
+
+
+def _sum_both_ways(weights: DataFrame, themes: int) -> DataFrame:
+    """Share each weight out by its `odds`, and add up per broadcast (where `term` is null) and per term."""
+    chance = " + ".join(f"odds[{theme}]" for theme in range(themes))
+    parts = (f"sum(weight * ({1 - SMOOTHING:e} * odds[{theme}] / chance + {SMOOTHING:e} / {themes}))" for theme in range(themes))
     return (
-        usage.groupBy(*STREAM, "index")
-        .agg(F.sum(F.col("count") * F.col("rarity")).alias("weight"))
-        .groupBy(*STREAM)
-        .agg(to_vector(F.map_from_entries(F.collect_list(F.struct("index", "weight")))).alias("features"))
+        weights.withColumn("chance", F.expr(chance))
+        .groupingSets([STREAM, ["term"]], *STREAM, "term")
+        .agg(F.expr(f"{_array(parts)} AS sums"), F.sum("weight").alias("weight"), F.expr("sum(weight * ln(chance)) AS fit"))
     )
 
 
-def _label_themes(topics: DataFrame, vocabulary: DataFrame, total_weight: float) -> DataFrame:
-    """Name each theme by the terms that add most to its divergence from chat as a whole."""
-    weights = topics.select(
-        F.col("topic").alias("theme"),
-        F.inline(F.arrays_zip("termIndices", "termWeights")).alias("index", "weight"),
-    )
-    divergence = F.col("weight") * F.log(F.col("weight") * total_weight / F.col("overall_weight"))
-    best = top_per_group(
-        weights.join(vocabulary, "index"), TERMS_SHOWN, keys=["theme"], order=[divergence.desc(), "term"]
-    )
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def _label_themes(vocabulary: DataFrame) -> DataFrame:
+    """Name each theme by the terms that add most to its divergence from the average theme."""
+    usual = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + chance) / F.size("chances")
+    chances = vocabulary.withColumn("usual", usual).select("term", "usual", F.posexplode("chances").alias("theme", "chance"))
+    divergence = F.expr("chance * ln(chance / usual)")
+    best = top_per_group(chances, TERMS_SHOWN, keys=["theme"], order=[divergence.desc(), "term"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_terms"))

@@ -11,6 +11,7 @@ from chatmere.operators.joins import join_on
 from chatmere.records import CHANNEL, CHATTER, TEXT
 from chatmere.scratch import Scratch, materialize
 from chatmere.sinks.lake import Lake, LakeTable, TableSpec
+from chatmere.sinks.merge import drop_old_versions
 from chatmere.sources.datasets import DATASET_COLUMNS, Datasets
 
 AUTHORED_TABLES = tuple(
@@ -20,31 +21,23 @@ AUTHORED_TABLES = tuple(
 
 
 class ErasureIncompleteError(RuntimeError):
-    """Rows of a closed account are still in the table after the erasure."""
+    """Rows of a closed account are still on disk after the erasure."""
 
 
 def erase_closed_accounts(table: LakeTable, accounts: DataFrame) -> DataFrame:
     """Rewrite the partitions that hold rows of chatters missing from `accounts`, without these rows.
 
-    Anonymous rows stay. Returns `rows_kept`, `rows_erased` and `accounts_erased` per channel; the
-    list of closed accounts itself is not kept.
+    The files that compactions have superseded are treated alike. Anonymous rows stay. Fails if such
+    rows lie in the staging folder of a run that died, which only its owner may delete. Returns
+    `rows_kept`, `rows_erased` and `accounts_erased` per channel; the closed accounts are not kept.
     """
-    partition = table.ensure().spec.partition_by
-    with Scratch(table.spark, "erasure") as scratch:
-        closed = scratch.save(_closed_accounts(table, accounts))
-        doomed = table.read().join(closed, CHATTER, "left_semi")
-        erased = materialize(
-            doomed.groupBy(CHANNEL).agg(
-                F.count("*").alias("rows_erased"), F.count_distinct(CHATTER).alias("accounts_erased")
-            ),
-            "erased",
-        )
-        if not closed.isEmpty():
-            partitions = scratch.save(doomed.select(*partition).distinct())
-            kept = table.read_partitions(partitions).join(closed, CHATTER, "left_anti")
-            table.rewrite_partitions(partitions, kept)
-    if not _closed_accounts(table, accounts).isEmpty():
-        raise ErasureIncompleteError(f"{table.name} still holds rows of closed accounts")
+    # Erasing a key's newest version must not bring an older one back.
+    drop_old_versions(table.ensure())
+    erased = _erase(table, accounts)
+    for copy in table.copies():
+        with copy:
+            _erase(copy, accounts)
+    _verify(table.read_leftovers(), accounts, f"what failed runs left in {table.staging_folder}; delete it")
     remaining = table.read().groupBy(CHANNEL).agg(F.count("*").alias("rows_kept"))
     counts = ("rows_kept", "rows_erased", "accounts_erased")
     return (
@@ -66,8 +59,31 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def _closed_accounts(table: LakeTable, accounts: DataFrame) -> DataFrame:
-    authors = table.read().where(non_empty(CHATTER)).select(CHATTER).distinct()
+def _erase(table: LakeTable, accounts: DataFrame) -> DataFrame:
+    with Scratch(table.spark, "erasure") as scratch:
+        closed = scratch.save(_closed_accounts(table.read_stored(), accounts))
+        doomed = table.read_stored().join(closed, CHATTER, "left_semi")
+        erased = materialize(
+            doomed.groupBy(CHANNEL).agg(
+                F.count("*").alias("rows_erased"), F.count_distinct(CHATTER).alias("accounts_erased")
+            ),
+            "erased",
+        )
+        if not closed.isEmpty():
+            partitions = scratch.save(doomed.select(*table.spec.partition_by).distinct())
+            kept = table.read_partitions(partitions).join(closed, CHATTER, "left_anti")
+            table.rewrite_partitions(partitions, kept)
+    _verify(table.read_stored(), accounts, table.location)
+    return erased
+
+
+def _verify(rows: DataFrame, accounts: DataFrame, place: str) -> None:
+    if not _closed_accounts(rows, accounts).isEmpty():
+        raise ErasureIncompleteError(f"rows of closed accounts remain in {place}")
+
+
+def _closed_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    authors = rows.where(non_empty(CHATTER)).select(CHATTER).distinct()
     return join_on(authors, accounts.select(F.col("user_id").alias(CHATTER)), [CHATTER], "left_anti")
 
 

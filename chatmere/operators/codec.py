@@ -5,7 +5,7 @@ Headers are read by Spark itself. Only the bodies go to Python, in Arrow batches
 fields that a job asks for come back.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmere.avro import decoder, encoder, schema
-from chatmere.avro.schema import AvroType, IncompatibleSchemaError
+from chatmere.avro.schema import AvroType, IncompatibleSchemaError, UnsupportedSchemaError
 from chatmere.functions.fields import message_key
 from chatmere.operators.projection import with_costly_column
-from chatmere.sources.registry import SUBJECT_SUFFIX, SchemaRegistry, SchemaVersion
+from chatmere.sources.registry import SchemaRegistry, SchemaVersion
 
 MAGIC_BYTE = b"\0"
 ID_BYTES = 4
@@ -41,16 +41,33 @@ def decode_topic(
     Adds `schema_id`, `writer_version`, `record` and `error`; exactly one of the last two is null.
     With `fields`, the record holds only those, though the whole body is still checked.
     """
-    versions = registry.versions(topic)
+    return decode_as(records, registry, topic, latest_reader(registry, topic, fields))
+
+
+def latest_reader(registry: SchemaRegistry, topic: str, fields: Iterable[str] | None = None) -> AvroType:
+    """The topic's latest schema, or some of its fields. Fails unless that can read every version."""
     reader = registry.latest(topic).schema
     if fields is not None:
         reader = reader.only(list(fields))
-    for writer in versions:
+    for writer in registry.versions(topic):
         if not reader.can_read(writer.schema):
             raise IncompatibleSchemaError(
                 f"the latest schema of {writer.subject} cannot read version {writer.version}"
             )
-    decoded = with_costly_column(_with_header(records, versions), "record", _read(versions, reader))
+    return reader
+
+
+def decode_as(records: DataFrame, registry: SchemaRegistry, topic: str, reader: AvroType) -> DataFrame:
+    """`decode_topic` with a fixed reader schema. A version that it cannot read counts as unknown."""
+
+    def is_readable(writer: SchemaVersion) -> bool:
+        try:
+            return reader.can_read(writer.schema)
+        except UnsupportedSchemaError:
+            return False
+
+    versions = list(filter(is_readable, registry.versions(topic)))
+    decoded = with_costly_column(_with_header(records, {topic: versions}), "record", _read(versions, reader))
     return decoded.withColumn("error", _error(F.col("record").isNotNull()))
 
 
@@ -59,9 +76,10 @@ def readable_records(decoded: DataFrame, *keep: str) -> DataFrame:
     return decoded.where(F.col("record").isNotNull()).select(*keep, "record.*")
 
 
-def check_records(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """Add `schema_id`, `writer_version` and `error` to records of any topics, building no field."""
-    versions = registry.versions(*registry.topics)
+def check_records(records: DataFrame, registry: SchemaRegistry, topics: Sequence[str] = ()) -> DataFrame:
+    """Add `schema_id`, `writer_version` and `error` to records of some or any topics, building no field."""
+    topics = topics or registry.topics
+    versions = registry.versions(*topics)
     writers = {version.schema_id: version.schema for version in versions}
 
     @F.arrow_udf("boolean")
@@ -69,11 +87,16 @@ def check_records(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
         return decoder.decode_batch(schema_ids, bodies, writers, AvroType("record")).is_valid()
 
     checked = with_costly_column(
-        _with_header(records, versions), "_intact", check_avro(_known_id(versions), _body())
+        _with_header(records, _by_topic(registry, topics)), "_intact", check_avro(_known_id(versions), _body())
     )
     return checked.withColumn("error", _error(F.col("_intact"))).drop("_intact")
 
 
+def with_writer_version(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """Add `schema_id` and `writer_version` to records of any topics, from their headers alone."""
+    return _with_header(records, _by_topic(registry, registry.topics))
+
+
 def decode_as_json(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Add `record_json`: each record under the very schema that wrote it, null if unreadable."""
     versions = registry.versions(*registry.topics)
@@ -81,7 +104,7 @@ def decode_as_json(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
         F.to_json(_read([version], version.schema), {"ignoreNullFields": "false"})
         for version in versions
     ]
-    return _with_header(records, versions).withColumn(
+    return with_writer_version(records, registry).withColumn(
         "record_json", F.coalesce(*renderings, F.lit(None).cast("string"))
     )
 
@@ -119,11 +142,15 @@ def partition_for_key(partitions: int | Column) -> Column:
     return F.crc32("record_key") % partitions
 
 
-def _with_header(records: DataFrame, versions: list[SchemaVersion]) -> DataFrame:
-    subject = F.concat("topic", F.lit(SUBJECT_SUFFIX))
+def _by_topic(registry: SchemaRegistry, topics: Sequence[str]) -> dict[str, list[SchemaVersion]]:
+    return {topic: registry.versions(topic) for topic in topics}
+
+
+def _with_header(records: DataFrame, versions: Mapping[str, list[SchemaVersion]]) -> DataFrame:
     matches = [
-        F.when((F.col("schema_id") == entry.schema_id) & (subject == entry.subject), entry.version)
-        for entry in versions
+        F.when((F.col("schema_id") == entry.schema_id) & (F.col("topic") == topic), entry.version)
+        for topic, entries in versions.items()
+        for entry in entries
     ]
     return records.withColumn("schema_id", header_schema_id()).withColumn(
         "writer_version", F.coalesce(*matches, F.lit(None).cast("int"))

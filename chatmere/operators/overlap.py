@@ -1,15 +1,16 @@
 """Exactly counting the members that sets share, without pairing up every set with every other.
 
 A member of all sets would on its own produce all pairs. So pairs are found by prefix filtering
-(Chaudhuri, Ganti and Kaushik, 2006): if two sets must share n members to matter, each can hold back
-its n - 1 most widespread members and the two still meet through another one. The members held back
-are then looked up for the pairs that were found, which makes every count exact.
+(Chaudhuri, Ganti and Kaushik, 2006): if two sets must share n members to matter, the smaller one can
+hold back its n - 1 most widespread members and the two still meet through another one. The members
+held back are then looked up for the pairs that were found, which makes every count exact.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmere.functions.fields import fan_out
 from chatmere.operators.joins import join_on
 from chatmere.operators.ordered import top_per_group
 from chatmere.scratch import materialize
@@ -21,43 +22,54 @@ MOST_HELD_BACK = 500
 # A member's pairs are produced in slices of this many sets, each of which can go to another task.
 SETS_PER_SLICE = 256
 
-PAIR = ["set_a", "set_b"]
+PAIR = ["set", "other"]
 
 
-def shared_members(members: DataFrame, wide_spread: int = WIDE_SPREAD) -> DataFrame:
-    """`set_a` < `set_b` and `n_shared`, from distinct rows of `set`, `member` and the set's `needed`.
+def shared_members(
+    members: DataFrame, needed: Callable[[Column, Column], Column], wide_spread: int = WIDE_SPREAD
+) -> DataFrame:
+    """`set_a` < `set_b` and `n_shared`, from distinct rows of `set`, `member` and the set's `size`.
 
-    Every pair that shares as many members as both its sets need is returned. Some others are too.
+    `needed` says how many members a smaller and a larger set must share, and must not fall as the
+    larger one grows. Every pair that shares so many is returned. Some others are too.
     """
+    size, place = F.col("size"), F.col("place")
     spreads = members.groupBy("member").agg(F.count("*").alias("spread")).where("spread > 1")
     sharing = materialize(join_on(members, spreads, ["member"]), "overlap")
     wide = sharing.where(F.col("spread") >= wide_spread)
-    held_back = (
-        top_per_group(wide, MOST_HELD_BACK, keys=["set"], order=[F.desc("spread"), "member"])
-        .where(F.col("place") < F.col("needed"))
-        .select("set", "member")
-    )
-    pairs = _pair_up(join_on(sharing, held_back, ["set", "member"], "left_anti"))
+    widest = top_per_group(wide, MOST_HELD_BACK, keys=["set"], order=[F.desc("spread"), "member"])
+    widest = widest.select("set", "member", "place")
 
-    a, b = map(F.col, PAIR)
-    sides = pairs.select(*PAIR, fan_out(["set", "other"], (a, b), (b, a)))
+    asking = join_on(sharing, widest, ["set", "member"], "left").where(place.isNull() | (place >= needed(size, size)))
+    pairs = (
+        _with_larger_sets(asking, sharing)
+        .withColumn("needed", needed(size, F.col("other_size")))
+        .where(F.coalesce(place, size) >= F.col("needed"))
+        .groupBy(*PAIR, "needed")
+        .agg(F.count("*").alias("n_shared"))
+    )
+    places = F.sequence(F.lit(0), F.least(F.ceil("needed") - 1, F.lit(MOST_HELD_BACK)))
+    held_back = join_on(pairs.withColumn("place", F.explode(places)), widest, ["set", "place"])
     in_other = wide.select(F.col("set").alias("other"), "member")
-    looked_up = (
-        join_on(join_on(sides, held_back, ["set"]), in_other, ["other", "member"], "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.count_distinct("member").alias("n_shared"))
+    looked_up = join_on(held_back, in_other, ["other", "member"], "left_semi").select(*PAIR, F.lit(1))
+    return (
+        pairs.select(*PAIR, "n_shared")
+        .union(looked_up)
+        .groupBy(F.least(*PAIR).alias("set_a"), F.greatest(*PAIR).alias("set_b"))
+        .agg(F.sum("n_shared").alias("n_shared"))
     )
-    return pairs.union(looked_up).groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared"))
 
 
-def _pair_up(sharing: DataFrame) -> DataFrame:
+def _with_larger_sets(asking: DataFrame, sharing: DataFrame) -> DataFrame:
     slices = F.ceil(F.col("spread") / SETS_PER_SLICE)
-    left = sharing.select("member", F.pmod(F.xxhash64("set"), slices).alias("slice"), "set")
-    right = sharing.select("member", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "set")
+    others = sharing.select(
+        "member",
+        F.pmod(F.xxhash64("set"), slices).alias("slice"),
+        F.col("set").alias("other"),
+        F.col("size").alias("other_size"),
+    )
     return (
-        left.withColumnRenamed("set", "set_a")
-        .join(right.withColumnRenamed("set", "set_b"), ["member", "slice"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n_shared"))
+        asking.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .join(others, ["member", "slice"])
+        .where("size < other_size OR size = other_size AND set < other")
     )

@@ -3,15 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.operators.codec import decode_topic, readable_records
+from chatmere.operators.codec import check_records, decode_topic, readable_records
 from chatmere.operators.projection import as_dated, flattened, with_stream
-from chatmere.plans.quarantine import store_unreadable, without_spent_bytes
+from chatmere.plans.quarantine import store_unreadable
 from chatmere.records import CHAT_FIELDS, CHAT_TOPIC, struct_of
-from chatmere.scratch import Scratch
-from chatmere.session import cached
 from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE
 from chatmere.sources.datasets import Datasets
@@ -39,14 +37,27 @@ def backfill(
 ) -> BackfillReport:
     """Append every readable chat record that has a stream id. Running it twice doubles them.
 
-    The offset range is fixed first and decoded once, so the check and the load see the same
-    records even while the topic grows. Without a valid record, the table is not created.
+    The offset range is fixed first, so every pass sees the same records even while the topic grows.
+    Nothing is cached: the check stops at the first valid records, the load counts while it writes, and
+    unreadable records are fetched by a pass that builds no field. Without a valid record, the table
+    is not created.
     """
-    with Scratch(table.spark, "backfill") as scratch:
-        offsets = scratch.save(stored_range(source.scan(topic)))
-        decoded = decode_topic(source.scan(topic, offsets), registry, topic, CHAT_FIELDS)
-        with cached(without_spent_bytes(decoded)) as records:
-            return _check_and_load(records, table)
+    records = source.scan(topic, stored_range(source.scan(topic)))
+    shown = readable_records(decode_topic(records, registry, topic, ["stream_id", *SAMPLE_COLUMNS]))
+    sample = with_stream(shown).select(*SAMPLE_COLUMNS).take(SAMPLE_SIZE)
+    unreadable = check_records(records, registry, [topic]).where(F.col("error").isNotNull())
+    if sample or not unreadable.isEmpty():
+        store_unreadable(unreadable, table.companion(QUARANTINE).ensure())
+    if not sample:
+        log.warning("the topic holds no valid record; nothing is loaded")
+        return BackfillReport(0, [], None)
+
+    log.info("the topic holds valid records, such as %s", sample)
+    valid, counted = with_stream(readable_records(decode_topic(records, registry, topic, CHAT_FIELDS))), Observation()
+    table.ensure().append(as_dated(valid.observe(counted, F.count("*").alias("rows"))))
+    report = BackfillReport(counted.get["rows"], sample, table.read().count())
+    log.info("loaded %d records; %s now holds %d rows", report.valid_rows, table.name, report.table_rows)
+    return report
 
 
 def loaded_rows(table: LakeTable) -> DataFrame:
@@ -74,21 +85,3 @@ def chat_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two valid chat rows and the number of valid rows, as a look before a load."""
     return preview(Datasets(spark, data_dir).read("chat_records"))
-
-
-def _check_and_load(decoded: DataFrame, table: LakeTable) -> BackfillReport:
-    valid_rows, unreadable = decoded.agg(F.count("record.stream_id"), F.count("error")).first()
-    if unreadable:
-        log.info("setting aside %d unreadable records", unreadable)
-        store_unreadable(decoded, table.companion(QUARANTINE).ensure())
-    if valid_rows == 0:
-        log.warning("the topic holds no valid record; nothing is loaded")
-        return BackfillReport(0, [], None)
-
-    valid = with_stream(readable_records(decoded))
-    sample = valid.select(*SAMPLE_COLUMNS).take(SAMPLE_SIZE)
-    log.info("the topic holds %d valid records, such as %s", valid_rows, sample)
-    table.ensure().append(as_dated(valid))
-    table_rows = table.read().count()
-    log.info("%s now holds %d rows", table.name, table_rows)
-    return BackfillReport(valid_rows, sample, table_rows)

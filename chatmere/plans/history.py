@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere.check_sql import LAST_ARRIVAL, timed_rows
-from chatmere.functions.fields import hash_bucket
 from chatmere.functions.text import non_empty
+from chatmere.functions.times import date_text, processing_time
 from chatmere.operators.dedup import one_per_key, timed
+from chatmere.operators.joins import join_on
 from chatmere.operators.ordered import time_block, with_preceding_max, with_row_number
 from chatmere.operators.projection import split_at
-from chatmere.records import ARRIVAL_ORDER, CHANNEL, DELIVERY, INT, LONG, POSITION, TEXT, TIME, texts
+from chatmere.records import ARRIVAL_ORDER, CHANNEL, DELIVERY, FLAG, LONG, POSITION, TEXT, TIME, texts
 from chatmere.scratch import Scratch
-from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import replace_rows
+from chatmere.sinks.lake import REMOVED, Lake, LakeTable, TableSpec
 from chatmere.sources.datasets import Datasets
 
 STATE = texts("title", "language", "category_id", "category_name", "labels")
-CHANNEL_BUCKETS = 16
+# The partition of the versions that still hold; it sorts after all dates.
+STILL_VALID = "current"
 
+VERSION = {CHANNEL: TEXT, "version_no": LONG, **STATE, "valid_from": TIME, "valid_to": TIME}
 CHANNEL_HISTORY = TableSpec(
     "channel_history",
-    {CHANNEL: TEXT, "version_no": LONG, **STATE, "valid_from": TIME, "valid_to": TIME, "bucket": INT},
-    partition_by=("bucket",),
-    key=(CHANNEL, "version_no"),
+    {**VERSION, REMOVED: FLAG, "written_at": TIME, "end_date": TEXT},
+    partition_by=("end_date",),
+    key=(CHANNEL, "version_no", "end_date"),
+    newest_by=("written_at",),
 )
 SEEN_STATES = TableSpec(
     "states",
-    {CHANNEL: TEXT, "event_time": TIME, **DELIVERY, **STATE, "bucket": INT},
-    partition_by=("bucket",),
+    {CHANNEL: TEXT, "event_time": TIME, **DELIVERY, **STATE, "event_date": TEXT},
+    partition_by=("event_date",),
     key=tuple(POSITION),
 )
 
@@ -38,23 +41,39 @@ def merge_updates(updates: DataFrame, history: LakeTable) -> None:
     """Work a batch of channel updates into the history. Safe to repeat, in any order.
 
     Updates that change nothing are remembered in a side table too, because a late update can slip
-    in before one and turn it into a change. Only the batch's channels get their versions rebuilt.
+    in before one and turn it into a change. A channel's versions are rebuilt only from its
+    earliest update in the batch on, so earlier days are not read, and only the rebuilt rows are written.
     """
     seen = history.ensure().companion(SEEN_STATES).ensure()
     labels = F.array_join(F.array_sort(F.array_distinct("content_classification_labels")), ",")
     states = (
         timed(updates.where(non_empty(CHANNEL)))
-        .withColumns({"labels": labels, "bucket": hash_bucket(CHANNEL, CHANNEL_BUCKETS)})
+        .withColumns({"labels": labels, "event_date": date_text("event_time")})
         .select(*SEEN_STATES.columns)
     )
     seen.append_new(states.distinct(), SEEN_STATES.key, span="arrival_ts")
     with Scratch(history.spark, "history") as scratch:
-        channels = scratch.save(states.select(CHANNEL, "bucket").distinct())
-        known, outdated = (
-            table.read_near(channels).join(channels, CHANNEL, "left_semi") for table in (seen, history)
+        channels, batch = scratch.save_measuring(
+            states.groupBy(CHANNEL).agg(F.min("event_time").alias("since")), first_date=date_text(F.min("since"))
         )
-        versions = scratch.save(_as_versions(scratch.save(_changes(known))))
-        replace_rows(history, outdated, versions)
+        outdated = scratch.save(
+            history.read()
+            .where(F.col("end_date") >= batch["first_date"])
+            .join(channels, CHANNEL)
+            .where("valid_to IS NULL OR valid_to >= since")
+        )
+        # The version that held just before stays as it is but for its end, and the new ones count on from it.
+        before = one_per_key(outdated.where("valid_from < since"), [CHANNEL], ["written_at"], "last")
+        later = seen.read().where(F.col("event_date") >= batch["first_date"]).join(channels, CHANNEL)
+        known = later.where("event_time >= since").unionByName(
+            before.select(CHANNEL, F.col("valid_from").alias("event_time"), *STATE), allowMissingColumns=True
+        )
+        earlier = before.select(CHANNEL, (F.col("version_no") - 1).alias("earlier"))
+        versions = scratch.save(_as_versions(scratch.save(_changes(known)), earlier))
+        gone = outdated.join(versions, list(history.spec.key), "left_anti").drop("since")
+        # In this order, a run that is cut short leaves the version before for its repeat to find.
+        for rows, is_removed in ((versions, False), (gone, True)):
+            history.append(rows.withColumns({REMOVED: F.lit(is_removed), "written_at": processing_time()}))
 
 
 def channel_history(spark: SparkSession, data_dir: str, second_from: str = SECOND_BATCH_FROM) -> DataFrame:
@@ -62,7 +81,7 @@ def channel_history(spark: SparkSession, data_dir: str, second_from: str = SECON
     history = Lake.temporary(spark).table(CHANNEL_HISTORY)
     for batch in split_at(Datasets(spark, data_dir).read("update_records"), second_from):
         merge_updates(batch, history)
-    return history.read().drop("bucket")
+    return history.read().select(*VERSION)
 
 
 def _changes(states: DataFrame) -> DataFrame:
@@ -77,17 +96,23 @@ def _changes(states: DataFrame) -> DataFrame:
         block=time_block("event_time"),
     )
     changed = with_previous.where(~F.col("previous.state").eqNullSafe(state))
-    return changed.select(CHANNEL, *STATE, F.col("event_time").alias("valid_from"), "bucket")
+    return changed.select(CHANNEL, *STATE, F.col("event_time").alias("valid_from"))
 
 
-def _as_versions(changes: DataFrame) -> DataFrame:
+def _as_versions(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     numbered = with_row_number(
         changes, "version_no", keys=[CHANNEL], order=["valid_from"], block=time_block("valid_from")
     )
     ends = numbered.select(
         CHANNEL, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )
-    return numbered.join(ends, [CHANNEL, "version_no"], "left")
+    versions = join_on(numbered.join(ends, [CHANNEL, "version_no"], "left"), earlier, [CHANNEL], "left")
+    return versions.withColumns(
+        {
+            "version_no": F.col("version_no") + F.zeroifnull("earlier"),
+            "end_date": F.coalesce(date_text("valid_to"), F.lit(STILL_VALID)),
+        }
+    ).drop("earlier")
 
 
 CHANNEL_HISTORY_SQL = f"""

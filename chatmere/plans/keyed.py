@@ -1,7 +1,5 @@
 """Chat tables that enforce their declared key."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 
 from chatmere.check_sql import BADGES_TEXT, EVENT_DATE_TEXT, LAST_ARRIVAL
@@ -9,34 +7,37 @@ from chatmere.functions.text import not_null
 from chatmere.operators.projection import as_dated, flattened, split_at
 from chatmere.records import ARRIVAL_ORDER, CHATTER, POSITION
 from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import merge
+from chatmere.sinks.merge import drop_old_versions
 from chatmere.sinks.tables import CHAT_MESSAGES, DATED_DELIVERY, RAW_MESSAGES
 from chatmere.sources.datasets import Datasets
 
 LATEST_MESSAGES = TableSpec(
-    "latest_messages", DATED_DELIVERY, partition_by=("event_date",), key=CHAT_MESSAGES.key
+    "latest_messages",
+    DATED_DELIVERY,
+    partition_by=("event_date",),
+    key=CHAT_MESSAGES.key,
+    newest_by=ARRIVAL_ORDER,
 )
 NULL_KEYS = TableSpec("null_keys", DATED_DELIVERY, partition_by=("event_date",), key=tuple(POSITION))
 
 SECOND_BATCH_FROM = "2025-03-10"
 
 
-def merge_deliveries(chat: DataFrame, table: LakeTable, keep: Literal["first", "last"]) -> None:
-    """Merge deliveries by the table's key, and set aside those without channel, stream or message id.
-
-    Both tables must exist. The first or the last delivery to arrive wins, with all its values.
-    """
-    rows = as_dated(chat)
-    has_key = not_null(*RAW_MESSAGES.key)
-    merge(table, rows.where(has_key), ARRIVAL_ORDER, keep)
-    keyless = rows.where(~has_key).distinct()
-    table.companion(NULL_KEYS).append_new(keyless, NULL_KEYS.key, span="arrival_ts")
+def keyed_deliveries(chat: DataFrame, table: LakeTable) -> DataFrame:
+    """The dated deliveries with channel, stream and message id. The others go to the table's `NULL_KEYS`."""
+    rows, has_key = as_dated(chat), not_null(*RAW_MESSAGES.key)
+    table.companion(NULL_KEYS).append_new(rows.where(~has_key).distinct(), NULL_KEYS.key, span="arrival_ts")
+    return rows.where(has_key)
 
 
 def upsert_chat(chat: DataFrame, table: LakeTable) -> None:
-    """Bring the table up to date with a batch of deliveries. Safe to repeat, in any order."""
+    """Bring the table up to date with a batch of deliveries. Safe to repeat, in any order.
+
+    The batch's last delivery of each message is appended, and no stored message is read or rewritten.
+    Replaced rows are no longer read, and leave the files at the next `drop_old_versions`.
+    """
     table.ensure().companion(NULL_KEYS).ensure()
-    merge_deliveries(chat, table, "last")
+    table.append(table.spec.current(keyed_deliveries(chat, table)))
 
 
 def chat_upsert(spark: SparkSession, data_dir: str, second_from: str = SECOND_BATCH_FROM) -> DataFrame:
@@ -44,6 +45,7 @@ def chat_upsert(spark: SparkSession, data_dir: str, second_from: str = SECOND_BA
     table = Lake.temporary(spark).table(LATEST_MESSAGES)
     for batch in split_at(Datasets(spark, data_dir).read("chat_records"), second_from):
         upsert_chat(batch, table)
+    drop_old_versions(table)
     values = ["stream_id", CHATTER, "message_text", "badges", "source_timestamp", "event_date"]
     return flattened(table.read().select(*table.spec.key, *values, "arrival_ts"))
 

@@ -10,7 +10,7 @@ from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sinks.tables import QUARANTINE
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.registry import SchemaRegistry
-from chatmere.sources.topics import Topics
+from chatmere.sources.topics import TopicArchive
 
 
 def without_spent_bytes(decoded: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def store_unreadable(decoded: DataFrame, quarantine: LakeTable) -> None:
     quarantine.append_new(unreadable, quarantine.spec.key, span="arrival_ts")
 
 
-def redrive(quarantine: LakeTable, registry: SchemaRegistry, target: Topics) -> None:
+def redrive(quarantine: LakeTable, registry: SchemaRegistry, target: TopicArchive) -> None:
     """Copy the quarantined records that have become readable to where a load can pick them up."""
     rechecked = check_records(quarantine.ensure().read().select(*TOPIC_RECORD), registry)
-    target.publish(rechecked.where(F.col("error").isNull()), once_per=quarantine.spec.key)
+    target.copy(rechecked.where(F.col("error").isNull()))
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,22 +3,17 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.functions.times import floor_div
 from chatmere.operators.codec import encode_records, partition_for_key
-from chatmere.records import CHAT_TOPIC, DELIVERY, NOTICE_TOPIC, POSITION, TOPIC_RECORD, UPDATE_TOPIC
+from chatmere.records import CHAT_TOPIC, DELIVERY, NOTICE_TOPIC, ORIGIN, POSITION, UPDATE_TOPIC
 from chatmere.scratch import Scratch
 from chatmere.sources.datasets import Datasets
 from chatmere.sources.offsets import range_between
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import DEFAULT_PARTITIONS, TopicArchive, Topics
 
-# A republished record's offset is its old offset times this, plus its old partition. That keeps
-# each source partition's order, needs no sort, and gives a record the same place on every run.
-MAX_SOURCE_PARTITIONS = 2**16
-
 OUTAGE_START = "2025-03-08"
 OUTAGE_END = "2025-03-13"
 
@@ -31,18 +26,38 @@ def republish(
 ) -> None:
     """Publish each topic's decoded records under its latest schema, one per source position.
 
-    A record that the schema refuses fails the job, since stored records have passed it before.
+    An archive keeps what it holds, and takes no record that it has had from the same position with the
+    same content. A record that the schema refuses fails the job, since stored ones have passed it before.
     """
-    encoded = [_as_topic_records(rows, registry, topic, partitions) for topic, rows in deliveries.items()]
-    target.publish(reduce(DataFrame.unionByName, encoded).distinct(), once_per=["topic", "log_offset"])
+    with Scratch(next(iter(deliveries.values())).sparkSession, "republish") as scratch:
+        positions = [rows.select(F.lit(topic).alias("topic"), *POSITION) for topic, rows in deliveries.items()]
+        counts = reduce(DataFrame.union, positions).groupBy("topic", *POSITION).count()
+        repeated = scratch.save(counts.where("count > 1"))
+        encoded = [
+            for_publishing(_once_each(rows, repeated.where(F.col("topic") == topic)), registry, topic, partitions)
+            for topic, rows in deliveries.items()
+        ]
+        target.publish(reduce(DataFrame.unionByName, encoded))
+
+
+def for_publishing(deliveries: DataFrame, registry: SchemaRegistry, topic: str, partitions: int) -> DataFrame:
+    """Decoded deliveries as `publish` takes them, with their present position as their origin."""
+    origin = [F.col("partition_id"), F.col("log_offset"), F.xxhash64(*sorted(deliveries.columns))]
+    encoded = encode_records(deliveries.withColumns(dict(zip(ORIGIN, origin))), registry, topic)
+    refusal = F.concat(F.lit(f"a record for {topic} lacks "), "missing_field")
+    return encoded.select(
+        "topic",
+        partition_for_key(partitions).alias("partition_id"),
+        "arrival_ts",
+        "record_key",
+        F.coalesce("record_value", F.raise_error(refusal)).alias("record_value"),
+        *ORIGIN,
+    )
 
 
-def copy_range(source: Topics, target: Topics, topic: str, start_time: str, end_time: str) -> None:
+def copy_range(source: Topics, target: TopicArchive, topic: str, start_time: str, end_time: str) -> None:
     """Copy, undecoded, the offsets that a consumer seeking to the two times would read."""
-    records = source.scan(topic)
-    with Scratch(records.sparkSession, "range") as scratch:
-        offsets = scratch.save(range_between(records, start_time, end_time))
-        target.publish(source.scan(topic, offsets), once_per=["topic", *POSITION])
+    target.copy(source.scan(topic, range_between(source.scan(topic), start_time, end_time)))
 
 
 def records_encode_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +70,10 @@ def records_encode_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     target = TopicArchive(spark, Scratch(spark, "topics").path())
     republish(deliveries, data.registry(), target)
-    return target.scan().select(
+    return target.scan_published().select(
         "topic",
-        F.pmod("log_offset", F.lit(MAX_SOURCE_PARTITIONS)).alias("source_partition"),
-        floor_div("log_offset", MAX_SOURCE_PARTITIONS).alias("source_offset"),
+        "source_partition",
+        "source_offset",
         F.col("record_key").cast("string"),
         F.hex("record_value").alias("value_hex"),
     )
@@ -79,24 +94,10 @@ def topic_range_replay(
     )
 
 
-def _as_topic_records(
-    deliveries: DataFrame, registry: SchemaRegistry, topic: str, partitions: int
-) -> DataFrame:
-    refusal = F.concat(F.lit(f"a record for {topic} lacks "), "missing_field")
-    placed = {
-        "record_value": F.coalesce("record_value", F.raise_error(refusal)),
-        "partition_id": partition_for_key(partitions),
-        "log_offset": _interleaved_offset(),
-    }
-    return encode_records(deliveries, registry, topic).withColumns(placed).select(*TOPIC_RECORD)
-
-
-def _interleaved_offset() -> Column:
-    partition = F.col("partition_id")
-    return F.when(
-        partition.between(0, MAX_SOURCE_PARTITIONS - 1),
-        F.col("log_offset") * MAX_SOURCE_PARTITIONS + partition,
-    ).otherwise(F.raise_error(f"source partitions must be numbered below {MAX_SOURCE_PARTITIONS}"))
+def _once_each(deliveries: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Only the rows at positions known to repeat are shuffled to remove their copies."""
+    single, copies = (deliveries.join(repeated, list(POSITION), how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
 
 
 OUTAGE_RECORDS_SQL = f"""

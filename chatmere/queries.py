@@ -8,17 +8,20 @@ from chatmere.analytics import activity, broadcasts, categories, chatters, subsc
 from chatmere.audits import completeness, copies, hot_keys, lateness, offsets, schemas, topics
 from chatmere.graphs import audiences, mentions, rings
 from chatmere.learning import bots, forecast, recommendations, returning, segments, themes
-from chatmere.maintenance import erasure, repair
+from chatmere.maintenance import erasure, repair, retention
 from chatmere.plans import (
     backfill,
+    curated,
     end_to_end,
     flatten,
     history,
     incremental,
     keyed,
     live_channels,
+    migration,
     quarantine,
     republish,
+    transcripts,
 )
 from chatmere.streaming import (
     consume,
@@ -28,6 +31,7 @@ from chatmere.streaming import (
     monitor,
     per_key,
     reactions,
+    tail,
     visits,
     windows,
 )
@@ -50,6 +54,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         quarantine.decode_quarantine,
         republish.records_encode_publish,
         republish.topic_range_replay,
+        migration.topic_schema_migration,
+        curated.topics_to_curated,
+        transcripts.chat_replay_export,
+        tail.topic_tail_archive,
+        retention.expire_old_chat,
         consume.chat_consume_latest_schema,
         counts.live_minute_counts,
         counts.live_sliding_audience,

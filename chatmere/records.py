@@ -83,6 +83,7 @@ UPDATE_FIELDS: Columns = {
     "content_classification_labels": LABELS,
     "timestamp": TEXT,
 }
+TOPIC_FIELDS = {CHAT_TOPIC: CHAT_FIELDS, NOTICE_TOPIC: NOTICE_FIELDS, UPDATE_TOPIC: UPDATE_FIELDS}
 
 # Where and when a record reached the log. Rows with the same position are copies of each other.
 POSITION: Columns = {"partition_id": LONG, "log_offset": LONG}
@@ -93,6 +94,8 @@ ARRIVAL_ORDER = ("arrival_ts", "partition_id", "log_offset")
 EVENT_ORDER = ("event_time", *ARRIVAL_ORDER)
 
 TOPIC_RECORD: Columns = {"topic": TEXT, **DELIVERY, "record_key": BYTES, "record_value": BYTES}
+# Where a published record came from, with a checksum of what stood there. Equal origins mean a repeat.
+ORIGIN: Columns = {"source_partition": LONG, "source_offset": LONG, "source_checksum": LONG}
 FEED_ROW: Columns = {"receipt_id": LONG, "received_at": TIME, "payload": TEXT}
 
 CHANNEL = "broadcaster_user_id"

@@ -60,7 +60,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all executors share this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def private_session(spark: SparkSession) -> SparkSession:

@@ -18,13 +18,21 @@ class IcebergLake(Lake):
 class IcebergTable(LakeTable):
     """Iceberg tracks its own partitions and keeps '' apart from null, so less needs doing here."""
 
+    has_plain_files = False
+
     def holds_data(self) -> bool:
         """Whether the table has a row."""
         return self.exists() and not self.spark.table(self.name).isEmpty()
 
-    @property
-    def _rewrites(self) -> str:
-        return f"{self._database_folder}/{self.spec.name}-rewrites"
+    def drop_partitions(self, partitions: DataFrame) -> None:
+        """Delete the rows of partitions, given by some of the partition columns, in one commit."""
+        matches = " AND ".join(f"stored.{name} <=> doomed.{name}" for name in partitions.columns)
+        statement = f"DELETE FROM {self.name} stored WHERE EXISTS (SELECT 1 FROM {{doomed}} doomed WHERE {matches})"
+        partitions.sparkSession.sql(statement, doomed=partitions)
+
+    def copies(self) -> list:
+        """Earlier files belong to Iceberg's snapshots, which its own procedures expire."""
+        return []
 
     def _storage_clause(self) -> str:
         properties = {
@@ -47,10 +55,10 @@ class IcebergTable(LakeTable):
     def _register_partitions(self) -> None:
         """Partitions are part of every commit."""
 
-    def _is_escaped(self, name: str) -> bool:
-        return False
+    def _locate(self, home: str) -> None:
+        self._home = self.location = home
+        self.staging_folder = f"{self._database_folder}/{self.spec.name}-rewrites"
 
-    def _empty(self, partitions: DataFrame) -> None:
-        for partition in partitions.toLocalIterator():
-            matches = [f"{name} <=> {sql_literal(value)}" for name, value in partition.asDict().items()]
-            self.spark.sql(f"DELETE FROM {self.name} WHERE {' AND '.join(matches)}")
+    @property
+    def _escaped(self) -> list[str]:
+        return []

@@ -12,12 +12,16 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chatmere import files
+from chatmere.functions.fields import any_of
+from chatmere.operators.dedup import one_per_key
 from chatmere.operators.joins import join_on
 from chatmere.records import TEXT, Columns, struct_of
 from chatmere.scratch import Scratch, when_tidying_up
 from chatmere.session import cached, configure, private_session, scoped_settings
+from chatmere.sinks.folders import folder_value, is_digest, is_too_long, spelled_value
 from chatmere.sinks.writing import DEFAULT_FILE_BYTES, MIB, clustered, write_settings
 
 DEFAULT_DATABASE = "raw_db"
@@ -30,17 +34,21 @@ PARQUET_OPTIONS = {
     "parquet.page.size": 64 * 1024,
 }
 
-# Spark files both null and '' under NULL_FOLDER, and file systems differ in the characters they keep.
-# So a text partition value that is not plain is stored URL-encoded, behind ESCAPE.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-PLAIN_VALUE = r"\A[A-Za-z0-9_.-]+\z"
-ESCAPE = "~"
+# Partition columns with these endings hold dates that the jobs have formatted, and need no escaping.
+CALENDAR_ENDINGS = ("_date", "_hour")
+# A row whose folder is named by a digest has its partition values in this column; otherwise it is null.
+LONG_VALUES = "_long_partition_values"
 
-# A lookup names up to this many partitions in a filter; beyond that it reads them all.
-MAX_NAMED_PARTITIONS = 20_000
+# A lookup names the partitions that it wants by their hash, of which there are this many.
+PARTITION_HASHES = 2**18
+
+# In a table with versions, a row with this flag says that its key is gone.
+REMOVED = "removed"
 
 # Marker files in a rewrite's staging folder: its rows are complete, and the table has taken them.
 READY, DONE = "ready", "done"
+# Compacted files lie in numbered folders under `<table>-compacted`. The last one marked live is the table.
+COMPACTED, LIVE = "-compacted", "_live"
 
 # With these, a scan neither splits a file nor combines two.
 ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
@@ -53,13 +61,24 @@ class TableMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The layout of a table. `key` is declared, and enforced only by the merges."""
+    """The layout of a table. `key` is declared, and enforced only by the merges or by `newest_by`.
+
+    With `newest_by`, rows are versions: all are stored, and a key's last by these columns is read.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     file_bytes: int = DEFAULT_FILE_BYTES
+    newest_by: tuple[str, ...] = ()
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The rows that count, among stored ones that include all versions of their keys."""
+        if not self.newest_by:
+            return stored
+        newest = one_per_key(stored, self.key, self.newest_by, "last").select(*stored.columns)
+        return newest.where(~F.col(REMOVED)) if REMOVED in self.columns else newest
 
 
 @dataclass(frozen=True)
@@ -88,7 +107,9 @@ class Lake:
 
 
 class LakeTable:
-    """One table of a lake. A job calls `ensure` before it reads or writes."""
+    """One table of a lake. A job calls `ensure` before it writes or looks rows up."""
+
+    has_plain_files = True
 
     def __init__(self, lake: Lake, spec: TableSpec):
         self.lake = lake
@@ -97,7 +118,7 @@ class LakeTable:
         self._database = ".".join(f"`{part}`" for part in lake.database.split("."))
         self.name = f"{self._database}.`{spec.name}`"
         self._database_folder = files.qualified(self.spark, lake.path(lake.database))
-        self.location = f"{self._database_folder}/{spec.name}"
+        self._locate(f"{self._database_folder}/{spec.name}")
 
     def companion(self, spec: TableSpec) -> "LakeTable":
         """A side table named after this one, so that jobs which run at once never share one."""
@@ -109,11 +130,9 @@ class LakeTable:
 
     def ensure(self) -> "LakeTable":
         """Create the table if absent, check its layout, and finish what a crashed run left open."""
-        if not self.exists():
-            self._create()
-        else:
-            self._check_layout()
-        self._register_partitions()
+        if self.exists():
+            self._check_entry()
+        self._register()
         for staging in self._unfinished_rewrites():
             self._finish_rewrite(staging)
         self.spark.catalog.refreshTable(self.name)
@@ -124,28 +143,46 @@ class LakeTable:
         return files.holds_data(self.spark, self.location)
 
     def read(self, *extra: Column) -> DataFrame:
-        """All rows, with the columns in the specified order and partition values as written.
+        """The table's rows, with the columns in the specified order and partition values as written.
 
         `extra` columns are added to them and may use the files' `_metadata`.
         """
-        return self._restored(self.spark.table(self.name), *extra)
+        return self.spec.current(self.read_stored(*extra))
+
+    def read_stored(self, *extra: Column) -> DataFrame:
+        """Like `read`, with all versions. After a crash in mid-rewrite, the staged rows stand in."""
+        if not self.exists() and self.holds_data():
+            self._register()
+        if unfinished := self._unfinished_rewrites():
+            self.spark.catalog.refreshTable(self.name)
+        stored, by_digest = self.spark.table(self.name), any_of([*map(is_digest, self._escaped)])
+        # Kept apart from the few named by a digest, the other folders can be pruned by a filter on their value.
+        rows = stored.where(~by_digest).select(*self._values(digests=False), *extra)
+        if self._escaped:
+            rows = rows.union(stored.where(by_digest).select(*self._values(), *extra))
+        for staging in unfinished:
+            replaced = self._staged(self.spark, f"{staging}/partitions", self.spec.partition_by)
+            staged = self._staged(self.spark, f"{staging}/rows", self.spec.columns).select("*", *extra)
+            rows = join_on(rows, replaced, self.spec.partition_by, "left_anti").union(staged)
+        return rows
 
     def read_near(self, rows: DataFrame, *extra: Column, span: str | None = None) -> DataFrame:
-        """At least the stored rows in the partitions of `rows`, skipping the others unread.
+        """At least the stored rows in the partitions of `rows`, skipping nearly all others unread.
 
         If `span` names a column, stored values outside its range in `rows` are skipped too.
         """
-        stored = self.spark.table(self.name)
-        folders = rows.select(*map(self._escaped, self.spec.partition_by)).distinct()
-        named = folders.take(MAX_NAMED_PARTITIONS + 1)
-        if len(named) <= MAX_NAMED_PARTITIONS:
-            for name in self.spec.partition_by:
-                stored = stored.where(_among(name, {folder[name] for folder in named}))
-        if span:
-            ends = rows.agg(F.min(span).cast(TEXT), F.max(span).cast(TEXT)).first()
-            lowest, highest = (F.lit(end).cast(self.spec.columns[span]) for end in ends)
-            stored = stored.where(F.col(span).between(lowest, highest))
-        return self._restored(stored, *extra)
+        partition, stored = self.spec.partition_by, self.spark.table(self.name)
+        ranged = [*partition, span] if span else partition
+        partition_hash = f"pmod(hash({', '.join(partition) or 0}), {PARTITION_HASHES})"
+        ends = [F.array(F.min(name), F.max(name)).cast(ArrayType(TEXT)) for name in ranged]
+        as_stored = rows.select(*map(self._as_stored, ranged))
+        hashes, *ranges = as_stored.agg(F.collect_set(F.expr(partition_hash)), *ends).first()
+        for name, (lowest, highest) in zip(ranged, ranges):
+            kind = self.spec.columns[name]
+            inside = F.col(name).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+            stored = stored.where(inside if name == span else inside | F.col(name).isNull())
+        wanted = stored.where(f"{partition_hash} IN ({', '.join(map(str, hashes)) or -1})")
+        return wanted.select(*self._values(), *extra)
 
     def read_matching(self, rows: DataFrame, on: Sequence[str], span: str | None = None) -> DataFrame:
         """The rows of `read_near` that equal one of `rows` in the given columns.
@@ -179,43 +216,76 @@ class LakeTable:
             rows = self._checked(rows).exceptAll(self.read_near(rows, span=span))
         self.append(rows)
 
-    def rewrite_partitions(
-        self,
-        partitions: DataFrame,
-        rows: DataFrame,
-        *,
-        arranged: bool = False,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+    def rewrite_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of `partitions`, leaving all other files untouched.
 
-        The rows are staged beside the table and shown to `verify`; a failure up to there changes
-        nothing. After that, the next `ensure` finishes the rewrite if this run does not. `verify`
-        sees the rows once more as the table holds them, and if it then fails the staged ones stay.
-        `arranged` rows keep their present split into tasks, and so into files.
+        The rows are staged beside the table first; a failure up to there changes nothing. After
+        that, `read` gives the new rows, and the next `ensure` finishes the rewrite if this run does not.
         """
-        rows = self._checked(rows)
-        if not arranged:
-            rows = clustered(rows, self.spec.partition_by)
-        staging = Scratch(self.spark, "staged", parent=self._rewrites)
+        rows = clustered(self._checked(rows), self.spec.partition_by)
+        staging = Scratch(self.spark, "staged", parent=self.staging_folder)
         try:
-            with scoped_settings(rows.sparkSession, write_settings(rows, self.spec.file_bytes)):
+            with scoped_settings(rows.sparkSession, write_settings(self.spec.file_bytes)):
                 rows.write.parquet(staging.path("rows"))
             partitions.select(*self.spec.partition_by).write.parquet(staging.path("partitions"))
-            if verify:
-                verify(self._staged(self.spark, staging.path("rows"), self.spec.columns))
         except Exception:
             staging.remove()
             raise
         files.touch(self.spark, staging.path(READY))
         self._finish_rewrite(staging.path())
-        if verify:
-            rewritten = self._staged(self.spark, staging.path("partitions"), self.spec.partition_by)
-            verify(self.read_partitions(rewritten))
         # The marker goes first, so that a half-removed folder is never taken for one to finish.
         staging.remove(READY)
         staging.remove()
 
+    def drop_partitions(self, partitions: DataFrame) -> None:
+        """Delete the rows of partitions, given by all partition columns or by the leading ones.
+
+        An overwrite skips partitions that get no rows, so each row of `partitions` takes a statement.
+        """
+        session = private_session(self.spark)
+        session.conf.set(OVERWRITE_MODE, "static")
+        nulls = ", ".join("NULL" for name in self._stored_columns if name not in partitions.columns)
+        open_ones = "".join(f", {name}" for name in self.spec.partition_by if name not in partitions.columns)
+        for folder in partitions.select(*map(self._as_stored, partitions.columns)).toLocalIterator():
+            which = ", ".join(f"{name} = {sql_literal(value)}" for name, value in folder.asDict().items())
+            session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}{open_ones}) SELECT {nulls} WHERE false")
+            session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
+        self.spark.catalog.refreshTable(self.name)
+
+    def switch_to(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
+        """Write rows to a new folder, split into tasks as they are, and make those files the table.
+
+        `verify` sees the rows as read from the new files, before a marker makes them live in every
+        catalog. The old files are never touched; they stay as one of the `copies`.
+        """
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise TableMismatchError(f"the catalog owns the files of {self.name}, so it cannot switch to others")
+        numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._compacted_folders()]
+        folder = Scratch(self.spark, f"{max(numbers, default=0) + 1:06d}", parent=self._home + COMPACTED)
+        with TableCopy(self, folder.path()) as successor:
+            try:
+                successor._insert(self._checked(rows), overwrite=False)
+                verify(successor.read_stored())
+            except Exception:
+                folder.remove()
+                raise
+            files.touch(self.spark, folder.path(LIVE))
+            self._locate(self._home)
+            self._unregister()
+            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+
+    def copies(self) -> list["TableCopy"]:
+        """The files that the table had before each `switch_to`, and those of switches that were cut short."""
+        others = [folder for folder in (self._home, *self._compacted_folders()) if folder != self.location]
+        return [TableCopy(self, folder) for folder in others if files.holds_data(self.spark, folder)]
+
+    def read_leftovers(self) -> DataFrame:
+        """The rows that runs which died in mid-rewrite have left in `staging_folder`."""
+        if not files.holds_data(self.spark, self.staging_folder):
+            return self.read_stored().limit(0)
+        reader = self.spark.read.schema(struct_of(self.spec.columns)).option("recursiveFileLookup", True)
+        return reader.parquet(self.staging_folder).where(F.col("_metadata.file_path").rlike("/rows/[^/]*$"))
+
     def add_columns(self, columns: Columns) -> None:
         """Add columns in the catalog only. Rows written earlier read them as null."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({struct_of(columns).toDDL()})")
@@ -224,7 +294,7 @@ class LakeTable:
         """The SQL that declares the table."""
         partitioning = ", ".join(self.spec.partition_by)
         return (
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({struct_of(self.spec.columns).toDDL()})"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({struct_of(self._stored_columns).toDDL()})"
             f" {self._storage_clause()}" + (f" PARTITIONED BY ({partitioning})" if partitioning else "")
         )
 
@@ -235,10 +305,30 @@ class LakeTable:
             f" LOCATION {sql_literal(self.location)}"
         )
 
+    def _locate(self, home: str) -> None:
+        """Find the live files of the table that started out in the folder `home`."""
+        self._home, self.staging_folder = home, f"{home}-rewrites"
+        marked = [folder for folder in self._compacted_folders() if files.is_file(self.spark, f"{folder}/{LIVE}")]
+        self.location = marked[-1] if marked else home
+
+    def _compacted_folders(self) -> list[str]:
+        parent = self._home + COMPACTED
+        return [f"{parent}/{name}" for name in files.visible_children(self.spark, parent)]
+
+    def _register(self) -> None:
+        if not self.exists():
+            self._locate(self._home)
+            self._create()
+        self._register_partitions()
+
+    def _unregister(self) -> None:
+        """The tables have a location of their own, so their files outlive their entry in the catalog."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def _create(self) -> None:
         if self.holds_data():
             found = self.spark.read.parquet(self.location).columns
-            if unknown := [name for name in found if name not in self.spec.columns]:
+            if unknown := [name for name in found if name not in self._stored_columns]:
                 raise TableMismatchError(f"the files in {self.location} also hold {unknown}")
         files.make_folder(self.spark, self.location)
         folder = sql_literal(self._database_folder)
@@ -251,15 +341,23 @@ class LakeTable:
             with scoped_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
                 self.spark.catalog.recoverPartitions(self.name)
 
-    def _check_layout(self) -> None:
-        self._checked(self.spark.table(self.name))
+    def _check_entry(self) -> None:
+        """Refuse another layout, and drop an entry that still points at files from before a switch."""
+        entry = self.spark.table(self.name)
+        self._checked(entry.drop(LONG_VALUES))
         # The description lists all columns, then the partition columns once more, then the details.
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        details = {row.col_name: row.data_type for row in described[len(self.spec.columns) :]}
+        details = {row.col_name: row.data_type for row in described[len(entry.columns) :]}
         found = tuple(name for name in details if name in self.spec.columns)
         if found != self.spec.partition_by:
             raise TableMismatchError(f"{self.name} is partitioned by {found}, not {self.spec.partition_by}")
-        self.location = unquote(details["Location"]).rstrip("/")
+        registered = unquote(details["Location"]).rstrip("/")
+        parent = registered.rpartition("/")[0]
+        self._locate(parent.removesuffix(COMPACTED) if parent.endswith(COMPACTED) else registered)
+        if self.location != registered:
+            self._unregister()
+        elif self._escaped and LONG_VALUES not in entry.columns:
+            self.add_columns({LONG_VALUES: self._stored_columns[LONG_VALUES]})
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         expected = {(name, kind.simpleString()) for name, kind in self.spec.columns.items()}
@@ -273,17 +371,14 @@ class LakeTable:
 
     def _insert(self, rows: DataFrame, *, overwrite: bool) -> None:
         session = rows.sparkSession
-        in_table_order = rows.select(*map(self._escaped, session.table(self.name).columns))
-        with scoped_settings(session, write_settings(rows, self.spec.file_bytes)):
+        in_table_order = rows.select(*map(self._as_stored, session.table(self.name).columns))
+        with scoped_settings(session, write_settings(self.spec.file_bytes)):
             in_table_order.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    @property
-    def _rewrites(self) -> str:
-        return f"{self.location}-rewrites"
-
     def _unfinished_rewrites(self) -> list[str]:
-        folders = [f"{self._rewrites}/{name}" for name in files.visible_children(self.spark, self._rewrites)]
+        parent = self.staging_folder
+        folders = [f"{parent}/{name}" for name in files.visible_children(self.spark, parent)]
         return [f for f in folders if {READY, DONE} & {*files.visible_children(self.spark, f)} == {READY}]
 
     def _finish_rewrite(self, staging: str) -> None:
@@ -294,44 +389,53 @@ class LakeTable:
             self._insert(rows, overwrite=True)
         partitions = self._staged(session, f"{staging}/partitions", self.spec.partition_by)
         filled = rows.select(*self.spec.partition_by).distinct()
-        self._empty(join_on(partitions, filled, self.spec.partition_by, "left_anti"))
+        self.drop_partitions(join_on(partitions, filled, self.spec.partition_by, "left_anti"))
         files.touch(self.spark, f"{staging}/{DONE}")
-        self.spark.catalog.refreshTable(self.name)
-
-    def _empty(self, partitions: DataFrame) -> None:
-        """An overwrite skips partitions that get no rows, so each of those is overwritten by name."""
-        session = partitions.sparkSession
-        nulls = ", ".join("NULL" for name in self.spec.columns if name not in self.spec.partition_by)
-        folders = partitions.select(*map(self._escaped, self.spec.partition_by))
-        with scoped_settings(session, {OVERWRITE_MODE: "static"}):
-            for folder in folders.toLocalIterator():
-                which = ", ".join(f"{k} = {sql_literal(v)}" for k, v in folder.asDict().items())
-                session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nulls} WHERE false")
-                session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
 
     def _staged(self, session: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
         schema = struct_of({name: self.spec.columns[name] for name in names})
         return session.read.schema(schema).parquet(path)
 
-    def _is_escaped(self, name: str) -> bool:
-        return name in self.spec.partition_by and self.spec.columns[name] == TEXT
-
-    def _escaped(self, name: str) -> Column:
-        value = F.col(name)
-        if not self._is_escaped(name):
-            return value
-        is_plain = value.rlike(PLAIN_VALUE) & (value != NULL_FOLDER)
-        return F.when(is_plain, value).otherwise(F.concat(F.lit(ESCAPE), F.url_encode(value))).alias(name)
-
-    def _unescaped(self, name: str) -> Column:
-        value = F.col(name)
-        if not self._is_escaped(name):
-            return value
-        decoded = F.url_decode(F.substr(value, F.lit(len(ESCAPE) + 1)))
-        return F.when(value.startswith(ESCAPE), decoded).otherwise(value).alias(name)
-
-    def _restored(self, stored: DataFrame, *extra: Column) -> DataFrame:
-        return stored.select(*map(self._unescaped, self.spec.columns), *extra)
+    @property
+    def _escaped(self) -> list[str]:
+        """The partition columns that may hold any text."""
+        texts = [name for name in self.spec.partition_by if self.spec.columns[name] == TEXT]
+        return [name for name in texts if not name.endswith(CALENDAR_ENDINGS)]
+
+    @property
+    def _stored_columns(self) -> Columns:
+        return self.spec.columns | ({LONG_VALUES: ArrayType(TEXT)} if self._escaped else {})
+
+    def _as_stored(self, name: str) -> Column:
+        if name == LONG_VALUES:
+            return F.when(any_of([*map(is_too_long, self._escaped)]), F.array(*self._escaped)).alias(name)
+        return folder_value(name).alias(name) if name in self._escaped else F.col(name)
+
+    def _values(self, digests: bool = True) -> list[Column | str]:
+        """The columns as they were written, for rows whose folders may or may not be named by digests."""
+        restored = {}
+        for place, name in enumerate(self._escaped):
+            value = spelled_value(name)
+            restored[name] = F.when(is_digest(name), F.col(LONG_VALUES)[place]).otherwise(value) if digests else value
+        return [restored[name].alias(name) if name in restored else name for name in self.spec.columns]
+
+
+class TableCopy(LakeTable):
+    """Files with a table's layout in another folder. Within a `with` block they are a table of their own."""
+
+    def __init__(self, original: LakeTable, folder: str):
+        super().__init__(original.lake, replace(original.spec, name=f"{original.spec.name}_{uuid.uuid4().hex}"))
+        self._home = self.location = folder
+        self.staging_folder = f"{original.staging_folder}/of-{folder.rpartition('/')[2]}"
+
+    def __enter__(self) -> LakeTable:
+        return self.ensure()
+
+    def __exit__(self, *_exception) -> None:
+        self._unregister()
+
+    def _locate(self, home: str) -> None:
+        """A copy stays where it is."""
 
 
 def sql_literal(value: object) -> str:

@@ -1,4 +1,8 @@
-"""Replacing stored rows by key. Only partitions that hold a replaced row are ever rewritten."""
+"""Replacing stored rows by key.
+
+Where that is rare, the partitions that hold a replaced row are rewritten. Where every batch replaces
+some, newer versions are appended instead, and the older ones are dropped now and then.
+"""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -8,8 +12,11 @@ from pyspark.sql import functions as F
 
 from chatmere.operators.dedup import one_per_key
 from chatmere.operators.joins import join_on
+from chatmere.scratch import Scratch
 from chatmere.session import cached
-from chatmere.sinks.lake import LakeTable
+from chatmere.sinks.lake import REMOVED, LakeTable
+
+BATCHES_BETWEEN_TIDYING = 240
 
 
 def replace_rows(table: LakeTable, old: DataFrame, new: DataFrame) -> None:
@@ -60,27 +67,22 @@ def merge(
             replace_rows(table, losers, winners.drop("_stored"))
 
 
-def add_to_totals(table: LakeTable, increments: DataFrame, counters: Sequence[str], batch_no: int) -> None:
-    """Add one numbered batch of increments, one row per key, to the stored counters.
+def add_versions(table: LakeTable, rows: DataFrame, batch_no: int) -> None:
+    """Append a stream's batch to a table with versions, and every so many batches drop the old ones."""
+    table.append(rows)
+    if (batch_no + 1) % BATCHES_BETWEEN_TIDYING == 0:
+        drop_old_versions(table)
 
-    Each stored row remembers in `batch_no` the last batch added to it, so a repeat is skipped.
-    """
-    increments = increments.withColumn("batch_no", F.lit(batch_no).cast("long"))
-    if not table.holds_data():
-        table.append(increments)
+
+def drop_old_versions(table: LakeTable) -> None:
+    """Rewrite the partitions that store rows which `read` no longer gives. What it gives stays the same."""
+    spec = table.spec
+    if not spec.newest_by:
         return
-    key = table.spec.key
-    with cached(increments):
-        stored = table.read_matching(increments, key).select(
-            *key, F.struct(*counters, "batch_no").alias("_stored")
-        )
-        is_new, last_added = F.col("_stored").isNull(), F.col("_stored.batch_no")
-        foreign = F.raise_error(f"{table.name} is ahead of the stream: it belongs to other progress")
-        is_due = F.when(last_added > batch_no, foreign).otherwise(last_added < batch_no)
-        totals = (
-            join_on(increments, stored, key, "left")
-            .where(is_new | is_due)
-            .withColumns({name: F.col(name) + F.zeroifnull(f"_stored.{name}") for name in counters})
-        )
-        with cached(totals):
-            replace_rows(table, totals.where(~is_new), totals.drop("_stored"))
+    stored = table.read_stored()
+    is_gone = F.max(REMOVED) if REMOVED in spec.columns else F.lit(False)
+    keys = stored.groupBy(*spec.key).agg(((F.count("*") > 1) | is_gone).alias("_untidy")).where("_untidy")
+    with Scratch(table.spark, "versions") as scratch:
+        partitions = scratch.save(join_on(stored, keys, spec.key, "left_semi").select(*spec.partition_by).distinct())
+        if not partitions.isEmpty():
+            table.rewrite_partitions(partitions, spec.current(table.read_partitions(partitions)))

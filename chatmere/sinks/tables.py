@@ -5,11 +5,13 @@ from chatmere.records import (
     CHAT_FIELDS,
     DELIVERY,
     FEED_ROW,
+    INT,
     LONG,
     NOTICE_FIELDS,
     POSITION,
     TEXT,
     TIME,
+    TOPIC_FIELDS,
     TOPIC_RECORD,
     UPDATE_FIELDS,
     Columns,
@@ -64,6 +66,17 @@ CHANNEL_UPDATES = TableSpec(
     key=tuple(POSITION),
 )
 
+# Each topic's records with all that is known of their delivery, and the time at which they were stored.
+LANDED = {
+    topic: TableSpec(
+        f"landed_{topic}",
+        {**DELIVERY, "writer_version": INT, **fields, "landed_at": TIME, "arrival_date": TEXT},
+        partition_by=("arrival_date",),
+        key=tuple(POSITION),
+    )
+    for topic, fields in TOPIC_FIELDS.items()
+}
+
 QUARANTINE = TableSpec(
     "quarantine",
     {**TOPIC_RECORD, "error": TEXT, "schema_id": LONG, "arrival_date": TEXT},

@@ -8,26 +8,20 @@ from pyspark.sql import DataFrame
 MIB = 1024**2
 DEFAULT_FILE_BYTES = 512 * MIB
 
-MIN_TASKS = 4
-MIN_TASK_BYTES = 16 * MIB
-
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows shuffled so that a small partition gets one file and a large one is split over tasks."""
     return rows.hint("rebalance", *partition_by)
 
 
-def write_settings(rows: DataFrame, file_bytes: int = DEFAULT_FILE_BYTES) -> dict[str, str]:
-    """Settings for one write of clustered rows.
+def write_settings(file_bytes: int = DEFAULT_FILE_BYTES) -> dict[str, str]:
+    """Settings for one write of clustered rows: a partition gets a task, and so a file, per `file_bytes`.
 
-    `file_bytes` is compared with shuffled bytes, so the files come out somewhat smaller. A write
-    of only a few such files aims lower still, or one hot partition would keep all tasks waiting.
+    Spark measures the compressed rows in the shuffle. Where Parquet packs them better, files are smaller.
     """
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    task_bytes = min(file_bytes, max(estimated_bytes // MIN_TASKS, MIN_TASK_BYTES))
     return {
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
         # Opening files takes longer than filling small ones, so even few rows are worth many tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # Under a repeated attempt id, Hadoop's committer would also publish the finished tasks that

@@ -70,7 +70,7 @@ class Datasets:
 
     def registry(self) -> SchemaRegistry:
         """The registered schemas."""
-        return SchemaRegistry.load(self.read("schema_versions"))
+        return SchemaRegistry.following(lambda: self.read("schema_versions"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

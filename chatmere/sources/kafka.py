@@ -1,15 +1,18 @@
 """Topics on a Kafka cluster, for sessions that have Spark's Kafka connector."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.records import TOPIC_RECORD
+from chatmere.records import ORIGIN, TOPIC_RECORD
 from chatmere.session import configure
-from chatmere.sources.topics import DEFAULT_PARTITIONS
+from chatmere.sources.offsets import listed
+from chatmere.sources.topics import DEFAULT_PARTITIONS, TopicNames, names_of
 
 # The connector's name for each column of a topic record.
 KAFKA_COLUMNS = {
@@ -25,9 +28,6 @@ EARLIEST_OFFSET = -2
 # A busy Kafka partition is read by several tasks of this many records.
 RECORDS_PER_TASK = 500_000
 
-# Offsets are passed to the connector as an option, so their number is checked.
-MAX_PARTITIONS = 100_000
-
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -38,72 +38,102 @@ class KafkaTopics:
     partitions: int = DEFAULT_PARTITIONS
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def scan(self, topic: str | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    def scan(self, topic: TopicNames = None, offsets: DataFrame | None = None) -> DataFrame:
         """The stored records of all topics, of one, or of an offset range of one."""
         reader = configure(self.spark).read.format("kafka")
         options = self.scan_options(topic, offsets)
         records = as_topic_records(reader.options(**options).load())
         return records if offsets is None or "assign" in options else records.limit(0)
 
-    def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
+    def scan_published(self, topic: TopicNames = None) -> DataFrame:
+        """The stored records with their `ORIGIN`, which is null if they did not come from `publish`."""
+        reader = configure(self.spark).read.format("kafka").options(**self._subscription(topic))
+        return as_topic_records(reader.option("includeHeaders", True).load(), *map(_header, ORIGIN))
+
+    def stream(self, topic: TopicNames = None, start: DataFrame | None = None) -> DataFrame:
         """The records from the start offsets, or else the earliest ones, on and without end."""
-        reader = configure(self.spark).readStream.format("kafka")
-        return as_topic_records(reader.options(**self.stream_options(topic, start)).load())
+        return self._stream(self.stream_options(topic, start))
 
-    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
+    def stream_new(self, topic: TopicNames, start_folder: str, as_of: str | None = None) -> DataFrame:
+        """The records after the backlog. The broker knows its end and Spark saves it, so nothing is read."""
+        return self._stream(self.new_stream_options(topic, as_of))
+
+    def publish(self, records: DataFrame, *, may_repeat: bool = True) -> None:
         """Send records to the partitions they name; the broker assigns offsets and arrival times.
 
-        Spark's Kafka sink has no transactions, so `once_per` cannot be kept: a retry sends copies.
+        Spark's Kafka sink has no transactions, so a retry sends copies. Their origin headers are equal.
         """
         as_kafka_messages(records).write.format("kafka").options(**self._connection()).save()
 
-    def scan_options(self, topic: str | None, offsets: DataFrame | None) -> dict[str, str]:
+    def scan_options(self, topic: TopicNames, offsets: DataFrame | None) -> dict[str, str]:
         """The connector options for `scan`."""
-        rows = [] if offsets is None else _collect(offsets)
+        rows = [] if offsets is None else listed(offsets)
         if not rows:
             return self._subscription(topic)
+        starts = _nested(rows, "start_offset")
         return self._connection() | {
-            "assign": json.dumps({topic: [row.partition_id for row in rows]}),
-            "startingOffsets": json.dumps({topic: {row.partition_id: row.start_offset for row in rows}}),
-            "endingOffsets": json.dumps({topic: {row.partition_id: row.end_offset for row in rows}}),
+            "assign": json.dumps({name: list(partitions) for name, partitions in starts.items()}),
+            "startingOffsets": json.dumps(starts),
+            "endingOffsets": json.dumps(_nested(rows, "end_offset")),
         }
 
-    def stream_options(self, topic: str | None, start: DataFrame | None) -> dict[str, str]:
+    def stream_options(self, topic: TopicNames, start: DataFrame | None) -> dict[str, str]:
         """The connector options for `stream`. It wants a start for every partition or for none."""
         if start is None:
             return self._subscription(topic)
-        starts = dict.fromkeys(range(self.partitions), EARLIEST_OFFSET)
-        starts |= {row.partition_id: row.start_offset for row in _collect(start)}
-        return self._subscription(topic) | {"startingOffsets": json.dumps({topic: starts})}
+        earliest, given = dict.fromkeys(range(self.partitions), EARLIEST_OFFSET), _nested(listed(start), "start_offset")
+        starts = {name: earliest | given[name] for name in names_of(topic or list(given))}
+        return self._subscription(topic) | {"startingOffsets": json.dumps(starts)}
+
+    def new_stream_options(self, topic: TopicNames, as_of: str | None) -> dict[str, str]:
+        """The connector options for `stream_new`."""
+        options = self._subscription(topic) | {"startingOffsets": "latest"}
+        if as_of:
+            millis = round(datetime.fromisoformat(as_of).replace(tzinfo=UTC).timestamp() * 1000)
+            options |= {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+        return options
+
+    def _stream(self, options: Mapping[str, str]) -> DataFrame:
+        return as_topic_records(configure(self.spark).readStream.format("kafka").options(**options).load())
 
     def _connection(self) -> dict[str, str]:
         servers = {"kafka.bootstrap.servers": self.servers}
         return {**servers, "maxRecordsPerPartition": str(RECORDS_PER_TASK), **self.options}
 
-    def _subscription(self, topic: str | None) -> dict[str, str]:
-        which = {"subscribe": topic} if topic else {"subscribePattern": "[^_].*"}
+    def _subscription(self, topic: TopicNames) -> dict[str, str]:
+        which = {"subscribe": ",".join(names_of(topic))} if topic else {"subscribePattern": "[^_].*"}
         return self._connection() | which | {"startingOffsets": "earliest"}
 
 
-def as_topic_records(messages: DataFrame) -> DataFrame:
+def as_topic_records(messages: DataFrame, *more: Column) -> DataFrame:
     """The connector's rows under the names and types that the jobs use."""
     return messages.select(
-        *[F.col(KAFKA_COLUMNS[name]).cast(kind).alias(name) for name, kind in TOPIC_RECORD.items()]
+        *[F.col(KAFKA_COLUMNS[name]).cast(kind).alias(name) for name, kind in TOPIC_RECORD.items()], *more
     )
 
 
 def as_kafka_messages(records: DataFrame) -> DataFrame:
-    """Topic records as the connector's sink takes them."""
+    """Topic records as the connector's sink takes them, with their origin in headers."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ORIGIN
+    ]
     return records.select(
         "topic",
         F.col("partition_id").cast("int").alias("partition"),
         F.col("record_key").alias("key"),
         F.col("record_value").alias("value"),
+        F.array(*headers).alias("headers"),
     )
 
 
-def _collect(offsets: DataFrame) -> list:
-    rows = offsets.take(MAX_PARTITIONS + 1)
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"offsets for more than {MAX_PARTITIONS} partitions")
-    return sorted(rows)
+def _header(name: str) -> Column:
+    found = F.get(F.filter("headers", lambda header: header.key == name), 0)
+    return found.value.cast("string").try_cast("long").alias(name)
+
+
+def _nested(rows: list[Row], offset: str) -> dict[str, dict[int, int]]:
+    nested = defaultdict(dict)
+    for row in rows:
+        nested[row.topic][row.partition_id] = row[offset]
+    return nested

@@ -1,17 +1,28 @@
-"""Offset ranges of a topic, as DataFrames with one row per partition.
+"""Offset ranges of topics, as DataFrames with one row per topic partition.
 
-A range has `partition_id` and one or both of `start_offset` (included) and `end_offset` (excluded).
+A range has `topic`, `partition_id` and one or both of `start_offset` (included) and `end_offset`
+(excluded). It is applied as a literal filter, so that a Parquet scan skips what lies outside.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from chatmere import files
+from chatmere.functions.fields import any_of
 from chatmere.functions.times import instant
 
+PARTITION = ("topic", "partition_id")
+
+# Offsets become part of a plan or of a connector's options, so their number is checked.
+MAX_PARTITIONS = 100_000
+
 
 def stored_range(records: DataFrame) -> DataFrame:
     """The range from the earliest to the latest offset."""
-    return records.groupBy("partition_id").agg(
+    return records.groupBy(*PARTITION).agg(
         F.min("log_offset").alias("start_offset"), (F.max("log_offset") + 1).alias("end_offset")
     )
 
@@ -23,7 +34,7 @@ def range_between(records: DataFrame, start_time: str, end_time: str) -> DataFra
         for time in (start_time, end_time)
     )
     return (
-        records.groupBy("partition_id")
+        records.groupBy(*PARTITION)
         .agg(start.alias("start_offset"), F.coalesce(end, F.max("log_offset") + 1).alias("end_offset"))
         .where(F.col("start_offset") < F.col("end_offset"))
     )
@@ -32,37 +43,68 @@ def range_between(records: DataFrame, start_time: str, end_time: str) -> DataFra
 def after_backlog(records: DataFrame, as_of: str | None = None) -> DataFrame:
     """Start offsets just past everything that had arrived by `as_of`, or by now."""
     backlog = records.where(F.col("arrival_ts") < instant(as_of)) if as_of else records
-    return backlog.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("start_offset"))
+    return backlog.groupBy(*PARTITION).agg((F.max("log_offset") + 1).alias("start_offset"))
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each group's newest `next_offset` per partition. After a rewind it is not the highest."""
     newest = F.max(F.struct("committed_at", "next_offset"))
-    return commits.groupBy("group_id", "topic", "partition_id").agg(
-        newest["next_offset"].alias("next_offset")
-    )
+    return commits.groupBy("group_id", *PARTITION).agg(newest["next_offset"].alias("next_offset"))
 
 
 def where_group_left_off(commits: DataFrame, group: str, topic: str) -> DataFrame:
     """Start offsets for the partitions in which a consumer group has committed."""
     own = commits.where((F.col("group_id") == group) & (F.col("topic") == topic))
-    return latest_commits(own).select("partition_id", F.col("next_offset").alias("start_offset"))
+    return latest_commits(own).select(*PARTITION, F.col("next_offset").alias("start_offset"))
+
+
+def as_first_seen(offsets: DataFrame, folder: str) -> DataFrame:
+    """The offsets as they were on the first call with this folder; they are only computed then."""
+    spark = offsets.sparkSession
+    if not files.holds_data(spark, folder):
+        # One row per topic partition, in one file, which either appears whole or not at all.
+        offsets.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(offsets.schema).parquet(folder)
+
+
+def listed(per_partition: DataFrame) -> list[Row]:
+    """The sorted rows of a DataFrame that has at most one for each topic partition."""
+    rows = per_partition.take(MAX_PARTITIONS + 1)
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"there are more than {MAX_PARTITIONS} topic partitions")
+    return sorted(rows)
 
 
 def within(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records inside a range with both ends. Partitions it does not name give nothing."""
-    offset = F.col("log_offset")
-    return (
-        records.join(offsets, "partition_id")
-        .where((offset >= F.col("start_offset")) & (offset < F.col("end_offset")))
-        .select(*records.columns)
-    )
+
+    def inside(row: Row) -> str:
+        return f"log_offset >= {row.start_offset}L AND log_offset < {row.end_offset}L"
+
+    return records.where(_per_partition(listed(offsets), inside))
 
 
 def starting_at(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records from the start offsets on. Partitions without one are taken whole."""
-    return (
-        records.join(offsets, "partition_id", "left")
-        .where(F.col("start_offset").isNull() | (F.col("log_offset") >= F.col("start_offset")))
-        .select(*records.columns)
-    )
+    """The records from the start offsets on. Partitions without one are taken whole.
+
+    Those are scanned by themselves, since one filter for both kinds would not bound the offsets.
+    """
+    if not (starts := listed(offsets)):
+        return records
+    begun = records.where(_per_partition(starts, lambda row: f"log_offset >= {row.start_offset}L"))
+    return begun.union(records.where(~_per_partition(starts, lambda row: "true")))
+
+
+def _per_partition(rows: list[Row], test: Callable[[Row], str]) -> Column:
+    """Whether a record's partition is among the rows and passes its test, found by bisection."""
+
+    def among(some: list[Row]) -> str:
+        middle = len(some) // 2
+        pivot = f"{some[middle].partition_id}L"
+        if not middle:
+            return f"(partition_id = {pivot} AND {test(some[0])})"
+        below, above = among(some[:middle]), among(some[middle:])
+        return f"(partition_id < {pivot} AND {below} OR partition_id >= {pivot} AND {above})"
+
+    topics = groupby(rows, lambda row: row.topic)
+    return any_of([(F.col("topic") == topic) & F.expr(among(list(own))) for topic, own in topics])

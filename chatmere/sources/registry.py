@@ -1,6 +1,7 @@
 """The schema registry, read from a table of (schema_id, subject, schema_version, schema_json)."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,11 @@ class SchemaVersion:
 
 @dataclass(frozen=True)
 class SchemaRegistry:
-    """The registered schemas as they stood when a job started."""
+    """The registered schemas at one moment. A topic's subject is `<topic>-value` unless `subjects` names it."""
 
     entries: tuple[SchemaVersion, ...]
+    subjects: Mapping[str, str] = field(default_factory=dict)
+    read_table: Callable[[], DataFrame] | None = None
 
     @classmethod
     def load(cls, table: DataFrame) -> "SchemaRegistry":
@@ -43,20 +46,38 @@ class SchemaRegistry:
             raise ValueError(f"over {MAX_SCHEMAS} schemas: pass only the subjects the job needs")
         return cls(tuple(SchemaVersion(*row) for row in sorted(rows)))
 
+    @classmethod
+    def following(cls, read_table: Callable[[], DataFrame]) -> "SchemaRegistry":
+        """Like `load`, for a table that `reloaded` can read again."""
+        return cls((), read_table=read_table).reloaded()
+
+    def reloaded(self) -> "SchemaRegistry":
+        """The registry as it is now, if it follows a table."""
+        return replace(self, entries=self.load(self.read_table()).entries) if self.read_table else self
+
+    def with_subjects(self, subjects: Mapping[str, str]) -> "SchemaRegistry":
+        """The same schemas, with these topics under the given subjects."""
+        return replace(self, subjects={**self.subjects, **subjects})
+
+    def subject(self, topic: str) -> str:
+        """The subject of a topic's values."""
+        return self.subjects.get(topic, topic + SUBJECT_SUFFIX)
+
     @property
     def topics(self) -> list[str]:
         """The topics whose values have a subject."""
-        subjects = sorted({entry.subject for entry in self.entries})
-        return [s.removesuffix(SUBJECT_SUFFIX) for s in subjects if s.endswith(SUBJECT_SUFFIX)]
+        known = {entry.subject for entry in self.entries}
+        named = {subject.removesuffix(SUBJECT_SUFFIX) for subject in known} | self.subjects.keys()
+        return sorted(topic for topic in named if self.subject(topic) in known)
 
     def versions(self, *topics: str) -> list[SchemaVersion]:
         """Every schema that records of these topics may be written with."""
-        subjects = {topic + SUBJECT_SUFFIX for topic in topics}
+        subjects = set(map(self.subject, topics))
         return [entry for entry in self.entries if entry.subject in subjects]
 
     def latest(self, topic: str) -> SchemaVersion:
         """The topic's schema with the highest version, which need not have the highest id."""
         versions = self.versions(topic)
         if not versions:
-            raise LookupError(f"no schema is registered for subject {topic}{SUBJECT_SUFFIX}")
+            raise LookupError(f"no schema is registered for subject {self.subject(topic)}")
         return max(versions, key=lambda entry: entry.version)

@@ -1,43 +1,57 @@
 """Topics as DataFrames of topic, partition_id, log_offset, arrival_ts, record_key, record_value."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatmere import files
-from chatmere.records import TOPIC_RECORD, struct_of
+from chatmere.functions.times import floor_div
+from chatmere.records import ORIGIN, POSITION, TOPIC_RECORD, Columns, struct_of
+from chatmere.scratch import Scratch
 from chatmere.session import configure, scoped_settings
 from chatmere.sinks.writing import clustered, write_settings
 from chatmere.sources.file_streams import stream_files
-from chatmere.sources.offsets import starting_at, within
+from chatmere.sources.offsets import after_backlog, as_first_seen, starting_at, stored_range, within
 
 DEFAULT_PARTITIONS = 3
 FOLDER_COLUMNS = ("topic", "partition_id")
+# Published records keep the distances between their source offsets within stretches of this length.
+STRETCH = 2**24
+
+# One topic, several, or None for all.
+TopicNames = str | Sequence[str] | None
 
 
 class Topics(Protocol):
     """What the jobs need from a place that holds topics. See `offsets` for the form of ranges."""
 
-    def scan(self, topic: str | None = None, offsets: DataFrame | None = None) -> DataFrame:
-        """The stored records of all topics, of one, or of an offset range of one."""
+    def scan(self, topic: TopicNames = None, offsets: DataFrame | None = None) -> DataFrame:
+        """The stored records, or those of an offset range, which is evaluated once and at once."""
+
+    def scan_published(self, topic: TopicNames = None) -> DataFrame:
+        """The stored records with their `ORIGIN`, which is null if they did not come from `publish`."""
 
-    def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
+    def stream(self, topic: TopicNames = None, start: DataFrame | None = None) -> DataFrame:
         """The records from the start offsets, or else the earliest ones, on and without end."""
 
-    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
-        """Add records. If an earlier attempt may have added some, `once_per` says what identifies one."""
+    def stream_new(self, topic: TopicNames, start_folder: str, as_of: str | None = None) -> DataFrame:
+        """The records after those that had arrived by `as_of`, or else by the stream's first start."""
 
+    def publish(self, records: DataFrame, *, may_repeat: bool = True) -> None:
+        """Add records, which have an `ORIGIN` in place of an offset, after all that is stored."""
 
-@dataclass(frozen=True)
+
+@dataclass
 class TopicArchive:
-    """Topics kept as Parquet: one file, or a folder that is partitioned as `publish` leaves it."""
+    """Topics kept as Parquet: one file, or a folder by topic and partition. It takes one writer at a time."""
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    _next_offset: int | None = field(default=None, init=False, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "TopicArchive":
@@ -45,34 +59,77 @@ class TopicArchive:
         files.make_folder(spark, path)
         return cls(spark, path)
 
-    def scan(self, topic: str | None = None, offsets: DataFrame | None = None) -> DataFrame:
-        """The stored records of all topics, of one, or of an offset range of one."""
-        stored = configure(self.spark).read.schema(struct_of(TOPIC_RECORD)).parquet(self.path)
-        records = _of_topic(stored, topic)
+    def scan(self, topic: TopicNames = None, offsets: DataFrame | None = None) -> DataFrame:
+        """The stored records, or those of an offset range, which is evaluated once and at once."""
+        records = _of_topic(self.scan_with({}), topic)
         return records if offsets is None else within(records, offsets)
 
-    def stream(self, topic: str | None = None, start: DataFrame | None = None) -> DataFrame:
+    def scan_published(self, topic: TopicNames = None) -> DataFrame:
+        """The stored records with their `ORIGIN`, which is null if they did not come from `publish`."""
+        return _of_topic(self.scan_with(ORIGIN), topic)
+
+    def scan_with(self, more: Columns) -> DataFrame:
+        """All stored records with further columns, which are null where a record was written without."""
+        stored = configure(self.spark).read.schema(struct_of(TOPIC_RECORD | more)).parquet(self.path)
+        return stored.select(*TOPIC_RECORD, *more)
+
+    def stream(self, topic: TopicNames = None, start: DataFrame | None = None) -> DataFrame:
         """The records from the start offsets, or else the earliest ones, on and without end."""
         # Folder columns come last in what Spark reads, also if the first folder appears only later.
         columns = dict(sorted(TOPIC_RECORD.items(), key=lambda column: column[0] in FOLDER_COLUMNS))
         arriving = stream_files(self.spark, self.path, columns, files_per_batch=self.files_per_batch)
-        records = _of_topic(arriving, topic)
+        records = _of_topic(arriving.select(*TOPIC_RECORD), topic)
         return records if start is None else starting_at(records, start)
 
-    def publish(self, records: DataFrame, *, once_per: Sequence[str] = ()) -> None:
-        """Add records at the positions they carry, except those equal to a stored one in `once_per`.
+    def stream_new(self, topic: TopicNames, start_folder: str, as_of: str | None = None) -> DataFrame:
+        """The records after the backlog, whose end the first start finds and saves in `start_folder`."""
+        return self.stream(topic, as_first_seen(after_backlog(self.scan(topic), as_of), start_folder))
+
+    def publish(self, records: DataFrame, *, may_repeat: bool = True) -> None:
+        """Add records, which have an `ORIGIN` in place of an offset, after all that is stored.
 
-        `once_per` must include the offset, so that stored records at lower offsets can be skipped.
+        Those of one source partition keep their order; offsets have gaps. Unless the caller knows
+        that none `may_repeat`, records whose topic already holds their origin are left out.
         """
-        if once_per and files.holds_data(self.spark, self.path):
-            lowest = records.agg(F.min("log_offset")).first()[0]
-            recent = self.scan().where(F.col("log_offset") >= lowest)
-            records = records.join(recent, list(once_per), "left_anti")
-        records = clustered(records.select(*TOPIC_RECORD), FOLDER_COLUMNS)
-        with scoped_settings(records.sparkSession, write_settings(records)):
+        holds_data = files.holds_data(self.spark, self.path)
+        if may_repeat or self._next_offset is None:
+            after_last = F.zeroifnull(F.max("log_offset") + 1)
+            self._next_offset = self.scan().agg(after_last).first()[0] if holds_data else 0
+        stretch = ["source_partition", "stretch"]
+        records = records.withColumn("stretch", floor_div("source_offset", STRETCH))
+        ends = records.groupBy(*stretch).agg(F.min("source_offset").alias("low"), F.max("source_offset").alias("high"))
+        size = F.col("high") - F.col("low") + 1
+        starts = ends.withColumn("start", F.sum(size).over(Window.orderBy(*stretch)) - size + self._next_offset)
+        with Scratch(records.sparkSession, "publish") as scratch:
+            starts, whole = scratch.save_measuring(starts, size=F.zeroifnull(F.sum(size)), low=F.min("low"))
+            self._next_offset += whole["size"]
+            if may_repeat and holds_data:
+                recent = self.scan_published().where(F.col("source_offset") >= whole["low"])
+                records = records.join(recent, ["topic", *ORIGIN], "left_anti")
+            placed = records.join(starts, stretch).withColumn("log_offset", F.expr("start + (source_offset - low)"))
+            self.add(placed, ORIGIN)
+
+    def copy(self, records: DataFrame) -> None:
+        """Add records of another log at the positions they have there; doing so twice adds nothing."""
+        self.add(self.lacking(records))
+
+    def lacking(self, records: DataFrame) -> DataFrame:
+        """The records whose positions are still free here."""
+        if not files.holds_data(self.spark, self.path):
+            return records
+        return records.join(self.scan(offsets=stored_range(records)), ["topic", *POSITION], "left_anti")
+
+    def add(self, records: DataFrame, more: Sequence[str] = ()) -> None:
+        """Write records whose positions are known to be free, with some `more` of their columns."""
+        records = clustered(records.select(*TOPIC_RECORD, *more), FOLDER_COLUMNS)
+        with scoped_settings(records.sparkSession, write_settings()):
             records.write.mode("append").partitionBy(*FOLDER_COLUMNS).parquet(self.path)
 
 
-def _of_topic(records: DataFrame, topic: str | None) -> DataFrame:
-    records = records.select(*TOPIC_RECORD)
-    return records if topic is None else records.where(F.col("topic") == topic)
+def names_of(topic: str | Sequence[str]) -> list[str]:
+    """One topic or several as a list."""
+    return [topic] if isinstance(topic, str) else list(topic)
+
+
+def _of_topic(records: DataFrame, topic: TopicNames) -> DataFrame:
+    return records if topic is None else records.where(F.col("topic").isin(names_of(topic)))

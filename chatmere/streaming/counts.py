@@ -1,99 +1,63 @@
-"""Exact distinct counts per channel and window that stay right however late a row comes.
-
-Spark's state store remembers one small entry per window and counted id. A micro-batch finds the ids
-it is the first to show, and only their number is added to the stored totals. So the cost of a
-batch depends on its own size, and no window's ids ever sit together in one task or one state value.
-"""
-
-from collections.abc import Mapping
+"""Exact distinct counts per channel and window that stay right however late a row comes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import timed_rows
-from chatmere.functions.fields import fan_out, wears_badge
-from chatmere.functions.text import non_empty
-from chatmere.functions.times import MINUTE, date_text, processing_time, shifted, window_start
+from chatmere.functions.fields import wears_badge
+from chatmere.functions.text import count_distinct_ids, non_empty
+from chatmere.functions.times import MINUTE, date_text, shifted, window_start
 from chatmere.operators.dedup import timed
-from chatmere.records import CHANNEL, CHATTER, LONG, TEXT, TIME
-from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import add_to_totals
+from chatmere.operators.joins import join_on
+from chatmere.records import CHANNEL, CHATTER, FLAG, LONG, TEXT, TIME, texts
+from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sources.datasets import Datasets
-from chatmere.streaming.runner import MicroBatch, Progress, drained, start_stream
+from chatmere.streaming.recounting import Timeline, hourly, live_result, start_recounting
+from chatmere.streaming.runner import Progress, drained
 
-WINDOW = (CHANNEL, "window_start")
+WINDOW = {CHANNEL: TEXT, "window_start": TIME}
 GRACE_SECONDS = 5
 AUDIENCE_MINUTES = 5
 
-
-def _window_table(name: str, *counters: str) -> TableSpec:
-    columns = {CHANNEL: TEXT, "window_start": TIME, **dict.fromkeys(counters, LONG)}
-    bookkeeping = {"batch_no": LONG, "window_date": TEXT}
-    return TableSpec(name, columns | bookkeeping, partition_by=("window_date",), key=WINDOW)
-
-
-MINUTE_COUNTS = _window_table("minute_counts", "n_messages", "n_chatters", "n_late")
-SLIDING_AUDIENCE = _window_table("sliding_audience", "n_chatters", "n_subscribers")
+MINUTE_COUNTS = live_result(
+    "minute_counts", WINDOW, dict.fromkeys(["n_messages", "n_chatters", "n_late"], LONG), "window_date"
+)
+SLIDING_AUDIENCE = live_result(
+    "sliding_audience", WINDOW, dict.fromkeys(["n_chatters", "n_subscribers"], LONG), "window_date"
+)
+# The ids that were counted. In both, `event_time` is cut to the minute.
+COUNTED_MESSAGES = hourly("messages", {**texts(CHANNEL, "message_id", CHATTER), "event_time": TIME, "on_time": FLAG})
+COUNTED_CHATTERS = hourly("chatters", {**texts(CHANNEL, CHATTER), "event_time": TIME, "subscribed": FLAG})
 
 
-def start_minute_counts(
-    chat: DataFrame, table: LakeTable, progress: Progress, *, forget_after: str | None = None
-) -> StreamingQuery:
+def start_minute_counts(chat: DataFrame, table: LakeTable, progress: Progress) -> StreamingQuery:
     """Keep messages, chatters and late messages per channel and minute of event time.
 
     A message is late while none of its deliveries arrived within five seconds of the minute's end.
-    With `forget_after`, such as '7 days', older minutes leave the state and take no more rows.
     """
-    ids = fan_out(
-        ["is_message", "id"], (F.lit(True), F.col("message_id")), (F.lit(False), F.col(CHATTER))
-    )
-    sightings = (
+    events = (
         timed(chat.where(non_empty(CHANNEL, "message_id")))
-        .select(CHANNEL, window_start("event_time", MINUTE).alias("window_start"), "arrival_ts", ids)
-        .where(non_empty("id"))
-    )
-    is_message = F.col("is_message")
-    on_time = F.col("arrival_ts") <= shifted("window_start", MINUTE + GRACE_SECONDS)
-    news = _first_sightings(
-        sightings,
-        ["is_message", "id"],
-        {"message": is_message, "chatter": ~is_message, "on_time": is_message & on_time},
-        forget_after,
+        .withColumn("event_time", window_start("event_time", MINUTE))
+        .withColumn("on_time", F.col("arrival_ts") <= shifted("event_time", MINUTE + GRACE_SECONDS))
     )
-    increments = {
-        "n_messages": F.count_if("message"),
-        "n_chatters": F.count_if("chatter"),
-        "n_late": F.count_if("message") - F.count_if("on_time"),
+    counters = {
+        "n_messages": F.count_distinct("message_id"),
+        "n_chatters": count_distinct_ids(CHATTER),
+        "n_late": F.count_distinct("message_id") - _count_flagged("message_id", "on_time"),
     }
-    return _start_adding(news, increments, table, progress)
+    return start_recounting(events, COUNTED_MESSAGES, lambda known: _recount(known, 1, counters), table, progress)
 
 
 def start_sliding_audience(
-    chat: DataFrame,
-    table: LakeTable,
-    progress: Progress,
-    *,
-    minutes: int = AUDIENCE_MINUTES,
-    forget_after: str | None = None,
+    chat: DataFrame, table: LakeTable, progress: Progress, *, minutes: int = AUDIENCE_MINUTES
 ) -> StreamingQuery:
-    """Keep the chatters and subscribers per channel in arrival windows that start every minute.
-
-    With `forget_after`, such as '1 hour', older windows leave the state and take no more rows.
-    """
-    minute = window_start("arrival_ts", MINUTE)
-    starts = F.array(*[shifted(minute, -back * MINUTE) for back in range(minutes)])
-    sightings = chat.where(non_empty(CHANNEL, CHATTER)).select(
-        CHANNEL,
-        CHATTER,
-        wears_badge("subscriber").alias("subscribed"),
-        F.explode(starts).alias("window_start"),
-    )
-    news = _first_sightings(
-        sightings, [CHATTER], {"chatter": F.lit(True), "subscriber": F.col("subscribed")}, forget_after
+    """Keep the chatters and subscribers per channel in arrival windows that start every minute."""
+    events = chat.where(non_empty(CHANNEL, CHATTER)).withColumns(
+        {"event_time": window_start("arrival_ts", MINUTE), "subscribed": wears_badge("subscriber")}
     )
-    increments = {"n_chatters": F.count_if("chatter"), "n_subscribers": F.count_if("subscriber")}
-    return _start_adding(news, increments, table, progress)
+    counters = {"n_chatters": F.count_distinct(CHATTER), "n_subscribers": _count_flagged(CHATTER, "subscribed")}
+    return start_recounting(events, COUNTED_CHATTERS, lambda known: _recount(known, minutes, counters), table, progress)
 
 
 def live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +66,7 @@ def live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(MINUTE_COUNTS)
     chat = Datasets(spark, data_dir).stream("chat_records")
     start_minute_counts(chat, table, drained(lake)).awaitTermination()
-    return table.read().drop("batch_no", "window_date")
+    return table.read().drop("written_at", "window_date")
 
 
 def live_sliding_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,42 +75,22 @@ def live_sliding_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(SLIDING_AUDIENCE)
     chat = Datasets(spark, data_dir).stream("chat_records")
     start_sliding_audience(chat, table, drained(lake)).awaitTermination()
-    return table.read().drop("batch_no", "window_date")
+    return table.read().drop("written_at", "window_date")
 
 
-def _first_sightings(
-    sightings: DataFrame, identity: list[str], conditions: Mapping[str, Column], forget_after: str | None
-) -> DataFrame:
-    """Per window and identity in a batch: whether this batch is the first to meet each condition.
-
-    Unlike `dropDuplicates`, an aggregation combines copies before the shuffle. The batch's wall
-    clock serves as its name: a condition is new if it was first met in the latest batch seen.
-    """
-    stamped = sightings.withColumns(
-        {"_batch": processing_time(), "_window": F.col("window_start").cast("timestamp")}
-    )
-    if forget_after:
-        stamped = stamped.withWatermark("_window", forget_after)
-    batch = F.col("_batch")
-    firsts = [
-        (F.min(F.when(condition, batch)) == F.max(batch)).alias(name)
-        for name, condition in conditions.items()
-    ]
-    news = stamped.groupBy(CHANNEL, "_window", *identity).agg(*firsts)
-    return news.select(CHANNEL, F.col("_window").cast(TIME).alias("window_start"), *conditions)
-
-
-def _start_adding(
-    news: DataFrame, increments: Mapping[str, Column], table: LakeTable, progress: Progress
-) -> StreamingQuery:
-    table.ensure()
+def _count_flagged(name: str, flag: str) -> Column:
+    return F.count_distinct(F.when(F.col(flag), F.col(name)))
 
-    def handle(batch: MicroBatch) -> None:
-        sums = batch.rows.groupBy(*WINDOW).agg(*[value.alias(name) for name, value in increments.items()])
-        dated = sums.withColumn("window_date", date_text("window_start"))
-        add_to_totals(table, dated, list(increments), batch.number)
 
-    return start_stream(news, handle, progress, output_mode="update")
+def _recount(known: Timeline, minutes: int, counters: dict[str, Column]) -> DataFrame:
+    """The counters of the windows, of so many minutes each, that hold a new event."""
+    starts = F.explode(F.array(*[shifted("event_time", -back * MINUTE) for back in range(minutes)]))
+    counted = known.near((minutes - 1) * MINUTE).withColumn("window_start", starts)
+    if known.history.holds_data():
+        touched = known.new.select(CHANNEL, starts.alias("window_start")).distinct()
+        counted = join_on(counted, touched, WINDOW, "left_semi")
+    values = [value.alias(name) for name, value in counters.items()]
+    return counted.groupBy(*WINDOW).agg(*values).withColumn("window_date", date_text("window_start"))
 
 
 MINUTE_COUNTS_SQL = f"""

@@ -13,7 +13,7 @@ from chatmere.operators.codec import encode_by_topic, partition_for_key
 from chatmere.operators.envelopes import parse_envelopes, record_fields
 from chatmere.plans.flatten import ENVELOPES_SQL, store_rejects
 from chatmere.plans.live_channels import LIVE_CHANNELS_SQL, target_accounts
-from chatmere.records import CHANNEL, FEED_ROW, TEXT, TOPIC_RECORD, TOPICS, struct_of
+from chatmere.records import CHANNEL, FEED_ROW, LONG, ORIGIN, TEXT, TOPICS, struct_of
 from chatmere.scratch import Scratch, materialize
 from chatmere.session import cached
 from chatmere.sinks.lake import Lake, LakeTable
@@ -54,7 +54,7 @@ def start_feed_publisher(
     """Publish the events of live target channels to the three topics, keyed and encoded.
 
     `channels` comes from `resolve_targets` and is looked up once per run. If none is live, no
-    stream starts and no progress is made. A record's offset is its receipt id, which is how an
+    stream starts and no progress is made. A record's origin is its receipt, which is how an
     archive recognises a repeated batch. Envelopes that give no valid record go to `rejects`.
     `topic_names` maps a topic's usual name to the one it is to be published under.
     """
@@ -65,10 +65,8 @@ def start_feed_publisher(
     rejects.ensure()
 
     def handle(batch: MicroBatch) -> None:
-        # The partition is left out: after a restart, a new stream id gives an event another key.
-        identity = ["topic", "log_offset"] if batch.may_repeat else []
         with cached(batch.rows) as rows:
-            target.publish(rows.where(F.col("reason").isNull()), once_per=identity)
+            target.publish(rows.where(F.col("reason").isNull()), may_repeat=batch.may_repeat)
             store_rejects(rows, rejects)
 
     gated = gate_events(parse_envelopes(feed), channels)
@@ -112,8 +110,8 @@ def publish_captured_feed(spark: SparkSession, data_dir: str, lake: Lake) -> Top
 def feed_normalize_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed to new topics, and return the records that they then hold."""
     topics = publish_captured_feed(spark, data_dir, Lake.temporary(spark))
-    return topics.scan().select(
-        F.col("log_offset").alias("receipt_id"),
+    return topics.scan_published().select(
+        F.col("source_offset").alias("receipt_id"),
         "topic",
         F.col("record_key").cast("string"),
         F.hex("record_value").alias("value_hex"),
@@ -154,12 +152,14 @@ def _records_and_rejects(
             {
                 "reason": reason,
                 "partition_id": partition_for_key(partitions),
-                "log_offset": F.col("receipt_id"),
                 "arrival_ts": F.col("received_at"),
+                "source_partition": F.lit(0).cast(LONG),
+                "source_offset": F.col("receipt_id"),
+                "source_checksum": F.xxhash64(*FEED_ROW),
             }
         )
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .select(*TOPIC_RECORD, *FEED_ROW, "reason")
+        .select("topic", "partition_id", "arrival_ts", "record_key", "record_value", *ORIGIN, *FEED_ROW, "reason")
     )
 
 

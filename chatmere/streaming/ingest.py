@@ -1,18 +1,20 @@
 """Landing topics in the raw tables, each record exactly once.
 
 Every job decodes a micro-batch once, appends the readable records to its table and keeps the
-others in that table's quarantine.
+others in that table's quarantine. The schema that records are read as is fixed when the job starts,
+but the registry is read again for every batch, so senders can move to a new version at any time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatmere import files
+from chatmere.avro.schema import AvroType
 from chatmere.functions.times import MINUTE, processing_time
-from chatmere.operators.codec import decode_topic, readable_records
+from chatmere.operators.codec import decode_as, latest_reader, readable_records
 from chatmere.operators.dedup import distinct_per_window
 from chatmere.operators.projection import as_dated, as_stored, flattened
 from chatmere.plans.quarantine import store_unreadable, without_spent_bytes
@@ -36,15 +38,48 @@ from chatmere.sinks.tables import (
     STORED_CHAT,
 )
 from chatmere.sources.datasets import Datasets
-from chatmere.sources.offsets import after_backlog, where_group_left_off
+from chatmere.sources.offsets import as_first_seen, where_group_left_off
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import Topics
 from chatmere.streaming.runner import MicroBatch, Progress, drained, start_stream
+from chatmere.streaming.windows import FINGERPRINTS, append_unseen
 
 INGEST_GROUP = "stream_ingest"
 INGEST_INTERVAL = "5 minutes"
 WINDOWED_INTERVAL = "1 minute"
 WINDOWED_FIRST_START = "2025-03-05"
+START_OFFSETS = "start_offsets"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A topic, the schema that it is read as, its table, and what stores a decoded batch there."""
+
+    topic: str
+    reader: AvroType
+    table: LakeTable
+    land: Callable[[MicroBatch], None]
+
+
+def start_landing(
+    records: DataFrame,
+    registry: SchemaRegistry,
+    landings: Sequence[Landing],
+    progress: Progress,
+    default_interval: str = INGEST_INTERVAL,
+) -> StreamingQuery:
+    """Decode each batch of topic records under the registry of its moment, and land or quarantine them."""
+    quarantines = [landing.table.ensure().companion(QUARANTINE).ensure() for landing in landings]
+
+    def handle(batch: MicroBatch) -> None:
+        writers = registry.reloaded()
+        for landing, quarantine in zip(landings, quarantines):
+            own = batch.rows.where(F.col("topic") == landing.topic)
+            with cached(without_spent_bytes(decode_as(own, writers, landing.topic, landing.reader))) as decoded:
+                landing.land(replace(batch, rows=decoded))
+                store_unreadable(decoded, quarantine)
+
+    return start_stream(records, handle, progress, default_interval=default_interval)
 
 
 def start_chat_ingest(
@@ -64,15 +99,15 @@ def start_chat_ingest(
     """
     start = None
     if commits is not None:
-        start = _first_start_offsets(progress, where_group_left_off(commits, group, topic))
-    decoded = decode_topic(source.stream(topic, start), registry, topic, CHAT_FIELDS)
+        start = as_first_seen(where_group_left_off(commits, group, topic), progress.path(START_OFFSETS))
 
     def land(batch: MicroBatch) -> None:
         rows = as_stored(readable_records(batch.rows, "processing_time"))
         _append_once(table, rows, batch, span="processing_time")
 
-    stamped = decoded.withColumn("processing_time", processing_time())
-    return _start_landing(stamped, land, table, progress, INGEST_INTERVAL)
+    stamped = source.stream(topic, start).withColumn("processing_time", processing_time())
+    landing = Landing(topic, latest_reader(registry, topic, CHAT_FIELDS), table, land)
+    return start_landing(stamped, registry, [landing], progress)
 
 
 def start_windowed_chat_ingest(
@@ -88,20 +123,21 @@ def start_windowed_chat_ingest(
     """Land the chat records that follow the backlog, with exact copies removed per arrival window.
 
     The backlog is what had arrived by `first_start`, or else by the first run. A batch is compared
-    with the stored rows of just its own windows and broadcasts. So no state is held for a closed
+    with the stored fingerprints of just its own windows' hours. So no state is held for a closed
     window, and unlike with a watermark, a record that arrives out of order is never dropped.
     """
-    start = _first_start_offsets(progress, after_backlog(source.scan(topic), first_start))
-    decoded = decode_topic(source.stream(topic, start), registry, topic, CHAT_FIELDS)
+    table.ensure().companion(FINGERPRINTS).ensure()
 
     def land(batch: MicroBatch) -> None:
         records = as_stored(readable_records(batch.rows, "arrival_ts"))
         rows = distinct_per_window(records, STORED_CHAT, "arrival_ts", window_seconds).withColumn(
             "processing_time", F.greatest(processing_time(), "window_start")
         )
-        table.append_new(rows, [*STORED_CHAT, "window_start"], span="window_start")
+        append_unseen(table, rows, list(STORED_CHAT), batch)
 
-    return _start_landing(decoded, land, table, progress, WINDOWED_INTERVAL)
+    records = source.stream_new(topic, progress.path(START_OFFSETS), first_start)
+    landing = Landing(topic, latest_reader(registry, topic, CHAT_FIELDS), table, land)
+    return start_landing(records, registry, [landing], progress, WINDOWED_INTERVAL)
 
 
 def start_notification_ingest(
@@ -117,8 +153,8 @@ def start_notification_ingest(
     def land(batch: MicroBatch) -> None:
         _append_once(table, as_stored(readable_records(batch.rows, *POSITION)), batch)
 
-    decoded = decode_topic(source.stream(topic), registry, topic, NOTICE_FIELDS)
-    return _start_landing(decoded, land, table, progress, INGEST_INTERVAL)
+    landing = Landing(topic, latest_reader(registry, topic, NOTICE_FIELDS), table, land)
+    return start_landing(source.stream(topic), registry, [landing], progress)
 
 
 def start_update_ingest(
@@ -134,8 +170,8 @@ def start_update_ingest(
     def land(batch: MicroBatch) -> None:
         _append_once(table, as_dated(readable_records(batch.rows, *POSITION)), batch)
 
-    decoded = decode_topic(source.stream(topic), registry, topic, UPDATE_FIELDS)
-    return _start_landing(decoded, land, table, progress, INGEST_INTERVAL)
+    landing = Landing(topic, latest_reader(registry, topic, UPDATE_FIELDS), table, land)
+    return start_landing(source.stream(topic), registry, [landing], progress)
 
 
 def chat_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,36 +212,9 @@ def channel_update_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattened(table.read())
 
 
-def _start_landing(
-    decoded: DataFrame,
-    land: Callable[[MicroBatch], None],
-    table: LakeTable,
-    progress: Progress,
-    default_interval: str,
-) -> StreamingQuery:
-    table.ensure()
-    quarantine = table.companion(QUARANTINE).ensure()
-
-    def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows):
-            land(batch)
-            store_unreadable(batch.rows, quarantine)
-
-    return start_stream(without_spent_bytes(decoded), handle, progress, default_interval=default_interval)
-
-
 def _append_once(table: LakeTable, rows: DataFrame, batch: MicroBatch, span: str | None = None) -> None:
     """The rows carry their position or their batch's clock, so no other batch has an equal one."""
     if batch.may_repeat:
         table.append_again(rows, span)
     else:
         table.append(rows)
-
-
-def _first_start_offsets(progress: Progress, offsets: DataFrame) -> DataFrame:
-    """The offsets as they were when the job first started; they are only computed then."""
-    spark, path = offsets.sparkSession, progress.path("start_offsets")
-    if not files.holds_data(spark, path):
-        # One row per topic partition, in one file, which either appears whole or not at all.
-        offsets.repartition(1).write.mode("append").parquet(path)
-    return spark.read.schema(offsets.schema).parquet(path)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import FIRST_ARRIVAL, LABELS_TEXT, LAST_EVENT, timed_rows
-from chatmere.functions.fields import hash_bucket
 from chatmere.functions.text import non_empty
+from chatmere.functions.times import date_text
 from chatmere.operators.dedup import timed
 from chatmere.operators.projection import flattened
-from chatmere.plans.history import CHANNEL_BUCKETS
-from chatmere.plans.keyed import NULL_KEYS, merge_deliveries
-from chatmere.records import ARRIVAL_ORDER, CHANNEL, CHATTER, DELIVERY, INT, LABELS, TEXT, TIME, texts
+from chatmere.plans.keyed import NULL_KEYS, keyed_deliveries
+from chatmere.records import ARRIVAL_ORDER, CHANNEL, CHATTER, DELIVERY, LABELS, TEXT, TIME, texts
 from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import merge
+from chatmere.sinks.merge import add_versions, merge
 from chatmere.sinks.tables import DATED_DELIVERY, RAW_MESSAGES
 from chatmere.sources.datasets import Datasets
 from chatmere.streaming.runner import Progress, drained, start_stream
@@ -29,7 +28,11 @@ CURRENT_STATE = {
     "content_classification_labels": LABELS,
 }
 CHANNEL_STATE = TableSpec(
-    "channel_state", {**CURRENT_STATE, **DELIVERY, "bucket": INT}, partition_by=("bucket",), key=(CHANNEL,)
+    "channel_state",
+    {**CURRENT_STATE, **DELIVERY, "update_date": TEXT},
+    partition_by=("update_date",),
+    key=(CHANNEL,),
+    newest_by=("updated_at", *ARRIVAL_ORDER),
 )
 
 
@@ -40,19 +43,25 @@ def start_key_dedup(chat: DataFrame, table: LakeTable, progress: Progress) -> St
     an earlier delivery turns up after a later one, it takes that one's place.
     """
     table.ensure().companion(NULL_KEYS).ensure()
-    return start_stream(chat, lambda batch: merge_deliveries(batch.rows, table, "first"), progress)
+    return start_stream(
+        chat, lambda batch: merge(table, keyed_deliveries(batch.rows, table), ARRIVAL_ORDER, "first"), progress
+    )
 
 
 def start_channel_state(updates: DataFrame, table: LakeTable, progress: Progress) -> StreamingQuery:
-    """Keep each channel's newest update by event time; an older one that comes late is ignored."""
+    """Keep each channel's newest update by event time; an older one that comes late is ignored.
+
+    A batch appends its own newest update per channel and reads nothing: the table's order decides.
+    """
     table.ensure()
     states = (
         timed(updates.where(non_empty(CHANNEL)))
-        .withColumns({"updated_at": F.col("event_time"), "bucket": hash_bucket(CHANNEL, CHANNEL_BUCKETS)})
+        .withColumns({"updated_at": F.col("event_time"), "update_date": date_text("event_time")})
         .select(*table.spec.columns)
     )
-    order = ["updated_at", *ARRIVAL_ORDER]
-    return start_stream(states, lambda batch: merge(table, batch.rows, order), progress)
+    return start_stream(
+        states, lambda batch: add_versions(table, table.spec.current(batch.rows), batch.number), progress
+    )
 
 
 def live_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

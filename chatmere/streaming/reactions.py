@@ -11,54 +11,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import timed_rows
 from chatmere.functions.text import non_empty
-from chatmere.functions.times import MINUTE, date_text, shifted, window_number
+from chatmere.functions.times import MINUTE, date_text, window_number
 from chatmere.operators.dedup import timed
 from chatmere.operators.following import count_following
 from chatmere.operators.joins import join_on
-from chatmere.records import CHANNEL, CHATTER, LONG, TEXT, TIME, texts
-from chatmere.session import cached
-from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import upsert
+from chatmere.records import CHANNEL, CHATTER, LONG, TIME, texts
+from chatmere.sinks.lake import Lake, LakeTable
 from chatmere.sources.datasets import Datasets
-from chatmere.streaming.runner import MicroBatch, Progress, drained, start_stream
+from chatmere.streaming.recounting import Timeline, hourly, live_result, start_recounting
+from chatmere.streaming.runner import Progress, drained
 
 NOTICE_TYPES = ("raid", "announcement")
 REACTION_SECONDS = MINUTE
 
 NOTICE_KEY = {**texts(CHANNEL, "message_id", "notice_type"), "notice_time": TIME}
-NOTICE_RESPONSES = TableSpec(
-    "notice_responses",
-    {**NOTICE_KEY, "n_messages": LONG, "n_chatters": LONG, "event_date": TEXT},
-    partition_by=("event_date",),
-    key=tuple(NOTICE_KEY),
-)
+NOTICE_RESPONSES = live_result("notice_responses", NOTICE_KEY, {"n_messages": LONG, "n_chatters": LONG}, "event_date")
 # Rows of both streams; `notice_type` is null for chat.
-RESPONSE_EVENTS = TableSpec(
-    "timeline",
-    {**texts(CHANNEL, "message_id", CHATTER), "event_time": TIME, **texts("event_date", "notice_type")},
-    partition_by=("event_date",),
-)
+RESPONSE_EVENTS = hourly("timeline", {**texts(CHANNEL, "message_id", CHATTER, "notice_type"), "event_time": TIME})
 
 
 def start_notice_responses(
     notices: DataFrame, chat: DataFrame, table: LakeTable, progress: Progress
 ) -> StreamingQuery:
     """Keep, per raid or announcement, the messages and chatters of the minute that follows it."""
-    history = table.ensure().companion(RESPONSE_EVENTS).ensure()
-
-    def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct()) as events:
-            # A repeated batch stores its events twice, which distinct counts do not notice.
-            history.append(events)
-            upsert(table, _recount_around(events, history))
-
     shared = [CHANNEL, "message_id", "timestamp"]
     both = chat.select(*shared, CHATTER).unionByName(
         notices.where(F.col("notice_type").isin(*NOTICE_TYPES)).select(*shared, "notice_type"),
         allowMissingColumns=True,
     )
-    events = timed(both.where(non_empty(CHANNEL))).withColumn("event_date", date_text("event_time"))
-    return start_stream(events.select(*RESPONSE_EVENTS.columns), handle, progress)
+    events = timed(both.where(non_empty(CHANNEL)))
+    return start_recounting(events, RESPONSE_EVENTS, _recount_around, table, progress)
 
 
 def live_notice_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +50,10 @@ def live_notice_response(spark: SparkSession, data_dir: str) -> DataFrame:
     start_notice_responses(
         data.stream("notice_records"), data.stream("chat_records"), table, drained(lake)
     ).awaitTermination()
-    return table.read().drop("event_date")
+    return table.read().drop("written_at", "event_date")
 
 
-def _recount_around(events: DataFrame, history: LakeTable) -> DataFrame:
+def _recount_around(known: Timeline) -> DataFrame:
     """Fresh counts for the notices in the slot of a new event or in the slot before it."""
     slot = window_number("event_time", REACTION_SECONDS)
 
@@ -79,11 +61,9 @@ def _recount_around(events: DataFrame, history: LakeTable) -> DataFrame:
         slots = of.select(CHANNEL, F.explode(F.array(slot, slot + neighbour)).alias("slot")).distinct()
         return join_on(rows.withColumn("slot", slot), slots, [CHANNEL, "slot"], "left_semi").drop("slot")
 
-    margins = F.array(*[shifted("event_time", side * 2 * REACTION_SECONDS) for side in (-1, 1)])
-    reach = events.select(F.explode(margins).alias("event_time"))
-    stored = history.read_near(reach.withColumn("event_date", date_text("event_time")), span="event_time")
+    stored = known.near(2 * REACTION_SECONDS)
     is_chat = F.col("notice_type").isNull()
-    notices = in_slots(stored.where(~is_chat), events, -1).drop(CHATTER).distinct()
+    notices = in_slots(stored.where(~is_chat), known.new, -1).drop(CHATTER, "event_hour").distinct()
     counted = count_following(
         notices,
         in_slots(stored.where(is_chat), notices, +1),
@@ -91,7 +71,7 @@ def _recount_around(events: DataFrame, history: LakeTable) -> DataFrame:
         counts={"n_messages": "message_id", "n_chatters": CHATTER},
         seconds=REACTION_SECONDS,
     )
-    return counted.withColumnRenamed("event_time", "notice_time")
+    return counted.withColumn("event_date", date_text("event_time")).withColumnRenamed("event_time", "notice_time")
 
 
 NOTICE_RESPONSES_SQL = f"""

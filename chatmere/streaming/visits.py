@@ -11,52 +11,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import timed_rows
 from chatmere.functions.text import non_empty
-from chatmere.functions.times import MINUTE, date_text, shifted
+from chatmere.functions.times import MINUTE, date_text
 from chatmere.operators.dedup import timed
 from chatmere.operators.joins import join_on
 from chatmere.operators.sessions import cell_of, session_cells
-from chatmere.records import CHANNEL, CHATTER, LONG, TEXT, TIME, texts
-from chatmere.session import cached
-from chatmere.sinks.lake import Lake, LakeTable, TableSpec
-from chatmere.sinks.merge import replace_rows
+from chatmere.records import CHANNEL, CHATTER, FLAG, LONG, TIME, texts
+from chatmere.scratch import materialize
+from chatmere.sinks.lake import REMOVED, Lake, LakeTable
 from chatmere.sources.datasets import Datasets
-from chatmere.streaming.runner import MicroBatch, Progress, drained, start_stream
+from chatmere.streaming.recounting import Timeline, each_hour, either_side, hourly, live_result, start_recounting
+from chatmere.streaming.runner import Progress, drained
 
 VISITOR = (CHANNEL, CHATTER)
 SESSION_GAP_SECONDS = 30 * MINUTE
 
-CHATTER_SESSIONS = TableSpec(
-    "chatter_sessions",
-    {**texts(*VISITOR), "session_start": TIME, "session_end": TIME, "n_messages": LONG, "end_date": TEXT},
-    partition_by=("end_date",),
-    key=(*VISITOR, "session_start"),
-)
-SESSION_EVENTS = TableSpec(
-    "posts",
-    {**texts(*VISITOR, "message_id"), "event_time": TIME, "event_date": TEXT},
-    partition_by=("event_date",),
+SESSION = {**texts(*VISITOR), "session_start": TIME}
+CHATTER_SESSIONS = live_result(
+    "chatter_sessions", SESSION, {"session_end": TIME, "n_messages": LONG, REMOVED: FLAG}, "start_date"
 )
+SESSION_EVENTS = hourly("posts", {**texts(*VISITOR, "message_id"), "event_time": TIME})
+# Every extent that a session has had, under each hour that it covers, so that an event finds its neighbours.
+SESSION_EXTENTS = hourly("extents", {**SESSION, "session_end": TIME})
 
 
 def start_chatter_sessions(
     chat: DataFrame, table: LakeTable, progress: Progress, *, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A late row may extend one or join two."""
-    history = table.ensure().companion(SESSION_EVENTS).ensure()
-
-    def handle(batch: MicroBatch) -> None:
-        with cached(batch.rows.distinct()) as events:
-            # A repeated batch stores its events twice, which distinct counts do not notice.
-            history.append(events)
-            if table.holds_data():
-                _redo_touched_sessions(events, history, table, gap_seconds)
-            else:
-                table.append(_sessions_of(events, gap_seconds))
-
-    events = timed(chat.where(non_empty(*VISITOR, "message_id"))).withColumn(
-        "event_date", date_text("event_time")
-    )
-    return start_stream(events.select(*SESSION_EVENTS.columns), handle, progress)
+    extents = table.companion(SESSION_EXTENTS).ensure()
+
+    def redo(known: Timeline) -> DataFrame:
+        if extents.holds_data():
+            changes = _redo_touched_sessions(known, extents, gap_seconds)
+        else:
+            changes = _sessions_of(known.new, gap_seconds)
+        current = changes.where(~F.col(REMOVED))
+        extents.append(current.select(*SESSION, "session_end", each_hour("session_start", "session_end")))
+        return changes.withColumn("start_date", date_text("session_start"))
+
+    events = timed(chat.where(non_empty(*VISITOR, "message_id")))
+    return start_recounting(events, SESSION_EVENTS, redo, table, progress)
 
 
 def live_chatter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,47 +59,42 @@ def live_chatter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(CHATTER_SESSIONS)
     chat = Datasets(spark, data_dir).stream("chat_records")
     start_chatter_sessions(chat, table, drained(lake)).awaitTermination()
-    return table.read().drop("end_date")
+    return table.read().drop(REMOVED, "written_at", "start_date")
 
 
-def _redo_touched_sessions(events: DataFrame, history: LakeTable, table: LakeTable, gap: int) -> None:
-    """A new event can only reach sessions that cover its own cell or one next to it."""
+def _redo_touched_sessions(known: Timeline, extents: LakeTable, gap: int) -> DataFrame:
+    """A new event can only reach sessions that cover its own cell or one next to it.
+
+    Sessions only grow, so an extent that is out of date lies within a later one and adds no cell.
+    """
     place = [*VISITOR, "cell"]
-    new_cells = events.select(*VISITOR, cell_of("event_time", gap).alias("cell")).distinct()
+    new_cells = known.new.select(*VISITOR, cell_of("event_time", gap).alias("cell")).distinct()
     reach = new_cells.withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
     covered = F.explode(F.sequence(cell_of("session_start", gap), cell_of("session_end", gap)))
 
-    earliest_date = events.agg(date_text(shifted(F.min("event_time"), -2 * gap))).first()[0]
-    recent = table.read().where(F.col("end_date") >= earliest_date)
-    touched = recent.withColumn("cell", covered).join(reach, place, "left_semi").drop("cell").distinct()
-    with cached(touched):
-        cells = new_cells.union(touched.select(*VISITOR, covered))
-        needed = events.select("event_date", "event_time").union(_extent(touched))
-        stored = history.read_near(needed, span="event_time").withColumn("cell", cell_of("event_time", gap))
-        with cached(_sessions_of(stored.join(cells, place, "left_semi"), gap)) as redone:
-            replace_rows(table, touched, redone)
-
-
-def _extent(sessions: DataFrame) -> DataFrame:
-    """Every date that a session covers, with each of its two ends."""
-    days = F.sequence(F.to_date("session_start"), F.to_date("session_end")).cast("array<string>")
-    ends = F.array("session_start", "session_end")
-    return sessions.withColumn("event_date", F.explode(days)).select("event_date", F.explode(ends))
+    nearby = extents.read_near(known.new.select(*either_side(2 * gap)).select(each_hour("start", "end")))
+    reached = nearby.withColumn("cell", covered).join(reach, place, "left_semi")
+    touched = materialize(reached.select(*SESSION, "session_end").distinct(), "touched-sessions")
+    stretches = touched.select("session_start", "session_end").union(known.new.select(*either_side(0)))
+    events = known.during(stretches.toDF("start", "end")).withColumn("cell", cell_of("event_time", gap))
+    redone = _sessions_of(events.join(new_cells.union(touched.select(*VISITOR, covered)), place, "left_semi"), gap)
+    absorbed = touched.select(*SESSION).subtract(redone.select(*SESSION)).withColumn(REMOVED, F.lit(True))
+    return redone.unionByName(absorbed, allowMissingColumns=True)
 
 
 def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
     numbers = session_cells(events, VISITOR, gap).select(*VISITOR, "cell", "session_no")
-    return (
+    found = (
         join_on(events.withColumn("cell", cell_of("event_time", gap)), numbers, [*VISITOR, "cell"])
         .groupBy(*VISITOR, "session_no")
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count_distinct("message_id").alias("n_messages"),
-            date_text(F.max("event_time")).alias("end_date"),
+            F.lit(False).alias(REMOVED),
         )
-        .drop("session_no")
     )
+    return materialize(found.drop("session_no"), "sessions")
 
 
 CHATTER_SESSIONS_SQL = f"""

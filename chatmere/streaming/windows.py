@@ -1,16 +1,31 @@
-"""Time attributes and per-window deduplication for streams that have no table to look back into."""
+"""Time attributes of streams, and removing the copies within each window of time."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.check_sql import BADGES_TEXT, CHAT_FIELD_LIST, EVENT_TIME
-from chatmere.functions.times import date_text, epoch_seconds, event_time, processing_time
+from chatmere.functions.fields import fingerprint
+from chatmere.functions.times import MINUTE, date_text, epoch_seconds, event_time, hour_text, processing_time
+from chatmere.operators.dedup import distinct_per_window
 from chatmere.operators.projection import flattened
-from chatmere.records import CHAT_FIELDS, POSITION, TIME
+from chatmere.records import BYTES, CHAT_FIELDS, POSITION, TEXT, TIME
+from chatmere.session import cached
+from chatmere.sinks.lake import Lake, LakeTable, TableSpec
 from chatmere.sources.datasets import Datasets
-from chatmere.streaming.runner import run_to_end
+from chatmere.streaming.runner import MicroBatch, Progress, drained, run_to_end, start_stream
+
+DISTINCT_CHAT = TableSpec(
+    "distinct_chat", {**CHAT_FIELDS, "window_start": TIME, "window_date": TEXT}, partition_by=("window_date",)
+)
+FINGERPRINTS = TableSpec(
+    "fingerprints",
+    {"window_start": TIME, "fingerprint": BYTES, "window_hour": TEXT},
+    partition_by=("window_hour",),
+    key=("window_start", "fingerprint"),
+)
 
 
 def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFrame:
@@ -18,22 +33,48 @@ def with_event_watermark(records: DataFrame, delay: str = "5 seconds") -> DataFr
     return records.withColumn("event_time", event_time().cast("timestamp")).withWatermark("event_time", delay)
 
 
-def dedup_in_window(
-    rows: DataFrame,
-    columns: Sequence[str],
-    *,
-    size: str = "1 minute",
-    clock: Column | None = None,
-    delay: str = "0 seconds",
-) -> DataFrame:
-    """Pass on each value of `columns` once per tumbling window, at first sight, with `window_start`.
+def dedup_in_window(rows: DataFrame, columns: Sequence[str], size: str = "1 minute") -> DataFrame:
+    """Each value of `columns` once per window of the wall clock, for a stream run in update mode.
+
+    A value is passed on by the batch that first shows it, with its `window_start`. The state store
+    forgets a window when it ends; by the wall clock no row can be late, so none is dropped. Unlike
+    `dropDuplicates`, the aggregation combines copies before the shuffle.
+    """
+    ticking = rows.withColumn("_clock", processing_time().cast("timestamp")).withWatermark("_clock", "0 seconds")
+    seen = ticking.groupBy(F.window("_clock", size), *columns).agg((F.min("_clock") == F.max("_clock")).alias("_new"))
+    return seen.where("_new").select(*columns, F.col("window.start").cast(TIME).alias("window_start"))
+
+
+def append_unseen(table: LakeTable, rows: DataFrame, columns: Sequence[str], batch: MicroBatch) -> None:
+    """Append the distinct rows whose value of `columns` no earlier batch had in their `window_start`.
 
-    The state store forgets a window `delay` after its end. By the wall clock, the default, no row
-    is ever late. Rows more than `delay` behind another clock are dropped.
+    This suits any clock, since no row is ever too late. The table's `FINGERPRINTS` companion, which
+    must exist, is its memory, and only the hours of the batch's windows are read. It is written after
+    the table, so just a repeated batch has to look into the table itself.
     """
-    ticking = rows.withColumn("_clock", (processing_time() if clock is None else clock).cast("timestamp"))
-    windowed = ticking.withWatermark("_clock", delay).select(*columns, F.window("_clock", size))
-    return windowed.dropDuplicates().select(*columns, F.col("window.start").cast(TIME).alias("window_start"))
+    seen = table.companion(FINGERPRINTS)
+    marked = rows.withColumns({"fingerprint": fingerprint(columns), "window_hour": hour_text("window_start")})
+    if seen.holds_data():
+        marked = marked.join(seen.read_near(marked, span="window_start"), list(FINGERPRINTS.key), "left_anti")
+    with cached(marked):
+        if batch.may_repeat:
+            table.append_new(marked.select(*rows.columns), [*columns, "window_start"], span="window_start")
+        else:
+            table.append(marked.select(*rows.columns))
+        seen.append(marked.select(*FINGERPRINTS.columns))
+
+
+def start_arrival_dedup(
+    chat: DataFrame, table: LakeTable, progress: Progress, *, window_seconds: int = MINUTE
+) -> StreamingQuery:
+    """Store decoded chat without the exact copies within each window of arrival time, in any order."""
+    table.ensure().companion(FINGERPRINTS).ensure()
+
+    def handle(batch: MicroBatch) -> None:
+        rows = distinct_per_window(batch.rows, CHAT_FIELDS, "arrival_ts", window_seconds)
+        append_unseen(table, rows.withColumn("window_date", date_text("window_start")), list(CHAT_FIELDS), batch)
+
+    return start_stream(chat, handle, progress)
 
 
 def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +93,12 @@ def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def windowed_dedup(spark: SparkSession, data_dir: str, delay: str = "30 days") -> DataFrame:
-    """Stream the chat through a state store that removes exact copies within each arrival minute.
-
-    A captured dataset's files need not be in arrival order, so `delay` must span the capture.
-    """
-    chat = Datasets(spark, data_dir).stream("chat_records")
-    distinct = dedup_in_window(chat, list(CHAT_FIELDS), clock=F.col("arrival_ts"), delay=delay)
-    return flattened(run_to_end(distinct))
+def windowed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the chat into a new table without the exact copies within each arrival minute."""
+    lake = Lake.temporary(spark)
+    table = lake.table(DISTINCT_CHAT)
+    start_arrival_dedup(Datasets(spark, data_dir).stream("chat_records"), table, drained(lake)).awaitTermination()
+    return flattened(table.read().drop("window_date"))
 
 
 EVENT_TIMES_SQL = f"""

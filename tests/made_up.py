@@ -20,6 +20,7 @@ NOON = datetime(2025, 3, 6, 12)
 
 # Ids that partition folders, number parsing or SQL quoting could get wrong.
 AWKWARD_IDS = ["7", "007", "", "~x", "a/b=c%2F'", "__HIVE_DEFAULT_PARTITION__"]
+LONG_IDS = ["7" * 300, "漢" * 100]
 JUNK_TIMES = ["", "2025", "17:44:04", "2025-02-30T00:00:00", "2025-03-04T24:00:00", "2025-03-04T10:00:00Z"]
 TEXTS = [
     *["hi", "hi", "hi", "Hi", "hi ", "", None, " \t\r\n", "GÜL gül\tGül\u00a0x 😂 😂", "é e\u0301"],

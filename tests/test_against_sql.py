@@ -5,8 +5,8 @@ import pytest
 from chatmere.analytics import activity, broadcasts, categories, chatters, subscriptions, wording
 from chatmere.audits import completeness, copies, lateness, offsets, schemas, topics
 from chatmere.graphs import audiences, rings
-from chatmere.maintenance import erasure, repair
-from chatmere.plans import end_to_end, flatten, history, incremental, keyed, live_channels, republish
+from chatmere.maintenance import erasure, repair, retention
+from chatmere.plans import end_to_end, flatten, history, incremental, keyed, live_channels, republish, transcripts
 from chatmere.streaming import counts, feed, per_key, reactions, visits, windows
 from tests.comparing import assert_collected_matches_sql
 from tests.side_by_side import run_side_by_side
@@ -22,6 +22,8 @@ STATEMENTS = {
     keyed.chat_upsert: keyed.LATEST_MESSAGES_SQL,
     live_channels.resolve_live_channels: live_channels.LIVE_CHANNELS_SQL,
     republish.topic_range_replay: republish.OUTAGE_RECORDS_SQL,
+    transcripts.chat_replay_export: transcripts.TRANSCRIPT_LINES_SQL,
+    retention.expire_old_chat: retention.KEPT_AND_EXPIRED_SQL,
     counts.live_minute_counts: counts.MINUTE_COUNTS_SQL,
     counts.live_sliding_audience: counts.SLIDING_AUDIENCE_SQL,
     feed.route_envelopes: feed.ROUTED_ENVELOPES_SQL,

@@ -7,12 +7,14 @@ import pytest
 
 from chatmere.cli import main
 from chatmere.cli.commands import COMMANDS
-from chatmere.cli.options import OPTIONS, command_name
+from chatmere.cli.options import OPTIONS, Invocation, build_parser, command_name
+from chatmere.maintenance.retention import RETAINED_CHAT
 from chatmere.queries import QUERIES
+from chatmere.records import CHAT_TOPIC
 from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE, RAW_MESSAGES
 from chatmere.sources.topics import TopicArchive
 from tests.comparing import assert_same_rows
-from tests.made_up import envelope
+from tests.made_up import add_file, chat, envelope, topic_record
 
 
 @pytest.fixture
@@ -66,15 +68,31 @@ def test_every_command_runs_on_empty_input(cli, lake, empty_dir, tmp_path, comma
         "--layout": "raw_messages",
         "--start": "2025-03-08",
         "--end": "2025-03-09",
+        "--cutoff": "2025-03-09",
+        "--new-topic": "moved",
+        "--batch-records": 10,
         "--data": f"{empty_dir} source_sample",
         "--drain": "",
     }
-    for spec in (CHAT_MESSAGES, QUARANTINE, RAW_MESSAGES):
+    for spec in (CHAT_MESSAGES, QUARANTINE, RAW_MESSAGES, RETAINED_CHAT):
         lake.table(spec).ensure()
     given = [f"{option} {values[option]}" for option in COMMANDS[command] if option in values]
     cli(" ".join([command_name(command), *given]))
 
 
+def test_a_topic_can_have_a_subject_of_another_name(cli, lake, data_dir, plain, tmp_path):
+    log = add_file(tmp_path, "topic_log", [topic_record(plain, CHAT_TOPIC, chat(0)) | {"topic": "renamed"}])
+    source = f"--topics {log} --schemas {data_dir}/schema_versions.parquet --topic renamed"
+    cli(f"backfill {source} --subject chat_messages-value --lake {lake.root} --database {lake.database}")
+    assert_same_rows(lake.table(CHAT_MESSAGES).read().select("message_id"), [("m0",)])
+
+
+def test_connector_options_reach_kafka(spark):
+    line = "decode --topics kafka://broker.example:9092 --source-option maxOffsetsPerTrigger 9"
+    options = build_parser(COMMANDS).parse_args(f"{line} --schemas s --output o --progress p".split())
+    assert Invocation(options).topics().stream_options(CHAT_TOPIC, None)["maxOffsetsPerTrigger"] == "9"
+
+
 def test_from_json_lines_to_tables(spark, cli, lake, odd_dir, tmp_path):
     # A made-up capture: one message received twice, and a payload that was cut off.
     payloads = [envelope(chatter_user_id="1"), envelope(chatter_user_id="1"), "{"]

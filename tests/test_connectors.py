@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chatmere.records import CHAT_TOPIC, TOPIC_RECORD, struct_of
+from chatmere.maintenance.compaction import compact
+from chatmere.records import CHAT_TOPIC, ORIGIN, TOPIC_RECORD, struct_of
 from chatmere.scratch import shared_folder
 from chatmere.sinks.iceberg import IcebergLake
+from chatmere.sinks.lake import TableMismatchError
 from chatmere.sinks.tables import RAW_MESSAGES_WINDOWED
 from chatmere.sources.kafka import KafkaTopics, as_kafka_messages, as_topic_records
 from chatmere.sources.offsets import after_backlog, stored_range
@@ -39,8 +41,18 @@ def test_offset_ranges_become_connector_options(spark, records):
     }
 
 
+def test_a_start_at_the_latest_offsets_is_left_to_the_broker(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(KafkaTopics, "_stream", lambda kafka, options: options)
+    kafka = KafkaTopics(spark, "broker.example:9092")
+    assert kafka.stream_new(CHAT_TOPIC, str(tmp_path))["startingOffsets"] == "latest"
+    timed = kafka.stream_new(["a", "b"], str(tmp_path), "1970-01-02")
+    assert (timed["subscribe"], timed["startingTimestamp"]) == ("a,b", "86400000")
+
+
 def test_records_survive_the_connectors_column_names(records):
-    stamped = as_kafka_messages(records.where("log_offset = 4")).withColumns(
+    sent = as_kafka_messages(records.where("log_offset = 4").withColumns(dict.fromkeys(ORIGIN, F.lit(7))))
+    assert sent.first().headers == [(name, b"7") for name in ORIGIN]
+    stamped = sent.withColumns(
         {"offset": F.lit(4), "timestamp": F.lit("2025-03-06 12:00:00").cast("timestamp")}
     )
     received = as_topic_records(stamped)
@@ -57,7 +69,13 @@ def test_iceberg_tables_are_declared_with_their_partitions_and_file_size(spark,
     assert "'write.target-file-size-bytes' = '33554432'" in statement
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_compaction_refuses_an_iceberg_table(spark, tmp_path):
+    with pytest.raises(TableMismatchError, match="own compaction"):
+        compact(IcebergLake(spark, str(tmp_path), "lake.raw_db").table(RAW_MESSAGES_WINDOWED))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatmere.graphs.audiences import AUDIENCE_OVERLAP_SQL, channel_communities, similar_audiences
 from chatmere.graphs.mentions import mention_influence
+from chatmere.operators import overlap
 from chatmere.operators.communities import find_communities
 from chatmere.operators.components import connected_components
 from chatmere.records import CHANNEL, CHATTER
@@ -134,3 +135,16 @@ def test_similar_channels_stay_close_when_audiences_are_sketched(spark):
     )
     found = {(a, b): estimate for a, b, estimate in similar_audiences(chat).collect()}
     assert found == pytest.approx({("a", "b"): 0.5, ("a", "c"): 6_500 / 60_000}, abs=0.03)
+
+
+def test_channels_that_share_only_three_bots_are_never_paired(spark, monkeypatch):
+    chatters = "array_union(sequence(100 * id, 100 * id + 26), array(-1L, -2L, -3L))"
+    chat = spark.range(1000).selectExpr(f"string(id) AS {CHANNEL}", f"explode({chatters}::array<string>) AS {CHATTER}")
+    candidates, pair_up = [], overlap._with_larger_sets
+
+    def counting(*sides):
+        candidates.append(pair_up(*sides).count())
+        return pair_up(*sides)
+
+    monkeypatch.setattr(overlap, "_with_larger_sets", counting)
+    assert similar_audiences(chat).isEmpty() and candidates == [0]

@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chatmere.records import LONG, TEXT
+from chatmere.records import FLAG, LONG, TEXT
 from chatmere.scratch import tidying_up
 from chatmere.session import scoped_settings
-from chatmere.sinks import lake as lake_module
-from chatmere.sinks.lake import Lake, LakeTable, TableMismatchError, TableSpec
-from chatmere.sinks.merge import add_to_totals, merge, upsert
+from chatmere.sinks.lake import REMOVED, Lake, LakeTable, TableMismatchError, TableSpec
+from chatmere.sinks.merge import BATCHES_BETWEEN_TIDYING, add_versions, merge, upsert
+from chatmere.sinks.writing import MIB
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
-from tests.made_up import AWKWARD_IDS
+from tests.made_up import AWKWARD_IDS, LONG_IDS
+from tests.measuring import rows_moved
 
 SPEC = TableSpec("things", {"part": TEXT, "id": TEXT, "n": LONG}, partition_by=("part",), key=("id",))
 
@@ -32,6 +33,7 @@ def things(spark):
 
 def test_partition_values_read_back_unchanged_and_can_each_be_emptied(table, things):
     values = [*AWKWARD_IDS, None, "~", " ", "..", "null", "${env:HOME}", "a\\b+*", "é😂\0\n"]
+    values += [*LONG_IDS, "7" * 250, "7" * 251, "*" * 83, "*" * 84, "漢" * 16, "漢" * 17, "~~" + "0" * 64]
     rows = [(part, "a", 1) for part in values]
     table.append(things(*rows, ("stays", "b", 2)))
     assert_same_rows(table.read(), [*rows, ("stays", "b", 2)])
@@ -75,17 +77,37 @@ def test_tidying_up_removes_temporary_lakes_and_nothing_else(spark, table, thing
     assert_same_rows(table.read(), [("x", "a", 1)])
 
 
-def test_lookups_skip_other_partitions_and_values(table, things, monkeypatch):
+def test_lookups_skip_other_partitions_and_values(table, things):
     rows = [("", "a", 1), ("", "b", 9), (None, "c", 2), ("x", "d", 1)]
     table.append(things(*rows))
     probe = things(("", "z", 1), (None, "z", 2))
     assert_same_rows(table.read_near(probe, span="n"), [rows[0], rows[2]])
     assert_same_rows(table.read_near(things()), [])
-
-    monkeypatch.setattr(lake_module, "MAX_NAMED_PARTITIONS", 1)
     assert_same_rows(table.read_partitions(probe), rows[:3])
 
 
+def test_lookups_prune_however_many_partitions_they_name(spark, table, things):
+    table.append(things(("12344", "a", 1), ("12345", "b", 1), (LONG_IDS[0], "c", 1)))
+    even = spark.range(0, 60_000, 2).selectExpr("string(id) AS part").union(things((LONG_IDS[0], "", 0)).select("part"))
+    assert_same_rows(table.read_near(even).select("id"), [("a",), ("c",)])
+
+
+def test_a_filter_on_a_partition_value_reads_only_that_partition(spark, table, things, tmp_path):
+    table.append(things(("x", "a", 1), ("é", "b", 1), ("z", "c", 1)))
+    with rows_moved(spark, tmp_path) as moved:
+        assert_same_rows(table.read().where("part = 'é'"), [("é", "b", 1)])
+    assert moved.read == 1
+
+
+def test_a_table_from_before_long_values_were_kept_takes_them(spark, lake, things):
+    table = lake.table(SPEC).ensure()
+    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(table.create_statement().replace(",_long_partition_values ARRAY<STRING>", ""))
+    assert len(spark.table(table.name).columns) == 3
+    table.ensure().append(things((LONG_IDS[1], "a", 1)))
+    assert_same_rows(table.read(), [(LONG_IDS[1], "a", 1)])
+
+
 def test_a_cut_off_append_is_completed_with_its_copies(table, things):
     batch = [("x", "a", 1), ("x", "a", 1), ("x", "a", 1), ("y", None, 2)]
     table.append(things(batch[0]))
@@ -115,6 +137,14 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
     assert len(data_files(table)) >= 6 and table.read().count() == 60_000
 
 
+@pytest.mark.parametrize("target_mib, files", [(512, {1}), (32, {2, 3})])
+def test_files_follow_the_tables_target_size(spark, lake, target_mib, files):
+    table = lake.table(replace(SPEC, file_bytes=target_mib * MIB)).ensure()
+    table.append(spark.range(0, 470_000, 1, 16).selectExpr("'p' AS part", "sha2(string(id), 512) AS id", "id AS n"))
+    sizes = [path.stat().st_size / MIB for path in data_files(table)]
+    assert len(sizes) in files and 55 < sum(sizes) < 65 and max(sizes) < 1.2 * target_mib
+
+
 def test_merging_moves_winners_and_touches_no_other_partition(table, things):
     merge(table, things(("x", "a", 1), ("y", "b", 5), ("z", "c", 1)), ["n"])
     untouched = {path for path in data_files(table) if path.parent.name != "part=x"}
@@ -124,12 +154,13 @@ def test_merging_moves_winners_and_touches_no_other_partition(table, things):
     assert untouched < data_files(table)
 
 
-@pytest.mark.parametrize("step, after", [("_finish_rewrite", False), ("_insert", True), ("_empty", True)])
+@pytest.mark.parametrize("step, after", [("_finish_rewrite", False), ("_insert", True), ("drop_partitions", True)])
 def test_an_interrupted_merge_can_be_run_again(table, things, step, after):
     merge(table, things(("x", "a", 1), ("y", "b", 1), ("y", "c", 1)), ["n"])
     batch = things(("y", "a", 2), ("y", "b", 2))
     with failing(LakeTable, step, after=after):
         merge(table, batch, ["n"])
+    assert_same_rows(table.read(), [("y", "a", 2), ("y", "b", 2), ("y", "c", 1)])
     merge(table.ensure(), batch, ["n"])
     merge(table.ensure(), things(("y", "e", 1)), ["n"])
     assert_same_rows(table.ensure().read(), [("y", "a", 2), ("y", "b", 2), ("y", "c", 1), ("y", "e", 1)])
@@ -141,14 +172,22 @@ def test_a_partition_lost_in_mid_overwrite_is_restored_from_the_staged_rows(tabl
         upsert(table, things(("x", "a", 2)))
     for path in data_files(table):
         Path(path).unlink()
+    assert_same_rows(table.read(), [("x", "a", 2), ("x", "b", 1)])
     assert_same_rows(table.ensure().read(), [("x", "a", 2), ("x", "b", 1)])
 
 
-def test_a_batch_is_added_to_the_totals_once(lake, things):
-    table = lake.table(replace(SPEC, columns=SPEC.columns | {"batch_no": LONG})).ensure()
-    batches = [things(("x", "a", 1), ("y", "b", 1)), things(("x", "a", 10), ("x", "c", 10))]
-    for number in (0, 0, 1, 1):
-        add_to_totals(table, batches[number], ["n"], number)
-    assert_same_rows(table.read().drop("batch_no"), [("x", "a", 11), ("y", "b", 1), ("x", "c", 10)])
-    with pytest.raises(Exception, match="ahead of the stream"):
-        add_to_totals(table, batches[0], ["n"], 0)
+def test_the_newest_version_is_read_and_old_ones_are_dropped_now_and_then(lake, things):
+    table = lake.table(replace(SPEC, columns=SPEC.columns | {REMOVED: FLAG}, newest_by=("n",))).ensure()
+
+    def add(batch_no: int, *rows: tuple) -> None:
+        add_versions(table, things(*rows).withColumn(REMOVED, F.col("n") == 9), batch_no)
+
+    add(0, ("x", "a", 1), ("x", "b", 1), ("z", "c", 1))
+    tidy = {path for path in data_files(table) if path.parent.name == "part=z"}
+    current = [("y", "a", 2, False), ("z", "c", 1, False)]
+    add(1, ("y", "a", 2), ("x", "b", 9))
+    assert_same_rows(table.read(), current)
+    assert table.read_stored().count() == 5
+    add(BATCHES_BETWEEN_TIDYING - 1, ("y", "a", 2))
+    assert_same_rows(table.read_stored(), current)
+    assert tidy < data_files(table)

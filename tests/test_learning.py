@@ -1,6 +1,7 @@
 """The models: right facts, good held-out accuracy, and no use of what they must not see."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -13,7 +14,7 @@ from chatmere.learning.forecast import chat_rate_forecast, forecast_volume
 from chatmere.learning.recommendations import channel_recommendations
 from chatmere.learning.returning import chatter_return_scores, score_returns
 from chatmere.learning.segments import chatter_segments, segment_chatters
-from chatmere.learning.themes import find_themes
+from chatmere.learning.themes import find_themes, fit_themes, weigh_terms
 from chatmere.records import CHANNEL, CHATTER
 from chatmere.sources.datasets import Datasets
 from tests import by_hand
@@ -119,20 +120,24 @@ def test_few_distinct_points_each_get_a_segment(spark):
 
 
 def test_recommendations_are_the_exact_best_unvisited_channels(spark, any_dir):
-    visited, audience = defaultdict(set), defaultdict(set)
+    visited, links = {}, defaultdict(Counter)
     for chatter, posts in posts_by_chatter(any_dir).items():
-        for channel in {post[CHANNEL] for post in posts if post["event_time"] < CUTOFF}:
-            visited[chatter].add(channel)
-            audience[channel].add(chatter)
-
-    def score(source: str, channel: str) -> float:
-        shared, size = len(audience[source] & audience[channel]), len(audience[channel])
-        return shared / np.sqrt(size * len(audience[source])) if shared >= 5 else -1 / size
-
+        in_order = sorted((post["event_time"], post[CHANNEL]) for post in posts if post["event_time"] < CUTOFF)
+        if own := list(dict.fromkeys(channel for _, channel in in_order)):
+            visited[chatter] = own
+        for a, b in (pair for step in range(1, 5) for pair in zip(own, own[step:])):
+            links[a][b] += 1
+            links[b][a] += 1
+    size = Counter(channel for own in visited.values() for channel in own)
+    neighbours = {
+        a: sorted((-round(1e12 * n / np.sqrt(size[a] * size[b])), b) for b, n in links[a].items() if n >= 2)[:20]
+        for a in size
+    }
     expected = []
     for chatter, own in visited.items():
-        ranked = sorted((-max(score(source, c) for source in own), c) for c in audience.keys() - own)
-        expected += [(chatter, place, c, -worth) for place, (worth, c) in enumerate(ranked[:5], 1)]
+        sums = sum((Counter({b: -worth for worth, b in neighbours[a]}) for a in own), Counter())
+        ranked = sorted((-sums[c] / 1e12 or 1 / size[c], zlib.crc32(c.encode()), c) for c in size.keys() - own)
+        expected += [(chatter, place, c, -worth) for place, (worth, _, c) in enumerate(ranked[:5], 1)]
     assert_same_rows(channel_recommendations(spark, any_dir), expected)
 
 
@@ -174,3 +179,23 @@ def test_themes_recover_planted_vocabularies(spark):
     assert len(dominant) == 18 and len({row.theme for row in dominant}) == 3
     for row in dominant:
         assert set(row.theme_terms.split()) <= set(vocabularies[row.stream_id.split("-")[0]])
+
+
+def test_themes_keep_every_term_of_a_large_vocabulary_apart(spark):
+    weights = spark.range(40_000).selectExpr(f"'c' AS {CHANNEL}", "string(id % 2) stream_id", "string(id) term", "1d weight")
+    leanings = fit_themes(weights, 2).terms.groupBy(F.expr("int(term) % 2"), F.expr("chances[0] < chances[1]")).count()
+    assert_same_rows(leanings, [(0, False, 20_000), (1, True, 20_000)])
+
+
+def test_themes_explain_held_out_chat_better_than_one_theme_does(spark, large_data_dir):
+    captured = Datasets(spark, large_data_dir).read("chat_records")
+    is_held_out = F.pmod(F.xxhash64(CHATTER), 5) == 0
+    learned, held_out = (weigh_terms(captured.where(part)) for part in (~is_held_out, is_held_out))
+
+    def log_likelihood(themes: int) -> float:
+        model = fit_themes(learned, themes)
+        known = held_out.join(model.mixes, [CHANNEL, "stream_id"]).join(model.terms, "term")
+        chance = "aggregate(zip_with(mix, chances, (share, chance) -> share * chance), 0d, (a, b) -> a + b)"
+        return known.selectExpr(f"sum(weight * ln({chance})) / sum(weight)").first()[0]
+
+    assert log_likelihood(12) > log_likelihood(1)

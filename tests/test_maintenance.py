@@ -1,15 +1,18 @@
 """Loads and upkeep: safe to repeat, safe to interrupt, and sparing with files."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chatmere import files as folders
 from chatmere.audits.reconciliation import compare_with_table
 from chatmere.maintenance.compaction import CompactionMismatchError, compact, file_layout
 from chatmere.maintenance.erasure import ErasureIncompleteError, erase_closed_accounts
 from chatmere.maintenance.repair import DAILY_CHAT, load_on_time_rows, repair_late_rows
+from chatmere.maintenance.retention import EXPIRED_TOTALS, RETAINED_CHAT, daily_totals, expire, retain
 from chatmere.maintenance.upgrade import upgrade_layout
 from chatmere.operators.projection import as_dated, as_stored
 from chatmere.plans.history import CHANNEL_HISTORY, merge_updates
@@ -20,7 +23,7 @@ from chatmere.sinks.lake import LakeTable, TableMismatchError, TableSpec
 from chatmere.sinks.tables import CHAT_MESSAGES, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
-from tests.made_up import at, chat, frame, update
+from tests.made_up import LONG_IDS, at, chat, frame, update
 
 DAY = 86_400
 
@@ -30,6 +33,12 @@ def raw_rows(spark, rows: list[dict]):
     return stored.select(*RAW_MESSAGES.columns)
 
 
+def on_disk(lake, table: LakeTable, column: str) -> set:
+    """A column's values in all files of a table, whether live, superseded or staged."""
+    paths = Path(lake.root, lake.database).glob(f"{table.spec.name}*/**/*.parquet")
+    return {row[column] for path in paths for row in pq.ParquetFile(path).read().to_pylist() if column in row}
+
+
 @pytest.fixture
 def fragmented(spark, lake):
     table = lake.table(RAW_MESSAGES).ensure()
@@ -39,43 +48,51 @@ def fragmented(spark, lake):
     return table
 
 
-def test_compaction_merges_small_files_and_leaves_healthy_partitions_alone(fragmented):
-    rows = sorted(map(repr, fragmented.read().collect()))
-    healthy = {path for path in data_files(fragmented) if "whole" in str(path)}
+def test_compaction_switches_to_merged_files_and_leaves_a_healthy_table_alone(fragmented):
+    rows, old_files = sorted(map(repr, fragmented.read().collect())), data_files(fragmented)
 
     before = compact(fragmented)
     assert_same_rows(before.select("stream_id", "n_files"), [("", 2), (None, 2), ("s", 2), ("whole", 1)])
     assert sorted(map(repr, fragmented.read().collect())) == rows
     files = data_files(fragmented)
-    assert len(files) == 4 and healthy < files
+    assert len(files) == 4 and all(path.exists() for path in old_files)
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"SNAPPY"}
 
     compact(fragmented)
     assert data_files(fragmented) == files
 
 
-def test_compaction_that_would_change_rows_leaves_the_table_as_it_was(fragmented, monkeypatch):
-    files, rewrite = data_files(fragmented), LakeTable.rewrite_partitions
-
-    def corrupting(table, partitions, rows, **options):
-        rewrite(table, partitions, rows.withColumn("message_type", F.lit(None).cast("string")), **options)
-
-    monkeypatch.setattr(LakeTable, "rewrite_partitions", corrupting)
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.distinct(), lambda rows: rows.withColumn("message_type", F.lit(None).cast("string"))]
+)
+def test_compaction_whose_files_differ_leaves_the_table_as_it_was(fragmented, monkeypatch, damage):
+    files, insert = data_files(fragmented), LakeTable._insert
+    monkeypatch.setattr(LakeTable, "_insert", lambda table, rows, **options: insert(table, damage(rows), **options))
     with pytest.raises(CompactionMismatchError):
         compact(fragmented)
-    assert data_files(fragmented) == files and fragmented.ensure().read().count() == 7
+    assert data_files(fragmented) == files and fragmented.read().count() == 7 and not fragmented.copies()
 
 
-def test_compaction_keeps_the_staged_rows_if_the_new_files_differ(spark, fragmented, monkeypatch):
-    insert = LakeTable._insert
+@pytest.mark.parametrize(
+    "owner, step, after, live_files",
+    [(LakeTable, "_insert", True, 7), (folders, "touch", False, 7), (folders, "touch", True, 4), (LakeTable, "_unregister", True, 4)],
+)
+def test_an_interrupted_compaction_leaves_all_rows_readable_in_any_catalog(spark, lake, fragmented, owner, step, after, live_files):
+    with failing(owner, step, after=after):
+        compact(fragmented)
+    assert lake.table(RAW_MESSAGES).read().count() == 7
+    lake.table(RAW_MESSAGES).ensure().append(raw_rows(spark, [chat(1)]))
+    spark.sql(f"DROP TABLE {fragmented.name}")
+    reopened = lake.table(RAW_MESSAGES)
+    assert reopened.read().count() == 8 and len(data_files(reopened)) == live_files + 1
 
-    def lossy(table, rows, **options):
-        insert(table, rows.distinct(), **options)
 
-    monkeypatch.setattr(LakeTable, "_insert", lossy)
-    with pytest.raises(CompactionMismatchError):
-        compact(fragmented)
-    assert spark.read.parquet(f"{fragmented.location}-rewrites/*/rows").count() == 6
+def test_long_ids_survive_a_compaction(spark, lake):
+    table = lake.table(RAW_MESSAGES).ensure()
+    for _ in range(2):
+        table.append(raw_rows(spark, [chat(0, broadcaster_user_id=LONG_IDS[0], stream_id=one) for one in LONG_IDS]))
+    compact(table)
+    assert_same_rows(table.read().select(CHANNEL, "stream_id"), [(LONG_IDS[0], one) for one in LONG_IDS] * 2)
 
 
 def test_compaction_splits_a_large_partition_by_the_target_size(spark, lake):
@@ -98,8 +115,7 @@ def test_erasure_removes_rows_from_the_files_once_and_spares_the_rest(spark, lak
     report = erase_closed_accounts(table, accounts)
     assert_same_rows(report, [("mixed", 3, 2, 1), ("gone", 0, 1, 1), ("clean", 1, 0, 0)])
     files = data_files(table)
-    on_disk = {row["chatter_user_id"] for path in files for row in pq.ParquetFile(path).read().to_pylist()}
-    assert on_disk == {"7", "", None} and clean < files
+    assert on_disk(lake, table, "chatter_user_id") == {"7", "", None} and clean < files
 
     assert_same_rows(erase_closed_accounts(table, accounts), [("mixed", 3, 0, 0), ("clean", 1, 0, 0)])
     assert data_files(table) == files
@@ -111,6 +127,42 @@ def test_erasure_fails_if_rows_remain(spark, fragmented, monkeypatch):
         erase_closed_accounts(fragmented, frame(spark, "user_accounts", []))
 
 
+def test_erasure_reaches_the_files_of_finished_and_interrupted_compactions(spark, lake):
+    table = lake.table(RAW_MESSAGES).ensure()
+    for author in ("open", "closed"):
+        table.append(raw_rows(spark, [chat(0, chatter_user_id=author)]))
+    with failing(folders, "touch"):
+        compact(table)
+    compact(table)
+    assert len(table.copies()) == 2
+    erase_closed_accounts(table, frame(spark, "user_accounts", [{"user_id": "open", "login": "open"}]))
+    assert on_disk(lake, table, "chatter_user_id") == {"open"}
+
+
+def test_erasure_fails_while_a_dead_runs_staging_holds_such_rows(spark, lake):
+    table = lake.table(RAW_MESSAGES).ensure()
+    rows = raw_rows(spark, [chat(0)])
+    with failing(LakeTable, "_finish_rewrite"):
+        table.rewrite_partitions(rows, rows)
+    with pytest.raises(ErasureIncompleteError, match="raw_messages-rewrites"):
+        erase_closed_accounts(table, frame(spark, "user_accounts", []))
+
+
+@pytest.mark.parametrize("step", ["append", "_finish_rewrite"])
+def test_an_interrupted_expiry_counts_every_row_once_and_leaves_no_copy(spark, lake, step):
+    table, summary = lake.table(RETAINED_CHAT), lake.table(EXPIRED_TOTALS)
+    rows = [chat(0), chat(0), chat(1, timestamp="junk"), chat(2, DAY), chat(3, DAY, timestamp="junk")]
+    retain(frame(spark, "chat_records", rows), table)
+    untouched = {path for path in data_files(table) if "2025-03-07" in str(path)}
+    with failing(LakeTable, step, after=True):
+        expire(table, summary, "2025-03-07")
+    retain(frame(spark, "chat_records", [chat(4, message_text="é")]), table)
+    for _ in range(2):
+        expire(table, summary, "2025-03-07")
+    assert_same_rows(daily_totals(table, summary), [("c", at(0).date(), 0, 4, 8), ("c", at(DAY).date(), 2, 0, 0)])
+    assert on_disk(lake, table, "log_offset") == {2, 3} and untouched < data_files(table)
+
+
 def test_upgrade_adds_a_column_without_touching_old_files(spark, fragmented):
     files = data_files(fragmented)
     windowed_row = raw_rows(spark, [chat(1)]).withColumn("window_start", F.col("processing_time"))

@@ -86,21 +86,23 @@ def test_overlap_is_exact_with_members_held_back_and_sliced(spark, dice, monkeyp
     for member, spread in enumerate([30, 30, 29, 15, 12, 9, 8] + [dice.randrange(1, 6) for _ in range(120)]):
         for name in dice.sample(range(30), spread):
             sets[name].add(member)
-    needed = {name: dice.randrange(1, 8) for name in sets}
-    rows = [(name, member, needed[name]) for name in sets for member in sets[name]]
-    members = spark.createDataFrame(rows, "set int, member int, needed int")
+    rows = [(name, member, len(sets[name])) for name in sets for member in sets[name]]
+    members = spark.createDataFrame(rows, "set int, member int, size int")
 
-    found = {(a, b): shared for a, b, shared in overlap.shared_members(members, wide_spread=4).collect()}
+    def needed(smaller, larger):
+        return (smaller + larger) / 7
+
+    found = {(a, b): shared for a, b, shared in overlap.shared_members(members, needed, wide_spread=4).collect()}
     truth = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
     assert found.items() <= truth.items()
-    assert {(a, b) for (a, b), n in truth.items() if n >= max(needed[a], needed[b])} <= found.keys()
+    assert {(a, b) for (a, b), n in truth.items() if n >= needed(len(sets[a]), len(sets[b]))} <= found.keys()
 
 
 def test_members_of_all_sets_do_not_produce_all_pairs(spark):
     members = spark.range(2000).select(
-        F.col("id").alias("set"), F.explode(F.lit([1, 2, 3])).alias("member"), F.lit(5).alias("needed")
+        F.col("id").alias("set"), F.explode(F.lit([1, 2, 3])).alias("member"), F.lit(30).alias("size")
     )
-    assert overlap.shared_members(members).count() == 0
+    assert overlap.shared_members(members, lambda smaller, larger: F.lit(5)).count() == 0
 
 
 def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):

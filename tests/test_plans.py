@@ -16,12 +16,14 @@ from chatmere.plans import backfill, flatten, quarantine
 from chatmere.records import CHAT_TOPIC
 from chatmere.session import private_session, scoped_settings
 from chatmere.sources.datasets import Datasets
+from chatmere.sources.offsets import starting_at
+from chatmere.sources.topics import TopicArchive
 
 
 def final_plan(rows: DataFrame) -> str:
     """The plan that ran, after adaptive execution had its say."""
-    rows.collect()
     with scoped_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -32,6 +34,22 @@ def test_a_topic_is_filtered_in_the_scan_and_decoded_once(spark, data_dir, regis
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_offset_bounds_reach_the_scan_of_a_file_and_of_an_archive_in_folders(spark, data_dir, tmp_path):
+    captured, in_folders = Datasets(spark, data_dir).topics(), TopicArchive(spark, str(tmp_path))
+    in_folders.copy(captured.scan())
+    columns = "topic string, partition_id long, start_offset long, end_offset long"
+    bounds = spark.createDataFrame([(CHAT_TOPIC, 0, 1234, 5678), (CHAT_TOPIC, 1, 10, 2**40)], columns)
+    for source in (captured, in_folders):
+        ranged, resumed = final_plan(source.scan(CHAT_TOPIC, bounds)), final_plan(starting_at(source.scan(CHAT_TOPIC), bounds))
+        assert "GreaterThanOrEqual(log_offset,1234)" in ranged and "LessThan(log_offset,5678)" in ranged
+        assert "GreaterThanOrEqual(log_offset,1234)" in resumed and "Join" not in ranged + resumed
+
+
+def test_the_health_check_reads_values_only_within_its_probes(spark, data_dir):
+    scans = [line for line in final_plan(topics.topic_health_check(spark, data_dir)).splitlines() if "FileScan" in line]
+    assert ["LessThan(arrival_ts" in scan for scan in scans if "record_value" in scan] == [True]
+
+
 def test_all_writer_schemas_share_one_trip_to_python(spark, data_dir):
     assert final_plan(quarantine.topic_decode_as_written(spark, data_dir)).count("ArrowEvalPython") == 1
 

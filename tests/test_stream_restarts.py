@@ -3,6 +3,8 @@
 Records built here, the broken ones included, are made up for the tests.
 """
 
+import json
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -18,16 +20,16 @@ from chatmere.plans.live_channels import resolve_live_channels
 from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC
 from chatmere.sinks import tables
 from chatmere.sinks.lake import LakeTable, TableMismatchError
-from chatmere.sources.datasets import DATASET_COLUMNS
+from chatmere.sources.datasets import DATASET_COLUMNS, Datasets
 from chatmere.sources.file_streams import stream_files
 from chatmere.sources.registry import SchemaRegistry, SchemaVersion
 from chatmere.sources.topics import TopicArchive
-from chatmere.streaming import counts, feed, ingest, monitor, per_key, reactions, visits, windows
+from chatmere.streaming import all_topics, counts, feed, ingest, monitor, per_key, reactions, tail, visits, windows
 from chatmere.streaming.consume import follow_topic
-from chatmere.streaming.runner import Progress, drained, start_file_sink
+from chatmere.streaming.runner import Progress, drained, start_file_sink, start_stream
 from tests.comparing import assert_same_rows, data_files, duck
 from tests.failures import failing
-from tests.made_up import add_file, at, chat, envelope, feed_rows, frame, notice, read_rows, topic_record
+from tests.made_up import LONG_IDS, add_file, at, chat, envelope, feed_rows, frame, notice, read_rows, topic_record
 
 
 @pytest.fixture
@@ -76,6 +78,7 @@ LIVE_TABLES = {
     "minutes": (counts.start_minute_counts, counts.MINUTE_COUNTS, counts.MINUTE_COUNTS_SQL),
     "audience": (counts.start_sliding_audience, counts.SLIDING_AUDIENCE, counts.SLIDING_AUDIENCE_SQL),
     "sessions": (visits.start_chatter_sessions, visits.CHATTER_SESSIONS, visits.CHATTER_SESSIONS_SQL),
+    "windows": (windows.start_arrival_dedup, windows.DISTINCT_CHAT, windows.DISTINCT_PER_MINUTE_SQL),
     "unique": (per_key.start_key_dedup, per_key.UNIQUE_MESSAGES, per_key.FIRST_DELIVERIES_SQL),
     "state": (per_key.start_channel_state, per_key.CHANNEL_STATE, per_key.CHANNEL_STATE_SQL),
     "notices": (reactions.start_notice_responses, reactions.NOTICE_RESPONSES, reactions.NOTICE_RESPONSES_SQL),
@@ -100,7 +103,7 @@ def test_a_late_message_joins_two_sessions_across_midnight(lake, folder, follow)
     add_file(folder, "chat_records", [chat(5, timestamp="junk")])
     table = lake.table(visits.CHATTER_SESSIONS)
 
-    with failing(LakeTable, "_empty"):
+    with failing(LakeTable, "_insert", call=5, after=True):
         visits.start_chatter_sessions(follow("chat_records"), table, drained(lake)).awaitTermination()
     visits.start_chatter_sessions(follow("chat_records"), table, drained(lake)).awaitTermination()
     assert_same_rows(
@@ -123,16 +126,23 @@ def test_key_dedup_in_arrival_order_only_appends(lake, folder, follow):
     assert data_files(table) == files
 
 
-def test_counts_can_forget_old_windows(lake, folder, follow):
-    for hour in range(3):
-        add_file(folder, "chat_records", [chat(hour, hour * 3600)])
-    table = lake.table(counts.SLIDING_AUDIENCE)
-    query = counts.start_sliding_audience(
-        follow("chat_records"), table, drained(lake), forget_after="10 minutes"
-    )
+@pytest.mark.parametrize("job, windows_per_row", [("minutes", 1), ("audience", 5)])
+def test_counts_hold_no_state_and_still_take_a_row_that_is_a_month_late(lake, folder, follow, job, windows_per_row):
+    for rows in ([chat(0)], [chat(1, 40 * 86_400)], [chat(0), chat(2, chatter_user_id="late")]):
+        add_file(folder, "chat_records", rows)
+    start, spec, _ = LIVE_TABLES[job]
+    query = start(follow("chat_records"), lake.table(spec), drained(lake))
     query.awaitTermination()
-    assert table.read().count() == 15
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+    assert_same_rows(lake.table(spec).read().select("n_chatters"), [(2,), (1,)] * windows_per_row)
+    assert not query.lastProgress.stateOperators
+
+
+def test_arrival_dedup_drops_no_row_behind_one_from_the_far_future(lake, folder, follow):
+    for row in (chat(0), chat(1, 40 * 86_400), chat(2, 1), chat(0), chat(3, 2)):
+        add_file(folder, "chat_records", [row])
+    table = lake.table(windows.DISTINCT_CHAT)
+    windows.start_arrival_dedup(follow("chat_records"), table, drained(lake)).awaitTermination()
+    assert_same_rows(table.read().select("message_id"), [("m0",), ("m1",), ("m2",), ("m3",)])
 
 
 def test_monitor_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, folder, archive, registry):
@@ -163,6 +173,80 @@ def test_chat_ingest_completes_a_half_written_batch_and_keeps_redeliveries(lake,
     assert_same_rows(table.companion(tables.QUARANTINE).read().select("log_offset"), [(5,)])
 
 
+def test_ids_too_long_for_a_folder_name_land_once_across_a_restart(lake, archive, registry, send):
+    table = lake.table(tables.RAW_MESSAGES)
+    send(*[chat(offset, stream_id=one) for offset, one in enumerate([*LONG_IDS, "s"])])
+    with failing(LakeTable, "_insert", after=True):
+        ingest.start_chat_ingest(archive, registry, table, drained(lake)).awaitTermination()
+    ingest.start_chat_ingest(archive, registry, table, drained(lake)).awaitTermination()
+    assert_same_rows(table.read().select("stream_id"), [(one,) for one in [*LONG_IDS, "s"]])
+
+
+def test_a_schema_registered_between_two_batches_is_used_without_a_restart(spark, lake, folder, archive, plain, send):
+    first = plain.entry(CHAT_TOPIC)
+    wider = first["schema"] | {"fields": [*first["schema"]["fields"], {"name": "more", "type": "int"}]}
+    unreadable = first["schema"] | {"fields": []}
+    table, body = lake.table(tables.RAW_MESSAGES), plain.frame(CHAT_TOPIC, chat(1))[5:]
+    add_file(folder, "schema_versions", [first])
+    send(chat(0))
+    progress = Progress(lake.path("progress"), every="100 milliseconds")
+    query = ingest.start_chat_ingest(archive, Datasets(spark, folder).registry(), table, progress)
+    try:
+        query.processAllAvailable()
+        for number, schema in ((8, wider), (9, unreadable)):
+            version = {"schema_id": number, "schema_version": number, "schema_json": json.dumps(schema)}
+            add_file(folder, "schema_versions", [first | version])
+        send(chat(1, record_value=b"\0\0\0\0\x08" + body + b"\x02"), chat(2, record_value=b"\0\0\0\0\x09"))
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(table.read().select("message_id"), [("m0",), ("m1",)])
+    assert_same_rows(table.companion(tables.QUARANTINE).read().select("error"), [("unknown_schema",)])
+
+
+@pytest.mark.parametrize(
+    "start, spec, seconds, file_mib",
+    [
+        (ingest.start_chat_ingest, tables.RAW_MESSAGES, 300, 512),
+        (ingest.start_windowed_chat_ingest, tables.RAW_MESSAGES_WINDOWED, 60, 32),
+    ],
+)
+def test_the_ingests_default_pace_and_file_size(spark, lake, registry, start, spec, seconds, file_mib):
+    nothing = TopicArchive.create(spark, lake.path("topics"))
+    query = start(nothing, registry, lake.table(spec), Progress(lake.path("progress")))
+    try:
+        assert query._jsq.streamingQuery().trigger().intervalMs() == 1000 * seconds
+    finally:
+        query.stop()
+    assert spec.file_bytes == file_mib * 2**20
+
+
+def test_all_topics_land_once_though_a_batch_fails_between_two_tables(lake, folder, archive, registry, plain):
+    raw = {topic: lake.table(tables.LANDED[topic]) for topic in (CHAT_TOPIC, NOTICE_TOPIC)}
+    add_file(folder, "topic_log", [topic_record(plain, *pair) for pair in zip(raw, (chat(0), notice(0)))])
+    with failing(LakeTable, "_insert", after=True):
+        all_topics.start_topics_ingest(archive, registry, raw, drained(lake)).awaitTermination()
+    all_topics.start_topics_ingest(archive, registry, raw, drained(lake)).awaitTermination()
+    assert [table.read().count() for table in raw.values()] == [1, 1]
+
+
+def test_the_tail_archive_skips_the_backlog_once_and_resumes_between_its_batches(spark, lake, archive, send):
+    target, progress = TopicArchive.create(spark, lake.path("tail")), drained(lake)
+
+    def run() -> None:
+        tail.start_tail_archive(archive.stream_new(None, progress.path("start")), target, progress, 2).awaitTermination()
+
+    send(chat(0))
+    run()
+    send(*map(chat, range(1, 6)))
+    with failing(TopicArchive, "add", after=True):
+        run()
+    run()
+    archived = target.scan_with(tail.BATCH_NO).select("log_offset", "batch_no")
+    assert_same_rows(archived, [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3)])
+
+
 def test_own_progress_outranks_the_groups_commits(spark, lake, archive, registry, send):
     table = lake.table(tables.RAW_MESSAGES)
     commit = {"group_id": "stream_ingest", "topic": CHAT_TOPIC, "partition_id": 0, "committed_at": at(0)}
@@ -219,16 +303,32 @@ def test_windowed_ingest_skips_the_backlog_once_and_resumes_in_mid_window(lake,
     )
 
 
-def test_state_store_dedup_spans_batches_keeps_late_events_and_forgets_closed_windows(
-    spark, lake, folder, follow
-):
-    for offset, arrival in enumerate([0, 59, 60, 600]):
-        add_file(folder, "chat_records", [chat(offset, -9999, message_id="m", arrival_ts=at(arrival))])
-    distinct = windows.dedup_in_window(follow("chat_records"), ["message_id"], clock=F.col("arrival_ts"))
-    query = start_file_sink(distinct, lake.path("output"), drained(lake))
+def test_wall_clock_dedup_spans_batches_and_keeps_old_events(lake, folder, follow):
+    for second, ids in [(0, "aab"), (-10**7, "bc")]:
+        add_file(folder, "chat_records", [chat(0, second, message_id=one) for one in ids])
+    passed = []
+    distinct = windows.dedup_in_window(follow("chat_records"), ["message_id"], size="10000 days")
+    start_stream(distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update").awaitTermination()
+    assert sorted(row.message_id for row in passed) == ["a", "b", "c"]
+
+
+def test_wall_clock_dedup_forgets_closed_windows(lake, folder, follow):
+    passed = []
+    for _ in range(3):
+        add_file(folder, "chat_records", [chat(0)])
+        time.sleep(0.1)
+        distinct = windows.dedup_in_window(follow("chat_records"), ["message_id"], size="100 milliseconds")
+        query = start_stream(distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update")
+        query.awaitTermination()
+    assert len(set(passed)) == 3 and query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_the_event_watermark_trails_the_latest_event_by_five_seconds(lake, folder, follow):
+    for second in (100, 0):
+        add_file(folder, "chat_records", [chat(0, second)])
+    query = start_file_sink(windows.with_event_watermark(follow("chat_records")), lake.path("output"), drained(lake))
     query.awaitTermination()
-    assert_same_rows(spark.read.parquet(lake.path("output")), [("m", at(0)), ("m", at(60)), ("m", at(600))])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert query.lastProgress.eventTime["watermark"] == f"{at(95).isoformat()}.000Z"
 
 
 def test_consumer_resumes_where_it_stopped(spark, lake, archive, registry, send):
@@ -251,7 +351,7 @@ def test_publisher_ignores_batch_boundaries_and_failures(spark, lake, odd_dir, f
 
     run_in_thirds(start, odd_dir, folder, "event_feed")
     at_once = feed.feed_normalize_publish(spark, odd_dir).select("receipt_id", "value_hex").collect()
-    assert_same_rows(topics.scan().select("log_offset", F.hex("record_value")), at_once)
+    assert_same_rows(topics.scan_published().select("source_offset", F.hex("record_value")), at_once)
     assert_table_matches(rejects, ENVELOPE_REJECTS_SQL, odd_dir)
 
 
@@ -287,7 +387,7 @@ def test_publisher_rejects_what_the_latest_schema_refuses(spark, lake, odd_dir,
 
     assert start(channels.where("status <> 'live'")) is None
     start(channels).awaitTermination()
-    assert_same_rows(topics.scan().select("topic", "log_offset"), [("strict", 0)])
+    assert_same_rows(topics.scan_published().select("topic", "source_offset"), [("strict", 0)])
     assert_same_rows(rejects.read().select("reason", "payload"), [("missing_notice_type", payloads[1])])
 
 

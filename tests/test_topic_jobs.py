@@ -12,13 +12,15 @@ import pytest
 
 from chatmere.audits.hot_keys import PARTITION_COUNTS, partition_count_sizing
 from chatmere.audits.topics import key_routing_audit
+from chatmere.plans import migration
 from chatmere.plans.backfill import backfill, chat_backfill, source_sample
+from chatmere.plans.curated import topics_to_curated
 from chatmere.plans.end_to_end import RowCountMismatchError, land_published_chat
 from chatmere.plans.flatten import ENVELOPES_SQL
 from chatmere.plans.live_channels import LIVE_CHANNELS_SQL
 from chatmere.plans.quarantine import decode_quarantine, redrive, topic_decode_as_written
 from chatmere.plans.republish import records_encode_publish, republish
-from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC, TOPICS, UPDATE_TOPIC
+from chatmere.records import CHANNEL, CHAT_TOPIC, CHATTER, EVENT_ORDER, NOTICE_TOPIC, TOPICS, UPDATE_TOPIC
 from chatmere.sinks.tables import CHAT_MESSAGES, QUARANTINE
 from chatmere.sources.registry import SchemaRegistry
 from chatmere.sources.topics import TopicArchive
@@ -31,9 +33,10 @@ from chatmere.streaming.ingest import (
     notification_ingest,
 )
 from chatmere.streaming.monitor import live_topic_monitor
-from tests.by_hand import flat, hex_or_none
+from chatmere.streaming.tail import topic_tail_archive
+from tests.by_hand import event_time, flat, hex_or_none, messages
 from tests.comparing import assert_same_rows, duck
-from tests.made_up import add_file, chat, frame, read_rows, topic_record
+from tests.made_up import LONG_IDS, add_file, chat, frame, read_rows, topic_record
 from tests.plain_avro import PlainRegistry
 
 
@@ -64,6 +67,12 @@ def test_second_backfill_doubles_rows_but_not_the_quarantine(spark, lake, regist
     assert_same_rows(quarantined, [(3, "bad_header", b"broken on purpose")])
 
 
+def test_backfill_lands_ids_too_long_for_a_folder_name(spark, lake, registry, plain, tmp_path):
+    records = [topic_record(plain, CHAT_TOPIC, chat(n, broadcaster_user_id=one)) for n, one in enumerate(LONG_IDS)]
+    backfill(archive_of(spark, tmp_path, records), registry, lake.table(CHAT_MESSAGES))
+    assert_same_rows(lake.table(CHAT_MESSAGES).read().select(CHANNEL), [(one,) for one in LONG_IDS])
+
+
 def test_backfill_without_valid_rows_creates_no_table(spark, lake, registry, plain, tmp_path):
     source = archive_of(spark, tmp_path, [topic_record(plain, CHAT_TOPIC, chat(0, stream_id=None))])
     table = lake.table(CHAT_MESSAGES)
@@ -225,6 +234,81 @@ def test_republishing_keeps_each_key_in_one_partition_and_adds_nothing_twice(spa
     assert (len(placed), len(set(placed)), len({row.partition_id for row in placed})) == (40, 9, 3)
 
 
+def test_republishing_into_a_used_topic_loses_nothing_whatever_the_positions(spark, registry, plain, tmp_path):
+    target = TopicArchive(spark, str(tmp_path / "topics"))
+    target.copy(frame(spark, "topic_log", [topic_record(plain, CHAT_TOPIC, chat(n)) for n in range(3)]))
+    places = [(0, 0), (0, 1), (70_000, 2**47), (-1, 2**63 - 1), (-1, -5)]
+    for text in ("one source", "another source", "one source"):
+        rows = [chat(offset, partition_id=partition, message_text=text) for partition, offset in places]
+        republish({CHAT_TOPIC: frame(spark, "chat_records", rows)}, registry, target)
+    published = target.scan_published()
+    assert_same_rows(published.select("source_partition", "source_offset"), [(None, None)] * 3 + places * 2)
+    assert published.select("log_offset").distinct().count() == 13
+
+
+def test_migrated_topics_hold_the_latest_encoding_in_source_order(spark, any_dir, plain):
+    expected = [
+        (f"migrated_{row['topic']}", row["partition_id"], row["log_offset"], row["writer_version"])
+        + (anew["record_key"].decode(), hex_or_none(anew["record_value"]))
+        for row in readable(any_dir)
+        for anew in [topic_record(plain, row["topic"], row["record"])]
+    ]
+    rows = migration.topic_schema_migration(spark, any_dir).collect()
+    assert sorted(row[:6] for row in rows) == sorted(expected)
+    assert len({(row.topic, row.log_offset) for row in rows}) == len(rows)
+    assert all(row.partition_id == zlib.crc32(row.record_key.encode()) % 3 for row in rows)
+    assert sorted(rows) == sorted(rows, key=lambda row: (row.topic, row.source_partition, row.log_offset))
+
+
+def test_a_migration_can_be_repeated_and_fails_on_changed_content(spark, lake, registry, plain, tmp_path, monkeypatch):
+    source = archive_of(spark, tmp_path, [topic_record(plain, CHAT_TOPIC, chat(0), version=1)])
+    target, encode = TopicArchive.create(spark, lake.path("new")), migration.for_publishing
+
+    def run(new_name: str) -> None:
+        migration.migrate(source, target, registry, {CHAT_TOPIC: new_name}, lake.table(QUARANTINE))
+
+    for _ in range(2):
+        run("intact")
+    assert target.scan().count() == 1
+    monkeypatch.setattr(migration, "for_publishing", lambda rows, *rest: encode(rows.replace("hi", "ho"), *rest))
+    with pytest.raises(migration.MigrationMismatchError):
+        run("changed")
+
+
+def test_the_tail_archive_holds_what_followed_the_backlog_in_ordered_quarters(spark, any_dir):
+    log, backlog_end = read_rows(any_dir, "topic_log"), defaultdict(lambda: -1)
+    for row in sorted(log, key=lambda row: row["log_offset"]):
+        if row["arrival_ts"] < datetime(2025, 3, 5):
+            backlog_end[row["topic"], row["partition_id"]] = row["log_offset"]
+    remaining = sorted(
+        (r["topic"], r["partition_id"], r["log_offset"], r["arrival_ts"], *map(hex_or_none, (r["record_key"], r["record_value"])))
+        for r in log
+        if r["log_offset"] > backlog_end[r["topic"], r["partition_id"]]
+    )
+    limit = -(-len(remaining) // 4)
+    assert_same_rows(topic_tail_archive(spark, any_dir), [(*row, n // limit + 1) for n, row in enumerate(remaining)])
+
+
+def test_two_loads_and_refreshes_give_the_curated_table_of_one_build(spark, any_dir):
+    def timeline(topic: str) -> list[dict]:
+        rows = [row | {"event_time": event_time(row["timestamp"])} for row in readable(any_dir, topic)]
+        return sorted((row for row in rows if row["event_time"]), key=lambda row: [row[name] for name in EVENT_ORDER])
+
+    def last_before(message: dict, events: list[dict], *keys: str) -> dict:
+        own = [row for row in events if all(row[key] and row[key] == message[key] for key in keys)]
+        return [{}, *(row for row in own if message["event_time"] and row["event_time"] <= message["event_time"])][-1]
+
+    updates, subs = timeline(UPDATE_TOPIC), [row for row in timeline(NOTICE_TOPIC) if row["notice_type"] in ("sub", "resub")]
+    expected = [
+        message
+        | {name: state.get(name) for name in ("title", "language", "category_id")}
+        | {"last_sub_at": last_before(message, subs, CHANNEL, CHATTER).get("event_time")}
+        for message in messages(readable(any_dir, CHAT_TOPIC))
+        for state in [last_before(message, updates, CHANNEL)]
+    ]
+    assert_same_rows(topics_to_curated(spark, any_dir), expected)
+
+
 def test_republishing_fails_on_a_record_that_the_schema_refuses(spark, registry, tmp_path):
     rows = frame(spark, "chat_records", [chat(0, timestamp=None)])
     with pytest.raises(Exception, match="a record for chat_messages lacks timestamp"):
