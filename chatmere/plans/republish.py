@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere.operators.codec import encode_records, partition_for_key
+from chatmere.operators.projection import with_costly_column
 from chatmere.records import CHAT_TOPIC, DELIVERY, NOTICE_TOPIC, ORIGIN, POSITION, UPDATE_TOPIC
 from chatmere.scratch import Scratch
 from chatmere.sources.datasets import Datasets
@@ -97,7 +98,8 @@ def topic_range_replay(
 def _once_each(deliveries: DataFrame, repeated: DataFrame) -> DataFrame:
     """Only the rows at positions known to repeat are shuffled to remove their copies."""
     single, copies = (deliveries.join(repeated, list(POSITION), how) for how in ("left_anti", "left_semi"))
-    return single.union(copies.distinct())
+    # Without a generator in between, Spark would compile the encoder once for each half.
+    return with_costly_column(single.union(copies.distinct()), "log_offset", F.col("log_offset"))
 
 
 OUTAGE_RECORDS_SQL = f"""
