@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -12,29 +13,34 @@ from tokenizers import Tokenizer
 
 from chatmere.llm.arrays import bounds_of, spread
 from chatmere.llm.batches import per_text
-from chatmere.llm.words import AS_WRITTEN, split_words
+from chatmere.llm.words import AS_WRITTEN, SPACE, Words, from_utf8, split_words, utf8_bytes
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
-# A tokenizer that drops white space gives this text the ids of its words, one after another.
-SPACING_PROBE = " One  two's\tdeux,\n\nDrei\r\n4\x0b\x0cfive. "
+WORDS_PER_CALL = 256
+# A tokenizer that can be run word by word gives this text the ids of its words, one after another.
+WORD_PROBE = " One  two's\tdeux,\n\nDrei\r\n4.5\x0b\x0cfive.,six... it'll."
 
 
 class Encoder:
-    """Encodes like a `tokenizers` file. If that drops white space, each distinct word is encoded once."""
+    """Encodes like a `tokenizers` file. If that marks word ends, each distinct word is encoded once."""
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._each([SPACING_PROBE])[0], self._each(SPACING_PROBE.split())[0])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._last_ids = [at for token, at in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        probe = _words_of(pa.array([WORD_PROBE]))
+        by_word = self._each(probe.vocabulary.take(probe.ids).to_pylist())[0]
+        self._by_word = bool(suffix) and np.array_equal(self._each([WORD_PROBE])[0], by_word)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the bounds between them."""
         if not self._by_word:
             return self._each(texts.to_pylist())
-        words = split_words(texts, AS_WRITTEN)
+        words = _words_of(texts)
         entries = self._remember(words.vocabulary)
         starts, lengths = self._bounds[entries][words.ids], np.diff(self._bounds)[entries][words.ids]
         return self._ids[spread(starts, lengths)], bounds_of(lengths)[words.bounds]
@@ -46,14 +52,23 @@ class Encoder:
         positions = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[positions[positions >= 0]] = np.flatnonzero(positions >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._each(new.to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, new])
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
-        self._ids = np.append(self._ids, ids)
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        for wanted, encode in ((is_plain, self._in_runs), (~is_plain, self._each)):
+            new = np.flatnonzero(wanted & (entries < 0))
+            entries[new] = len(self._words) + np.arange(len(new))
+            ids, bounds = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+            self._ids = np.append(self._ids, ids)
         return entries
 
+    def _in_runs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_each` at half the cost, if every word has exactly one token that marks its end."""
+        starts = range(0, len(words), WORDS_PER_CALL)
+        ids = self._each([" ".join(words[start : start + WORDS_PER_CALL]) for start in starts])[0]
+        ends = np.flatnonzero(np.isin(ids, self._last_ids)) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._each(words)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._bounds = np.zeros(0, TOKEN_ID), np.zeros(1, np.int64)
@@ -65,6 +80,14 @@ class Encoder:
         return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), bounds_of([len(ids) for ids in encoded])
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """Words end at white space, and also at a full stop or comma after an ASCII letter, which makes them fewer."""
+    data, bounds = utf8_bytes(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
+    return split_words(from_utf8(np.insert(data, stops, SPACE), bounds + np.searchsorted(stops, bounds)), AS_WRITTEN)
+
+
 def cut_pieces(
     docs: DataFrame,
     encoder: Encoder,
@@ -77,6 +100,7 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, as little-endian 32-bit numbers.
     A null or empty text is the end id alone. Rows with null or repeated ids are cut like any others.
+    Other columns are ignored, and an empty table gives no pieces.
     """
 
     def cut(texts: pa.Array) -> pa.Array:

@@ -19,6 +19,8 @@ from chatmere.llm.token_pieces import Encoder, cut_pieces
 from tests.llm.by_hand import best_fit_decreasing
 from tests.llm.made_up import ODD_TEXTS, odd_documents, table_rows
 
+TRICKY = st.sampled_from([" ", "\n", "\xa0", ".", ",", "'", "s", "ll", "It", "é", "\u0301", "İ", "7", "<|endoftext|>"])
+
 
 def pieces_by_hand(docs: list[tuple], capacity: int) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
@@ -74,6 +76,19 @@ def test_the_encoder_equals_the_library_also_when_it_forgets_words(name, monkeyp
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return Encoder(tokenizer_file(TOKENIZER_FILE)), Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(TRICKY | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=5))
+def test_any_texts_are_encoded_as_the_library_encodes_them(encoders, texts):
+    ids, bounds = encoders[0].encode(pa.array(texts))
+    expected = [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_the_documents_are_packed_whole_and_tightly(spark, data_dir):
     expected = pieces_by_hand([(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")], 4096)
     rows = best_fit_packing(spark, data_dir).collect()
