@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chatmere.operators.projection import with_costly_column
 
@@ -24,7 +25,7 @@ def chunks(texts: pa.Array) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
+def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, kind: pa.DataType | str) -> Column:
     """A column of what `compute` gives for each text of a chunk. It sees null texts as empty."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
@@ -33,7 +34,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result
     settings = SparkSession.active().conf
     if settings.get(BATCH_SETTING, None) is None:
         settings.set(BATCH_SETTING, BATCH_BYTES)
-    return F.arrow_udf(over_chunks, result_type)(text)
+    return F.arrow_udf(over_chunks, kind if isinstance(kind, str) else from_arrow_type(kind))(text)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

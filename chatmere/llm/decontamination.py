@@ -26,8 +26,7 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 BLOCK_BYTES = 2**23
 
-FINDINGS = "n_words bigint, matches array<struct<start: bigint, length: bigint>>, item_ids array<string>"
-FINDINGS_IN_ARROW = pa.struct(
+FINDINGS = pa.struct(
     {
         "n_words": pa.int64(),
         "matches": pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()})),
@@ -65,7 +64,7 @@ class BenchmarkBlock:
         for start in starts[reaches_further]:
             match = {"start": start - text_starts[text_at[start]], "length": lengths[start]}
             findings[text_at[start]]["matches"].append(match)
-        return pa.array(findings, FINDINGS_IN_ARROW)
+        return pa.array(findings, FINDINGS)
 
     def _search(self, suffixes: SuffixArray, codes: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, dict]:
         """The longest match that counts from each position of the shard, and the items that each text quotes."""
@@ -101,9 +100,11 @@ def find_contamination(
     `matches` (start and length in words), `longest_match`, `n_hit` (the words in any match), the sorted
     `item_ids` as text, and `contaminated`: some words are hit, and at least `percent` of all.
 
-    Null and empty texts, on either side, have no words. An item id counts once however often it
-    repeats, and an item without id hits words but is not listed. A benchmark is sent to the tasks in
-    blocks of about `block_bytes`, with one pass over the documents for each.
+    Null and empty texts, on either side, have no words, and long ones are searched whole. Repeated
+    documents are each judged, an empty table stays empty, and only a column named `into` is replaced.
+    An item id counts once however often it repeats, and an item without id hits words but is not
+    listed. A benchmark is sent to the tasks in blocks of about `block_bytes`, with one pass over the
+    documents for each; an empty one hits nothing.
     """
     found, earlier = unused_name(), unused_name()
     for number, block in enumerate(_blocks(benchmark, window, block_bytes)):

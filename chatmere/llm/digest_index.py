@@ -68,7 +68,8 @@ class DigestIndex:
         A text stays with the id that an earlier batch gave it, or else with its smallest integer
         id; a null id comes last. Of rows that repeat that id and text, one is kept. A null text
         equals an empty one. Admitting a batch again, as after a failure, gives the same verdicts
-        and appends only what is still missing. An empty batch gives no rows.
+        and appends only what is still missing. Texts are hashed whole, other columns are ignored,
+        and an empty batch gives no rows.
         """
         narrow = docs.select(
             F.col(id_column).cast("long").alias("id"),

@@ -53,7 +53,8 @@ def link_similar(
     Returns for every row `id`, `text_key`, `n_shingles`, `n_links` (the other rows linked to it),
     `component_id` (the smallest integer id reachable over links) and `kept` (it is that document).
     A text that is null or has no word links to nothing, nor does a row with a null id; each is its
-    own component. Repeated rows are copies like any others. An empty table gives no rows.
+    own component. Repeated rows are copies like any others. Texts are shingled whole, other columns are
+    ignored, and an empty table gives no rows. Shingles are compared by their 64-bit hashes.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("text_key", text_key("text"))

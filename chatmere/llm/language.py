@@ -185,7 +185,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """Add `lang_pred` and a `score` from 0 to 1 to every row, in place of columns of these names.
 
     Only the whole text is looked at. One that is null or has no letter gets `und` and 0, as does
-    every text if the model knows no language. Of tied languages the first by name wins.
+    every text if the model knows no language. Of tied languages the first by name wins. Repeated
+    rows get the same result, and an empty table stays empty.
     """
     return with_fields(docs, per_text(model.predict, text_column, PREDICTION))
 

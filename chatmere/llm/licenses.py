@@ -36,8 +36,7 @@ VARIATIONS_PER_CLASS = 300
 UNKNOWN_PASSING = 0.05
 CONFIRMING_SHARE = 0.75
 
-NOTICES = "array<struct<paragraph: bigint, family: string, confidence: double, template_match: double>>"
-NOTICES_IN_ARROW = pa.list_(
+NOTICES = pa.list_(
     pa.struct(
         {"paragraph": pa.int64(), "family": pa.string(), "confidence": pa.float64(), "template_match": pa.float64()}
     )
@@ -95,7 +94,7 @@ class LicenseModel:
         for at in np.flatnonzero(chances[:, CLASSES.index(NONE)] < 0.5):
             text, own = np.searchsorted(firsts, at, "right") - 1, slice(*np.searchsorted(owners, [at, at + 1]))
             notices[text].append({"paragraph": at - firsts[text], **self._judge(chances[at], features[own])})
-        return pa.array(notices, NOTICES_IN_ARROW)
+        return pa.array(notices, NOTICES)
 
     def _judge(self, chances: np.ndarray, features: np.ndarray) -> dict:
         family, confidence = CLASSES[chances.argmax()], chances.max()
@@ -171,7 +170,8 @@ def scan_licenses(
     """Add to every row the list `into` of notices: `paragraph`, `family`, `confidence`, `template_match`.
 
     Every paragraph of the whole text is judged and gives at most one notice; of tied families the
-    first listed wins. A null or empty text has no notices. Each row is judged by itself.
+    first listed wins. A null or empty text has no notices. Repeated rows are each judged, an empty
+    table stays empty, and only a column named `into` is replaced.
     """
     return with_costly_column(docs, into, per_text(model.scan, text_column, NOTICES))
 

@@ -29,14 +29,12 @@ PRIOR_RELIABILITY = np.array([0.7, 0.9, 0.7, 0.85, 0.85])
 PRIOR_VOTES = 20
 EM_STEPS = 100
 
-SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean, score: double>>"
-SPANS_IN_ARROW = pa.list_(
+SPANS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_(), "score": pa.float64()}
     )
 )
-BALLOTS = "array<struct<kind: string, votes: array<tinyint>, features: array<string>>>"
-BALLOTS_IN_ARROW = pa.list_(
+BALLOTS = pa.list_(
     pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.string())})
 )
 
@@ -109,7 +107,7 @@ def fit_pii(docs: DataFrame, text_column: str = "text", *, spans_per_pattern: in
     """
 
     def cast_votes(texts: pa.Array) -> pa.Array:
-        return pa.array([list(map(_ballot, candidate_spans(text))) for text in texts.to_pylist()], BALLOTS_IN_ARROW)
+        return pa.array([list(map(_ballot, candidate_spans(text))) for text in texts.to_pylist()], BALLOTS)
 
     ballots = docs.select(F.inline_outer(per_text(cast_votes, text_column, BALLOTS))).where("kind is not null")
     with Scratch(docs.sparkSession, "pii") as scratch:
@@ -138,11 +136,12 @@ def find_pii(docs: DataFrame, model: PiiModel, text_column: str = "text", *, int
     """Add to every row the list `into` of spans: `kind`, `start`, `end`, `is_base` and `score`.
 
     Offsets count code points, ends excluded. Spans are ordered by start, then by kind; base spans of
-    different kinds may overlap. A null or empty text has none. Each row is judged by itself.
+    different kinds may overlap. A null or empty text has none, and a long one is searched whole.
+    Repeated rows are each judged, an empty table stays empty, and only a column named `into` is replaced.
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([model.find(text) for text in texts.to_pylist()], SPANS_IN_ARROW)
+        return pa.array([model.find(text) for text in texts.to_pylist()], SPANS)
 
     return with_costly_column(docs, into, per_text(find, text_column, SPANS))
 

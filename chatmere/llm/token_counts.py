@@ -73,7 +73,8 @@ def _merged_lengths(model: SentencePieceProcessor, pre_tokens: pa.Array) -> np.n
 def count_tokens(docs: DataFrame, counter: TokenCounter, text_column: str = "text") -> DataFrame:
     """Add `n_bytes` and `n_tokens` of the whole text to every row, in place of columns of these names.
 
-    No begin or end token is counted. Null and empty texts have no bytes and no tokens.
+    No begin or end token is counted. Null and empty texts have no bytes and no tokens. Repeated rows
+    are each counted, other columns are not looked at, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Allowing and blocking URLs by the longest rule that fits.
 
-The rules form one trie, which is broadcast. A URL walks down it by its host's labels, last one
+The rules form a trie, which is broadcast. A URL walks down it by its host's labels, last one
 first, and from every host on the way by its path's segments, so the number of rules does not matter.
 """
 
@@ -8,11 +8,14 @@ import string
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from chatmere.llm.batches import with_fields
+from chatmere.llm.batches import unused_name
 from chatmere.llm.corpus import read_table
+from chatmere.operators.projection import with_costly_column
+from chatmere.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 SITE_RULES = (
@@ -24,55 +27,67 @@ SITE_RULES = (
 )
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-# Every Python worker holds the trie, which takes about fifty times the length of the rules.
-MAX_RULE_CHARACTERS = 2**23
+# Every Python worker holds a trie, which takes about fifty times the length of its rules.
+TRIE_CHARACTERS = 2**22
+# Fitting rules compare by these fields, in which a block sorts after an allow.
+FIT = pa.struct({"length": pa.int32(), "verdict": pa.string(), "rule": pa.string()})
 
 # Besides labels and segments, which hold no slash, a trie node has these keys: the root of a host's
 # paths, and the rules that end here, by what they have after their last slash.
 PATHS, ENDINGS = "/", "//"
 
 
-def build_trie(rules: Iterable[tuple[str, str]], max_characters: int = MAX_RULE_CHARACTERS) -> dict:
-    """Nest (verdict, rule) pairs. A rule is a host and then a path, which may be empty."""
+def build_tries(rules: Iterable[tuple[str, str]], trie_characters: int = TRIE_CHARACTERS) -> Iterator[dict]:
+    """Nest (verdict, rule) pairs in tries of bounded size. A rule is a host and then a path, if any."""
     trie, characters = {}, 0
     for verdict, rule in rules:
         if verdict not in (ALLOW, BLOCK):
             raise ValueError(f"the verdict of {rule!r} is neither {ALLOW} nor {BLOCK}")
-        if (characters := characters + len(rule)) > max_characters:
-            raise ValueError(f"rules of more than {max_characters} characters are too large to broadcast")
+        if (characters := characters + len(rule)) > trie_characters:
+            yield trie
+            trie, characters = {}, len(rule)
         host, slash, path = rule.partition("/")
         *segments, ending = (slash + path).split("/")
         node = trie
         for step in (*reversed(host.translate(LOWER_CASE).split(".")), PATHS, *segments, ENDINGS):
             node = node.setdefault(step, {})
         if ending not in node or verdict == BLOCK:
-            node[ending] = (len(rule), verdict == BLOCK, rule, verdict)
-    return trie
+            node[ending] = (len(rule), verdict, rule)
+    yield trie
 
 
 def judge_urls(
-    pages: DataFrame, trie: dict, default: str = ALLOW, url_column: str = "url"
+    pages: DataFrame, tries: Iterable[dict], default: str = ALLOW, url_column: str = "url"
 ) -> DataFrame:
     """Add `host`, `path`, `rule` and `verdict` to every row, in place of columns of these names.
 
     A rule fits its host and all subdomains if the path starts with its own. The longest rule wins,
     and of equally long ones a block. Where none fits, `rule` is null and the verdict is `default`.
     The host is all between `://` and the path, a port too, with A-Z lower-cased. A URL that is null
-    or has no `://` has an empty host and path.
+    or has no `://` has an empty host and path. URLs may be of any length, repeated rows are each
+    judged, and an empty table stays empty. Every trie after the first takes another pass over the rows.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(trie)
-    no_rule = (0, False, None, default)
-
-    @F.arrow_udf("host string, path string, rule string, verdict string")
-    def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    url, best = F.coalesce(url_column, F.lit("")), unused_name()
+    host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    path = F.regexp_extract(url, HOST_AND_PATH, 2)
+    for number, trie in enumerate(tries):
+        fit = _longest_fit(pages.sparkSession, trie, host, path)
+        if number:
+            pages, fit = materialize(pages, "url-rules"), F.greatest(best, fit)
+        pages = with_costly_column(pages, best, fit)
+    verdict = F.coalesce(F.col(best).verdict, F.lit(default))
+    return pages.withColumns({"host": host, "path": path, "rule": F.col(best).rule, "verdict": verdict}).drop(best)
+
+
+def _longest_fit(spark: SparkSession, trie: dict, host: Column, path: Column) -> Column:
+    shared = spark.sparkContext.broadcast(trie)
+
+    @F.arrow_udf(from_arrow_type(FIT))
+    def longest_fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         places = zip(hosts.to_pylist(), paths.to_pylist())
-        winners = [max(_fitting_rules(shared.value, *place), default=no_rule) for place in places]
-        rules, verdicts = (pa.array([winner[at] for winner in winners], pa.string()) for at in (2, 3))
-        return pa.StructArray.from_arrays([hosts, paths, rules, verdicts], ["host", "path", "rule", "verdict"])
+        return pa.array([max(_fitting_rules(shared.value, *place), default=None) for place in places], FIT)
 
-    host, path = (F.regexp_extract(F.coalesce(url_column, F.lit("")), HOST_AND_PATH, part) for part in (1, 2))
-    lower_host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return with_fields(pages, longest_rule(lower_host, path))
+    return longest_fit(host, path)
 
 
 def _fitting_rules(node: dict, host: str, path: str) -> Iterator[tuple]:
@@ -96,7 +111,7 @@ def _endings_within(endings: dict, segment: str) -> list[tuple]:
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the site rules on every page."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), build_trie(SITE_RULES))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), build_tries(SITE_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

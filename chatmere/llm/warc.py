@@ -69,7 +69,8 @@ def write_archive(
     it to `file_bytes`, compressed. Of equal payloads of at least `revisit_bytes`, that with the largest
     id is the response and the others, also its own repeats, revisit it. Null html is an empty payload,
     a null id stays null, and a null or empty URL is `about:blank`; white space and non-ASCII signs
-    in a URL are percent-encoded. No pages give an empty manifest. A committed folder is refused.
+    in a URL are percent-encoded. Payloads are never cut, and other columns are ignored. No pages give
+    an empty manifest. A committed folder is refused.
     """
     spark = pages.sparkSession
     if MANIFEST in files.visible_children(spark, folder):

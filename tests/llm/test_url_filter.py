@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from chatmere.llm.url_filter import ALLOW, BLOCK, URL_VERDICTS_SQL, build_trie, judge_urls, url_filter
+from chatmere.llm.url_filter import ALLOW, BLOCK, URL_VERDICTS_SQL, build_tries, judge_urls, url_filter
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import by_duckdb, documents, write_corpus
 
@@ -35,7 +35,8 @@ def test_verdicts_equal_the_statements(spark, data_dir, tmp_path):
         assert_same_rows(url_filter(spark, folder), by_duckdb(URL_VERDICTS_SQL, folder))
 
 
-def test_the_longest_rule_wins_and_a_block_wins_a_tie(spark):
+@pytest.mark.parametrize("trie_characters", [10**6, 100])
+def test_the_longest_rule_wins_and_a_block_wins_a_tie_in_one_trie_or_several(spark, trie_characters):
     hosts = ["a", "b", "a.a", "b.a", "ba.a", "a.b.a"]
     paths = ["", "/", "/x", "/x/", "/xy", "/xy/z", "/x/y", "/x//", "/y/"]
     places = list(product(hosts, paths))
@@ -50,13 +51,11 @@ def test_the_longest_rule_wins_and_a_block_wins_a_tie(spark):
         return (host, path, *max(fitting, default=(0, "unlisted", None))[:0:-1])
 
     pages = documents(spark, [f"http://{host}{path}" for host, path in places * 2])
-    trie = build_trie((verdict, site + start) for verdict, site, start in rules)
-    judged = judge_urls(pages, trie, default="unlisted", url_column="text")
+    tries = build_tries([(verdict, site + start) for verdict, site, start in rules], trie_characters)
+    judged = judge_urls(pages, tries, default="unlisted", url_column="text")
     assert_same_rows(judged.select("host", "path", "rule", "verdict"), [scanned(*place) for place in places * 2])
 
 
-def test_unknown_verdicts_and_too_many_rules_are_refused():
+def test_an_unknown_verdict_is_refused():
     with pytest.raises(ValueError, match="neither"):
-        build_trie([("maybe", "com/")])
-    with pytest.raises(ValueError, match="too large"):
-        build_trie([(ALLOW, "com/"), (BLOCK, "net/")], max_characters=7)
+        list(build_tries([("maybe", "com/")]))
