@@ -2,7 +2,9 @@
 
 Every stage works on all that the one before it kept. The four filters return the rows that stay,
 unchanged and with all their columns; the last stage returns the place of every piece. Null, empty and
-letterless texts leave at the first stage and repeated rows at the second. No documents give no pieces.
+letterless texts leave at the first stage and repeated rows at the second, but each stage also takes
+them by itself, as its operator describes. Texts are processed whole, ties go to the smallest id, extra
+columns pass through the filters whatever their names, and no documents give no pieces.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from chatmere.llm.digest_index import DigestIndex
 from chatmere.llm.jaccard_join import drop_near_copies
 from chatmere.llm.language import drop_unidentified, fit_languages
 from chatmere.llm.packing import packing_index
-from chatmere.scratch import materialize
+from chatmere.scratch import Scratch, tidying_up
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to a folder's documents.
+
+    Each result is written to the shared folder and reread, and is removed once the next one is there.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = Scratch(spark, name)
+        with tidying_up():
+            docs = result.save(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.remove()
+        earlier = result
     return docs
