@@ -66,8 +66,10 @@ class BenchmarkBlock:
             findings[text_at[start]]["matches"].append(match)
         return pa.array(findings, FINDINGS)
 
-    def _search(self, suffixes: SuffixArray, codes: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, dict]:
-        """The longest match that counts from each position of the shard, and the items that each text quotes."""
+    def _search(
+        self, suffixes: SuffixArray, codes: np.ndarray, text_at: np.ndarray
+    ) -> tuple[np.ndarray, dict]:
+        """The longest match that counts from each position, and the items that each text quotes."""
         lengths, quoted = np.zeros(len(text_at), np.int64), defaultdict(set)
         for length, starts, low, high in suffixes.search(self.words.laid_out(codes, gap=1)[0]):
             counting = self.needed[starts] <= length
@@ -116,7 +118,9 @@ def find_contamination(
     return docs.withColumn(into, _verdict(F.col(found), percent)).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **rule: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **rule: int
+) -> DataFrame:
     """The rows, unchanged, that `find_contamination` does not call contaminated."""
     name = unused_name()
     judged = find_contamination(docs, benchmark, text_column, into=name, **rule)
@@ -144,7 +148,8 @@ def _merged(earlier: Column, later: Column) -> Column:
 def _verdict(found: Column, percent: int) -> Column:
     def cover(so_far: Column, match: Column) -> Column:
         end = F.greatest(so_far.end, match.start + match.length)
-        return F.struct((so_far.hit + end - F.greatest(so_far.end, match.start)).alias("hit"), end.alias("end"))
+        hit = so_far.hit + end - F.greatest(so_far.end, match.start)
+        return F.struct(hit.alias("hit"), end.alias("end"))
 
     matches, zero = F.sort_array(found.matches), F.lit(0).cast("long")
     hit = F.aggregate(matches, F.struct(zero.alias("hit"), zero.alias("end")), cover).hit

@@ -78,7 +78,9 @@ class DigestIndex:
         )
         rows = materialize(narrow.withColumn("row", F.monotonically_increasing_id()), "digests")
         precedence = F.struct(F.col("id").isNull(), "id", "text_key", "row")
-        groups = rows.groupBy("digest").agg(F.min(precedence).alias("first"), F.count("*").alias("group_size"))
+        groups = rows.groupBy("digest").agg(
+            F.min(precedence).alias("first"), F.count("*").alias("group_size")
+        )
         # Left as a plan, the grouping would be moved behind the anti-join, and copies would not combine.
         groups = materialize(groups, "digest-groups")
         new = self.unseen(groups).select("digest", F.col("first.id").alias("keep_id"))
@@ -99,7 +101,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among those with the same text."""
     verdicts = DigestIndex.temporary(spark).admit(read_table(spark, data_dir, "documents"))
     return verdicts.select(
-        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+        F.col("id").alias("doc_id"),
+        "keep_id",
+        "group_size",
+        "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 

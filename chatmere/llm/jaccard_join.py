@@ -83,14 +83,21 @@ def _describe(texts: DataFrame, width: int) -> DataFrame:
         sets = shingle_sets(chunk, width)
         return pa.array([{"n_shingles": len(one), "digest": xxhash.xxh3_128_digest(one)} for one in sets])
 
-    described = with_fields(texts, per_text(describe, "text", "n_shingles bigint, digest binary")).drop("text")
-    return described.withColumn("digest", F.expr("if(n_shingles > 0 and id is not null, digest, null)"))
+    described = with_fields(texts, per_text(describe, "text", "n_shingles bigint, digest binary"))
+    digest = F.expr("if(n_shingles > 0 and id is not null, digest, null)")
+    return described.drop("text").withColumn("digest", digest)
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct("id", "text_key")).alias("first")
-    sets = rows.where("digest is not null").groupBy("digest", "n_shingles").agg(first, F.count("*").alias("copies"))
-    return sets.select("digest", "n_shingles", "first.*", "copies", F.monotonically_increasing_id().alias("set_no"))
+    sets = (
+        rows.where("digest is not null")
+        .groupBy("digest", "n_shingles")
+        .agg(first, F.count("*").alias("copies"))
+    )
+    return sets.select(
+        "digest", "n_shingles", "first.*", "copies", F.monotonically_increasing_id().alias("set_no")
+    )
 
 
 def _partition(sets: DataFrame, group_sets: int) -> DataFrame:
@@ -112,7 +119,9 @@ def _build_groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame
         return pa.array([SetGroup.of(numbers[part], copies[part], sets[part]).stored() for part in parts])
 
     chosen = texts.join(as_join_side(members), ["id", "text_key"])
-    gathered = chosen.groupBy("group").agg(F.collect_set(F.struct("set_no", "copies", "text")).alias("members"))
+    gathered = chosen.groupBy("group").agg(
+        F.collect_set(F.struct("set_no", "copies", "text")).alias("members")
+    )
     return gathered.select("group", unite("members").alias("content"))
 
 
@@ -131,9 +140,9 @@ def _qualifying_pairs(groups: DataFrame, percent: int, scratch: Scratch) -> Data
         return {"other": np.full(len(found["token"]), group.as_py())} | found
 
     hits = _expand(asking, probe, f"other bigint, {PROBES}").join(cells, "token")
-    in_reach = f"group != other and largest >= query_smallest and {percent:d} * smallest <= 100 * query_largest"
+    in_reach = f"largest >= query_smallest and {percent:d} * smallest <= 100 * query_largest"
     pair = [F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")]
-    return hits.where(in_reach).select(*pair).distinct()
+    return hits.where(f"group != other and {in_reach}").select(*pair).distinct()
 
 
 def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -145,7 +154,8 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
 
     crowded = groups.where(F.size("content.numbers") > 1).select("content")
     paired = pairs.join(groups, "group").join(groups.toDF("other", "other_content"), "other")
-    return _expand(crowded, within, LINKS).union(_expand(paired.select("content", "other_content"), across, LINKS))
+    tiles = paired.select("content", "other_content")
+    return _expand(crowded, within, LINKS).union(_expand(tiles, across, LINKS))
 
 
 def _expand(rows: DataFrame, compute: Callable[..., dict], columns: str) -> DataFrame:
@@ -154,13 +164,15 @@ def _expand(rows: DataFrame, compute: Callable[..., dict], columns: str) -> Data
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if parts := [compute(*values) for values in zip(*batch.columns)]:
-                yield pa.record_batch({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
+                yield pa.record_batch(
+                    {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+                )
 
     return rows.mapInArrow(over_batches, columns)
 
 
 def _outcome_per_set(sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select(F.col("set_no").alias("src"), F.col("lowest").alias("dst")))
+    components = connected_components(links.select("set_no", "lowest").toDF("src", "dst"))
     placed = sets.join(components.toDF("set_no", "component"), "set_no", "left").withColumns(
         {"component": F.coalesce("component", "set_no")}
     )

@@ -82,7 +82,9 @@ class LanguageModel:
             support = np.maximum(outputs.astype(np.float64), 1e-12)
             names[lettered] = np.array(self.languages, object)[outputs.argmax(axis=1)]
             shares[lettered] = support.max(axis=1) / support.sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(names, pa.string()), pa.array(shares)], ["lang_pred", "score"]
+        )
 
 
 def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

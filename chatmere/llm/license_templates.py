@@ -25,7 +25,8 @@ WORDINGS = {
         " Affero General Public License as published by the Free Software Foundation",
     ),
     "Apache": (
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the"
+        " License",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is"
         " distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
     ),
@@ -55,8 +56,8 @@ WORDINGS = {
         "SPDX-License-Identifier: MIT",
     ),
     "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the"
-        " MPL was not distributed with this file, You can obtain one",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of"
+        " the MPL was not distributed with this file, You can obtain one",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",

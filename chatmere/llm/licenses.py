@@ -30,7 +30,9 @@ CLASSES = (NONE, UNKNOWN, *NAMES)
 # A line break ends a paragraph if it follows the end of a sentence or leads to an empty line.
 PARAGRAPH_BREAK = r"[.!?|][ \t\r]*\n\s*|\n[ \t\r]*\n\s*"
 # Paragraphs with these words may be notices, so they are not taken as examples of ordinary text.
-SUSPECT_WORDS = r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|permission|redistribut|domain|\bcc|gpl"
+SUSPECT_WORDS = (
+    r"(?i)licen[cs]|copyright|rights|rechte|droits|derechos|permission|redistribut|domain|\bcc|gpl"
+)
 VARIATIONS_PER_CLASS = 300
 # The share of unseen licences that the threshold lets pass for a known family.
 UNKNOWN_PASSING = 0.05
@@ -38,7 +40,12 @@ CONFIRMING_SHARE = 0.75
 
 NOTICES = pa.list_(
     pa.struct(
-        {"paragraph": pa.int64(), "family": pa.string(), "confidence": pa.float64(), "template_match": pa.float64()}
+        {
+            "paragraph": pa.int64(),
+            "family": pa.string(),
+            "confidence": pa.float64(),
+            "template_match": pa.float64(),
+        }
     )
 )
 
@@ -92,19 +99,24 @@ class LicenseModel:
         chances = probabilities(class_scores(self.weights, owners, features, len(paragraphs)))
         notices = [[] for _ in range(len(texts))]
         for at in np.flatnonzero(chances[:, CLASSES.index(NONE)] < 0.5):
-            text, own = np.searchsorted(firsts, at, "right") - 1, slice(*np.searchsorted(owners, [at, at + 1]))
+            text = np.searchsorted(firsts, at, "right") - 1
+            own = slice(*np.searchsorted(owners, [at, at + 1]))
             notices[text].append({"paragraph": at - firsts[text], **self._judge(chances[at], features[own])})
         return pa.array(notices, NOTICES)
 
     def _judge(self, chances: np.ndarray, features: np.ndarray) -> dict:
         family, confidence = CLASSES[chances.argmax()], chances.max()
-        match = max((np.isin(template, features).mean() for template in self.templates.get(family, ())), default=0.0)
+        match = max(
+            (np.isin(template, features).mean() for template in self.templates.get(family, ())), default=0.0
+        )
         if confidence < self.threshold or match < CONFIRMING_SHARE:
             family, confidence = UNKNOWN, 1 - chances[CLASSES.index(NONE)]
         return {"family": family, "confidence": confidence, "template_match": match}
 
 
-def fit_licenses(docs: DataFrame, text_column: str = "text", *, ordinary_paragraphs: int = 3000) -> LicenseModel:
+def fit_licenses(
+    docs: DataFrame, text_column: str = "text", *, ordinary_paragraphs: int = 3000
+) -> LicenseModel:
     """Train on the templates and on at most `ordinary_paragraphs` of the corpus, chosen by hash.
 
     With an empty corpus, only a few built-in sentences stand for ordinary text.
@@ -137,19 +149,23 @@ def _ordinary_paragraphs(texts: DataFrame, wanted: int) -> list[str]:
 def _notices(other_names: tuple[str, ...]) -> dict[str, list[str]]:
     """For each class but `none`, its names in every frame, and its wordings as often as a name."""
     return {
-        label: [frame.format(name) for frame in FRAMES for name in names] + [*WORDINGS.get(label, ())] * len(FRAMES)
+        label: [frame.format(name) for frame in FRAMES for name in names]
+        + [*WORDINGS.get(label, ())] * len(FRAMES)
         for label, names in {UNKNOWN: other_names, **NAMES}.items()
     }
 
 
-def _examples(notices: dict[str, list[str]], ordinary: list[str], draws: random.Random) -> Iterator[tuple[str, int]]:
+def _examples(
+    notices: dict[str, list[str]], ordinary: list[str], draws: random.Random
+) -> Iterator[tuple[str, int]]:
     """Labelled paragraphs. Long notices lose some words, and half of all stand beside ordinary text."""
     surroundings = ordinary or [""]
     for label, texts in {NONE: NEAR_MISSES, **notices}.items():
         for _ in range(VARIATIONS_PER_CLASS):
             words = draws.choice(texts).split()
             kept = " ".join(word for word in words if len(words) < 20 or draws.random() > 0.05)
-            yield f"{draws.choice(surroundings)} {kept}" if draws.random() < 0.5 else kept, CLASSES.index(label)
+            before = draws.choice(surroundings) if draws.random() < 0.5 else ""
+            yield f"{before} {kept}", CLASSES.index(label)
     yield from ((text, CLASSES.index(NONE)) for text in [*ordinary, *[""] * VARIATIONS_PER_CLASS])
 
 
@@ -160,7 +176,8 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         return np.log(probabilities(scores / temperature)[np.arange(len(labels)), labels] + 1e-12).sum()
 
     temperature = max(np.geomspace(0.25, 4, 33), key=likelihood)
-    as_family = probabilities(scores[labels == CLASSES.index(UNKNOWN)] / temperature)[:, -len(NAMES) :].max(axis=1)
+    of_unknown = probabilities(scores[labels == CLASSES.index(UNKNOWN)] / temperature)
+    as_family = of_unknown[:, -len(NAMES) :].max(axis=1)
     return temperature, float(np.clip(np.quantile(as_family, 1 - UNKNOWN_PASSING), 0.5, 0.9))
 
 
@@ -179,7 +196,9 @@ def scan_licenses(
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's surest licence family, else `unknown` or `none`, and all families that it names."""
     docs = read_table(spark, data_dir, "documents")
-    ranks = F.transform("notices", lambda one: F.struct(one.family != UNKNOWN, one.confidence, one.alias("notice")))
+    ranks = F.transform(
+        "notices", lambda one: F.struct(one.family != UNKNOWN, one.confidence, one.alias("notice"))
+    )
     surest = F.array_max(ranks).notice
     return scan_licenses(docs, fit_licenses(docs)).select(
         "doc_id",

@@ -38,7 +38,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     # At most a few layouts per length, each with a few lengths: the capacity bounds this table.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_layouts(histogram, capacity))))
     drawn = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lot"))
-    ranked = with_row_number(drawn, "rank", keys=["length"], order=["lot"], block=F.pmod("lot", RANKING_BLOCKS))
+    ranked = with_row_number(
+        drawn, "rank", keys=["length"], order=["lot"], block=F.pmod("lot", RANKING_BLOCKS)
+    )
     return (
         ranked.join(places, "length")
         .where("rank between first_rank and last_rank")
@@ -63,11 +65,15 @@ def _places(layouts: list[Layout]) -> pa.Table:
     for layout in layouts:
         offset = 0
         for length, times in layout.runs:
-            rows.append((length, ranked[length] + 1, ranked[length] + times * layout.count, times, sequence, offset))
+            rows.append(
+                (length, ranked[length] + 1, ranked[length] + times * layout.count, times, sequence, offset)
+            )
             ranked[length] += times * layout.count
             offset += times * length
         sequence += layout.count
-    return pa.table({name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(PLACE_COLUMNS)})
+    return pa.table(
+        {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(PLACE_COLUMNS)}
+    )
 
 
 def packing_index(docs: DataFrame) -> DataFrame:

@@ -31,7 +31,13 @@ EM_STEPS = 100
 
 SPANS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_(), "score": pa.float64()}
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "is_base": pa.bool_(),
+            "score": pa.float64(),
+        }
     )
 )
 BALLOTS = pa.list_(
@@ -50,7 +56,8 @@ class PiiModel:
         """The base spans, and the accepted others that overlap no base span and no likelier neighbour."""
         scored = sorted(((span, self._score(span)) for span in candidate_spans(text)), key=_text_order)
         base = [(span, score) for span, score in scored if span.is_base]
-        starts, reach = [span.start for span, _ in base], [0, *accumulate((span.end for span, _ in base), max)]
+        starts = [span.start for span, _ in base]
+        reach = [0, *accumulate((span.end for span, _ in base), max)]
         added = []
         for span, score in scored:
             if score <= 0.5 or reach[bisect_left(starts, span.end)] > span.start:
@@ -81,7 +88,8 @@ def _ballot(span: Span) -> dict:
         *(f"before {word}" for word in words_of(span.before)[-3:]),
         *(f"after {word}" for word in words_of(span.after)[:1]),
     ]
-    return {"kind": span.kind, "votes": votes, "features": sorted({f"{span.kind}: {trait}" for trait in traits})}
+    features = sorted({f"{span.kind}: {trait}" for trait in traits})
+    return {"kind": span.kind, "votes": votes, "features": features}
 
 
 def weigh_votes(patterns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +117,14 @@ def fit_pii(docs: DataFrame, text_column: str = "text", *, spans_per_pattern: in
     def cast_votes(texts: pa.Array) -> pa.Array:
         return pa.array([list(map(_ballot, candidate_spans(text))) for text in texts.to_pylist()], BALLOTS)
 
-    ballots = docs.select(F.inline_outer(per_text(cast_votes, text_column, BALLOTS))).where("kind is not null")
+    cast = F.inline_outer(per_text(cast_votes, text_column, BALLOTS))
+    ballots = docs.select(cast).where("kind is not null")
     with Scratch(docs.sparkSession, "pii") as scratch:
         distinct = scratch.save(ballots.groupBy("kind", "votes", "features").agg(F.count("*").alias("n")))
         tallies = sorted(distinct.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect())
-        drawn = top_per_group(distinct, spans_per_pattern, keys=["kind", "votes"], order=[F.xxhash64("features")])
+        drawn = top_per_group(
+            distinct, spans_per_pattern, keys=["kind", "votes"], order=[F.xxhash64("features")]
+        )
         sample = sorted(drawn.collect())
     labels, reliability = {}, {}
     for kind in {row.kind for row in tallies}:
@@ -128,7 +139,9 @@ def fit_pii(docs: DataFrame, text_column: str = "text", *, spans_per_pattern: in
 def _fit_classifier(examples: list[list[str]], chances: np.ndarray) -> dict[str, float]:
     numbers: dict[str, int] = {}
     numbered = [np.array([numbers.setdefault(name, len(numbers)) for name in names]) for names in examples]
-    weights = fit_softmax(numbered, np.column_stack([1 - chances, chances]), len(numbers), steps=500, penalty=1e-3)
+    weights = fit_softmax(
+        numbered, np.column_stack([1 - chances, chances]), len(numbers), steps=500, penalty=1e-3
+    )
     return dict(zip(numbers, (weights[:, 1] - weights[:, 0]).tolist()))
 
 
@@ -147,7 +160,9 @@ def find_pii(docs: DataFrame, model: PiiModel, text_column: str = "text", *, int
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+    )
 
 
 def _count_of(kind: str, spans: Column) -> Column:

@@ -26,7 +26,11 @@ DIGITS = "0123456789"
 LOOSE_PATTERNS = (
     ("email", ("at]", "at)"), r"\b([\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+)"),
     ("ip", ":", r"\b((?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4})\b"),
-    ("phone", DIGITS, r"(?<![\w.+-])((?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])(?:[0-9]{2,4}[ .-]){1,3}[0-9]{2,4})\b"),
+    (
+        "phone",
+        DIGITS,
+        r"(?<![\w.+-])((?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])(?:[0-9]{2,4}[ .-]){1,3}[0-9]{2,4})\b",
+    ),
     ("iban", DIGITS, r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("national_id", DIGITS, r"\b([0-9]{3}-[0-9]{2}-[0-9]{4})\b"),
     ("secret", DIGITS, r"\b(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])([A-Za-z0-9_]{20,200})\b"),
@@ -38,7 +42,8 @@ STRICT_FORMS = {
     "email": r"[A-Za-z].*(?:\.|dot[\])] ?)[A-Za-z]{2,12}",
     "ip": r"[1-9][0-9]{1,2}(?:\.(?:0|[1-9][0-9]{0,2})){3}|.*:.*",
     "card": r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}",
-    "phone": r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}",
+    "phone": r"\+.*|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"
+    r"|0[0-9](?:[ .][0-9]{2}){4}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}",
     "national_id": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
     "secret": r"(?i:[0-9a-f]{32,})|(?=.*[a-z])(?=.*[A-Z]).{32,}|[A-Z0-9]{20}",
@@ -49,7 +54,8 @@ LOOK_ALIKES = {
     "card": r"([0-9])(?:[ -]?\1)+",
     "phone": r"(?:19|20)[0-9]{2}(?:[ .-][0-9]{2}){2}.*|[0-9]{1,3}(?:\.[0-9]{1,3}){2,3}|[0-9]+(?: 000)+",
     "secret": r".*[a-z]{12}.*",
-    "name": r"(?:The|This|That|And|But|For|From|With|Dear|Hello|Mr|Mrs|Ms|Dr|Der|Die|Das|Le|La|Les|El|Los) .*",
+    "name": r"(?:The|This|That|And|But|For|From|With|Dear|Hello|Mr|Mrs|Ms|Dr"
+    r"|Der|Die|Das|Le|La|Les|El|Los) .*",
 }
 
 # Gazetteers: how values of each kind start (issuers, calling codes, countries, key types), and words
@@ -165,7 +171,8 @@ def vote_on_cue(span: Span) -> int:
 
 def vote_on_edges(span: Span) -> int:
     """Is it only part of a longer word, number, path or amount?"""
-    return -int(bool(re.search(r"(?:[\w/$€£]|[0-9][.,])\Z", span.before) or re.match(r"\w|[.,][0-9]", span.after)))
+    glued = re.search(r"(?:[\w/$€£]|[0-9][.,])\Z", span.before) or re.match(r"\w|[.,][0-9]", span.after)
+    return -1 if glued else 0
 
 
 LABELERS = (vote_on_form, vote_on_check, vote_on_gazetteer, vote_on_cue, vote_on_edges)
@@ -178,7 +185,8 @@ def votes_on(span: Span) -> list[int]:
 
 def _base_matches(kind: str, text: str) -> Iterator[re.Match]:
     """The same matches as `re.finditer` gives, but in linear time."""
-    anywhere, at_run_start = re.compile(BASE_PATTERNS[kind]), re.compile(RUN_STARTS.get(kind, "") + BASE_PATTERNS[kind])
+    anywhere = re.compile(BASE_PATTERNS[kind])
+    at_run_start = re.compile(RUN_STARTS.get(kind, "") + BASE_PATTERNS[kind])
     position = 0
     while match := anywhere.match(text, position) or at_run_start.search(text, position):
         yield match

@@ -10,7 +10,9 @@ import pyarrow as pa
 
 from chatmere.llm.arrays import look_up, sorted_set
 
-STORED_GROUP = "numbers array<bigint>, sizes array<bigint>, copies array<bigint>, union array<bigint>, cells binary"
+STORED_GROUP = (
+    "numbers array<bigint>, sizes array<bigint>, copies array<bigint>, union array<bigint>, cells binary"
+)
 PROBES = "token bigint, query_smallest bigint, query_largest bigint"
 LINKS = "set_no bigint, links bigint, lowest bigint"
 COLUMNS_PER_PRODUCT = 8192
@@ -59,7 +61,8 @@ class SetGroup:
             held = np.flatnonzero(row[columns])
             least_overlap = -(-2 * percent * size // (100 + percent))
             asked = held[: max(len(held) - least_overlap + 1, 0)]
-            smallest[asked], largest[asked] = np.minimum(smallest[asked], size), np.maximum(largest[asked], size)
+            smallest[asked] = np.minimum(smallest[asked], size)
+            largest[asked] = np.maximum(largest[asked], size)
         used = largest > 0
         return {"token": rarest_first[used], "query_smallest": smallest[used], "query_largest": largest[used]}
 

@@ -91,7 +91,9 @@ def _summed(tallies: np.ndarray) -> np.ndarray:
     """One row of (owner, shared shingles, lowest of them) per owner."""
     owners, counts, anchors = tallies[np.argsort(tallies[:, 0])].T
     firsts = np.flatnonzero(run_heads(owners))
-    return np.column_stack([owners[firsts], np.add.reduceat(counts, firsts), np.minimum.reduceat(anchors, firsts)])
+    return np.column_stack(
+        [owners[firsts], np.add.reduceat(counts, firsts), np.minimum.reduceat(anchors, firsts)]
+    )
 
 
 def _by_owner(tallies: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -104,7 +106,9 @@ def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(run_heads(buckets[order]))
     columns = dict.fromkeys(PACKED_COLUMNS, pa.nulls(len(firsts), pa.binary()))
     for name, values in arrays.items():
-        columns[name] = pa.array([part.tobytes() for part in np.split(values[order], firsts)[1:]], pa.binary())
+        columns[name] = pa.array(
+            [part.tobytes() for part in np.split(values[order], firsts)[1:]], pa.binary()
+        )
     return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **columns})
 
 

@@ -86,5 +86,9 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, text_column: str = "tex
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it is too long for one sequence."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), TokenCounter.load(tokenizer_file(MODEL_FILE)))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    counted = count_tokens(
+        read_table(spark, data_dir, "documents"), TokenCounter.load(tokenizer_file(MODEL_FILE))
+    )
+    return counted.select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    )

@@ -30,7 +30,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._last_ids = [at for token, at in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        self._last_ids = [
+            at for token, at in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)
+        ]
         probe = _words_of(pa.array([WORD_PROBE]))
         by_word = self._each(probe.vocabulary.take(probe.ids).to_pylist())[0]
         self._by_word = bool(suffix) and np.array_equal(self._each([WORD_PROBE])[0], by_word)
@@ -81,11 +83,12 @@ class Encoder:
 
 
 def _words_of(texts: pa.Array) -> Words:
-    """Words end at white space, and also at a full stop or comma after an ASCII letter, which makes them fewer."""
+    """Words also end at a full stop or comma after an ASCII letter, so that fewer of them differ."""
     data, bounds = utf8_bytes(texts)
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
-    return split_words(from_utf8(np.insert(data, stops, SPACE), bounds + np.searchsorted(stops, bounds)), AS_WRITTEN)
+    spaced = from_utf8(np.insert(data, stops, SPACE), bounds + np.searchsorted(stops, bounds))
+    return split_words(spaced, AS_WRITTEN)
 
 
 def cut_pieces(

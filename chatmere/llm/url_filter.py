@@ -68,7 +68,9 @@ def judge_urls(
     judged, and an empty table stays empty. Every trie after the first takes another pass over the rows.
     """
     url, best = F.coalesce(url_column, F.lit("")), unused_name()
-    host = F.translate(F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = F.translate(
+        F.regexp_extract(url, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
+    )
     path = F.regexp_extract(url, HOST_AND_PATH, 2)
     for number, trie in enumerate(tries):
         fit = _longest_fit(pages.sparkSession, trie, host, path)
@@ -76,7 +78,8 @@ def judge_urls(
             pages, fit = materialize(pages, "url-rules"), F.greatest(best, fit)
         pages = with_costly_column(pages, best, fit)
     verdict = F.coalesce(F.col(best).verdict, F.lit(default))
-    return pages.withColumns({"host": host, "path": path, "rule": F.col(best).rule, "verdict": verdict}).drop(best)
+    added = {"host": host, "path": path, "rule": F.col(best).rule, "verdict": verdict}
+    return pages.withColumns(added).drop(best)
 
 
 def _longest_fit(spark: SparkSession, trie: dict, host: Column, path: Column) -> Column:

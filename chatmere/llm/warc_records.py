@@ -46,7 +46,9 @@ def page_record(page: dict, repeat: int, date: str) -> bytes:
             "Refers-To-Page-ID": original["id"],
         }
     block = HTTP_HEAD % page["size"] + (b"" if is_revisit else page["payload"])
-    return _member("revisit" if is_revisit else "response", _record_id(page["key"], repeat), date, headers, block)
+    return _member(
+        "revisit" if is_revisit else "response", _record_id(page["key"], repeat), date, headers, block
+    )
 
 
 def read_pages(stream: BinaryIO) -> Iterator[dict]:
@@ -62,6 +64,7 @@ def read_pages(stream: BinaryIO) -> Iterator[dict]:
         if not intact or (is_response and _digest(payload) != headers["WARC-Payload-Digest"]):
             raise DamagedArchiveError(f"record {headers['WARC-Record-ID']} does not match its digests")
         if headers["WARC-Type"] != "warcinfo":
+            sha1 = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
             yield {
                 "page_id": _number(headers.get("Page-ID")),
                 "url": headers["WARC-Target-URI"],
@@ -70,7 +73,7 @@ def read_pages(stream: BinaryIO) -> Iterator[dict]:
                 "refers_to": _number(headers.get("Refers-To-Page-ID")),
                 "refers_to_record": headers.get("WARC-Refers-To"),
                 "payload_bytes": int(head.rpartition(b" ")[2]),
-                "payload_digest": base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+                "payload_digest": sha1.hex(),
                 "payload": payload if is_response else None,
             }
 

@@ -14,7 +14,9 @@ ASCII = "".join(map(chr, range(128)))
 def folding(separators: str, lower: bool = True) -> bytes:
     """A byte table that turns ASCII `separators` into spaces and, if asked, A-Z into a-z."""
     capitals = string.ascii_uppercase if lower else ""
-    return bytes.maketrans((separators + capitals).encode(), (" " * len(separators) + capitals.lower()).encode())
+    return bytes.maketrans(
+        (separators + capitals).encode(), (" " * len(separators) + capitals.lower()).encode()
+    )
 
 
 AS_WRITTEN = folding(string.whitespace, lower=False)

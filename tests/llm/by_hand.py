@@ -26,7 +26,9 @@ def similar_documents(texts: dict[int, str | None], width: int = 5, percent: int
     return [(number, len(sets[number]), min(component[number]), links[number]) for number in sets]
 
 
-def quoted_words(texts: list[str | None], items: list[tuple], window: int = 13) -> list[tuple[int, int, list[str]]]:
+def quoted_words(
+    texts: list[str | None], items: list[tuple], window: int = 13
+) -> list[tuple[int, int, list[str]]]:
     """For each text: its words, those in any window of an item, and the ids of these items."""
 
     def words_of(text: str | None) -> tuple[str, ...]:
@@ -38,7 +40,9 @@ def quoted_words(texts: list[str | None], items: list[tuple], window: int = 13)
             owners[words[at : at + window]].add(item_id)
     lengths, results = set(map(len, owners)), []
     for words in map(words_of, texts):
-        places = [(at, n) for n in lengths for at in range(len(words) - n + 1) if words[at : at + n] in owners]
+        places = [
+            (at, n) for n in lengths for at in range(len(words) - n + 1) if words[at : at + n] in owners
+        ]
         hit = {position for at, n in places for position in range(at, at + n)}
         quoted = {item_id for at, n in places for item_id in owners[words[at : at + n]]}
         results.append((len(words), len(hit), sorted(map(str, quoted - {None}))))
@@ -58,7 +62,9 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)),
+        "card": (
+            r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(value)
+        ),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     found = [

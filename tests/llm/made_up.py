@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from chatmere.llm.corpus import TABLE_COLUMNS
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "id kept digest text_key row group length lot label place score n_tokens host pii notices a.b".split()
+CLASHING = (
+    "id kept digest text_key row group length lot label place score n_tokens host pii notices a.b".split()
+)
 
 
 def prose(words: int, seed: int) -> str:

@@ -40,9 +40,17 @@ def test_the_suffix_array_finds_every_occurrence_of_every_stretch(words, pattern
 
 
 def test_the_documents_are_hit_as_by_sliding_windows(spark, data_dir):
-    docs, items = table_rows(data_dir, "documents"), [tuple(row.values()) for row in table_rows(data_dir, "benchmark")]
+    docs = table_rows(data_dir, "documents")
+    items = [tuple(row.values()) for row in table_rows(data_dir, "benchmark")]
     expected = [
-        (row["doc_id"], n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < n <= 20 * hit)
+        (
+            row["doc_id"],
+            n,
+            hit,
+            len(ids),
+            hashlib.sha256(",".join(ids).encode()).hexdigest(),
+            0 < n <= 20 * hit,
+        )
         for row, (n, hit, ids) in zip(docs, quoted_words([row["text"] for row in docs], items))
     ]
     assert any(row[-1] for row in expected)
@@ -52,10 +60,16 @@ def test_the_documents_are_hit_as_by_sliding_windows(spark, data_dir):
 @pytest.mark.parametrize("block_bytes", [10**6, 150])
 def test_short_repeated_and_odd_items_in_one_block_or_several(spark, block_bytes):
     draws = random.Random(0)
-    texts = [*ODD_TEXTS, *("-".join(draws.choices("abC", k=draws.randrange(40))) for _ in range(100)), "a " * 3000]
+    texts = [
+        *ODD_TEXTS, *("-".join(draws.choices("abC", k=draws.randrange(40))) for _ in range(100)), "a " * 3000
+    ]
     items = [(n, " ".join(draws.choices("Abc", k=draws.randrange(3, 12)))) for n in range(5, 20)]
-    items += [items[0], (5, "two, WORDS"), (None, "one"), (1, None), (2, "?!"), (3, "a a a a a a a"), (4, "漢字 😂")]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), window=5, block_bytes=block_bytes)
+    items += [
+        items[0], (5, "two, WORDS"), (None, "one"), (1, None), (2, "?!"), (3, "a a a a a a a"), (4, "漢字 😂")
+    ]
+    found = find_contamination(
+        documents(spark, texts), benchmark(spark, items), window=5, block_bytes=block_bytes
+    )
     rows = found.orderBy("doc_id").select("contamination.*").collect()
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == quoted_words(texts, items, window=5)
 
@@ -63,7 +77,13 @@ def test_short_repeated_and_odd_items_in_one_block_or_several(spark, block_bytes
 def test_matches_are_located_and_a_twentieth_is_enough_to_go(spark):
     item = prose(30, 1).split()
     quote = " ".join(item[4:19])
-    texts = [f"{prose(285, 2)} {quote}", f"{prose(286, 2)} {quote}", " ".join(item[:12]), " ".join(item[12:24]), None]
+    texts = [
+        f"{prose(285, 2)} {quote}",
+        f"{prose(286, 2)} {quote}",
+        " ".join(item[:12]),
+        " ".join(item[12:24]),
+        None,
+    ]
     docs, items = documents(spark, [*texts, (4, None)]), benchmark(spark, [(1, " ".join(item))])
     first = find_contamination(docs, items).first().contamination
     assert (first.matches, first.longest_match) == ([(285, 15)], 15)

@@ -20,7 +20,9 @@ def verdicts(index: DigestIndex, docs):
 
 def test_copies_equal_the_statements(spark, data_dir, tmp_path):
     texts = [*ODD_TEXTS, " ", "Two Words", " Two\t\nWords\r", "two words", ODD_TEXTS[-1] + "!", ODD_TEXTS[-1]]
-    odd = write_corpus(spark, tmp_path, documents=[(-n, text, None, None, None) for n, text in enumerate(texts)])
+    odd = write_corpus(
+        spark, tmp_path, documents=[(-n, text, None, None, None) for n, text in enumerate(texts)]
+    )
     for folder in (data_dir, odd):
         assert_same_rows(exact_dedup(spark, folder), by_duckdb(EXACT_COPIES_SQL, folder))
 

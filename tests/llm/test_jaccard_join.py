@@ -32,7 +32,11 @@ def test_split_groups_chains_the_threshold_and_odd_texts(spark):
     draws, base, long = random.Random(0), prose(90, 1), prose(400, 2).split()
     near_copies = [edited(base, draws.randrange(4), draws) for _ in range(150)]
     chain = [" ".join(long[at : at + 60]) for at in range(0, 340, 5)]
-    at_the_threshold = [" ".join(prose(104, seed).split()[:n]) for seed, ns in {3: (84, 104), 4: (83, 104)}.items() for n in ns]
+    at_the_threshold = [
+        " ".join(prose(104, seed).split()[:n])
+        for seed, ns in {3: (84, 104), 4: (83, 104)}.items()
+        for n in ns
+    ]
     texts = [*near_copies, *chain, *at_the_threshold, *ODD_TEXTS * 2, "two\twords", ODD_TEXTS[-1] + " more"]
     draws.shuffle(texts)
     linked = link_similar(documents(spark, texts), group_sets=8)

@@ -26,7 +26,8 @@ def grams_of(text: str) -> set[bytes]:
 def test_the_kernel_is_the_normalized_count_of_common_grams():
     texts, landmarks = ["a", "Der Bär, der Bär!", "the\0cat 9", "漢字"] * 20, ["der cat", "b", "Bär 漢"] * 3
     expected = [
-        [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams_of, landmarks)] for a in map(grams_of, texts)
+        [len(a & b) / (len(a) * len(b)) ** 0.5 for b in map(grams_of, landmarks)]
+        for a in map(grams_of, texts)
     ]
     np.testing.assert_allclose(Landmarks.of(pa.array(landmarks)).kernel(pa.array(texts)), expected, rtol=1e-5)
 
@@ -41,7 +42,9 @@ def test_held_out_documents_get_their_language(spark, data_dir):
 
 def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
     labels = {n: "leaked" if zlib.crc32(str(n).encode()) % 3 == 1 else "learned" for n in range(12)}
-    folder = write_corpus(spark, tmp_path, documents=[(n, label, label, "s", 1) for n, label in labels.items()])
+    folder = write_corpus(
+        spark, tmp_path, documents=[(n, label, label, "s", 1) for n, label in labels.items()]
+    )
     assert {row.lang_pred for row in language_id(spark, folder).collect()} == {"learned"}
 
 

@@ -43,7 +43,8 @@ def model(spark, data_dir):
 
 @pytest.mark.parametrize("text", HELD_OUT)
 def test_unseen_wordings_get_their_family(model, text):
-    assert [notice["family"] for notice in model.scan(pa.array([text]))[0].as_py()] == [HELD_OUT[text]][: bool(HELD_OUT[text])]
+    families = [notice["family"] for notice in model.scan(pa.array([text]))[0].as_py()]
+    assert (families or [None]) == [HELD_OUT[text]]
 
 
 def test_every_paragraph_of_a_long_text_is_judged(model):

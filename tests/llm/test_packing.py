@@ -19,14 +19,24 @@ from chatmere.llm.token_pieces import Encoder, cut_pieces
 from tests.llm.by_hand import best_fit_decreasing
 from tests.llm.made_up import ODD_TEXTS, odd_documents, table_rows
 
-TRICKY = st.sampled_from([" ", "\n", "\xa0", ".", ",", "'", "s", "ll", "It", "é", "\u0301", "İ", "7", "<|endoftext|>"])
+TRICKY = st.sampled_from(
+    [" ", "\n", "\xa0", ".", ",", "'", "s", "ll", "It", "é", "\u0301", "İ", "7", "<|endoftext|>"]
+)
 
 
 def pieces_by_hand(docs: list[tuple], capacity: int) -> list[tuple]:
     tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
-    encoded = [(number, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for number, text in docs]
+    encoded = [
+        (number, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]) for number, text in docs
+    ]
     return [
-        (number, start // capacity, start, len(part := ids[start : start + capacity]), np.array(part, "<u4").tobytes())
+        (
+            number,
+            start // capacity,
+            start,
+            len(part := ids[start : start + capacity]),
+            np.array(part, "<u4").tobytes(),
+        )
         for number, ids in encoded
         for start in range(0, len(ids), capacity)
     ]
@@ -73,7 +83,10 @@ def test_the_encoder_equals_the_library_also_when_it_forgets_words(name, monkeyp
     monkeypatch.setattr(token_pieces, "REMEMBERED_WORDS", 10)
     encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     for text in [*ODD_TEXTS[1:-1], "a ́b 's <|endoftext|>x", "one two"] * 2:
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert (
+            encoder.encode(pa.array([text]))[0].tolist()
+            == tokenizer.encode(text, add_special_tokens=False).ids
+        )
 
 
 @pytest.fixture(scope="module")
@@ -90,9 +103,13 @@ def test_any_texts_are_encoded_as_the_library_encodes_them(encoders, texts):
 
 
 def test_the_documents_are_packed_whole_and_tightly(spark, data_dir):
-    expected = pieces_by_hand([(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")], 4096)
+    expected = pieces_by_hand(
+        [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")], 4096
+    )
     rows = best_fit_packing(spark, data_dir).collect()
-    assert sorted(row[:5] for row in rows) == [(*piece[:4], zlib.crc32(piece[4])) for piece in sorted(expected)]
+    assert (
+        sorted(row[:5] for row in rows) == [(*piece[:4], zlib.crc32(piece[4])) for piece in sorted(expected)]
+    )
     assert len(sequences_of(rows, 4096)) <= 1.01 * sum(row.length for row in rows) / 4096
 
 
@@ -100,7 +117,9 @@ def test_odd_rows_come_back_out_of_the_assembled_sequences(spark):
     docs = odd_documents(spark)
     packed = pack_pieces(cut_pieces(docs, Encoder(tokenizer_file(TOKENIZER_FILE)), 64, end_id=1), 64)
     rows = packed.collect()
-    assert Counter(row[:5] for row in rows) == Counter(pieces_by_hand([row[:2] for row in docs.collect()], 64))
+    assert (
+        Counter(row[:5] for row in rows) == Counter(pieces_by_hand([row[:2] for row in docs.collect()], 64))
+    )
     joined = {number: b"".join(row.ids for row in own) for number, own in sequences_of(rows, 64).items()}
     assert dict(assemble_sequences(packed).collect()) == joined
 

@@ -16,7 +16,9 @@ from tests.llm.by_hand import base_spans
 from tests.llm.made_up import ODD_TEXTS, documents, odd_documents, table_rows
 
 UNTRAINED = PiiModel({}, {})
-FRAGMENTS = ["a", "_", "@", "b.c", ".", " ", "-", "+", "(", "1", "0255.", "256", "4111111111111111", "+1 555", "é"]
+FRAGMENTS = [
+    "a", "_", "@", "b.c", ".", " ", "-", "+", "(", "1", "0255.", "256", "4111111111111111", "+1 555", "é"
+]
 
 
 def spans(model: PiiModel, text: str) -> list[tuple]:
@@ -39,7 +41,9 @@ def model(spark):
         "commit a#b#c#d#e#f#a#b#c#d#e#f#a#b#c#d#",
         "write to sam# [at] gmail [dot] com",
     ]
-    texts = ["".join(str(draws.randrange(10)) if sign == "#" else sign for sign in form) for form in forms * 30]
+    texts = [
+        "".join(str(draws.randrange(10)) if sign == "#" else sign for sign in form) for form in forms * 30
+    ]
     return fit_pii(documents(spark, texts))
 
 
@@ -63,7 +67,8 @@ def test_reliabilities_are_recovered_without_labels():
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     chances, estimated = weigh_votes(patterns, counts)
     np.testing.assert_allclose(estimated, accuracy, atol=0.02)
-    assert np.mean((chances[which] > 0.5) == (truth[:, 0] > 0)) > np.mean((votes.sum(axis=1) > 0) == (truth[:, 0] > 0))
+    is_personal, by_majority = truth[:, 0] > 0, votes.sum(axis=1) > 0
+    assert np.mean((chances[which] > 0.5) == is_personal) > np.mean(by_majority == is_personal)
 
 
 @pytest.mark.parametrize(
@@ -90,7 +95,10 @@ def test_the_documents_keep_their_base_spans_and_clean_ones_get_none(spark, data
     for row in rows:
         base = base_spans(texts[row.doc_id])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in base]
-        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert (
+            row[1:5]
+            == tuple(sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone"))
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
         added = {span.split(":")[0] for span in row.spans.split(",") if span and span not in listed}

@@ -53,7 +53,9 @@ def test_the_longest_rule_wins_and_a_block_wins_a_tie_in_one_trie_or_several(spa
     pages = documents(spark, [f"http://{host}{path}" for host, path in places * 2])
     tries = build_tries([(verdict, site + start) for verdict, site, start in rules], trie_characters)
     judged = judge_urls(pages, tries, default="unlisted", url_column="text")
-    assert_same_rows(judged.select("host", "path", "rule", "verdict"), [scanned(*place) for place in places * 2])
+    assert_same_rows(
+        judged.select("host", "path", "rule", "verdict"), [scanned(*place) for place in places * 2]
+    )
 
 
 def test_an_unknown_verdict_is_refused():

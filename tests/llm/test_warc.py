@@ -12,7 +12,9 @@ from chatmere.llm.warc import read_archive, read_manifest, warc_round_trip, writ
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, prose, table_rows
 
-PAGES = [(number, f"http://h{number % 3}.example/{number}", prose(150, number % 250)) for number in range(300)]
+PAGES = [
+    (number, f"http://h{number % 3}.example/{number}", prose(150, number % 250)) for number in range(300)
+]
 
 
 def pages(spark, rows: list[tuple], parts: int = 2):
@@ -51,7 +53,9 @@ def test_revisits_lead_to_the_payload_of_the_last_copy(spark, written):
     described = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert_same_rows(described, records_by_hand(PAGES))
     by_id = {row.record_id: row for row in records.collect()}
-    restored = [(r.page_id, r.url, by_id[r.refers_to_record or r.record_id].payload.decode()) for r in by_id.values()]
+    restored = [
+        (r.page_id, r.url, by_id[r.refers_to_record or r.record_id].payload.decode()) for r in by_id.values()
+    ]
     assert sorted(restored) == PAGES
 
 
@@ -68,16 +72,25 @@ def test_files_roll_by_compressed_size_in_url_order_and_match_the_manifest(spark
     assert len(stored) > 32 and 8000 <= max(map(len, stored.values())) < 9500
     assert all(zlib.decompressobj(31).decompress(data).count(b"WARC/1.1") == 1 for data in stored.values())
     listed = read_manifest(spark, str(written)).select("file", "bytes", "sha256")
-    assert_same_rows(listed, [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in stored.items()])
+    assert_same_rows(
+        listed, [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in stored.items()]
+    )
 
 
 def test_odd_pages_each_get_one_record(spark, tmp_path):
     large = "é" * 500
-    rows = [(-number, None, html) for number, html in enumerate([*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", "x" * 999] * 2)]
+    rows = [
+        (-number, None, html)
+        for number, html in enumerate([*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", "x" * 999] * 2)
+    ]
     write_archive(pages(spark, [*rows, *[(1, "a b\r\nX: é", large)] * 2, (None, "", large)]), str(tmp_path))
     records = read_archive(spark, str(tmp_path))
     digest = hashlib.sha1(large.encode()).hexdigest()
-    others = [(1, 1000, digest, "response", None), (1, 1000, digest, "revisit", 1), (None, 1000, digest, "revisit", 1)]
+    others = [
+        (1, 1000, digest, "response", None),
+        (1, 1000, digest, "revisit", 1),
+        (None, 1000, digest, "revisit", 1),
+    ]
     described = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert_same_rows(described, records_by_hand(rows) + others)
     found = records.select("url", "record_id").collect()
