@@ -17,7 +17,18 @@ from chatmere.records import CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC
 from chatmere.sinks import merge, tables
 from chatmere.sinks.writing import MIB
 from chatmere.sources.topics import TopicArchive
-from chatmere.streaming import all_topics, consume, counts, feed, ingest, monitor, per_key, reactions, tail, visits
+from chatmere.streaming import (
+    all_topics,
+    consume,
+    counts,
+    feed,
+    ingest,
+    monitor,
+    per_key,
+    reactions,
+    tail,
+    visits,
+)
 from chatmere.streaming.runner import start_file_sink
 
 SOURCE = ("--topics", "--partitions", "--source-option")
@@ -182,7 +193,9 @@ def curate(call: Invocation) -> None:
 def migrate(call: Invocation) -> None:
     """Copy a topic to a new name in its latest schema; the table takes the unreadable records."""
     topics, moves = call.topics(), {call.topic(CHAT_TOPIC): call.options.new_topic}
-    migration.migrate(topics, topics, call.registry(), moves, call.table(tables.QUARANTINE), call.options.partitions)
+    migration.migrate(
+        topics, topics, call.registry(), moves, call.table(tables.QUARANTINE), call.options.partitions
+    )
 
 
 @command(*SOURCE, "--only", "--first-start", "--from-earliest", "--batch-records", "--output", *STREAM)
@@ -192,7 +205,9 @@ def archive_tail(call: Invocation) -> StreamingQuery:
     if options.from_earliest:
         records = call.topics().stream(options.only)
     else:
-        records = call.topics().stream_new(options.only, progress.path(ingest.START_OFFSETS), options.first_start)
+        records = call.topics().stream_new(
+            options.only, progress.path(ingest.START_OFFSETS), options.first_start
+        )
     archive = TopicArchive.create(call.spark, options.output)
     return tail.start_tail_archive(records, archive, progress, options.batch_records)
 
@@ -258,7 +273,9 @@ def drop_old_versions(call: Invocation) -> None:
 def expire(call: Invocation) -> None:
     """Delete the retained chat before a cutoff, and keep its daily totals."""
     totals = replace(retention.EXPIRED_TOTALS, name=call.options.summary or retention.EXPIRED_TOTALS.name)
-    retention.expire(call.stored_table(retention.RETAINED_CHAT), call.lake().table(totals), call.options.cutoff)
+    retention.expire(
+        call.stored_table(retention.RETAINED_CHAT), call.lake().table(totals), call.options.cutoff
+    )
 
 
 @command("--layout", "--file-mib", "--lake", "--database", "--table")

@@ -90,7 +90,9 @@ OPTIONS: dict[str, dict] = {
     "--rename-topic": pairs("USUAL", "NAME", "a topic has another name than usual"),
     "--subject": dict(help="the topic's subject, if not <topic>-value"),
     "--topic-subject": pairs("TOPIC", "SUBJECT", "a topic's subject, if not <topic>-value"),
-    "--source-option": pairs("KEY", "VALUE", "an option of the Kafka connector, such as maxOffsetsPerTrigger"),
+    "--source-option": pairs(
+        "KEY", "VALUE", "an option of the Kafka connector, such as maxOffsetsPerTrigger"
+    ),
     "--partitions": dict(type=int, default=DEFAULT_PARTITIONS, help="partitions per topic"),
     "--schemas": dict(required=True, help="the schema registry's table"),
     "--feed": dict(required=True, help="folder of captured envelopes"),

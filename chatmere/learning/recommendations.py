@@ -55,7 +55,9 @@ def recommend_channels(chat: DataFrame, cutoff: str = CUTOFF, count: int = 5) ->
         .agg(F.max("score").alias("score"))
         .join(history, [CHATTER, CHANNEL], "left_anti")
     )
-    best = top_per_group(candidates, count, keys=[CHATTER], order=[F.desc("score"), F.crc32(CHANNEL), CHANNEL])
+    best = top_per_group(
+        candidates, count, keys=[CHATTER], order=[F.desc("score"), F.crc32(CHANNEL), CHANNEL]
+    )
     return best.select(CHATTER, "place", CHANNEL, "score")
 
 
@@ -66,7 +68,9 @@ def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _neighbours(history: DataFrame, audiences: DataFrame) -> DataFrame:
     """Each `source` channel's neighbours. The cosine `similarity` is a decimal, so that sums are exact."""
-    steps = with_row_number(history, "step", keys=[CHATTER], order=["since", CHANNEL], block=time_block("since"))
+    steps = with_row_number(
+        history, "step", keys=[CHATTER], order=["since", CHANNEL], block=time_block("since")
+    )
     ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)).alias("step")
     a, b = F.col("earlier"), F.col(CHANNEL)
     links = (
@@ -78,7 +82,9 @@ def _neighbours(history: DataFrame, audiences: DataFrame) -> DataFrame:
         .where(F.col("count") >= MIN_CHATTERS)
     )
     sized = join_on(join_on(links, audiences, [CHANNEL]), audiences.toDF("source", "source_size"), ["source"])
-    scored = sized.selectExpr("source", CHANNEL, "CAST(count / sqrt(size * source_size) AS DECIMAL(13, 12)) similarity")
+    scored = sized.selectExpr(
+        "source", CHANNEL, "CAST(count / sqrt(size * source_size) AS DECIMAL(13, 12)) similarity"
+    )
     return top_per_group(scored, NEIGHBOURS, keys=["source"], order=[F.desc("similarity"), CHANNEL])
 
 

@@ -72,7 +72,9 @@ def fit_themes(weights: DataFrame, themes: int) -> ThemeModel:
         weights = scratch.save(weights)
         shared_out, fit = _first_guess(weights, themes), float("-inf")
         for number in range(MOST_PASSES):
-            of_terms = {f"total_{theme}": F.expr(f"sum(if(term IS NULL, 0, sums[{theme}]))") for theme in each}
+            of_terms = {
+                f"total_{theme}": F.expr(f"sum(if(term IS NULL, 0, sums[{theme}]))") for theme in each
+            }
             sums, measured = scratch.save_measuring(
                 _sum_both_ways(shared_out, themes), fit=F.expr("sum(fit) / sum(weight)"), **of_terms
             )
@@ -106,13 +108,15 @@ def _first_guess(weights: DataFrame, themes: int) -> DataFrame:
     sizes = weights.groupBy(*STREAM).agg(F.sum("weight").alias("size"))
     largest = sizes.orderBy(F.desc("size"), *STREAM).limit(CANDIDATES_PER_THEME * themes)
     of_largest = weights.join(largest, STREAM, "left_semi")
+    weightiest = top_per_group(of_largest, TERMS_PER_CANDIDATE, keys=STREAM, order=[F.desc("weight"), "term"])
     profiles = defaultdict(dict)
-    for row in sorted(top_per_group(of_largest, TERMS_PER_CANDIDATE, keys=STREAM, order=[F.desc("weight"), "term"]).collect()):
+    for row in sorted(weightiest.collect()):
         profiles[row[CHANNEL], row.stream_id][row.term] = row.weight
     seeds = _far_apart([_unit(profile) for profile in profiles.values()], themes)
     favoured = [(term, [seed.get(term, 0.0) for seed in seeds]) for term in set().union(*seeds)]
     odds = weights.sparkSession.createDataFrame(favoured, "term string, odds array<double>")
-    return weights.join(F.broadcast(odds), "term", "left").withColumn("odds", F.coalesce("odds", F.lit([1.0] * themes)))
+    even = F.lit([1.0] * themes)
+    return weights.join(F.broadcast(odds), "term", "left").withColumn("odds", F.coalesce("odds", even))
 
 
 def _unit(profile: dict[str, float]) -> dict[str, float]:
@@ -135,11 +139,18 @@ def _far_apart(profiles: list[dict[str, float]], count: int) -> list[dict[str, f
 def _sum_both_ways(weights: DataFrame, themes: int) -> DataFrame:
     """Share each weight out by its `odds`, and add up per broadcast (where `term` is null) and per term."""
     chance = " + ".join(f"odds[{theme}]" for theme in range(themes))
-    parts = (f"sum(weight * ({1 - SMOOTHING:e} * odds[{theme}] / chance + {SMOOTHING:e} / {themes}))" for theme in range(themes))
+    parts = (
+        f"sum(weight * ({1 - SMOOTHING:e} * odds[{theme}] / chance + {SMOOTHING:e} / {themes}))"
+        for theme in range(themes)
+    )
     return (
         weights.withColumn("chance", F.expr(chance))
         .groupingSets([STREAM, ["term"]], *STREAM, "term")
-        .agg(F.expr(f"{_array(parts)} AS sums"), F.sum("weight").alias("weight"), F.expr("sum(weight * ln(chance)) AS fit"))
+        .agg(
+            F.expr(f"{_array(parts)} AS sums"),
+            F.sum("weight").alias("weight"),
+            F.expr("sum(weight * ln(chance)) AS fit"),
+        )
     )
 
 
@@ -150,7 +161,9 @@ def _array(items: Iterable[str]) -> str:
 def _label_themes(vocabulary: DataFrame) -> DataFrame:
     """Name each theme by the terms that add most to its divergence from the average theme."""
     usual = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + chance) / F.size("chances")
-    chances = vocabulary.withColumn("usual", usual).select("term", "usual", F.posexplode("chances").alias("theme", "chance"))
+    chances = vocabulary.withColumn("usual", usual).select(
+        "term", "usual", F.posexplode("chances").alias("theme", "chance")
+    )
     divergence = F.expr("chance * ln(chance / usual)")
     best = top_per_group(chances, TERMS_SHOWN, keys=["theme"], order=[divergence.desc(), "term"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]

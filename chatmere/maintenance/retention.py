@@ -61,7 +61,9 @@ def expire(table: LakeTable, summary: LakeTable, cutoff: str) -> None:
 def daily_totals(table: LakeTable, summary: LakeTable) -> DataFrame:
     """Per channel and day: the rows still stored, and the rows and text bytes that have expired."""
     kept = table.read().select(CHANNEL, _day(), F.lit(1).alias("rows_kept"))
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_kept", "rows_expired", "text_bytes_expired")]
+    sums = [
+        F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_kept", "rows_expired", "text_bytes_expired")
+    ]
     return kept.unionByName(summary.read(), allowMissingColumns=True).groupBy(CHANNEL, "day").agg(*sums)
 
 
@@ -69,7 +71,8 @@ def expire_old_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a new table in two parts with an expiry after each, and return what is kept and what has gone."""
     lake = Lake.temporary(spark)
     table, summary = lake.table(RETAINED_CHAT), lake.table(EXPIRED_TOTALS)
-    for chat, cutoff in zip(split_at(Datasets(spark, data_dir).read("chat_records"), SECOND_LOAD_FROM), CUTOFFS):
+    loads = split_at(Datasets(spark, data_dir).read("chat_records"), SECOND_LOAD_FROM)
+    for chat, cutoff in zip(loads, CUTOFFS):
         retain(chat, table)
         expire(table, summary, cutoff)
     return daily_totals(table, summary)
@@ -91,7 +94,10 @@ def _day() -> Column:
 
 def _is_expired(cutoff: str) -> Column:
     """The first half only lets Spark skip the later partitions."""
-    return (F.col("event_date").isNull() | (F.col("event_date") < cutoff)) & (_day() < F.lit(cutoff).cast("date"))
+    return (
+        (F.col("event_date").isNull() | (F.col("event_date") < cutoff))
+        & (_day() < F.lit(cutoff).cast("date"))
+    )
 
 
 def _text_bytes() -> Column:

@@ -87,7 +87,9 @@ def check_records(records: DataFrame, registry: SchemaRegistry, topics: Sequence
         return decoder.decode_batch(schema_ids, bodies, writers, AvroType("record")).is_valid()
 
     checked = with_costly_column(
-        _with_header(records, _by_topic(registry, topics)), "_intact", check_avro(_known_id(versions), _body())
+        _with_header(records, _by_topic(registry, topics)),
+        "_intact",
+        check_avro(_known_id(versions), _body()),
     )
     return checked.withColumn("error", _error(F.col("_intact"))).drop("_intact")
 

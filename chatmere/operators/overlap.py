@@ -40,7 +40,9 @@ def shared_members(
     widest = top_per_group(wide, MOST_HELD_BACK, keys=["set"], order=[F.desc("spread"), "member"])
     widest = widest.select("set", "member", "place")
 
-    asking = join_on(sharing, widest, ["set", "member"], "left").where(place.isNull() | (place >= needed(size, size)))
+    asking = join_on(sharing, widest, ["set", "member"], "left").where(
+        place.isNull() | (place >= needed(size, size))
+    )
     pairs = (
         _with_larger_sets(asking, sharing)
         .withColumn("needed", needed(size, F.col("other_size")))

@@ -53,7 +53,8 @@ def backfill(
         return BackfillReport(0, [], None)
 
     log.info("the topic holds valid records, such as %s", sample)
-    valid, counted = with_stream(readable_records(decode_topic(records, registry, topic, CHAT_FIELDS))), Observation()
+    valid = with_stream(readable_records(decode_topic(records, registry, topic, CHAT_FIELDS)))
+    counted = Observation()
     table.ensure().append(as_dated(valid.observe(counted, F.count("*").alias("rows"))))
     report = BackfillReport(counted.get["rows"], sample, table.read().count())
     log.info("loaded %d records; %s now holds %d rows", report.valid_rows, table.name, report.table_rows)

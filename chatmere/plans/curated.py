@@ -52,7 +52,9 @@ def refresh_curated(raw: Mapping[str, LakeTable], table: LakeTable) -> None:
     The raw tables must not be loaded while this runs.
     """
     refreshes = table.ensure().companion(FINISHED_REFRESHES).ensure()
-    chat, updates, notices = (raw[topic].ensure().read() for topic in (CHAT_TOPIC, UPDATE_TOPIC, NOTICE_TOPIC))
+    chat, updates, notices = (
+        raw[topic].ensure().read() for topic in (CHAT_TOPIC, UPDATE_TOPIC, NOTICE_TOPIC)
+    )
     updates = timed(updates.where(non_empty(CHANNEL)))
     subs = timed(notices.where(non_empty(CHANNEL, CHATTER) & F.col("notice_type").isin(*SUBSCRIPTIONS)))
     last, now = refreshes.read().agg(F.max("started_at").cast(TEXT), processing_time().cast(TEXT)).first()
@@ -64,7 +66,9 @@ def refresh_curated(raw: Mapping[str, LakeTable], table: LakeTable) -> None:
                 _at_or_after(table, updates.where(is_new), [CHANNEL]),
                 _at_or_after(table, subs.where(is_new), [CHANNEL, CHATTER]),
             ]
-            chat = chat.join(scratch.save(reduce(DataFrame.union, stale).distinct()), list(MESSAGE_KEY), "left_semi")
+            chat = chat.join(
+                scratch.save(reduce(DataFrame.union, stale).distinct()), list(MESSAGE_KEY), "left_semi"
+            )
         fields = [name for name in CHAT_FIELDS if name not in MESSAGE_KEY]
         firsts = scratch.save(messages(chat, *fields, event_time().alias("event_time")))
         stamps = {"written_at": instant(now), "event_date": date_text("event_time")}
@@ -95,7 +99,9 @@ def _at_or_after(table: LakeTable, events: DataFrame, keys: list[str]) -> DataFr
 def _in_context(firsts: DataFrame, updates: DataFrame, subs: DataFrame) -> DataFrame:
     moment = [CHANNEL, "event_time"]
     states = one_per_key(updates.select(*moment, *STATE, *ARRIVAL_ORDER), moment, ARRIVAL_ORDER, "last")
-    subscribed = subs.select(*moment, F.col(CHATTER).alias("author"), F.col("event_time").alias("last_sub_at"))
+    subscribed = subs.select(
+        *moment, F.col(CHATTER).alias("author"), F.col("event_time").alias("last_sub_at")
+    )
     placed = firsts.where("event_time IS NOT NULL").withColumn("author", F.coalesce(CHATTER, F.lit("")))
     placed = join_as_of(placed, states.select(*moment, *STATE), keys=[CHANNEL], time="event_time")
     placed = join_as_of(placed, subscribed.distinct(), keys=[CHANNEL, "author"], time="event_time")

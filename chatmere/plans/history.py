@@ -54,7 +54,8 @@ def merge_updates(updates: DataFrame, history: LakeTable) -> None:
     seen.append_new(states.distinct(), SEEN_STATES.key, span="arrival_ts")
     with Scratch(history.spark, "history") as scratch:
         channels, batch = scratch.save_measuring(
-            states.groupBy(CHANNEL).agg(F.min("event_time").alias("since")), first_date=date_text(F.min("since"))
+            states.groupBy(CHANNEL).agg(F.min("event_time").alias("since")),
+            first_date=date_text(F.min("since")),
         )
         outdated = scratch.save(
             history.read()

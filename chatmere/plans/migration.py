@@ -42,9 +42,12 @@ def migrate(
     registry = registry.with_subjects({new: registry.subject(old) for old, new in moves.items()})
     records = source.scan(list(moves), stored_range(source.scan(list(moves))))
     store_unreadable(check_records(records, registry, list(moves)), quarantine.ensure())
-    decoded = {new: decode_topic(records.where(records.topic == old), registry, old) for old, new in moves.items()}
+    decoded = {
+        new: decode_topic(records.where(records.topic == old), registry, old) for old, new in moves.items()
+    }
     encoded = [
-        for_publishing(readable_records(rows, *DELIVERY), registry, new, partitions) for new, rows in decoded.items()
+        for_publishing(readable_records(rows, *DELIVERY), registry, new, partitions)
+        for new, rows in decoded.items()
     ]
     target.publish(reduce(DataFrame.unionByName, encoded))
     content = fingerprint(["record"])

@@ -31,11 +31,15 @@ def republish(
     same content. A record that the schema refuses fails the job, since stored ones have passed it before.
     """
     with Scratch(next(iter(deliveries.values())).sparkSession, "republish") as scratch:
-        positions = [rows.select(F.lit(topic).alias("topic"), *POSITION) for topic, rows in deliveries.items()]
+        positions = [
+            rows.select(F.lit(topic).alias("topic"), *POSITION) for topic, rows in deliveries.items()
+        ]
         counts = reduce(DataFrame.union, positions).groupBy("topic", *POSITION).count()
         repeated = scratch.save(counts.where("count > 1"))
         encoded = [
-            for_publishing(_once_each(rows, repeated.where(F.col("topic") == topic)), registry, topic, partitions)
+            for_publishing(
+                _once_each(rows, repeated.where(F.col("topic") == topic)), registry, topic, partitions
+            )
             for topic, rows in deliveries.items()
         ]
         target.publish(reduce(DataFrame.unionByName, encoded))

@@ -29,7 +29,9 @@ def export_transcripts(chat: DataFrame, folder: str) -> None:
     """
     said = timed_messages(chat, "stream_id", *SPOKEN, *ARRIVAL_ORDER).where(non_empty("stream_id"))
     starts = said.groupBy(*BROADCAST).agg(F.min("event_time").alias("start"))
-    numbered = with_row_number(said, "line_no", keys=BROADCAST, order=EVENT_ORDER, block=time_block("event_time"))
+    numbered = with_row_number(
+        said, "line_no", keys=BROADCAST, order=EVENT_ORDER, block=time_block("event_time")
+    )
     elapsed = epoch_micros("event_time") - epoch_micros("start")
     places = [folder_value(name).alias(place) for name, place in zip(BROADCAST, FOLDERS)]
     lines = join_on(numbered, starts, BROADCAST).withColumn("elapsed_us", elapsed).select(*places, *LINE)
@@ -54,7 +56,8 @@ SELECT broadcaster_user_id, stream_id, row_number() OVER broadcast AS line_no,
     epoch_us(event_time) - epoch_us(min(event_time) OVER broadcast) AS elapsed_us,
     message_id, chatter_user_id, chatter_user_name, message_text, {BADGES_TEXT} AS badges
 FROM (
-    SELECT *, {EVENT_TIME} AS event_time FROM chat_records WHERE broadcaster_user_id <> '' AND message_id <> ''
+    SELECT *, {EVENT_TIME} AS event_time FROM chat_records
+    WHERE broadcaster_user_id <> '' AND message_id <> ''
     QUALIFY row_number() OVER (PARTITION BY broadcaster_user_id, message_id {FIRST_ARRIVAL}) = 1
 )
 WHERE stream_id <> '' AND event_time IS NOT NULL

@@ -31,7 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 def tidying_up() -> Iterator[None]:
     """At the end of the block, remove the working folders and temporary lakes made within it.
 
-    Results are read lazily from these, so outside such a block they are left in the shared folder.
+    Results are read lazily from these, so outside such a block saved rows stay until Spark ends, and
+    temporary lakes and archives stay for good.
     """
     with ExitStack() as chores:
         chores.callback(_chores.reset, _chores.set(chores))
@@ -61,6 +62,8 @@ class Scratch:
         """Write rows and read them back, which fixes their content and cuts their lineage."""
         path = self.path(uuid.uuid4().hex)
         rows.write.parquet(path)
+        system, folder = files.resolve(self._spark, self._folder)
+        system.deleteOnExit(folder)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -74,6 +77,7 @@ class Scratch:
         """Remove the folder, or one entry of it. It holds only what this run has put there."""
         system, hadoop_path = files.resolve(self._spark, self.path(*names))
         system.delete(hadoop_path, True)
+        system.cancelDeleteOnExit(hadoop_path)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -18,8 +18,8 @@ MOST_GROWTH = 5
 
 def folder_value(name: str) -> Column:
     """What stands for the column's value in a folder name. Null stays null."""
-    value = F.col(name)
-    return F.when(is_too_long(name), F.concat(F.lit(DIGEST), F.sha2(value, 256))).otherwise(_spelled_out(value))
+    digest = F.concat(F.lit(DIGEST), F.sha2(name, 256))
+    return F.when(is_too_long(name), digest).otherwise(_spelled_out(F.col(name)))
 
 
 def is_too_long(name: str) -> Column:
@@ -36,8 +36,8 @@ def is_digest(name: str) -> Column:
 
 def spelled_value(name: str) -> Column:
     """The value that a column of folder values spells out."""
-    folder = F.col(name)
-    return F.when(folder.startswith(ESCAPE), F.url_decode(F.substr(folder, F.lit(len(ESCAPE) + 1)))).otherwise(folder)
+    decoded = F.url_decode(F.substr(name, F.lit(len(ESCAPE) + 1)))
+    return F.when(F.col(name).startswith(ESCAPE), decoded).otherwise(F.col(name))
 
 
 def _spelled_out(value: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from chatmere.sinks.lake import PARQUET_OPTIONS, Lake, LakeTable, TableSpec, sql_literal, sql_properties
+from chatmere.sinks.lake import PARQUET_OPTIONS, Lake, LakeTable, TableSpec, sql_properties
 
 METADATA_VERSIONS_KEPT = 10
 
@@ -27,8 +27,8 @@ class IcebergTable(LakeTable):
     def drop_partitions(self, partitions: DataFrame) -> None:
         """Delete the rows of partitions, given by some of the partition columns, in one commit."""
         matches = " AND ".join(f"stored.{name} <=> doomed.{name}" for name in partitions.columns)
-        statement = f"DELETE FROM {self.name} stored WHERE EXISTS (SELECT 1 FROM {{doomed}} doomed WHERE {matches})"
-        partitions.sparkSession.sql(statement, doomed=partitions)
+        is_doomed = f"EXISTS (SELECT 1 FROM {{doomed}} doomed WHERE {matches})"
+        partitions.sparkSession.sql(f"DELETE FROM {self.name} stored WHERE {is_doomed}", doomed=partitions)
 
     def copies(self) -> list:
         """Earlier files belong to Iceberg's snapshots, which its own procedures expire."""

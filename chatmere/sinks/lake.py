@@ -156,7 +156,7 @@ class LakeTable:
         if unfinished := self._unfinished_rewrites():
             self.spark.catalog.refreshTable(self.name)
         stored, by_digest = self.spark.table(self.name), any_of([*map(is_digest, self._escaped)])
-        # Kept apart from the few named by a digest, the other folders can be pruned by a filter on their value.
+        # Apart from the few named by a digest, folders can be pruned by a filter on their value.
         rows = stored.where(~by_digest).select(*self._values(digests=False), *extra)
         if self._escaped:
             rows = rows.union(stored.where(by_digest).select(*self._values(), *extra))
@@ -248,7 +248,9 @@ class LakeTable:
         open_ones = "".join(f", {name}" for name in self.spec.partition_by if name not in partitions.columns)
         for folder in partitions.select(*map(self._as_stored, partitions.columns)).toLocalIterator():
             which = ", ".join(f"{name} = {sql_literal(value)}" for name, value in folder.asDict().items())
-            session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}{open_ones}) SELECT {nulls} WHERE false")
+            session.sql(
+                f"INSERT OVERWRITE {self.name} PARTITION ({which}{open_ones}) SELECT {nulls} WHERE false"
+            )
             session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
         self.spark.catalog.refreshTable(self.name)
 
@@ -259,7 +261,9 @@ class LakeTable:
         catalog. The old files are never touched; they stay as one of the `copies`.
         """
         if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise TableMismatchError(f"the catalog owns the files of {self.name}, so it cannot switch to others")
+            raise TableMismatchError(
+                f"the catalog owns the files of {self.name}, so it cannot switch to others"
+            )
         numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._compacted_folders()]
         folder = Scratch(self.spark, f"{max(numbers, default=0) + 1:06d}", parent=self._home + COMPACTED)
         with TableCopy(self, folder.path()) as successor:
@@ -308,7 +312,9 @@ class LakeTable:
     def _locate(self, home: str) -> None:
         """Find the live files of the table that started out in the folder `home`."""
         self._home, self.staging_folder = home, f"{home}-rewrites"
-        marked = [folder for folder in self._compacted_folders() if files.is_file(self.spark, f"{folder}/{LIVE}")]
+        marked = [
+            folder for folder in self._compacted_folders() if files.is_file(self.spark, f"{folder}/{LIVE}")
+        ]
         self.location = marked[-1] if marked else home
 
     def _compacted_folders(self) -> list[str]:
@@ -416,7 +422,9 @@ class LakeTable:
         restored = {}
         for place, name in enumerate(self._escaped):
             value = spelled_value(name)
-            restored[name] = F.when(is_digest(name), F.col(LONG_VALUES)[place]).otherwise(value) if digests else value
+            restored[name] = (
+                F.when(is_digest(name), F.col(LONG_VALUES)[place]).otherwise(value) if digests else value
+            )
         return [restored[name].alias(name) if name in restored else name for name in self.spec.columns]
 
 
@@ -424,7 +432,9 @@ class TableCopy(LakeTable):
     """Files with a table's layout in another folder. Within a `with` block they are a table of their own."""
 
     def __init__(self, original: LakeTable, folder: str):
-        super().__init__(original.lake, replace(original.spec, name=f"{original.spec.name}_{uuid.uuid4().hex}"))
+        super().__init__(
+            original.lake, replace(original.spec, name=f"{original.spec.name}_{uuid.uuid4().hex}")
+        )
         self._home = self.location = folder
         self.staging_folder = f"{original.staging_folder}/of-{folder.rpartition('/')[2]}"
 
@@ -448,8 +458,3 @@ def sql_literal(value: object) -> str:
 def sql_properties(properties: Mapping[str, object]) -> str:
     """Table options or properties as SQL text."""
     return ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items())
-
-
-def _among(name: str, values: set) -> Column:
-    listed = F.col(name).isin(sorted(values - {None}))
-    return listed | F.col(name).isNull() if None in values else listed

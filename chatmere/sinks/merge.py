@@ -83,6 +83,8 @@ def drop_old_versions(table: LakeTable) -> None:
     is_gone = F.max(REMOVED) if REMOVED in spec.columns else F.lit(False)
     keys = stored.groupBy(*spec.key).agg(((F.count("*") > 1) | is_gone).alias("_untidy")).where("_untidy")
     with Scratch(table.spark, "versions") as scratch:
-        partitions = scratch.save(join_on(stored, keys, spec.key, "left_semi").select(*spec.partition_by).distinct())
+        partitions = scratch.save(
+            join_on(stored, keys, spec.key, "left_semi").select(*spec.partition_by).distinct()
+        )
         if not partitions.isEmpty():
             table.rewrite_partitions(partitions, spec.current(table.read_partitions(partitions)))

@@ -81,7 +81,8 @@ class KafkaTopics:
         """The connector options for `stream`. It wants a start for every partition or for none."""
         if start is None:
             return self._subscription(topic)
-        earliest, given = dict.fromkeys(range(self.partitions), EARLIEST_OFFSET), _nested(listed(start), "start_offset")
+        earliest = dict.fromkeys(range(self.partitions), EARLIEST_OFFSET)
+        given = _nested(listed(start), "start_offset")
         starts = {name: earliest | given[name] for name in names_of(topic or list(given))}
         return self._subscription(topic) | {"startingOffsets": json.dumps(starts)}
 

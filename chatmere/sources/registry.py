@@ -31,7 +31,7 @@ class SchemaVersion:
 
 @dataclass(frozen=True)
 class SchemaRegistry:
-    """The registered schemas at one moment. A topic's subject is `<topic>-value` unless `subjects` names it."""
+    """The schemas at one moment. A topic's subject is `<topic>-value` unless `subjects` names it."""
 
     entries: tuple[SchemaVersion, ...]
     subjects: Mapping[str, str] = field(default_factory=dict)

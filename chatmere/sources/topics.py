@@ -97,16 +97,22 @@ class TopicArchive:
             self._next_offset = self.scan().agg(after_last).first()[0] if holds_data else 0
         stretch = ["source_partition", "stretch"]
         records = records.withColumn("stretch", floor_div("source_offset", STRETCH))
-        ends = records.groupBy(*stretch).agg(F.min("source_offset").alias("low"), F.max("source_offset").alias("high"))
+        ends = records.groupBy(*stretch).agg(
+            F.min("source_offset").alias("low"), F.max("source_offset").alias("high")
+        )
         size = F.col("high") - F.col("low") + 1
-        starts = ends.withColumn("start", F.sum(size).over(Window.orderBy(*stretch)) - size + self._next_offset)
+        starts = ends.withColumn(
+            "start", F.sum(size).over(Window.orderBy(*stretch)) - size + self._next_offset
+        )
         with Scratch(records.sparkSession, "publish") as scratch:
             starts, whole = scratch.save_measuring(starts, size=F.zeroifnull(F.sum(size)), low=F.min("low"))
             self._next_offset += whole["size"]
             if may_repeat and holds_data:
                 recent = self.scan_published().where(F.col("source_offset") >= whole["low"])
                 records = records.join(recent, ["topic", *ORIGIN], "left_anti")
-            placed = records.join(starts, stretch).withColumn("log_offset", F.expr("start + (source_offset - low)"))
+            placed = records.join(starts, stretch).withColumn(
+                "log_offset", F.expr("start + (source_offset - low)")
+            )
             self.add(placed, ORIGIN)
 
     def copy(self, records: DataFrame) -> None:

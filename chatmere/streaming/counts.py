@@ -27,7 +27,9 @@ SLIDING_AUDIENCE = live_result(
     "sliding_audience", WINDOW, dict.fromkeys(["n_chatters", "n_subscribers"], LONG), "window_date"
 )
 # The ids that were counted. In both, `event_time` is cut to the minute.
-COUNTED_MESSAGES = hourly("messages", {**texts(CHANNEL, "message_id", CHATTER), "event_time": TIME, "on_time": FLAG})
+COUNTED_MESSAGES = hourly(
+    "messages", {**texts(CHANNEL, "message_id", CHATTER), "event_time": TIME, "on_time": FLAG}
+)
 COUNTED_CHATTERS = hourly("chatters", {**texts(CHANNEL, CHATTER), "event_time": TIME, "subscribed": FLAG})
 
 
@@ -46,7 +48,9 @@ def start_minute_counts(chat: DataFrame, table: LakeTable, progress: Progress) -
         "n_chatters": count_distinct_ids(CHATTER),
         "n_late": F.count_distinct("message_id") - _count_flagged("message_id", "on_time"),
     }
-    return start_recounting(events, COUNTED_MESSAGES, lambda known: _recount(known, 1, counters), table, progress)
+    return start_recounting(
+        events, COUNTED_MESSAGES, lambda known: _recount(known, 1, counters), table, progress
+    )
 
 
 def start_sliding_audience(
@@ -56,8 +60,12 @@ def start_sliding_audience(
     events = chat.where(non_empty(CHANNEL, CHATTER)).withColumns(
         {"event_time": window_start("arrival_ts", MINUTE), "subscribed": wears_badge("subscriber")}
     )
-    counters = {"n_chatters": F.count_distinct(CHATTER), "n_subscribers": _count_flagged(CHATTER, "subscribed")}
-    return start_recounting(events, COUNTED_CHATTERS, lambda known: _recount(known, minutes, counters), table, progress)
+    counters = {
+        "n_chatters": F.count_distinct(CHATTER), "n_subscribers": _count_flagged(CHATTER, "subscribed")
+    }
+    return start_recounting(
+        events, COUNTED_CHATTERS, lambda known: _recount(known, minutes, counters), table, progress
+    )
 
 
 def live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:

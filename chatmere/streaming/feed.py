@@ -159,7 +159,9 @@ def _records_and_rejects(
             }
         )
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .select("topic", "partition_id", "arrival_ts", "record_key", "record_value", *ORIGIN, *FEED_ROW, "reason")
+        .select(
+            "topic", "partition_id", "arrival_ts", "record_key", "record_value", *ORIGIN, *FEED_ROW, "reason"
+        )
     )
 
 

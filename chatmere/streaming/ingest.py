@@ -75,7 +75,8 @@ def start_landing(
         writers = registry.reloaded()
         for landing, quarantine in zip(landings, quarantines):
             own = batch.rows.where(F.col("topic") == landing.topic)
-            with cached(without_spent_bytes(decode_as(own, writers, landing.topic, landing.reader))) as decoded:
+            decoded = without_spent_bytes(decode_as(own, writers, landing.topic, landing.reader))
+            with cached(decoded):
                 landing.land(replace(batch, rows=decoded))
                 store_unreadable(decoded, quarantine)
 

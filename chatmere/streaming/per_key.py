@@ -44,7 +44,9 @@ def start_key_dedup(chat: DataFrame, table: LakeTable, progress: Progress) -> St
     """
     table.ensure().companion(NULL_KEYS).ensure()
     return start_stream(
-        chat, lambda batch: merge(table, keyed_deliveries(batch.rows, table), ARRIVAL_ORDER, "first"), progress
+        chat,
+        lambda batch: merge(table, keyed_deliveries(batch.rows, table), ARRIVAL_ORDER, "first"),
+        progress,
     )
 
 

@@ -25,9 +25,13 @@ NOTICE_TYPES = ("raid", "announcement")
 REACTION_SECONDS = MINUTE
 
 NOTICE_KEY = {**texts(CHANNEL, "message_id", "notice_type"), "notice_time": TIME}
-NOTICE_RESPONSES = live_result("notice_responses", NOTICE_KEY, {"n_messages": LONG, "n_chatters": LONG}, "event_date")
+NOTICE_RESPONSES = live_result(
+    "notice_responses", NOTICE_KEY, {"n_messages": LONG, "n_chatters": LONG}, "event_date"
+)
 # Rows of both streams; `notice_type` is null for chat.
-RESPONSE_EVENTS = hourly("timeline", {**texts(CHANNEL, "message_id", CHATTER, "notice_type"), "event_time": TIME})
+RESPONSE_EVENTS = hourly(
+    "timeline", {**texts(CHANNEL, "message_id", CHATTER, "notice_type"), "event_time": TIME}
+)
 
 
 def start_notice_responses(
@@ -71,7 +75,8 @@ def _recount_around(known: Timeline) -> DataFrame:
         counts={"n_messages": "message_id", "n_chatters": CHATTER},
         seconds=REACTION_SECONDS,
     )
-    return counted.withColumn("event_date", date_text("event_time")).withColumnRenamed("event_time", "notice_time")
+    dated = counted.withColumn("event_date", date_text("event_time"))
+    return dated.withColumnRenamed("event_time", "notice_time")
 
 
 NOTICE_RESPONSES_SQL = f"""

@@ -38,7 +38,9 @@ def start_tail_archive(
         numbered = with_row_number(rows, "number", keys=[], order=["log_offset"], block=block)
         batch_no = (finished + F.ceil(F.col("number") / batch_records)).cast(INT)
         with Scratch(rows.sparkSession, "tail") as scratch:
-            cut, found = scratch.save_measuring(numbered.withColumn("batch_no", batch_no), last=F.max("batch_no"))
+            cut, found = scratch.save_measuring(
+                numbered.withColumn("batch_no", batch_no), last=F.max("batch_no")
+            )
             while finished < (found["last"] or 0):
                 finished += 1
                 archive.add(cut.where(F.col("batch_no") == finished), list(BATCH_NO))
@@ -53,7 +55,8 @@ def topic_tail_archive(spark: SparkSession, data_dir: str, first_start: str = FI
     archive = TopicArchive.create(spark, scratch.path("archive"))
     progress = Progress(scratch.path("progress"), drain=True)
     records = source.stream_new(None, progress.path(START_OFFSETS), first_start)
-    start_tail_archive(records, archive, progress, max(-(-remaining // CATCH_UP_BATCHES), 1)).awaitTermination()
+    batch_records = max(-(-remaining // CATCH_UP_BATCHES), 1)
+    start_tail_archive(records, archive, progress, batch_records).awaitTermination()
     return archive.scan_with(BATCH_NO).select(
         "topic",
         *DELIVERY,

@@ -19,7 +19,14 @@ from chatmere.records import CHANNEL, CHATTER, FLAG, LONG, TIME, texts
 from chatmere.scratch import materialize
 from chatmere.sinks.lake import REMOVED, Lake, LakeTable
 from chatmere.sources.datasets import Datasets
-from chatmere.streaming.recounting import Timeline, each_hour, either_side, hourly, live_result, start_recounting
+from chatmere.streaming.recounting import (
+    Timeline,
+    each_hour,
+    either_side,
+    hourly,
+    live_result,
+    start_recounting,
+)
 from chatmere.streaming.runner import Progress, drained
 
 VISITOR = (CHANNEL, CHATTER)
@@ -77,7 +84,9 @@ def _redo_touched_sessions(known: Timeline, extents: LakeTable, gap: int) -> Dat
     touched = materialize(reached.select(*SESSION, "session_end").distinct(), "touched-sessions")
     stretches = touched.select("session_start", "session_end").union(known.new.select(*either_side(0)))
     events = known.during(stretches.toDF("start", "end")).withColumn("cell", cell_of("event_time", gap))
-    redone = _sessions_of(events.join(new_cells.union(touched.select(*VISITOR, covered)), place, "left_semi"), gap)
+    redone = _sessions_of(
+        events.join(new_cells.union(touched.select(*VISITOR, covered)), place, "left_semi"), gap
+    )
     absorbed = touched.select(*SESSION).subtract(redone.select(*SESSION)).withColumn(REMOVED, F.lit(True))
     return redone.unionByName(absorbed, allowMissingColumns=True)
 

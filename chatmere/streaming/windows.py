@@ -40,8 +40,11 @@ def dedup_in_window(rows: DataFrame, columns: Sequence[str], size: str = "1 minu
     forgets a window when it ends; by the wall clock no row can be late, so none is dropped. Unlike
     `dropDuplicates`, the aggregation combines copies before the shuffle.
     """
-    ticking = rows.withColumn("_clock", processing_time().cast("timestamp")).withWatermark("_clock", "0 seconds")
-    seen = ticking.groupBy(F.window("_clock", size), *columns).agg((F.min("_clock") == F.max("_clock")).alias("_new"))
+    clock = processing_time().cast("timestamp")
+    ticking = rows.withColumn("_clock", clock).withWatermark("_clock", "0 seconds")
+    seen = ticking.groupBy(F.window("_clock", size), *columns).agg(
+        (F.min("_clock") == F.max("_clock")).alias("_new")
+    )
     return seen.where("_new").select(*columns, F.col("window.start").cast(TIME).alias("window_start"))
 
 
@@ -72,7 +75,8 @@ def start_arrival_dedup(
 
     def handle(batch: MicroBatch) -> None:
         rows = distinct_per_window(batch.rows, CHAT_FIELDS, "arrival_ts", window_seconds)
-        append_unseen(table, rows.withColumn("window_date", date_text("window_start")), list(CHAT_FIELDS), batch)
+        dated = rows.withColumn("window_date", date_text("window_start"))
+        append_unseen(table, dated, list(CHAT_FIELDS), batch)
 
     return start_stream(chat, handle, progress)
 
@@ -97,7 +101,8 @@ def windowed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the chat into a new table without the exact copies within each arrival minute."""
     lake = Lake.temporary(spark)
     table = lake.table(DISTINCT_CHAT)
-    start_arrival_dedup(Datasets(spark, data_dir).stream("chat_records"), table, drained(lake)).awaitTermination()
+    chat = Datasets(spark, data_dir).stream("chat_records")
+    start_arrival_dedup(chat, table, drained(lake)).awaitTermination()
     return flattened(table.read().drop("window_date"))
 
 

@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     """After the block, the rows `read` and `written` by its tasks. Reads of cached rows count per batch."""
     context, name, moved = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, SimpleNamespace(read=0, written=0)
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    plain = (
+        context.getConf()
+        .set("spark.eventLog.compress", "false")
+        .set("spark.eventLog.rolling.enabled", "false")
+    )
     log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
         name, context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()), plain
     )

@@ -6,7 +6,16 @@ from chatmere.analytics import activity, broadcasts, categories, chatters, subsc
 from chatmere.audits import completeness, copies, lateness, offsets, schemas, topics
 from chatmere.graphs import audiences, rings
 from chatmere.maintenance import erasure, repair, retention
-from chatmere.plans import end_to_end, flatten, history, incremental, keyed, live_channels, republish, transcripts
+from chatmere.plans import (
+    end_to_end,
+    flatten,
+    history,
+    incremental,
+    keyed,
+    live_channels,
+    republish,
+    transcripts,
+)
 from chatmere.streaming import counts, feed, per_key, reactions, visits, windows
 from tests.comparing import assert_collected_matches_sql
 from tests.side_by_side import run_side_by_side

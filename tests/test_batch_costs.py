@@ -1,4 +1,4 @@
-"""A batch of the same size reads and writes about as much after ten days as after one. The chat is made up."""
+"""A batch reads and writes about as much after ten days as after one. The chat is made up."""
 
 import pytest
 
@@ -21,7 +21,13 @@ LOADS = {
 def traffic(dataset: str, days: range, numbers: range) -> list[dict]:
     """A row every five seconds after noon, from ten chatters in four channels."""
     return [
-        BUILDERS[dataset](1000 * day + n, day * DAY + 5 * n, broadcaster_user_id=str(n % 4), chatter_user_id=str(n % 10), title=str(n))
+        BUILDERS[dataset](
+            1000 * day + n,
+            day * DAY + 5 * n,
+            broadcaster_user_id=str(n % 4),
+            chatter_user_id=str(n % 10),
+            title=str(n),
+        )
         for day in days
         for n in numbers
     ]
@@ -38,7 +44,9 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, lake, tmp_pat
         datasets = LIVE_INPUTS.get(job, ["chat_records"])
         for dataset in datasets:
             add_file(tmp_path, dataset, traffic(dataset, days, numbers))
-        start(*map(Datasets(spark, str(tmp_path)).stream, datasets), lake.table(spec), drained(lake)).awaitTermination()
+        start(
+            *map(Datasets(spark, str(tmp_path)).stream, datasets), lake.table(spec), drained(lake)
+        ).awaitTermination()
 
     costs = []
     for days in (range(1), range(1, 10)):

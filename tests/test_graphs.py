@@ -139,7 +139,9 @@ def test_similar_channels_stay_close_when_audiences_are_sketched(spark):
 
 def test_channels_that_share_only_three_bots_are_never_paired(spark, monkeypatch):
     chatters = "array_union(sequence(100 * id, 100 * id + 26), array(-1L, -2L, -3L))"
-    chat = spark.range(1000).selectExpr(f"string(id) AS {CHANNEL}", f"explode({chatters}::array<string>) AS {CHATTER}")
+    chat = spark.range(1000).selectExpr(
+        f"string(id) AS {CHANNEL}", f"explode({chatters}::array<string>) AS {CHATTER}"
+    )
     candidates, pair_up = [], overlap._with_larger_sets
 
     def counting(*sides):

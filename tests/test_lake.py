@@ -88,7 +88,11 @@ def test_lookups_skip_other_partitions_and_values(table, things):
 
 def test_lookups_prune_however_many_partitions_they_name(spark, table, things):
     table.append(things(("12344", "a", 1), ("12345", "b", 1), (LONG_IDS[0], "c", 1)))
-    even = spark.range(0, 60_000, 2).selectExpr("string(id) AS part").union(things((LONG_IDS[0], "", 0)).select("part"))
+    even = (
+        spark.range(0, 60_000, 2)
+        .selectExpr("string(id) AS part")
+        .union(things((LONG_IDS[0], "", 0)).select("part"))
+    )
     assert_same_rows(table.read_near(even).select("id"), [("a",), ("c",)])
 
 
@@ -140,7 +144,9 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
 @pytest.mark.parametrize("target_mib, files", [(512, {1}), (32, {2, 3})])
 def test_files_follow_the_tables_target_size(spark, lake, target_mib, files):
     table = lake.table(replace(SPEC, file_bytes=target_mib * MIB)).ensure()
-    table.append(spark.range(0, 470_000, 1, 16).selectExpr("'p' AS part", "sha2(string(id), 512) AS id", "id AS n"))
+    table.append(
+        spark.range(0, 470_000, 1, 16).selectExpr("'p' AS part", "sha2(string(id), 512) AS id", "id AS n")
+    )
     sizes = [path.stat().st_size / MIB for path in data_files(table)]
     assert len(sizes) in files and 55 < sum(sizes) < 65 and max(sizes) < 1.2 * target_mib
 
@@ -154,7 +160,9 @@ def test_merging_moves_winners_and_touches_no_other_partition(table, things):
     assert untouched < data_files(table)
 
 
-@pytest.mark.parametrize("step, after", [("_finish_rewrite", False), ("_insert", True), ("drop_partitions", True)])
+@pytest.mark.parametrize(
+    "step, after", [("_finish_rewrite", False), ("_insert", True), ("drop_partitions", True)]
+)
 def test_an_interrupted_merge_can_be_run_again(table, things, step, after):
     merge(table, things(("x", "a", 1), ("y", "b", 1), ("y", "c", 1)), ["n"])
     batch = things(("y", "a", 2), ("y", "b", 2))

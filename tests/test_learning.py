@@ -122,7 +122,9 @@ def test_few_distinct_points_each_get_a_segment(spark):
 def test_recommendations_are_the_exact_best_unvisited_channels(spark, any_dir):
     visited, links = {}, defaultdict(Counter)
     for chatter, posts in posts_by_chatter(any_dir).items():
-        in_order = sorted((post["event_time"], post[CHANNEL]) for post in posts if post["event_time"] < CUTOFF)
+        in_order = sorted(
+            (post["event_time"], post[CHANNEL]) for post in posts if post["event_time"] < CUTOFF
+        )
         if own := list(dict.fromkeys(channel for _, channel in in_order)):
             visited[chatter] = own
         for a, b in (pair for step in range(1, 5) for pair in zip(own, own[step:])):
@@ -130,13 +132,17 @@ def test_recommendations_are_the_exact_best_unvisited_channels(spark, any_dir):
             links[b][a] += 1
     size = Counter(channel for own in visited.values() for channel in own)
     neighbours = {
-        a: sorted((-round(1e12 * n / np.sqrt(size[a] * size[b])), b) for b, n in links[a].items() if n >= 2)[:20]
+        a: sorted(
+            (-round(1e12 * n / np.sqrt(size[a] * size[b])), b) for b, n in links[a].items() if n >= 2
+        )[:20]
         for a in size
     }
     expected = []
     for chatter, own in visited.items():
         sums = sum((Counter({b: -worth for worth, b in neighbours[a]}) for a in own), Counter())
-        ranked = sorted((-sums[c] / 1e12 or 1 / size[c], zlib.crc32(c.encode()), c) for c in size.keys() - own)
+        ranked = sorted(
+            (-sums[c] / 1e12 or 1 / size[c], zlib.crc32(c.encode()), c) for c in size.keys() - own
+        )
         expected += [(chatter, place, c, -worth) for place, (worth, _, c) in enumerate(ranked[:5], 1)]
     assert_same_rows(channel_recommendations(spark, any_dir), expected)
 
@@ -182,8 +188,14 @@ def test_themes_recover_planted_vocabularies(spark):
 
 
 def test_themes_keep_every_term_of_a_large_vocabulary_apart(spark):
-    weights = spark.range(40_000).selectExpr(f"'c' AS {CHANNEL}", "string(id % 2) stream_id", "string(id) term", "1d weight")
-    leanings = fit_themes(weights, 2).terms.groupBy(F.expr("int(term) % 2"), F.expr("chances[0] < chances[1]")).count()
+    weights = spark.range(40_000).selectExpr(
+        f"'c' AS {CHANNEL}", "string(id % 2) stream_id", "string(id) term", "1d weight"
+    )
+    leanings = (
+        fit_themes(weights, 2)
+        .terms.groupBy(F.expr("int(term) % 2"), F.expr("chances[0] < chances[1]"))
+        .count()
+    )
     assert_same_rows(leanings, [(0, False, 20_000), (1, True, 20_000)])
 
 

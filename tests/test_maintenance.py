@@ -63,11 +63,14 @@ def test_compaction_switches_to_merged_files_and_leaves_a_healthy_table_alone(fr
 
 
 @pytest.mark.parametrize(
-    "damage", [lambda rows: rows.distinct(), lambda rows: rows.withColumn("message_type", F.lit(None).cast("string"))]
+    "damage",
+    [lambda rows: rows.distinct(), lambda rows: rows.withColumn("message_type", F.lit(None).cast("string"))],
 )
 def test_compaction_whose_files_differ_leaves_the_table_as_it_was(fragmented, monkeypatch, damage):
     files, insert = data_files(fragmented), LakeTable._insert
-    monkeypatch.setattr(LakeTable, "_insert", lambda table, rows, **options: insert(table, damage(rows), **options))
+    monkeypatch.setattr(
+        LakeTable, "_insert", lambda table, rows, **options: insert(table, damage(rows), **options)
+    )
     with pytest.raises(CompactionMismatchError):
         compact(fragmented)
     assert data_files(fragmented) == files and fragmented.read().count() == 7 and not fragmented.copies()
@@ -75,9 +78,16 @@ def test_compaction_whose_files_differ_leaves_the_table_as_it_was(fragmented, mo
 
 @pytest.mark.parametrize(
     "owner, step, after, live_files",
-    [(LakeTable, "_insert", True, 7), (folders, "touch", False, 7), (folders, "touch", True, 4), (LakeTable, "_unregister", True, 4)],
+    [
+        (LakeTable, "_insert", True, 7),
+        (folders, "touch", False, 7),
+        (folders, "touch", True, 4),
+        (LakeTable, "_unregister", True, 4),
+    ],
 )
-def test_an_interrupted_compaction_leaves_all_rows_readable_in_any_catalog(spark, lake, fragmented, owner, step, after, live_files):
+def test_an_interrupted_compaction_leaves_all_rows_readable_in_any_catalog(
+    spark, lake, fragmented, owner, step, after, live_files
+):
     with failing(owner, step, after=after):
         compact(fragmented)
     assert lake.table(RAW_MESSAGES).read().count() == 7
@@ -90,7 +100,9 @@ def test_an_interrupted_compaction_leaves_all_rows_readable_in_any_catalog(spark
 def test_long_ids_survive_a_compaction(spark, lake):
     table = lake.table(RAW_MESSAGES).ensure()
     for _ in range(2):
-        table.append(raw_rows(spark, [chat(0, broadcaster_user_id=LONG_IDS[0], stream_id=one) for one in LONG_IDS]))
+        table.append(
+            raw_rows(spark, [chat(0, broadcaster_user_id=LONG_IDS[0], stream_id=one) for one in LONG_IDS])
+        )
     compact(table)
     assert_same_rows(table.read().select(CHANNEL, "stream_id"), [(LONG_IDS[0], one) for one in LONG_IDS] * 2)
 
@@ -159,7 +171,9 @@ def test_an_interrupted_expiry_counts_every_row_once_and_leaves_no_copy(spark, l
     retain(frame(spark, "chat_records", [chat(4, message_text="é")]), table)
     for _ in range(2):
         expire(table, summary, "2025-03-07")
-    assert_same_rows(daily_totals(table, summary), [("c", at(0).date(), 0, 4, 8), ("c", at(DAY).date(), 2, 0, 0)])
+    assert_same_rows(
+        daily_totals(table, summary), [("c", at(0).date(), 0, 4, 8), ("c", at(DAY).date(), 2, 0, 0)]
+    )
     assert on_disk(lake, table, "log_offset") == {2, 3} and untouched < data_files(table)
 
 

@@ -92,7 +92,9 @@ def test_overlap_is_exact_with_members_held_back_and_sliced(spark, dice, monkeyp
     def needed(smaller, larger):
         return (smaller + larger) / 7
 
-    found = {(a, b): shared for a, b, shared in overlap.shared_members(members, needed, wide_spread=4).collect()}
+    found = {
+        (a, b): shared for a, b, shared in overlap.shared_members(members, needed, wide_spread=4).collect()
+    }
     truth = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2)}
     assert found.items() <= truth.items()
     assert {(a, b) for (a, b), n in truth.items() if n >= needed(len(sets[a]), len(sets[b]))} <= found.keys()

@@ -40,13 +40,18 @@ def test_offset_bounds_reach_the_scan_of_a_file_and_of_an_archive_in_folders(spa
     columns = "topic string, partition_id long, start_offset long, end_offset long"
     bounds = spark.createDataFrame([(CHAT_TOPIC, 0, 1234, 5678), (CHAT_TOPIC, 1, 10, 2**40)], columns)
     for source in (captured, in_folders):
-        ranged, resumed = final_plan(source.scan(CHAT_TOPIC, bounds)), final_plan(starting_at(source.scan(CHAT_TOPIC), bounds))
+        ranged = final_plan(source.scan(CHAT_TOPIC, bounds))
+        resumed = final_plan(starting_at(source.scan(CHAT_TOPIC), bounds))
         assert "GreaterThanOrEqual(log_offset,1234)" in ranged and "LessThan(log_offset,5678)" in ranged
         assert "GreaterThanOrEqual(log_offset,1234)" in resumed and "Join" not in ranged + resumed
 
 
 def test_the_health_check_reads_values_only_within_its_probes(spark, data_dir):
-    scans = [line for line in final_plan(topics.topic_health_check(spark, data_dir)).splitlines() if "FileScan" in line]
+    scans = [
+        line
+        for line in final_plan(topics.topic_health_check(spark, data_dir)).splitlines()
+        if "FileScan" in line
+    ]
     assert ["LessThan(arrival_ts" in scan for scan in scans if "record_value" in scan] == [True]
 
 

@@ -24,12 +24,34 @@ from chatmere.sources.datasets import DATASET_COLUMNS, Datasets
 from chatmere.sources.file_streams import stream_files
 from chatmere.sources.registry import SchemaRegistry, SchemaVersion
 from chatmere.sources.topics import TopicArchive
-from chatmere.streaming import all_topics, counts, feed, ingest, monitor, per_key, reactions, tail, visits, windows
+from chatmere.streaming import (
+    all_topics,
+    counts,
+    feed,
+    ingest,
+    monitor,
+    per_key,
+    reactions,
+    tail,
+    visits,
+    windows,
+)
 from chatmere.streaming.consume import follow_topic
 from chatmere.streaming.runner import Progress, drained, start_file_sink, start_stream
 from tests.comparing import assert_same_rows, data_files, duck
 from tests.failures import failing
-from tests.made_up import LONG_IDS, add_file, at, chat, envelope, feed_rows, frame, notice, read_rows, topic_record
+from tests.made_up import (
+    LONG_IDS,
+    add_file,
+    at,
+    chat,
+    envelope,
+    feed_rows,
+    frame,
+    notice,
+    read_rows,
+    topic_record,
+)
 
 
 @pytest.fixture
@@ -127,7 +149,9 @@ def test_key_dedup_in_arrival_order_only_appends(lake, folder, follow):
 
 
 @pytest.mark.parametrize("job, windows_per_row", [("minutes", 1), ("audience", 5)])
-def test_counts_hold_no_state_and_still_take_a_row_that_is_a_month_late(lake, folder, follow, job, windows_per_row):
+def test_counts_hold_no_state_and_still_take_a_row_that_is_a_month_late(
+    lake, folder, follow, job, windows_per_row
+):
     for rows in ([chat(0)], [chat(1, 40 * 86_400)], [chat(0), chat(2, chatter_user_id="late")]):
         add_file(folder, "chat_records", rows)
     start, spec, _ = LIVE_TABLES[job]
@@ -182,7 +206,9 @@ def test_ids_too_long_for_a_folder_name_land_once_across_a_restart(lake, archive
     assert_same_rows(table.read().select("stream_id"), [(one,) for one in [*LONG_IDS, "s"]])
 
 
-def test_a_schema_registered_between_two_batches_is_used_without_a_restart(spark, lake, folder, archive, plain, send):
+def test_a_schema_registered_between_two_batches_is_used_without_a_restart(
+    spark, lake, folder, archive, plain, send
+):
     first = plain.entry(CHAT_TOPIC)
     wider = first["schema"] | {"fields": [*first["schema"]["fields"], {"name": "more", "type": "int"}]}
     unreadable = first["schema"] | {"fields": []}
@@ -235,7 +261,9 @@ def test_the_tail_archive_skips_the_backlog_once_and_resumes_between_its_batches
     target, progress = TopicArchive.create(spark, lake.path("tail")), drained(lake)
 
     def run() -> None:
-        tail.start_tail_archive(archive.stream_new(None, progress.path("start")), target, progress, 2).awaitTermination()
+        tail.start_tail_archive(
+            archive.stream_new(None, progress.path("start")), target, progress, 2
+        ).awaitTermination()
 
     send(chat(0))
     run()
@@ -308,7 +336,9 @@ def test_wall_clock_dedup_spans_batches_and_keeps_old_events(lake, folder, follo
         add_file(folder, "chat_records", [chat(0, second, message_id=one) for one in ids])
     passed = []
     distinct = windows.dedup_in_window(follow("chat_records"), ["message_id"], size="10000 days")
-    start_stream(distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update").awaitTermination()
+    start_stream(
+        distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update"
+    ).awaitTermination()
     assert sorted(row.message_id for row in passed) == ["a", "b", "c"]
 
 
@@ -318,7 +348,9 @@ def test_wall_clock_dedup_forgets_closed_windows(lake, folder, follow):
         add_file(folder, "chat_records", [chat(0)])
         time.sleep(0.1)
         distinct = windows.dedup_in_window(follow("chat_records"), ["message_id"], size="100 milliseconds")
-        query = start_stream(distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update")
+        query = start_stream(
+            distinct, lambda batch: passed.extend(batch.rows.collect()), drained(lake), output_mode="update"
+        )
         query.awaitTermination()
     assert len(set(passed)) == 3 and query.lastProgress.stateOperators[0].numRowsTotal == 1
 
@@ -326,7 +358,9 @@ def test_wall_clock_dedup_forgets_closed_windows(lake, folder, follow):
 def test_the_event_watermark_trails_the_latest_event_by_five_seconds(lake, folder, follow):
     for second in (100, 0):
         add_file(folder, "chat_records", [chat(0, second)])
-    query = start_file_sink(windows.with_event_watermark(follow("chat_records")), lake.path("output"), drained(lake))
+    query = start_file_sink(
+        windows.with_event_watermark(follow("chat_records")), lake.path("output"), drained(lake)
+    )
     query.awaitTermination()
     assert query.lastProgress.eventTime["watermark"] == f"{at(95).isoformat()}.000Z"
 

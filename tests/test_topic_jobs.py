@@ -68,7 +68,9 @@ def test_second_backfill_doubles_rows_but_not_the_quarantine(spark, lake, regist
 
 
 def test_backfill_lands_ids_too_long_for_a_folder_name(spark, lake, registry, plain, tmp_path):
-    records = [topic_record(plain, CHAT_TOPIC, chat(n, broadcaster_user_id=one)) for n, one in enumerate(LONG_IDS)]
+    records = [
+        topic_record(plain, CHAT_TOPIC, chat(n, broadcaster_user_id=one)) for n, one in enumerate(LONG_IDS)
+    ]
     backfill(archive_of(spark, tmp_path, records), registry, lake.table(CHAT_MESSAGES))
     assert_same_rows(lake.table(CHAT_MESSAGES).read().select(CHANNEL), [(one,) for one in LONG_IDS])
 
@@ -234,7 +236,9 @@ def test_republishing_keeps_each_key_in_one_partition_and_adds_nothing_twice(spa
     assert (len(placed), len(set(placed)), len({row.partition_id for row in placed})) == (40, 9, 3)
 
 
-def test_republishing_into_a_used_topic_loses_nothing_whatever_the_positions(spark, registry, plain, tmp_path):
+def test_republishing_into_a_used_topic_loses_nothing_whatever_the_positions(
+    spark, registry, plain, tmp_path
+):
     target = TopicArchive(spark, str(tmp_path / "topics"))
     target.copy(frame(spark, "topic_log", [topic_record(plain, CHAT_TOPIC, chat(n)) for n in range(3)]))
     places = [(0, 0), (0, 1), (70_000, 2**47), (-1, 2**63 - 1), (-1, -5)]
@@ -260,7 +264,9 @@ def test_migrated_topics_hold_the_latest_encoding_in_source_order(spark, any_dir
     assert sorted(rows) == sorted(rows, key=lambda row: (row.topic, row.source_partition, row.log_offset))
 
 
-def test_a_migration_can_be_repeated_and_fails_on_changed_content(spark, lake, registry, plain, tmp_path, monkeypatch):
+def test_a_migration_can_be_repeated_and_fails_on_changed_content(
+    spark, lake, registry, plain, tmp_path, monkeypatch
+):
     source = archive_of(spark, tmp_path, [topic_record(plain, CHAT_TOPIC, chat(0), version=1)])
     target, encode = TopicArchive.create(spark, lake.path("new")), migration.for_publishing
 
@@ -270,7 +276,9 @@ def test_a_migration_can_be_repeated_and_fails_on_changed_content(spark, lake, r
     for _ in range(2):
         run("intact")
     assert target.scan().count() == 1
-    monkeypatch.setattr(migration, "for_publishing", lambda rows, *rest: encode(rows.replace("hi", "ho"), *rest))
+    monkeypatch.setattr(
+        migration, "for_publishing", lambda rows, *rest: encode(rows.replace("hi", "ho"), *rest)
+    )
     with pytest.raises(migration.MigrationMismatchError):
         run("changed")
 
@@ -281,24 +289,37 @@ def test_the_tail_archive_holds_what_followed_the_backlog_in_ordered_quarters(sp
         if row["arrival_ts"] < datetime(2025, 3, 5):
             backlog_end[row["topic"], row["partition_id"]] = row["log_offset"]
     remaining = sorted(
-        (r["topic"], r["partition_id"], r["log_offset"], r["arrival_ts"], *map(hex_or_none, (r["record_key"], r["record_value"])))
+        (
+            r["topic"],
+            r["partition_id"],
+            r["log_offset"],
+            r["arrival_ts"],
+            *map(hex_or_none, (r["record_key"], r["record_value"])),
+        )
         for r in log
         if r["log_offset"] > backlog_end[r["topic"], r["partition_id"]]
     )
     limit = -(-len(remaining) // 4)
-    assert_same_rows(topic_tail_archive(spark, any_dir), [(*row, n // limit + 1) for n, row in enumerate(remaining)])
+    assert_same_rows(
+        topic_tail_archive(spark, any_dir), [(*row, n // limit + 1) for n, row in enumerate(remaining)]
+    )
 
 
 def test_two_loads_and_refreshes_give_the_curated_table_of_one_build(spark, any_dir):
     def timeline(topic: str) -> list[dict]:
         rows = [row | {"event_time": event_time(row["timestamp"])} for row in readable(any_dir, topic)]
-        return sorted((row for row in rows if row["event_time"]), key=lambda row: [row[name] for name in EVENT_ORDER])
+        return sorted(
+            (row for row in rows if row["event_time"]), key=lambda row: [row[name] for name in EVENT_ORDER]
+        )
 
     def last_before(message: dict, events: list[dict], *keys: str) -> dict:
         own = [row for row in events if all(row[key] and row[key] == message[key] for key in keys)]
-        return [{}, *(row for row in own if message["event_time"] and row["event_time"] <= message["event_time"])][-1]
+        return [
+            {}, *(row for row in own if message["event_time"] and row["event_time"] <= message["event_time"])
+        ][-1]
 
-    updates, subs = timeline(UPDATE_TOPIC), [row for row in timeline(NOTICE_TOPIC) if row["notice_type"] in ("sub", "resub")]
+    updates = timeline(UPDATE_TOPIC)
+    subs = [row for row in timeline(NOTICE_TOPIC) if row["notice_type"] in ("sub", "resub")]
     expected = [
         message
         | {name: state.get(name) for name in ("title", "language", "category_id")}
