@@ -39,7 +39,7 @@ class BenchmarkBlock:
     """Benchmark items, ready to be searched for in shards."""
 
     def __init__(self, item_ids: list[str | None], texts: pa.Array, window: int):
-        self.item_ids, self.words = item_ids, split_words(texts, ALPHANUMERIC)
+        self.item_ids, self.window, self.words = item_ids, window, split_words(texts, ALPHANUMERIC)
         lengths = self.words.counts
         self.item_at = np.repeat(np.arange(len(lengths)), lengths + 1)
         words_left = -spread(-lengths, lengths + 1)
@@ -71,7 +71,8 @@ class BenchmarkBlock:
     ) -> tuple[np.ndarray, dict]:
         """The longest match that counts from each position, and the items that each text quotes."""
         lengths, quoted = np.zeros(len(text_at), np.int64), defaultdict(set)
-        for length, starts, low, high in suffixes.search(self.words.laid_out(codes, gap=1)[0]):
+        patterns, _ = self.words.laid_out(codes, gap=1)
+        for length, starts, low, high in suffixes.search(patterns, all_up_to=self.window):
             counting = self.needed[starts] <= length
             # Equal suffixes have the same range, and it is expanded only once.
             firsts, once = np.unique(low[counting], return_index=True)

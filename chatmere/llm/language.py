@@ -8,6 +8,7 @@ Tasks add up the normal equations, so only the landmarks and a small matrix per
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 LONGEST_GRAM = 4
 TEXTS_PER_PRODUCT = 64
+GRAMS_PER_SORT = 2**21
 FITTING_TASKS = 8
 # Longer texts become landmarks only if the others are too few.
 LANDMARK_BYTES = 2**14
@@ -96,8 +98,10 @@ def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ending = [SPACE] + [0] * (LONGEST_GRAM - 1)
     data = np.insert(data, np.repeat(bounds[1:], LONGEST_GRAM), np.tile(ending, len(texts)))
     windows = np.ndarray(len(data) - LONGEST_GRAM + 1, ">u4", data, strides=1)
-    owners = np.repeat(np.arange(len(texts)) << 32, np.diff(bounds) + LONGEST_GRAM)
-    keys = sorted_set((owners[: len(windows)] | windows)[data[: len(windows)] != 0])
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds) + LONGEST_GRAM)
+    parts = starmap(slice, pairwise([*range(0, len(windows), GRAMS_PER_SORT), len(windows)]))
+    keyed = ((owners[part].astype(np.int64) << 32 | windows[part])[data[part] != 0] for part in parts)
+    keys = sorted_set(np.concatenate(list(map(sorted_set, keyed))))
     found = []
     # Shorter n-grams are prefixes of the longest, so the one sort serves all lengths.
     for unused_bits in range(0, 8 * LONGEST_GRAM, 8):

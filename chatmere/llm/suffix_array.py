@@ -32,20 +32,24 @@ class SuffixArray:
             resorted = np.argsort(keys)
             self.order[slots], keys, reach = tied[resorted], keys[resorted], 2 * reach
 
-    def search(self, patterns: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(self, patterns: np.ndarray, all_up_to: int) -> Iterator[tuple]:
         """Follow every suffix of the patterns, a word at a time, for as long as it occurs.
 
         Yields each length, the suffixes that match so far, and the range of `order` where each does.
+        Beyond `all_up_to` words, a suffix is let go if it only occurs within matches of the one before
+        it, so that a long quotation costs linear time.
         """
         starts = np.arange(len(patterns))
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.words))
         for matched in count():
             going_on = patterns[starts + matched] > 0
             starts, low, high = starts[going_on], low[going_on], high[going_on]
-            wanted = patterns[starts + matched]
+            wanted, before = patterns[starts + matched], high - low
             low = self._first_at_least(wanted, matched, low, high)
             high = self._first_at_least(wanted + 1, matched, low, high)
             occurs = low < high
+            if matched >= all_up_to:
+                occurs[1:] &= (np.diff(starts) > 1) | (before[1:] > (high - low)[:-1])
             if not occurs.any():
                 return
             starts, low, high = starts[occurs], low[occurs], high[occurs]

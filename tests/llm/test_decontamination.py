@@ -4,17 +4,24 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chatmere.llm.decontamination import benchmark_decontamination, drop_contaminated, find_contamination
+from chatmere.llm.decontamination import (
+    BenchmarkBlock,
+    benchmark_decontamination,
+    drop_contaminated,
+    find_contamination,
+)
 from chatmere.llm.suffix_array import SuffixArray
 from tests.comparing import assert_same_rows
 from tests.llm.by_hand import quoted_words
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table_rows
 
 WORDS = st.lists(st.integers(0, 2), max_size=60).map(lambda words: [*words, 0])
+TEXTS = st.lists(st.text("ab", max_size=25).map(" ".join), min_size=1, max_size=4)
 
 
 def benchmark(spark, items: list[tuple]):
@@ -26,7 +33,7 @@ def test_the_suffix_array_finds_every_occurrence_of_every_stretch(words, pattern
     suffixes = SuffixArray(np.array(words), depth=len(patterns))
     found = {
         (start, length, position)
-        for length, *ranges in suffixes.search(np.array(patterns))
+        for length, *ranges in suffixes.search(np.array(patterns), all_up_to=len(patterns))
         for start, low, high in zip(*ranges)
         for position in suffixes.order[low:high]
     }
@@ -39,6 +46,29 @@ def test_the_suffix_array_finds_every_occurrence_of_every_stretch(words, pattern
     }
 
 
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, TEXTS)
+def test_matches_are_the_longest_stretches_that_an_item_contains(texts, items):
+    findings = BenchmarkBlock(items, pa.array(items), window=3).find_in(pa.array(texts)).to_pylist()
+    for text, found in zip(texts, findings):
+        words = text.split()
+        quoted = [
+            (start, end)
+            for start in range(len(words))
+            for end in range(start + 1, len(words) + 1)
+            for stretch in [" ".join(words[start:end])]
+            if any(stretch == item or (end - start >= 3 and stretch in item) for item in items)
+        ]
+        longest = [(a, b) for a, b in quoted if sum(c <= a and b <= d for c, d in quoted) == 1]
+        assert [(match["start"], match["start"] + match["length"]) for match in found["matches"]] == longest
+
+
+def test_a_very_long_item_is_matched_whole():
+    long = ODD_TEXTS[-1]
+    found = BenchmarkBlock(["1"], pa.array([long]), window=13).find_in(pa.array([f"before {long} after"]))
+    assert found[0]["matches"].as_py() == [{"start": 1, "length": len(long.split())}]
+
+
 def test_the_documents_are_hit_as_by_sliding_windows(spark, data_dir):
     docs = table_rows(data_dir, "documents")
     items = [tuple(row.values()) for row in table_rows(data_dir, "benchmark")]

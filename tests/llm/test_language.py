@@ -50,7 +50,7 @@ def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
 
 def test_the_end_of_a_long_text_counts(data_dir, model):
     german = " ".join(row["text"] for row in table_rows(data_dir, "documents") if row["lang"] == "de")
-    assert model.predict(pa.array(["the and " * 50_000 + german[:3000]]))[0]["lang_pred"].as_py() == "de"
+    assert model.predict(pa.array(["the and " * 600_000 + german[:3000]]))[0]["lang_pred"].as_py() == "de"
 
 
 def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
