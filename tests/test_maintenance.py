@@ -1,5 +1,6 @@
 """Loads and upkeep: safe to repeat, safe to interrupt, and sparing with files."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,15 +16,19 @@ from chatmere.maintenance.repair import DAILY_CHAT, load_on_time_rows, repair_la
 from chatmere.maintenance.retention import EXPIRED_TOTALS, RETAINED_CHAT, daily_totals, expire, retain
 from chatmere.maintenance.upgrade import upgrade_layout
 from chatmere.operators.projection import as_dated, as_stored
+from chatmere.plans.curated import CURATED_CHAT, refresh_curated
 from chatmere.plans.history import CHANNEL_HISTORY, merge_updates
 from chatmere.plans.incremental import CHAT_DELIVERIES, FINISHED_RUNS, load_new_rows
 from chatmere.plans.keyed import LATEST_MESSAGES, NULL_KEYS, upsert_chat
-from chatmere.records import CHANNEL, texts
+from chatmere.plans.transcripts import export_transcripts
+from chatmere.records import CHANNEL, CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC, texts
+from chatmere.session import scoped_settings
 from chatmere.sinks.lake import LakeTable, TableMismatchError, TableSpec
-from chatmere.sinks.tables import CHAT_MESSAGES, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
+from chatmere.sinks.tables import CHAT_MESSAGES, LANDED, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
+from chatmere.streaming.all_topics import load_topics
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
-from tests.made_up import LONG_IDS, at, chat, frame, update
+from tests.made_up import LONG_IDS, at, chat, frame, notice, topic_record, update
 
 DAY = 86_400
 
@@ -243,6 +248,44 @@ def test_a_late_update_can_revive_an_idle_one_or_remove_a_version(spark, lake):
     assert_same_rows(merged(update(3, 10, title="a")), [(1, "a", at(0), None)])
 
 
+def test_a_history_merge_cut_short_between_its_two_appends_can_be_repeated(spark, lake):
+    history = lake.table(CHANNEL_HISTORY)
+    first, second = (frame(spark, "update_records", [update(n, n * DAY, title=str(n))]) for n in range(2))
+    merge_updates(first, history)
+    with failing(LakeTable, "append", call=3):
+        merge_updates(second, history)
+    merge_updates(second, history)
+    assert_same_rows(history.read().select("version_no", "valid_to"), [(1, at(DAY)), (2, None)])
+
+
+def test_late_records_correct_the_curated_chat_though_a_refresh_fails(spark, lake, registry, plain):
+    raw, table = {topic: lake.table(spec) for topic, spec in LANDED.items()}, lake.table(CURATED_CHAT)
+    log = [topic_record(plain, CHAT_TOPIC, row) for row in (chat(0), chat(1, 20))]
+    load_topics(frame(spark, "topic_log", log), registry, raw)
+    refresh_curated(raw, table)
+    log.append(topic_record(plain, UPDATE_TOPIC, update(0, 20, title="late")))
+    log.append(topic_record(plain, NOTICE_TOPIC, notice(0, 10, notice_type="sub", chatter_user_id="u")))
+    load_topics(frame(spark, "topic_log", log), registry, raw)
+    with failing(LakeTable, "append", after=True):
+        refresh_curated(raw, table)
+    refresh_curated(raw, table)
+    assert_same_rows(table.read().select("title", "last_sub_at"), [(None, None), ("late", at(10))])
+    assert raw[CHAT_TOPIC].read().count() == 2
+
+
+def test_transcripts_span_files_in_name_order_and_an_export_replaces_only_its_own(spark, tmp_path):
+    long = [chat(n, 3600 * (60 - n), stream_id=LONG_IDS[1]) for n in range(60)]
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for rows in ([*long[:30], chat(99)], long):
+            export_transcripts(frame(spark, "chat_records", rows), str(tmp_path))
+    other, own = (sorted(folder.glob("*.json")) for folder in sorted(tmp_path.glob("*/*")))
+    lines = [json.loads(line) for path in own for line in path.read_text().splitlines()]
+    assert (
+        [(line["line_no"], line["message_id"]) for line in lines] == [(n, f"m{60 - n}") for n in range(1, 61)]
+    )
+    assert len(own) > 1 and len(other) == 1
+
+
 def test_reconciliation_counts_copies_on_both_sides(spark, lake):
     def dated(*rows: dict):
         return as_dated(frame(spark, "chat_records", list(rows))).select(*CHAT_MESSAGES.columns)
