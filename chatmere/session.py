@@ -33,6 +33,8 @@ TASK_COUNT_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
+# One machine also lists thousands of its own folders faster than it can start a job to do so.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 
 def build_session(
@@ -49,6 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was built elsewhere. Calling it again changes nothing."""
     defaults = dict(DEFAULT_SETTINGS)
     if runs_locally(spark):
+        defaults |= LOCAL_SETTINGS
         defaults |= dict.fromkeys(TASK_COUNT_SETTINGS, str(spark.sparkContext.defaultParallelism))
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
