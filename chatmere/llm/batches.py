@@ -1,8 +1,8 @@
 """Running array code over a text column, a bounded number of bytes at a time."""
 
 import uuid
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,23 +13,30 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chatmere.operators.projection import with_costly_column
 
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 2**20
 # Spark's default lets a batch of long texts take 64 MiB in every Python worker, several times over.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Cut a batch into runs of whole texts, each within `CHUNK_BYTES` but for its first text."""
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, each within `chunk_bytes` but for its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
-
-
-def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, kind: pa.DataType | str) -> Column:
+    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
+    yield from starmap(slice, pairwise([0, *cuts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep the most memory that any batch has needed.
+    pa.default_memory_pool().release_unused()
+
+
+def per_text(
+    compute: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    kind: pa.DataType | str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A column of what `compute` gives for each text of a chunk. It sees null texts as empty."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in chunks(texts)])
+        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in chunks(texts, chunk_bytes)])
 
     settings = SparkSession.active().conf
     if settings.get(BATCH_SETTING, None) is None:

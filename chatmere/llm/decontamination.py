@@ -24,6 +24,7 @@ from chatmere.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
+SHARD_BYTES = 2**22
 BLOCK_BYTES = 2**23
 
 FINDINGS = pa.struct(
@@ -113,7 +114,7 @@ def find_contamination(
     for number, block in enumerate(_blocks(benchmark, window, block_bytes)):
         if number:
             docs = materialize(docs, "contamination").withColumnRenamed(found, earlier)
-        docs = with_costly_column(docs, found, per_text(block.find_in, text_column, FINDINGS))
+        docs = with_costly_column(docs, found, per_text(block.find_in, text_column, FINDINGS, SHARD_BYTES))
         if number:
             docs = docs.withColumn(found, _merged(F.col(earlier), F.col(found))).drop(earlier)
     return docs.withColumn(into, _verdict(F.col(found), percent)).drop(found)
