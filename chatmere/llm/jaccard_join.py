@@ -6,16 +6,18 @@ It follows the token-group matrix of Li, Yu and Koudas (2021):
    else can have no link, and is left out of the matrix.
 2. The other sets are partitioned by a min-hash, so that similar ones tend to share a group. A group
    that would be too large is split. Each group is stored with the union of its shingles.
-3. Those unions are the matrix. Its rarest tokens tell which other groups a member may overlap enough.
-4. A query's overlap with a group's union bounds that with each member, and only if the bound is high
+3. Where near copies fill several groups, those close to their common core are proven to link to each
+   other (see `cliques`). Their groups are never opened for one another.
+4. The unions are the matrix. Its rarest tokens tell which other groups a member may overlap enough.
+5. A query's overlap with a group's union bounds that with each member, and only if the bound is high
    enough is the group opened and the overlaps counted, by a matrix product.
 
 How sets are grouped changes the work, never the result. Links are counted and reduced to stars in the
-task that finds them. Counting them among n different near copies takes (n / 512)^2 small products.
+task that finds them. A clique costs time in proportion to its size. Each group of near copies that are
+too far from the core for that proof takes a small product with every group of the family in its reach.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmere.llm.arrays import bounds_of
 from chatmere.llm.batches import per_text, with_fields
+from chatmere.llm.cliques import clique_links, separate_cliques
 from chatmere.llm.corpus import read_table
 from chatmere.llm.selection import as_join_side, retain, text_key
-from chatmere.llm.set_groups import LINKS, PROBES, STORED_GROUP, SetGroup
+from chatmere.llm.set_groups import GROUP_SETS, LINKS, PROBES, SetGroup, assign_groups, gather_groups
 from chatmere.llm.shingles import count_shared, shingle_sets
 from chatmere.operators.components import connected_components
 from chatmere.operators.joins import join_on
@@ -35,8 +37,6 @@ from chatmere.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-# A group holds about this many sets, or fewer if together they would have more than these tokens.
-GROUP_SETS, GROUP_TOKENS = 512, 2**17
 
 
 def link_similar(
@@ -63,7 +63,8 @@ def link_similar(
         sets = scratch.save(_distinct_sets(rows))
         sharing = count_shared(texts.where("id is not null").select("id", "text"), width, total["size"])
         linkable = scratch.save(sets.join(sharing, "id").where(f"100 * shared >= {percent:d} * n_shingles"))
-        groups = scratch.save(_build_groups(texts, _partition(linkable, group_sets), width))
+        groups = scratch.save(_build_groups(texts, linkable, width, group_sets))
+        groups = separate_cliques(groups, percent, group_sets, scratch)
         links = scratch.save(_open_groups(groups, _qualifying_pairs(groups, percent, scratch), percent))
         outcomes = scratch.save(_outcome_per_set(sets, links))
         return materialize(_outcome_per_row(rows, outcomes), "similar-documents")
@@ -100,46 +101,40 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _partition(sets: DataFrame, group_sets: int) -> DataFrame:
-    """Give sets of one anchor one group, or as many as it takes to keep each small."""
-    load = F.greatest(F.col("n_shingles") / GROUP_TOKENS, F.lit(1 / group_sets))
-    parts = sets.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), "parts"))
-    return join_on(sets, parts, ["anchor"]).select("id", "text_key", "set_no", "copies", group.alias("group"))
-
-
-def _build_groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+def _build_groups(texts: DataFrame, sets: DataFrame, width: int, group_sets: int) -> DataFrame:
     """Gather each group's texts, which are smaller than their shingles, and store it as a `SetGroup`."""
-
-    @F.arrow_udf(STORED_GROUP)
-    def unite(gathered: pa.Array) -> pa.Array:
-        numbers, copies, chunk = gathered.flatten().flatten()
-        numbers, copies, sets = numbers.to_numpy(), copies.to_numpy(), shingle_sets(chunk, width)
-        parts = starmap(slice, pairwise(bounds_of(gathered.value_lengths().to_numpy())))
-        return pa.array([SetGroup.of(numbers[part], copies[part], sets[part]).stored() for part in parts])
-
+    members = assign_groups(sets, group_sets).select("id", "text_key", "set_no", "copies", "group", "anchor")
     chosen = texts.join(as_join_side(members), ["id", "text_key"])
-    gathered = chosen.groupBy("group").agg(
-        F.collect_set(F.struct("set_no", "copies", "text")).alias("members")
-    )
-    return gathered.select("group", unite("members").alias("content"))
+    return gather_groups(chosen, "text", lambda chunk: shingle_sets(chunk, width))
 
 
 def _qualifying_pairs(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs of groups, `group` and `other`, between which the matrix does not rule out a link."""
+    """The pairs of groups, `group` and `other`, between which the matrix does not rule out a link.
+
+    A probe is first sent to the cliques that have its token, all but its own, and only then to their
+    groups. So the groups of one clique never meet.
+    """
     sizes = [F.array_min("content.sizes").alias("smallest"), F.array_max("content.sizes").alias("largest")]
-    unions = groups.select("group", *sizes, "content.union")
-    matrix = unions.select("group", "smallest", "largest", F.explode("union").alias("token"))
-    spread = matrix.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    cells = scratch.save(join_on(matrix, spread, ["token"]))
+    unions = groups.select("group", "clique", *sizes, "content.union")
+    matrix = unions.withColumn("token", F.explode("union")).drop("union")
+    home = F.coalesce("clique", "group")
+    spread = matrix.groupBy("token").agg(
+        F.count("*").alias("n_groups"), (F.min(home) < F.max(home)).alias("is_shared")
+    )
+    cells = scratch.save(join_on(matrix, spread.where("is_shared").drop("is_shared"), ["token"]))
     by_rarity = F.sort_array(F.collect_list(F.struct("n_groups", "token"))).token
-    asking = groups.join(cells.groupBy("group").agg(by_rarity.alias("tokens")), "group")
+    asking = groups.select("group", home.alias("home"), "content").join(
+        cells.groupBy("group").agg(by_rarity.alias("tokens")), "group"
+    )
 
-    def probe(group: pa.Scalar, content: pa.Scalar, tokens: pa.Scalar) -> dict:
+    def probe(group: pa.Scalar, home: pa.Scalar, content: pa.Scalar, tokens: pa.Scalar) -> dict:
         found = SetGroup.restore(content).probes(tokens.values.to_numpy(), percent)
-        return {"other": np.full(len(found["token"]), group.as_py())} | found
+        count = len(found["token"])
+        return {"other": np.full(count, group.as_py()), "home": np.full(count, home.as_py())} | found
 
-    hits = _expand(asking, probe, f"other bigint, {PROBES}").join(cells, "token")
+    probes = _expand(asking, probe, f"other bigint, home bigint, {PROBES}")
+    sent = probes.join(cells.select("token", "clique").distinct(), "token").where("not clique <=> home")
+    hits = join_on(sent, cells, ["token", "clique"])
     in_reach = f"largest >= query_smallest and {percent:d} * smallest <= 100 * query_largest"
     pair = [F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")]
     return hits.where(f"group != other and {in_reach}").select(*pair).distinct()
@@ -152,10 +147,11 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
     def across(content: pa.Scalar, other_content: pa.Scalar) -> dict:
         return SetGroup.restore(content).links_with(SetGroup.restore(other_content), percent)
 
-    crowded = groups.where(F.size("content.numbers") > 1).select("content")
-    paired = pairs.join(groups, "group").join(groups.toDF("other", "other_content"), "other")
+    crowded = groups.where("clique is null and size(content.numbers) > 1").select("content")
+    contents = groups.select("group", "content")
+    paired = pairs.join(contents, "group").join(contents.toDF("other", "other_content"), "other")
     tiles = paired.select("content", "other_content")
-    return _expand(crowded, within, LINKS).union(_expand(tiles, across, LINKS))
+    return _expand(crowded, within, LINKS).union(_expand(tiles, across, LINKS)).union(clique_links(groups))
 
 
 def _expand(rows: DataFrame, compute: Callable[..., dict], columns: str) -> DataFrame:

@@ -1,17 +1,28 @@
-"""A bounded group of sets with the union of their tokens, and what one task does with such groups.
+"""Bounded groups of sets with the union of their tokens: how they form, and what a task does with them.
 
 Sets of sizes a and b with i tokens in common are similar if 100 * i >= percent * (a + b - i).
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chatmere.llm.arrays import look_up, sorted_set
+from chatmere.llm.arrays import bounds_of, look_up, sorted_set
+from chatmere.operators.joins import join_on
+
+# A group holds about this many sets, or fewer if together they would have more than these tokens.
+GROUP_SETS, GROUP_TOKENS = 512, 2**17
+# A group's signature is this many of its core's lowest tokens, which are hashes.
+SIGNATURE_TOKENS = 16
 
 STORED_GROUP = (
-    "numbers array<bigint>, sizes array<bigint>, copies array<bigint>, union array<bigint>, cells binary"
+    "numbers array<bigint>, sizes array<bigint>, copies array<bigint>, union array<bigint>, cells binary, "
+    "signature array<bigint>"
 )
 PROBES = "token bigint, query_smallest bigint, query_largest bigint"
 LINKS = "set_no bigint, links bigint, lowest bigint"
@@ -29,7 +40,7 @@ class SetGroup:
     cells: np.ndarray
 
     @classmethod
-    def of(cls, numbers: np.ndarray, copies: np.ndarray, sets: list[np.ndarray]) -> "SetGroup":
+    def of(cls, numbers: np.ndarray, copies: np.ndarray, sets: Sequence[np.ndarray]) -> "SetGroup":
         """Group sets of tokens, each of which has a number and stands for so many documents."""
         union = sorted_set(np.concatenate(sets))
         cells = np.zeros((len(sets), len(union)), bool)
@@ -46,7 +57,29 @@ class SetGroup:
 
     def stored(self) -> dict:
         """The group as a `STORED_GROUP` struct."""
-        return vars(self) | {"cells": np.packbits(self.cells, axis=1).tobytes()}
+        packed = np.packbits(self.cells, axis=1).tobytes()
+        return vars(self) | {"cells": packed, "signature": self.core()[:SIGNATURE_TOKENS]}
+
+    def tokens(self, member: int) -> np.ndarray:
+        """The tokens of the set in that place."""
+        return self.union[self.cells[member]]
+
+    def only(self, chosen: np.ndarray) -> "SetGroup":
+        """The group of the chosen sets."""
+        cells = self.cells[chosen]
+        used = cells.any(axis=0)
+        return SetGroup(
+            self.numbers[chosen], self.sizes[chosen], self.copies[chosen], self.union[used], cells[:, used]
+        )
+
+    def core(self) -> np.ndarray:
+        """The tokens that most of the sets have, in rising order."""
+        return self.union[2 * self.cells.sum(axis=0) > len(self.numbers)]
+
+    def close_to(self, core: np.ndarray, percent: int) -> np.ndarray:
+        """Which sets are so like the sorted `core` that any two such sets, of any groups, are similar."""
+        held = self.cells[:, look_up(core, self.union) >= 0].sum(axis=1)
+        return (100 + percent) * (2 * held - len(core)) >= 2 * percent * self.sizes
 
     def probes(self, rarest_first: np.ndarray, percent: int) -> dict[str, np.ndarray]:
         """Tokens that find every other group with a set that is similar to, and no smaller than, a member.
@@ -96,6 +129,32 @@ class SetGroup:
         return (100 + percent) * in_union >= percent * (sizes + np.maximum(in_union, self.sizes.min()))
 
 
+def assign_groups(sets: DataFrame, group_sets: int) -> DataFrame:
+    """Give the sets of one `anchor` one `group`, or as many as it takes to keep each small."""
+    load = F.greatest(F.col("n_shingles") / GROUP_TOKENS, F.lit(1 / group_sets))
+    parts = sets.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_no"), "parts"))
+    return join_on(sets, parts, ["anchor"]).withColumn("group", group).drop("parts")
+
+
+def gather_groups(
+    members: DataFrame, column: str, to_sets: Callable[[pa.Array], Sequence[np.ndarray]]
+) -> DataFrame:
+    """Each `group` with its `anchor` and, as `content`, the sets that `to_sets` makes of a column."""
+
+    @F.arrow_udf(STORED_GROUP)
+    def unite(gathered: pa.Array) -> pa.Array:
+        numbers, copies, values = gathered.flatten().flatten()
+        numbers, copies, sets = numbers.to_numpy(), copies.to_numpy(), to_sets(values)
+        parts = starmap(slice, pairwise(bounds_of(gathered.value_lengths().to_numpy())))
+        return pa.array([SetGroup.of(numbers[part], copies[part], sets[part]).stored() for part in parts])
+
+    gathered = members.groupBy("group", "anchor").agg(
+        F.collect_set(F.struct("set_no", "copies", column)).alias("members")
+    )
+    return gathered.select("group", "anchor", unite("members").alias("content"))
+
+
 def _summarized(similar: np.ndarray, numbers: np.ndarray, copies: np.ndarray) -> dict[str, np.ndarray]:
     """Instead of pairs: for each set, how many documents it links to and the lowest set it can reach."""
     lowest, before = numbers, None

@@ -23,6 +23,19 @@ def edited(text: str, edits: int, draws: random.Random) -> str:
     return " ".join(words)
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """For each join, how many groups it has and how many pairs of them it opens."""
+    counts, open_groups = [], jaccard_join._open_groups
+
+    def counting(groups, pairs, percent):
+        counts.append((groups.count(), pairs.count()))
+        return open_groups(groups, pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", counting)
+    return counts
+
+
 def test_the_documents_link_as_all_pairs_do(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     assert_same_rows(ngram_jaccard_join(spark, data_dir), similar_documents(texts))
@@ -50,14 +63,26 @@ def test_sets_over_few_tokens_link_at_another_width_and_threshold(spark):
     assert_same_rows(linked.select(*RESULT), similar_documents(dict(enumerate(texts)), width=1, percent=60))
 
 
-def test_a_passage_that_fills_most_of_every_document_opens_no_other_group(spark, monkeypatch):
-    passage, opened, open_groups = prose(86, 5), [], jaccard_join._open_groups
+def test_a_large_family_of_near_copies_is_opened_only_for_its_few_distant_members(spark, opened):
+    draws, base = random.Random(2), prose(200, 8)
+    close = [edited(base, 2, draws) for _ in range(800)]
+    texts = [*close, *close[:50], *(edited(base, 8, draws) for _ in range(8))]
+    linked = link_similar(documents(spark, texts), group_sets=8)
+    assert_same_rows(linked.select(*RESULT), similar_documents(dict(enumerate(texts))))
+    [(groups, pairs)] = opened
+    assert groups > 80 and 0 < pairs < 3 * groups
+
 
-    def counting(groups, pairs, percent):
-        opened.append((groups.count(), pairs.count()))
-        return open_groups(groups, pairs, percent)
+def test_two_large_families_that_partly_link_lose_no_link(spark):
+    draws, words = random.Random(3), prose(217, 9).split()
+    bases = [" ".join(words[:200]), " ".join(words[17:])]
+    texts = [edited(base, draws.randrange(4), draws) for base in bases for _ in range(120)]
+    linked = link_similar(documents(spark, texts), group_sets=8)
+    assert_same_rows(linked.select(*RESULT), similar_documents(dict(enumerate(texts))))
 
-    monkeypatch.setattr(jaccard_join, "_open_groups", counting)
+
+def test_a_passage_that_fills_most_of_every_document_opens_no_other_group(spark, opened):
+    passage = prose(86, 5)
     texts = [f"{passage} {prose(18, seed)}" for seed in range(100, 400)]
     assert link_similar(documents(spark, texts), group_sets=4).where("n_links > 0").isEmpty()
     assert opened[0][0] > 50 and opened[0][1] == 0
