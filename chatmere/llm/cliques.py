@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatmere.llm.selection import as_join_side
 from chatmere.llm.set_groups import STORED_GROUP, SetGroup, assign_groups, gather_groups
 from chatmere.operators.joins import join_on
 from chatmere.scratch import Scratch
@@ -32,8 +33,8 @@ def separate_cliques(groups: DataFrame, percent: int, group_sets: int, scratch:
     it are gathered in groups of their own, or else a few of them would have every group opened.
     """
     cores = scratch.save(_cores(groups, percent)).where("core is not null")
-    nearest = scratch.save(_nearest_cores(groups, cores))
-    measured = groups.join(nearest.join(cores, "clique"), "group")
+    nearest = as_join_side(_nearest_cores(groups, cores))
+    measured = groups.join(nearest, "group").join(cores, "clique")
     divided = scratch.save(_divide(measured.select("group", "clique", "content", "core"), percent))
     far = divided.select(F.xxhash64("clique").alias("anchor"), F.inline("far"))
     far = assign_groups(far.withColumn("n_shingles", F.size("tokens")), group_sets)
@@ -62,7 +63,7 @@ def _cores(groups: DataFrame, percent: int) -> DataFrame:
     families = groups.groupBy(F.col("anchor").alias("clique")).agg(
         F.count("*").alias("n_groups"), F.min("group").alias("group")
     )
-    samples = groups.join(families.where("n_groups > 1"), "group")
+    samples = groups.join(as_join_side(families.where("n_groups > 1")), "group")
     return samples.select("clique", "n_groups", "content.signature", core_of("content").alias("core"))
 
 
