@@ -1,6 +1,7 @@
 """Expressions over ids and message text."""
 
 import operator
+import string
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,6 +33,16 @@ def count_distinct_ids(name: str) -> Column:
     return F.count_distinct(empty_as_null(name))
 
 
+def lower_login(name: str) -> Column:
+    """A column of logins in lower case.
+
+    Spark's first `lower` builds Unicode case tables, which holds up a job for seconds in every JVM.
+    Logins are nearly always ASCII, so only the others get there.
+    """
+    plain = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(name) == F.octet_length(name), plain).otherwise(F.lower(name))
+
+
 def terms(text: Column | str) -> Column:
     """The lower-cased words and emotes of a text, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(PIECE), 0)

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmere.functions.text import non_empty
+from chatmere.functions.text import lower_login, non_empty
 from chatmere.operators.dedup import one_per_key
 from chatmere.records import CHANNEL
 
 
 def resolve_targets(targets: DataFrame, accounts: DataFrame, streams: DataFrame) -> DataFrame:
     """Each target login and account with that login: `user_id`, first `stream_id` and `status`."""
-    logins = targets.select(F.lower(F.trim("login")).alias("login")).where(non_empty("login"))
+    logins = targets.select(F.trim(lower_login("login")).alias("login")).where(non_empty("login"))
     first_streams = (
         streams.where(non_empty("stream_id"))
         .groupBy("user_id")

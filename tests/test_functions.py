@@ -73,3 +73,8 @@ def test_fingerprint_tells_null_from_empty_and_respects_list_order(spark):
     rows = frame(spark, "chat_records", [chat(0, **variant) for variant in variants * 2])
     prints = rows.select(fields.fingerprint(["message_text", "message_type", "badges"]))
     assert prints.distinct().count() == len(variants)
+
+
+def test_logins_are_lower_cased_in_any_script(spark):
+    logins = ["", " Mixed_Case9 ", "@[`{", "ÉCOLE", "ΣΑΣ", "İx", "漢A"]
+    assert evaluate(spark, text.lower_login("value"), [*logins, None]) == [*map(str.lower, logins), None]
