@@ -83,8 +83,7 @@ class DigestIndex:
         )
         # Left as a plan, the grouping would be moved behind the anti-join, and copies would not combine.
         groups = materialize(groups, "digest-groups")
-        new = self.unseen(groups).select("digest", F.col("first.id").alias("keep_id"))
-        new.repartition(self.buckets, "digest").write.insertInto(self._table)
+        self._append_unseen(groups.select("digest", F.col("first.id").alias("keep_id")))
         # Read from plain files, this side lets Spark split the task of a text with very many copies.
         owners = materialize(groups.join(self.read().hint("merge"), "digest"), "digest-owners")
         kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("first.row"))
@@ -96,6 +95,19 @@ class DigestIndex:
         """Admit a batch and return the rows that are kept, with all their columns."""
         return retain(docs, self.admit(docs, id_column, text_column), id_column, text_column)
 
+    def copy_to(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """The same index in a new folder, with one sorted file for each of `buckets`, by default as many.
+
+        Every batch adds a file to each bucket, and a bucket is one task of the join, so a growing index
+        is worth copying now and then. This one stays as it is. Copying again adds only what is missing.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy._append_unseen(self.read())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self.unseen(entries).repartition(self.buckets, "digest").write.insertInto(self._table)
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays among those with the same text."""

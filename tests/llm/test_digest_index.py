@@ -52,3 +52,15 @@ def test_one_row_stays_of_repeated_rows_and_of_rows_without_id(spark, index, mon
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None), (4, "")]
     staying = documents(spark, [(1, "a"), (2, "b"), (None, "c"), (3, None)])
     assert_same_rows(index.drop_copies(documents(spark, rows)), staying.collect())
+
+
+@pytest.mark.parametrize("buckets", [None, 6])
+def test_a_copy_has_one_sorted_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, index, buckets):
+    for first in (0, 100):
+        index.admit(documents(spark, [(number, str(number)) for number in range(first, first + 100)]))
+    for _ in range(2):
+        copy = index.copy_to(str(tmp_path / "copy"), buckets)
+    stored = [pq.ParquetFile(path).read()["digest"].to_pylist() for path in tmp_path.glob("copy/*/*.parquet")]
+    assert len(stored) == (buckets or 4) and all(digests == sorted(digests) for digests in stored)
+    assert sorted(copy.read().collect()) == sorted(index.read().collect())
+    assert_same_rows(verdicts(copy, documents(spark, [(-1, "150")])), [(-1, 150, 1, False)])
