@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chatmere import files
 from chatmere.llm.batches import CHUNK_BYTES
 from chatmere.llm.corpus import read_table
-from chatmere.llm.selection import as_join_side
 from chatmere.llm.warc_records import DamagedArchiveError, info_record, page_record, read_pages
-from chatmere.scratch import Scratch
+from chatmere.operators.joins import join_on
+from chatmere.scratch import Scratch, materialize
 
 REVISIT_BYTES = 1000
 FILE_BYTES = 2**27
@@ -81,8 +81,7 @@ def write_archive(
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for shard, own in groupby(rows, itemgetter("shard")):
-            alike = (same for _, same in groupby(own, itemgetter("key")))
-            members = (page_record(page, n, captured_at) for same in alike for n, page in enumerate(same))
+            members = _members(own, captured_at)
             # Each turn takes one record, and the file takes as many more as it has room for.
             for number, first in enumerate(members):
                 name = f"part-{shard:05d}-{number:05d}"
@@ -124,35 +123,44 @@ def _as_records(pages: DataFrame) -> DataFrame:
     url_start = F.substring(F.coalesce("url", F.lit("")).cast("binary"), 1, KEY_URL_BYTES)
     numbers = (F.zeroifnull("id"), F.xxhash64(F.col("id").isNull(), F.col("url").isNull(), "url", "payload"))
     key = F.concat(url_start, F.lit(b"\0"), *[F.unhex(F.lpad(F.hex(number), 16, "0")) for number in numbers])
-    digest = F.unhex(F.sha2("payload", 256))
-    return records.withColumns({"key": key, "size": F.octet_length("payload").cast("long"), "digest": digest})
+    return records.withColumns({"key": key, "size": F.octet_length("payload").cast("long")})
 
 
 def _range_sorted(records: DataFrame, revisit_bytes: int, shard_bytes: int) -> DataFrame:
-    """The records with their `original` and `shard`, one shard to a task. Revisits travel without payload."""
-    is_revisit = F.col("key") != F.col("original.key")
+    """The records by `key`, one `shard` to a task, each after its referral if it has one.
+
+    The sort brings the two together, so no payload takes part in a join, however many there are alike.
+    """
     with Scratch(records.sparkSession, "warc-plan") as scratch:
-        outline = scratch.save(records.drop("payload"))
-        copies = outline.where(F.col("size") >= revisit_bytes).groupBy("digest")
-        repeated = copies.agg(F.max(F.struct("id", "key", "url")).alias("original"), F.count("*").alias("n"))
-        own_bytes = F.octet_length("original.key") + F.zeroifnull(F.octet_length("original.url"))
-        originals = as_join_side(repeated.where("n > 1").drop("n"), own_bytes)
-        weight = HEADER_BYTES + F.when(is_revisit, 0).otherwise(F.col("size"))
-        weights = outline.join(originals, "digest", "left").select("key", weight.alias("weight"))
-        bounds = _shard_bounds(weights, shard_bytes)
+        outline = scratch.save(records.withColumn("digest", F.unhex(F.sha2("payload", 256))).drop("payload"))
+        referrals = materialize(_referrals(outline.where(F.col("size") >= revisit_bytes)), "warc-referrals")
+        bounds = _shard_bounds(outline.withColumn("weight", F.col("size") + HEADER_BYTES), shard_bytes)
 
     @F.arrow_udf("int")
     def shard_of(keys: pa.Array) -> pa.Array:
         return pa.array([bisect_right(bounds, key) for key in keys.to_pylist()], pa.int32())
 
-    placed = records.join(originals, "digest", "left").withColumns(
-        {
-            "sha1": F.unhex(F.sha1("payload")),
-            "payload": F.when(is_revisit, None).otherwise(F.col("payload")),
-            "shard": shard_of("key"),
-        }
+    hashed = records.withColumn("sha1", F.unhex(F.sha1("payload")))
+    placed = hashed.unionByName(referrals, allowMissingColumns=True).withColumn("shard", shard_of("key"))
+    dealt = placed.repartitionById(len(bounds) + 1, "shard")
+    return dealt.sortWithinPartitions("key", F.col("original").isNull())
+
+
+def _referrals(outline: DataFrame) -> DataFrame:
+    """For each `key` whose payload occurs more than once, the `original` that holds that payload."""
+    tallies = outline.groupBy("digest").agg(
+        F.max(F.struct("id", "key", "url")).alias("original"), F.count("*").alias("n")
     )
-    return placed.drop("digest").repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("key")
+    return join_on(outline, tallies.where("n > 1"), ["digest"]).select("key", "original").distinct()
+
+
+def _members(rows: Iterator[dict], date: str) -> Iterator[bytes]:
+    """The bytes of the records among range-sorted rows."""
+    for _, alike in groupby(rows, itemgetter("key")):
+        first = next(alike)
+        pages = alike if first["original"] else chain([first], alike)
+        for repeat, page in enumerate(pages):
+            yield page_record(page, first["original"], repeat, date)
 
 
 def _shard_bounds(weights: DataFrame, shard_bytes: int) -> list[bytes]:

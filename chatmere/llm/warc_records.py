@@ -27,9 +27,8 @@ def info_record(name: str, date: str) -> bytes:
     return _member("warcinfo", _record_id(name.encode()), date, headers, block)
 
 
-def page_record(page: dict, repeat: int, date: str) -> bytes:
+def page_record(page: dict, original: dict | None, repeat: int, date: str) -> bytes:
     """A page's response, or a revisit if it has an `original` other than itself or repeats that one."""
-    original = page["original"]
     is_revisit = original is not None and (repeat > 0 or original["key"] != page["key"])
     headers = {
         "WARC-Target-URI": _uri(page["url"]),

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chatmere.llm import warc
 from chatmere.llm.warc import read_archive, read_manifest, warc_round_trip, write_archive
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, prose, table_rows
@@ -77,6 +78,15 @@ def test_files_roll_by_compressed_size_in_url_order_and_match_the_manifest(spark
     )
 
 
+def test_payloads_are_shuffled_once_and_the_copies_of_one_spread_over_the_shards(spark):
+    rows = [(number, url, PAGES[0][2] if number % 2 else html) for number, url, html in PAGES]
+    in_order = warc._range_sorted(warc._as_records(pages(spark, rows)), warc.REVISIT_BYTES, warc.SHARD_BYTES)
+    plan = str(in_order._jdf.queryExecution().executedPlan())
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    per_shard = dict(in_order.where("original is not null").groupBy("shard").count().collect())
+    assert sum(per_shard.values()) > len(rows) / 2 and max(per_shard.values()) < len(rows) / 8
+
+
 def test_odd_pages_each_get_one_record(spark, tmp_path):
     large = "é" * 500
     rows = [
