@@ -1,7 +1,8 @@
 """The word shingles of texts, and how many of a document's shingles occur anywhere else.
 
 A corpus has about as many shingles as words. So they cross the shuffle packed: a row holds all that
-a chunk of texts has for one bucket, at four bytes a shingle.
+a chunk of texts has for one bucket, at four bytes a shingle. If the buckets are so many that a chunk
+has next to nothing for each, the shingles are first brought together by ranges of buckets.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,9 @@ from chatmere.llm.batches import chunks
 from chatmere.llm.words import BETWEEN_SPACES, split_words
 
 SHINGLES_PER_BUCKET = 2**21
+BUCKETS_PER_RANGE = 2**12
+# With more buckets than this, a task compares several, one after another.
+MOST_TASKS = 2**16
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PACKED_COLUMNS = ("marks", "owners", "tallies")
 PACKED_ROW = "bucket int, marks binary, owners binary, tallies binary"
@@ -48,13 +52,6 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, total_shingles // SHINGLES_PER_BUCKET + 1)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch["text"]):
-                sets = shingle_sets(batch["text"][part], width)
-                owners = np.repeat(batch["id"][part].to_numpy(), [len(shingles) for shingles in sets])
-                yield from _postings(np.concatenate(sets).view(np.uint64), owners, buckets)
-
     def compare(rows: pa.Table) -> pa.Table:
         marks, owners = _unpacked(rows, "marks", np.uint32), _unpacked(rows, "owners", np.int64)
         order = np.argsort(marks)
@@ -68,14 +65,53 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         tallies = _summed(_unpacked(rows, "tallies", np.int64).reshape(-1, 3))
         return pa.table(list(tallies.T), ["id", "shared", "anchor"])
 
-    posted = texts.mapInArrow(post, PACKED_ROW).repartitionById(buckets, "bucket")
+    posted = _posted(texts, width, buckets).repartitionById(min(buckets, MOST_TASKS), "bucket")
     compared = posted.groupBy("bucket").applyInArrow(compare, PACKED_ROW)
     return compared.groupBy("bucket").applyInArrow(add_up, "id bigint, shared bigint, anchor bigint")
 
 
+def _posted(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The `_postings` of all texts.
+
+    Going by way of ranges keeps the rows full. It also leaves far fewer chunks that hold any one shingle,
+    and so keeps the bucket of a very common one small.
+    """
+    ranges = -(-buckets // BUCKETS_PER_RANGE)
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part in chunks(batch["text"]):
+                sets = shingle_sets(batch["text"][part], width)
+                owners = np.repeat(batch["id"][part].to_numpy(), [len(shingles) for shingles in sets])
+                yield np.concatenate(sets).view(np.uint64), owners
+
+    def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, owners in shingled(batches):
+            yield from _postings(hashes, owners, buckets)
+
+    def to_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, owners in shingled(batches):
+            yield _packed(_bucket_of(hashes, buckets) % ranges, marks=hashes, owners=owners)
+
+    def from_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, owners = _unpacked(batch, "marks", np.uint64), _unpacked(batch, "owners", np.int64)
+            yield from _postings(hashes, owners, buckets)
+
+    if ranges == 1:
+        return texts.mapInArrow(to_buckets, PACKED_ROW)
+    # A range need not meet in one task, so Spark is free to split it by size.
+    ranged = texts.mapInArrow(to_ranges, PACKED_ROW).hint("rebalance", "bucket")
+    return ranged.mapInArrow(from_ranges, PACKED_ROW)
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return hashes.astype(np.uint32) % buckets
+
+
 def _postings(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """A shingle goes to its bucket at most twice per chunk; further holders are tallied right here."""
-    marks, homes = (hashes >> 32).astype(np.uint32), hashes.astype(np.uint32) % buckets
+    marks, homes = (hashes >> 32).astype(np.uint32), _bucket_of(hashes, buckets)
     order = np.argsort(hashes)
     ordered, further = hashes[order], np.zeros(len(hashes), bool)
     further[order[2:][ordered[2:] == ordered[:-2]]] = True
@@ -112,5 +148,5 @@ def _packed(buckets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), **columns})
 
 
-def _unpacked(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+def _unpacked(rows: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(part.as_buffer() for part in rows[name] if part.is_valid), kind)

@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from chatmere.llm import jaccard_join
+from chatmere.llm import jaccard_join, shingles
 from chatmere.llm.jaccard_join import drop_near_copies, link_similar, ngram_jaccard_join
-from chatmere.llm.shingles import _postings
+from chatmere.llm.shingles import _postings, count_shared
 from tests.comparing import assert_same_rows
 from tests.llm.by_hand import similar_documents
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table_rows
@@ -94,6 +94,17 @@ def test_a_shingle_reaches_its_bucket_at_most_twice_per_chunk(holders):
     assert [len(marks) // 4 for marks in sent["marks"].to_pylist()] == [min(holders, 2)]
 
 
+@pytest.mark.parametrize("buckets", [1, 3 * shingles.BUCKETS_PER_RANGE, 8_000_000])
+def test_shared_shingles_are_counted_alike_with_any_number_of_buckets(spark, monkeypatch, buckets):
+    monkeypatch.setattr(shingles, "MOST_TASKS", 5)
+    passage, copied = prose(24, 10), prose(50, 11)
+    texts = [*(f"{passage} {prose(9, seed)}" for seed in range(100, 140)), copied, copied, None, "", "alone"]
+    docs = documents(spark, texts).selectExpr("doc_id as id", "text")
+    counted = count_shared(docs, 5, buckets * shingles.SHINGLES_PER_BUCKET)
+    expected = [*((number, 20) for number in range(40)), (40, 46), (41, 46)]
+    assert_same_rows(counted.select("id", "shared"), expected)
+
+
 def test_one_document_stays_of_each_group_and_all_that_cannot_link(spark):
     text, other = prose(60, 6), prose(60, 7)
     staying = [(1, text), (2, other), (None, text), (3, None), (4, "")]
