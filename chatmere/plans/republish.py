@@ -36,12 +36,11 @@ def republish(
         ]
         counts = reduce(DataFrame.union, positions).groupBy("topic", *POSITION).count()
         repeated = scratch.save(counts.where("count > 1"))
-        encoded = [
-            for_publishing(
-                _once_each(rows, repeated.where(F.col("topic") == topic)), registry, topic, partitions
-            )
+        unique = {
+            topic: _once_each(rows, repeated.where(F.col("topic") == topic), scratch)
             for topic, rows in deliveries.items()
-        ]
+        }
+        encoded = [for_publishing(rows, registry, topic, partitions) for topic, rows in unique.items()]
         target.publish(reduce(DataFrame.unionByName, encoded))
 
 
@@ -99,11 +98,15 @@ def topic_range_replay(
     )
 
 
-def _once_each(deliveries: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Only the rows at positions known to repeat are shuffled to remove their copies."""
+def _once_each(deliveries: DataFrame, repeated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Only the rows at positions known to repeat are shuffled to remove their copies.
+
+    What is left of them is stored, so that the pass which assigns offsets reads nothing but positions.
+    """
     single, copies = (deliveries.join(repeated, list(POSITION), how) for how in ("left_anti", "left_semi"))
+    unique = single.union(scratch.save(copies.distinct()))
     # Without a generator in between, Spark would compile the encoder once for each half.
-    return with_costly_column(single.union(copies.distinct()), "log_offset", F.col("log_offset"))
+    return with_costly_column(unique, "log_offset", F.col("log_offset"))
 
 
 OUTAGE_RECORDS_SQL = f"""
