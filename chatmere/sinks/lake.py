@@ -8,6 +8,7 @@ by leaving out what already landed, and a rewrite is staged first so that it can
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ LONG_VALUES = "_long_partition_values"
 
 # A lookup names the partitions that it wants by their hash, of which there are this many.
 PARTITION_HASHES = 2**18
+# A statement that has to spell partitions out takes at most this many.
+PARTITIONS_PER_STATEMENT = 2000
 
 # In a table with versions, a row with this flag says that its key is gone.
 REMOVED = "removed"
@@ -240,18 +243,19 @@ class LakeTable:
     def drop_partitions(self, partitions: DataFrame) -> None:
         """Delete the rows of partitions, given by all partition columns or by the leading ones.
 
-        An overwrite skips partitions that get no rows, so each row of `partitions` takes a statement.
+        Partitions given in full go thousands at a time. Each value of leading columns takes a statement.
         """
         session = private_session(self.spark)
         session.conf.set(OVERWRITE_MODE, "static")
-        nulls = ", ".join("NULL" for name in self._stored_columns if name not in partitions.columns)
-        open_ones = "".join(f", {name}" for name in self.spec.partition_by if name not in partitions.columns)
-        for folder in partitions.select(*map(self._as_stored, partitions.columns)).toLocalIterator():
-            which = ", ".join(f"{name} = {sql_literal(value)}" for name, value in folder.asDict().items())
-            session.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({which}{open_ones}) SELECT {nulls} WHERE false"
-            )
-            session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({which})")
+        folders = partitions.select(*map(self._as_stored, partitions.columns)).toLocalIterator()
+        while some := [folder.asDict() for folder in islice(folders, PARTITIONS_PER_STATEMENT)]:
+            clauses = [f"PARTITION ({', '.join(sql_assignments(folder))})" for folder in some]
+            if len(partitions.columns) == len(self.spec.partition_by):
+                self._empty_together(session, clauses)
+            else:
+                for folder in some:
+                    self._empty(session, folder)
+            session.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
         self.spark.catalog.refreshTable(self.name)
 
     def switch_to(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
@@ -382,6 +386,27 @@ class LakeTable:
             in_table_order.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
 
+    def _empty(self, session: SparkSession, leading: Mapping[str, object]) -> None:
+        """Overwrite with nothing all partitions that have these leading values."""
+        nulls = ", ".join("NULL" for name in self._stored_columns if name not in leading)
+        open_ones = [name for name in self.spec.partition_by if name not in leading]
+        which = ", ".join([*sql_assignments(leading), *open_ones])
+        session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({which}) SELECT {nulls} WHERE false")
+
+    def _empty_together(self, session: SparkSession, clauses: Sequence[str]) -> None:
+        """An overwrite cannot list partitions, so it goes through a catalog entry that has only these."""
+        chosen = TableCopy(self, self.location)
+        with Scratch(self.spark, "emptied", parent=self.staging_folder) as root:
+            files.make_folder(self.spark, root.path())
+            session.sql(chosen.create_statement())
+            try:
+                session.sql(f"ALTER TABLE {chosen.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+                # An overwrite also clears the entry's own folder, so that must not be the table's.
+                session.sql(f"ALTER TABLE {chosen.name} SET LOCATION {sql_literal(root.path())}")
+                chosen._empty(session, {})
+            finally:
+                chosen._unregister()
+
     def _unfinished_rewrites(self) -> list[str]:
         parent = self.staging_folder
         folders = [f"{parent}/{name}" for name in files.visible_children(self.spark, parent)]
@@ -455,6 +480,11 @@ def sql_literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def sql_assignments(values: Mapping[str, object]) -> list[str]:
+    """Columns with their values, as a `PARTITION` clause has them."""
+    return [f"{name} = {sql_literal(value)}" for name, value in values.items()]
+
+
 def sql_properties(properties: Mapping[str, object]) -> str:
     """Table options or properties as SQL text."""
     return ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in properties.items())

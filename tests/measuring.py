@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
-    """After the block, the rows `read` and `written` by its tasks. Reads of cached rows count per batch."""
-    context, name, moved = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, SimpleNamespace(read=0, written=0)
+    """After the block, the rows `read` and `written` by its tasks. Reads of cached rows count per batch.
+
+    Its `statements` are counted too.
+    """
+    context, name = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    moved = SimpleNamespace(read=0, written=0, statements=0)
     plain = (
         context.getConf()
         .set("spark.eventLog.compress", "false")
@@ -32,6 +36,7 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
         context.removeSparkListener(log)
         log.stop()
     for event in map(json.loads, (folder / name).read_text().splitlines()):
+        moved.statements += event["Event"].endswith("SQLExecutionStart")
         if metrics := event.get("Task Metrics"):
             moved.read += metrics["Input Metrics"]["Records Read"]
             moved.written += metrics["Output Metrics"]["Records Written"]

@@ -29,6 +29,7 @@ from chatmere.streaming.all_topics import load_topics
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
 from tests.made_up import LONG_IDS, at, chat, frame, notice, topic_record, update
+from tests.measuring import rows_moved
 
 DAY = 86_400
 
@@ -182,6 +183,22 @@ def test_an_interrupted_expiry_counts_every_row_once_and_leaves_no_copy(spark, l
     assert on_disk(lake, table, "log_offset") == {2, 3} and untouched < data_files(table)
 
 
+def test_an_expiry_takes_no_more_statements_for_many_channels_than_for_few(spark, lake, tmp_path):
+    statements = []
+    for channels in (2, 30):
+        table = lake.table(replace(RETAINED_CHAT, name=f"chat_of_{channels}"))
+        old = [chat(n, broadcaster_user_id=str(n), timestamp="junk") for n in range(channels)]
+        retain(frame(spark, "chat_records", [*old, chat(99, DAY, timestamp="junk")]), table)
+        untouched = {path for path in data_files(table) if path.parent.name == f"{CHANNEL}=c"}
+        with rows_moved(spark, tmp_path) as moved:
+            expire(table, table.companion(EXPIRED_TOTALS), "2025-03-07")
+        statements.append(moved.statements)
+        assert on_disk(lake, table, "log_offset") == {99} and data_files(table) == untouched
+        assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 1
+    assert statements[0] == statements[1]
+    assert spark.sql(f"SHOW TABLES IN {lake.database}").where("NOT isTemporary").count() == 4
+
+
 def test_upgrade_adds_a_column_without_touching_old_files(spark, fragmented):
     files = data_files(fragmented)
     windowed_row = raw_rows(spark, [chat(1)]).withColumn("window_start", F.col("processing_time"))
