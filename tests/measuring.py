@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     """After the block, the rows `read` and `written` by its tasks. Reads of cached rows count per batch.
 
-    Its `statements` are counted too.
+    Its `statements` and `tasks` are counted too.
     """
     context, name = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
-    moved = SimpleNamespace(read=0, written=0, statements=0)
+    moved = SimpleNamespace(read=0, written=0, statements=0, tasks=0)
     plain = (
         context.getConf()
         .set("spark.eventLog.compress", "false")
@@ -38,5 +38,6 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     for event in map(json.loads, (folder / name).read_text().splitlines()):
         moved.statements += event["Event"].endswith("SQLExecutionStart")
         if metrics := event.get("Task Metrics"):
+            moved.tasks += 1
             moved.read += metrics["Input Metrics"]["Records Read"]
             moved.written += metrics["Output Metrics"]["Records Written"]

@@ -122,6 +122,20 @@ def test_compaction_splits_a_large_partition_by_the_target_size(spark, lake):
     assert len(data_files(table)) == 3 and table.read().distinct().count() == 12_000
 
 
+def test_compaction_on_a_cluster_takes_fewer_tasks_than_there_are_folders(spark, lake, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    monkeypatch.setattr("chatmere.session.runs_locally", lambda spark: False)
+    spec = TableSpec("scattered", texts("part", "text"), partition_by=("part",))
+    table = replace(lake, spark=session).table(spec).ensure()
+    parts = 100 + 25 * spark.sparkContext.defaultParallelism
+    for _ in range(2):
+        table.append(session.range(parts).selectExpr("string(id) AS part", "'a' AS text"))
+    with rows_moved(spark, tmp_path) as moved:
+        compact(table)
+    assert moved.tasks < parts == len(data_files(table)) and table.read().count() == 2 * parts
+
+
 def test_erasure_removes_rows_from_the_files_once_and_spares_the_rest(spark, lake):
     authors = {"mixed": ["7", "007", "007", "", None], "gone": ["8"], "clean": ["7"]}
     rows = [chat(0, broadcaster_user_id=c, chatter_user_id=a) for c, ids in authors.items() for a in ids]
