@@ -12,7 +12,7 @@ from chatmere.functions.times import floor_div
 from chatmere.records import ORIGIN, POSITION, TOPIC_RECORD, Columns, struct_of
 from chatmere.scratch import Scratch
 from chatmere.session import configure, scoped_settings
-from chatmere.sinks.writing import clustered, write_settings
+from chatmere.sinks.writing import TASK_BYTES, clustered, write_settings
 from chatmere.sources.file_streams import stream_files
 from chatmere.sources.offsets import after_backlog, as_first_seen, starting_at, stored_range, within
 
@@ -126,9 +126,12 @@ class TopicArchive:
         return records.join(self.scan(offsets=stored_range(records)), ["topic", *POSITION], "left_anti")
 
     def add(self, records: DataFrame, more: Sequence[str] = ()) -> None:
-        """Write records whose positions are known to be free, with some `more` of their columns."""
+        """Write records whose positions are known to be free, with some `more` of their columns.
+
+        A topic has few partitions however large it is, so each is split over tasks of a bounded size.
+        """
         records = clustered(records.select(*TOPIC_RECORD, *more), FOLDER_COLUMNS)
-        with scoped_settings(records.sparkSession, write_settings()):
+        with scoped_settings(records.sparkSession, write_settings(TASK_BYTES)):
             records.write.mode("append").partitionBy(*FOLDER_COLUMNS).parquet(self.path)
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatmere.audits.hot_keys import PARTITION_COUNTS, partition_count_sizing
 from chatmere.audits.topics import key_routing_audit
@@ -250,6 +251,24 @@ def test_republishing_into_a_used_topic_loses_nothing_whatever_the_positions(
     assert published.select("log_offset").distinct().count() == 13
 
 
+def test_a_large_topic_partition_is_published_by_several_tasks(spark, tmp_path):
+    # Made-up values of 1 KiB that do not compress, about 160 MiB in all.
+    value = F.concat(*[F.unhex(F.sha2(F.expr(f"string(id * 16 + {n})"), 512)) for n in range(16)])
+    records = spark.range(0, 160_000, 1, 16).select(
+        F.lit(CHAT_TOPIC).alias("topic"),
+        F.localtimestamp().alias("arrival_ts"),
+        F.lit(b"c_s").alias("record_key"),
+        value.alias("record_value"),
+        *[F.expr("id div 160000").alias(name) for name in ("partition_id", "source_partition")],
+        *[F.col("id").alias(name) for name in ("source_offset", "source_checksum")],
+    )
+    target = TopicArchive(spark, str(tmp_path / "topics"))
+    target.publish(records)
+    sizes = [path.stat().st_size for path in tmp_path.rglob("*.parquet")]
+    assert len(sizes) >= 3 and max(sizes) < 80 * 1024**2
+    assert_same_rows(target.scan().agg(F.count("*"), F.count_distinct("log_offset")), [(160_000, 160_000)])
+
+
 def test_migrated_topics_hold_the_latest_encoding_in_source_order(spark, any_dir, plain):
     expected = [
         (f"migrated_{row['topic']}", row["partition_id"], row["log_offset"], row["writer_version"])
