@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmere.check_sql import EVENT_DATE_TEXT
+from chatmere.operators.dedup import repeated_keys, split_off_repeats
 from chatmere.operators.joins import join_on
 from chatmere.operators.projection import as_dated, with_stream
 from chatmere.records import POSITION
 from chatmere.scratch import Scratch, materialize
-from chatmere.sinks.lake import Lake, LakeTable, TableSpec
+from chatmere.session import scoped_settings
+from chatmere.sinks.lake import MANY_FILES_PER_TASK, Lake, LakeTable, TableSpec
 from chatmere.sinks.tables import CHAT_MESSAGES, DATED_DELIVERY
 from chatmere.sources.datasets import Datasets
 
@@ -19,16 +21,18 @@ DAILY_CHAT = TableSpec(
 
 def load_on_time_rows(chat: DataFrame, table: LakeTable) -> None:
     """Store the valid rows that a load at the end of their event day would have seen."""
-    rows = as_dated(with_stream(chat)).where(~_is_late()).distinct()
-    table.ensure().append_new(rows, table.spec.key)
+    rows, position = as_dated(with_stream(chat)).where(~_is_late()), list(POSITION)
+    with Scratch(table.spark, "load") as scratch:
+        single, copies = split_off_repeats(rows, position, scratch.save(repeated_keys(chat, position)))
+        table.ensure().append_new(single.union(copies.distinct()), table.spec.key)
 
 
 def repair_late_rows(chat: DataFrame, table: LakeTable) -> int:
     """Rewrite just the partitions that lack late rows, with them; return how many rows were added."""
     spec = table.ensure().spec
-    late = as_dated(with_stream(chat)).where(_is_late())
-    with Scratch(table.spark, "repair") as scratch:
-        missing = scratch.save(join_on(late.distinct(), table.read_near(late), spec.key, "left_anti"))
+    with Scratch(table.spark, "repair") as scratch, scoped_settings(table.spark, MANY_FILES_PER_TASK):
+        late = scratch.save(as_dated(with_stream(chat)).where(_is_late()).distinct())
+        missing = scratch.save(join_on(late, table.read_matching(late, spec.key), spec.key, "left_anti"))
         n_missing = missing.count()
         if n_missing:
             partitions = missing.select(*spec.partition_by).distinct()

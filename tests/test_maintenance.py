@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -241,6 +242,16 @@ def test_repair_replaces_only_partitions_with_late_rows_and_only_once(spark, lak
     assert_same_rows(table.read().select("log_offset"), [(0,), (1,), (2,), (3,)])
 
 
+def test_the_on_time_load_drops_copies_and_shuffles_the_other_texts_only_once(spark, lake, tmp_path):
+    # Made-up texts that do not compress, 2 MB in all.
+    rows = [chat(n, message_text=Random(n).randbytes(2000).hex()) for n in range(500)]
+    table = lake.table(DAILY_CHAT)
+    with rows_moved(spark, tmp_path) as moved:
+        load_on_time_rows(frame(spark, "chat_records", [*rows, *rows[:3], chat(0)]), table)
+    assert_same_rows(table.read().select("log_offset"), [(n,) for n in (0, *range(500))])
+    assert moved.shuffled_bytes < 3_000_000
+
+
 def test_incremental_load_finds_low_offsets_and_survives_a_failed_run(spark, lake):
     table = lake.table(CHAT_DELIVERIES)
     load_new_rows(frame(spark, "chat_records", [chat(5)]), table)
