@@ -47,7 +47,8 @@ def chat_upsert(spark: SparkSession, data_dir: str, second_from: str = SECOND_BA
         upsert_chat(batch, table)
     drop_old_versions(table)
     values = ["stream_id", CHATTER, "message_text", "badges", "source_timestamp", "event_date"]
-    return flattened(table.read().select(*table.spec.key, *values, "arrival_ts"))
+    # The files now hold one row per key, so there are no versions left to compare.
+    return flattened(table.read_stored().select(*table.spec.key, *values, "arrival_ts"))
 
 
 LATEST_MESSAGES_SQL = f"""

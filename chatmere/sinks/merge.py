@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmere.operators.dedup import one_per_key
+from chatmere.operators.dedup import one_per_key, repeated_keys, split_off_repeats
 from chatmere.operators.joins import join_on
 from chatmere.scratch import Scratch
 from chatmere.session import cached
@@ -75,16 +75,20 @@ def add_versions(table: LakeTable, rows: DataFrame, batch_no: int) -> None:
 
 
 def drop_old_versions(table: LakeTable) -> None:
-    """Rewrite the partitions that store rows which `read` no longer gives. What it gives stays the same."""
+    """Rewrite the partitions that store rows which `read` no longer gives. What it gives stays the same.
+
+    Only the rows of keys with several versions are compared. Afterwards, `read_stored` equals `read`.
+    """
     spec = table.spec
     if not spec.newest_by:
         return
     stored = table.read_stored()
-    is_gone = F.max(REMOVED) if REMOVED in spec.columns else F.lit(False)
-    keys = stored.groupBy(*spec.key).agg(((F.count("*") > 1) | is_gone).alias("_untidy")).where("_untidy")
+    is_kept = F.col(REMOVED).eqNullSafe(False) if REMOVED in spec.columns else F.lit(True)
     with Scratch(table.spark, "versions") as scratch:
-        partitions = scratch.save(
-            join_on(stored, keys, spec.key, "left_semi").select(*spec.partition_by).distinct()
-        )
+        repeated = scratch.save(repeated_keys(stored, spec.key))
+        single, versions = split_off_repeats(stored, spec.key, repeated)
+        untidy = versions.union(single.where(~is_kept))
+        partitions = scratch.save(untidy.select(*spec.partition_by).distinct())
         if not partitions.isEmpty():
-            table.rewrite_partitions(partitions, spec.current(table.read_partitions(partitions)))
+            single, versions = split_off_repeats(table.read_partitions(partitions), spec.key, repeated)
+            table.rewrite_partitions(partitions, single.where(is_kept).union(spec.current(versions)))

@@ -11,7 +11,7 @@ from chatmere.records import FLAG, LONG, TEXT
 from chatmere.scratch import tidying_up
 from chatmere.session import scoped_settings
 from chatmere.sinks.lake import REMOVED, Lake, LakeTable, TableMismatchError, TableSpec
-from chatmere.sinks.merge import BATCHES_BETWEEN_TIDYING, add_versions, merge, upsert
+from chatmere.sinks.merge import BATCHES_BETWEEN_TIDYING, add_versions, drop_old_versions, merge, upsert
 from chatmere.sinks.writing import MIB
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
@@ -199,3 +199,16 @@ def test_the_newest_version_is_read_and_old_ones_are_dropped_now_and_then(lake,
     add(BATCHES_BETWEEN_TIDYING - 1, ("y", "a", 2))
     assert_same_rows(table.read_stored(), current)
     assert tidy < data_files(table)
+
+
+def test_dropping_old_versions_shuffles_the_other_rows_only_once(spark, lake, things, tmp_path):
+    table = lake.table(replace(SPEC, columns=SPEC.columns | {"text": TEXT}, newest_by=("n",))).ensure()
+    # Made-up texts that do not compress, 2 MB in all.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{n}")), 512) for n in range(8)])
+    rows = [("x", str(number), 1) for number in range(2000)]
+    for batch in (rows, [("y", "0", 2)]):
+        table.append(things(*batch).withColumn("text", text))
+    with rows_moved(spark, tmp_path) as moved:
+        drop_old_versions(table)
+    assert_same_rows(table.read_stored().drop("text"), [("y", "0", 2), *rows[1:]])
+    assert moved.shuffled_bytes < 3_000_000
