@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatmere.functions.times import date_text, processing_time
 from chatmere.operators.codec import check_records, decode_topic, latest_reader, readable_records
-from chatmere.plans.quarantine import store_unreadable
-from chatmere.records import DELIVERY, TOPIC_FIELDS
+from chatmere.plans.quarantine import store_unreadable, without_spent_bytes
+from chatmere.records import DELIVERY, TOPIC_FIELDS, TOPIC_RECORD
+from chatmere.session import kept_on_disk
 from chatmere.sinks.lake import LakeTable
 from chatmere.sinks.tables import QUARANTINE
 from chatmere.sources.registry import SchemaRegistry
@@ -46,8 +47,12 @@ def load_topics(records: DataFrame, registry: SchemaRegistry, tables: Mapping[st
         new = records.where(records.topic == topic)
         if table.ensure().holds_data():
             new = new.join(table.read(), list(table.spec.key), "left_anti")
-        store_unreadable(check_records(new, registry, [topic]), table.companion(QUARANTINE).ensure())
-        table.append(_as_landed(decode_topic(new, registry, topic, TOPIC_FIELDS[topic])))
+        decoded = without_spent_bytes(decode_topic(new, registry, topic, TOPIC_FIELDS[topic]))
+        with kept_on_disk(decoded):
+            failed = decoded.where("error IS NOT NULL").select(*TOPIC_RECORD)
+            store_unreadable(check_records(failed, registry, [topic]), table.companion(QUARANTINE).ensure())
+            # This comes last, since a write to the table makes Spark discard what was derived from it.
+            table.append(_as_landed(decoded))
 
 
 def _land(table: LakeTable, batch: MicroBatch) -> None:

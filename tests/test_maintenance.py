@@ -25,11 +25,12 @@ from chatmere.plans.transcripts import export_transcripts
 from chatmere.records import CHANNEL, CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC, texts
 from chatmere.session import scoped_settings
 from chatmere.sinks.lake import LakeTable, TableMismatchError, TableSpec
-from chatmere.sinks.tables import CHAT_MESSAGES, LANDED, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
+from chatmere.sinks.tables import CHAT_MESSAGES, LANDED, QUARANTINE, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
+from chatmere.sources.topics import TopicArchive
 from chatmere.streaming.all_topics import load_topics
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import failing
-from tests.made_up import LONG_IDS, at, chat, frame, notice, topic_record, update
+from tests.made_up import LONG_IDS, add_file, at, chat, frame, notice, topic_record, update
 from tests.measuring import rows_moved
 
 DAY = 86_400
@@ -315,6 +316,29 @@ def test_late_records_correct_the_curated_chat_though_a_refresh_fails(spark, lak
     assert raw[CHAT_TOPIC].read().count() == 2
 
 
+def test_a_topic_load_reads_the_log_once_and_keeps_copies_and_broken_records(
+    spark, lake, registry, plain, tmp_path
+):
+    good = [topic_record(plain, CHAT_TOPIC, chat(n)) for n in (0, *range(500))]
+    # Made-up broken values.
+    values = {
+        "no_value": None,
+        "bad_header": b"",
+        "unknown_schema": b"\0\x7f\0\0\0",
+        "bad_body": good[0]["record_value"][:-1],
+    }
+    broken = [good[0] | {"log_offset": n, "record_value": v} for n, v in enumerate(values.values(), 500)]
+    log = TopicArchive(spark, add_file(tmp_path, "topic_log", good + broken)).scan()
+    table = lake.table(LANDED[CHAT_TOPIC])
+    for stored in (0, len(good)):
+        with rows_moved(spark, tmp_path) as moved:
+            load_topics(log, registry, {CHAT_TOPIC: table})
+        assert_same_rows(table.read().select("message_id"), [(row["message_id"],) for row in good])
+        set_aside = table.companion(QUARANTINE).read().select("error", "record_value").collect()
+        assert sorted(map(tuple, set_aside)) == sorted(values.items())
+        assert moved.read < stored + 1.5 * len(good)
+
+
 def test_transcripts_span_files_in_name_order_and_an_export_replaces_only_its_own(spark, tmp_path):
     long = [chat(n, 3600 * (60 - n), stream_id=LONG_IDS[1]) for n in range(60)]
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
