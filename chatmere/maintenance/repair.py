@@ -41,22 +41,19 @@ def repair_late_rows(chat: DataFrame, table: LakeTable) -> int:
 
 
 def late_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a new table on time, repair it, and count each partition's rows before and after."""
+    """Load a new table on time, repair it, and count each partition's rows before and after.
+
+    The load stores no late row and the repair adds no other, so one pass over the table gives both counts.
+    """
     chat = Datasets(spark, data_dir).read("chat_records")
     table = Lake.temporary(spark).table(DAILY_CHAT)
-    partition = table.spec.partition_by
-
-    def counted(name: str) -> DataFrame:
-        return table.read().groupBy(*partition).agg(F.count("*").alias(name))
-
     load_on_time_rows(chat, table)
-    before = materialize(counted("rows_before"), "counts")
     repair_late_rows(chat, table)
-    return (
-        join_on(counted("rows_after"), before, partition, "left")
-        .select(*partition, F.zeroifnull("rows_before").alias("rows_before"), "rows_after")
-        .withColumn("repaired", F.col("rows_after") > F.col("rows_before"))
-    )
+    partitions = table.read().groupBy(*table.spec.partition_by)
+    counts = partitions.agg(F.count_if(~_is_late()).alias("rows_before"), F.count("*").alias("rows_after"))
+    with scoped_settings(spark, MANY_FILES_PER_TASK):
+        counts = materialize(counts, "counts")
+    return counts.withColumn("repaired", F.col("rows_after") > F.col("rows_before"))
 
 
 def _is_late() -> Column:

@@ -13,7 +13,7 @@ from chatmere import files as folders
 from chatmere.audits.reconciliation import compare_with_table
 from chatmere.maintenance.compaction import CompactionMismatchError, compact, file_layout
 from chatmere.maintenance.erasure import ErasureIncompleteError, erase_closed_accounts
-from chatmere.maintenance.repair import DAILY_CHAT, load_on_time_rows, repair_late_rows
+from chatmere.maintenance.repair import DAILY_CHAT, late_partition_repair, load_on_time_rows, repair_late_rows
 from chatmere.maintenance.retention import EXPIRED_TOTALS, RETAINED_CHAT, daily_totals, expire, retain
 from chatmere.maintenance.upgrade import upgrade_layout
 from chatmere.operators.projection import as_dated, as_stored
@@ -26,6 +26,7 @@ from chatmere.records import CHANNEL, CHAT_TOPIC, NOTICE_TOPIC, UPDATE_TOPIC, te
 from chatmere.session import scoped_settings
 from chatmere.sinks.lake import LakeTable, TableMismatchError, TableSpec
 from chatmere.sinks.tables import CHAT_MESSAGES, LANDED, QUARANTINE, RAW_MESSAGES, RAW_MESSAGES_WINDOWED
+from chatmere.sources.datasets import Datasets
 from chatmere.sources.topics import TopicArchive
 from chatmere.streaming.all_topics import load_topics
 from tests.comparing import assert_same_rows, data_files
@@ -243,6 +244,35 @@ def test_repair_replaces_only_partitions_with_late_rows_and_only_once(spark, lak
     assert_same_rows(table.read().select("log_offset"), [(0,), (1,), (2,), (3,)])
 
 
+def test_the_repair_report_takes_one_pass_over_the_table_and_counts_odd_rows(spark, lake, tmp_path):
+    late = {"arrival_ts": at(DAY)}
+    odd = [
+        chat(500, **late),
+        chat(501, broadcaster_user_id=None, **late),
+        chat(502, broadcaster_user_id=""),
+        chat(503, timestamp="junk", **late),
+        chat(504, arrival_ts=None),
+        chat(505, stream_id=None, **late),
+    ]
+    add_file(tmp_path, "chat_records", [chat(n, DAY) for n in range(500)] + 2 * odd)
+    source, table = Datasets(spark, str(tmp_path)).read("chat_records"), lake.table(DAILY_CHAT)
+    with rows_moved(spark, tmp_path) as unreported:
+        load_on_time_rows(source, table)
+        repair_late_rows(source, table)
+    with rows_moved(spark, tmp_path) as reported:
+        assert_same_rows(
+            late_partition_repair(spark, str(tmp_path)),
+            [
+                ("c", "2025-03-06", 1, 2, True),
+                (None, "2025-03-06", 0, 1, True),
+                ("", "2025-03-06", 1, 1, False),
+                ("c", None, 1, 1, False),
+                ("c", "2025-03-07", 500, 500, False),
+            ],
+        )
+    assert reported.read - unreported.read < 1.5 * table.read().count()
+
+
 def test_the_on_time_load_drops_copies_and_shuffles_the_other_texts_only_once(spark, lake, tmp_path):
     # Made-up texts that do not compress, 2 MB in all.
     rows = [chat(n, message_text=Random(n).randbytes(2000).hex()) for n in range(500)]
