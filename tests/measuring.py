@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     """After the block, the rows `read` and `written` by its tasks. Reads of cached rows count per batch.
 
-    Its `statements`, `tasks` and `shuffled_bytes` are counted too.
+    Its `statements`, `tasks`, `shuffled_bytes` and `shuffled_rows` are counted too.
     """
     context, name = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
-    moved = SimpleNamespace(read=0, written=0, statements=0, tasks=0, shuffled_bytes=0)
+    moved = SimpleNamespace(read=0, written=0, statements=0, tasks=0, shuffled_bytes=0, shuffled_rows=0)
     plain = (
         context.getConf()
         .set("spark.eventLog.compress", "false")
@@ -40,5 +40,6 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
         if metrics := event.get("Task Metrics"):
             moved.tasks += 1
             moved.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            moved.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             moved.read += metrics["Input Metrics"]["Records Read"]
             moved.written += metrics["Output Metrics"]["Records Written"]

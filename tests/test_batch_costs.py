@@ -5,7 +5,9 @@ import pytest
 from chatmere.plans.history import CHANNEL_HISTORY, merge_updates
 from chatmere.plans.keyed import LATEST_MESSAGES, upsert_chat
 from chatmere.sources.datasets import Datasets
+from chatmere.streaming.reactions import NOTICE_RESPONSES, start_notice_responses
 from chatmere.streaming.runner import drained
+from tests.comparing import assert_same_rows
 from tests.made_up import add_file, chat, frame, notice, update
 from tests.measuring import rows_moved
 from tests.test_stream_restarts import LIVE_INPUTS, LIVE_TABLES
@@ -57,3 +59,26 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, lake, tmp_pat
     early, late = costs
     assert late.read <= 1.2 * early.read and 0 < late.written <= 1.2 * early.written
     assert late.written < ROWS_PER_DAY / 2
+
+
+def test_a_batch_looks_for_its_notices_once_at_most(spark, lake, tmp_path):
+    data, table = Datasets(spark, str(tmp_path)), lake.table(NOTICE_RESPONSES)
+
+    def shuffled_per_row(day: int, notices: list[dict], reactions: list[dict]) -> float:
+        apart = [chat(1000 * day + n, day * DAY + 120 * n) for n in range(ROWS_PER_DAY)]
+        add_file(tmp_path, "notice_records", notices)
+        add_file(tmp_path, "chat_records", reactions + apart)
+        streams = map(data.stream, LIVE_INPUTS["notices"])
+        with rows_moved(spark, tmp_path) as moved:
+            start_notice_responses(*streams, table, drained(lake)).awaitTermination()
+        return moved.shuffled_rows / ROWS_PER_DAY
+
+    notices = [notice(0), notice(0), notice(1, 600, message_id=None), notice(2, broadcaster_user_id=None)]
+    first = shuffled_per_row(1, notices, [chat(0), chat(0), chat(1, chatter_user_id=None)])
+    later = shuffled_per_row(2, [], [chat(2, 59, message_id=None, chatter_user_id="v"), chat(3, 60)])
+    without_notices = shuffled_per_row(3, [], [])
+    assert_same_rows(
+        table.read().select("message_id", "n_messages", "n_chatters"), [("n0", 2, 2), (None, 0, 0)]
+    )
+    # A row is shuffled to drop copies and to be stored. Each search for notices adds its two slots.
+    assert first < 3 and later < 5 and without_notices < 5
