@@ -94,8 +94,12 @@ def _over_earlier_rows(
         "_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*keys).orderBy("_block"))
     )
     in_block = aggregate(value).over(earlier.partitionBy(*keys, "_block").orderBy(*order))
+    for key in (*keys, "_block"):
+        blocked = blocked.where(F.col(key).isNotNull())
+    # All these rows find their block. Spark drops a left join, unlike an inner one, where nothing uses
+    # the added column, so the block totals of a second such step do not compute this one again.
     return (
         blocked.withColumn(name, in_block)
-        .join(carried, [*keys, "_block"])
+        .join(carried, [*keys, "_block"], "left")
         .select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
     )

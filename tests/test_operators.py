@@ -50,6 +50,24 @@ def test_as_of_join_takes_the_latest_state_at_or_before_with_its_nulls(spark):
     assert_same_rows(joined, [("a", at(s), state) for s, state in expected.items()] * 2 + [(*rows[-1], None)])
 
 
+def test_a_second_as_of_join_does_not_compute_the_first_again(spark):
+    def timeline(name: str, *rows: tuple):
+        return spark.createDataFrame(list(rows), f"key string, time timestamp_ntz, {name} string")
+
+    rows = timeline("id", *[("a", at(700), "twice")] * 2, (None, at(700), "no key"), ("a", None, "no time"))
+    for name in ("title", "tier"):
+        states = timeline(name, ("a", at(0), name), (None, at(650), "no key"), ("a", None, "no time"))
+        rows = join_as_of(rows, states, keys=["key"], time="time")
+    assert_same_rows(rows, [("a", at(700), "twice", "title", "tier")] * 2)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
+def test_rows_without_a_block_are_left_out_but_count_as_earlier(spark):
+    rows = spark.createDataFrame([("a", None), ("a", 1), (None, 2)], "key string, n int")
+    numbered = with_row_number(rows, "place", keys=["key"], order=["n"], block=F.col("n"))
+    assert_same_rows(numbered, [("a", 1, 2)])
+
+
 def test_sessions_end_only_after_more_than_the_gap(spark):
     seconds = [0, 0, 29, 59, 89.000001, 119.000001, 500]
     events = spark.createDataFrame([("k", at(s)) for s in seconds], "key string, event_time timestamp_ntz")
