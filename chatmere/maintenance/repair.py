@@ -36,7 +36,8 @@ def repair_late_rows(chat: DataFrame, table: LakeTable) -> int:
         n_missing = missing.count()
         if n_missing:
             partitions = missing.select(*spec.partition_by).distinct()
-            table.rewrite_partitions(partitions, table.read_partitions(partitions).unionByName(missing))
+            repaired = table.read_partitions(partitions).unionByName(missing)
+            table.rewrite_partitions(partitions, repaired, may_empty=False)
     return n_missing
 
 

@@ -221,11 +221,12 @@ class LakeTable:
             rows = self._checked(rows).exceptAll(self.read_near(rows, span=span))
         self.append(rows)
 
-    def rewrite_partitions(self, partitions: DataFrame, rows: DataFrame) -> None:
+    def rewrite_partitions(self, partitions: DataFrame, rows: DataFrame, *, may_empty: bool = True) -> None:
         """Make `rows` the whole content of `partitions`, leaving all other files untouched.
 
         The rows are staged beside the table first; a failure up to there changes nothing. After
         that, `read` gives the new rows, and the next `ensure` finishes the rewrite if this run does not.
+        Unless the caller knows that no partition `may_empty`, those left without rows are found and dropped.
         """
         rows = clustered(self._checked(rows), self.spec.partition_by)
         staging = Scratch(self.spark, "staged", parent=self.staging_folder)
@@ -237,7 +238,7 @@ class LakeTable:
             staging.remove()
             raise
         files.touch(self.spark, staging.path(READY))
-        self._finish_rewrite(staging.path())
+        self._finish_rewrite(staging.path(), may_empty=may_empty)
         # The marker goes first, so that a half-removed folder is never taken for one to finish.
         staging.remove(READY)
         staging.remove()
@@ -414,15 +415,16 @@ class LakeTable:
         folders = [f"{parent}/{name}" for name in files.visible_children(self.spark, parent)]
         return [f for f in folders if {READY, DONE} & {*files.visible_children(self.spark, f)} == {READY}]
 
-    def _finish_rewrite(self, staging: str) -> None:
+    def _finish_rewrite(self, staging: str, *, may_empty: bool = True) -> None:
         # The overwrite mode decides what is deleted, so no other thread may share this session.
         session = private_session(self.spark)
         rows = self._staged(session, f"{staging}/rows", self.spec.columns)
         with scoped_settings(session, {**ONE_TASK_PER_FILE, OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
-        partitions = self._staged(session, f"{staging}/partitions", self.spec.partition_by)
-        filled = rows.select(*self.spec.partition_by).distinct()
-        self.drop_partitions(join_on(partitions, filled, self.spec.partition_by, "left_anti"))
+        if may_empty:
+            partitions = self._staged(session, f"{staging}/partitions", self.spec.partition_by)
+            filled = rows.select(*self.spec.partition_by).distinct()
+            self.drop_partitions(join_on(partitions, filled, self.spec.partition_by, "left_anti"))
         files.touch(self.spark, f"{staging}/{DONE}")
 
     def _staged(self, session: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

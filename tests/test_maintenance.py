@@ -244,6 +244,17 @@ def test_repair_replaces_only_partitions_with_late_rows_and_only_once(spark, lak
     assert_same_rows(table.read().select("log_offset"), [(0,), (1,), (2,), (3,)])
 
 
+def test_a_repair_reads_its_staged_rows_once(spark, lake, tmp_path):
+    late = [chat(n, broadcaster_user_id=c, arrival_ts=at(DAY)) for n, c in enumerate(["c", "", None], 500)]
+    table = lake.table(DAILY_CHAT)
+    load_on_time_rows(frame(spark, "chat_records", [chat(n) for n in range(500)]), table)
+    with rows_moved(spark, tmp_path) as moved:
+        assert repair_late_rows(frame(spark, "chat_records", 2 * late), table) == 3
+    assert_same_rows(table.read().groupBy(CHANNEL).count(), [("c", 501), ("", 1), (None, 1)])
+    # One pass each over the stored positions, the stored rows and the staged rows.
+    assert moved.read < 3.5 * 500
+
+
 def test_the_repair_report_takes_one_pass_over_the_table_and_counts_odd_rows(spark, lake, tmp_path):
     late = {"arrival_ts": at(DAY)}
     odd = [
